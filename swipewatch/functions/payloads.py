@@ -41,10 +41,12 @@ def unquoted_numbers(payload: str) -> str:
     framed = _framed(payload, '{"items":', "}")
     parsed = f"""from_json({framed}, 'items array<struct<{fields}, `end`: int>>, corrupt string',
                            map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt'))"""
-    intact = "frame.corrupt IS NULL AND size(frame.items) = 2 AND get(frame.items, 1).`end` = 0"
-    document = let("frame", parsed, f"if({intact}, frame.items[0], NULL)")
-    numbers = let("document", document, array(f"document.` {name}`" for name in FEATURE_NAMES))
-    return let("found", numbers, "if(forall(found, number -> number IS NOT NULL), found, NULL)")
+    document = "if(size(frame.items) = 2 AND get(frame.items, 1).`end` = 0, get(frame.items, 0), NULL)"
+    found = let("document", document, array(f"document.` {name}`" for name in FEATURE_NAMES))
+    # If all were found although some value was no number, a key is repeated, and its last value decides.
+    last_are_numbers = f"""forall({_feature_tokens(payload)}, item -> item.token RLIKE '^[-0-9"]')"""
+    passes = f"forall(found, number -> number IS NOT NULL) AND (frame.corrupt IS NULL OR {last_are_numbers})"
+    return let("frame", parsed, let("found", found, f"if({passes}, found, NULL)"))
 
 
 def _feature_tokens(payload: str) -> str:

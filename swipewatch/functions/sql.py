@@ -37,8 +37,11 @@ def is_finite(value: str) -> str:
 
 
 def all_finite(values: Iterable[str]) -> str:
-    """True if every value is a finite number."""
-    return f"({' AND '.join(map(is_finite, values))})"
+    """True if every value is a finite number: zero times those is zero, but times infinity or NaN it is NaN.
+
+    One test instead of one per value keeps the generated code for 30 features small enough to be compiled well.
+    """
+    return f"0D * {' * '.join(values)} = 0D"
 
 
 def finite_or_null(value: str) -> str:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.operators.deliveries import delivered_lines
 from swipewatch.operators.grouping import aggregate, derive
@@ -89,6 +88,5 @@ def reconcile_splits(exported: DataFrame, source: DataFrame) -> DataFrame:
 def publish_transactions(spark: SparkSession, data_path: str, destination: Channel, limit: int | None = None) -> int:
     """Send the rows of a dataset, or its first ``limit`` rows, as messages. Returns how many were sent."""
     rows = first_rows(typed(read_dataset(spark, data_path), labelled=False), limit)
-    sent = Observation()
-    destination.write(encode_transactions(spread(rows)).observe(sent, F.count("*").alias("messages")))
-    return sent.get["messages"]
+    destination.write(encode_transactions(spread(rows)))
+    return rows.count()

@@ -102,8 +102,12 @@ def fit(
     # The tree learners cut their growing lineage only if the session has a checkpoint folder.
     shared_folder(training.sparkSession)
     fitted = pipeline.fit(training.selectExpr(*FEATURES, LABEL, f"{weight} AS {_COLUMNS['weightCol']}"))
-    if model_type != LOGISTIC_REGRESSION:
-        return FittedPipeline(fitted)
-    regression = fitted.stages[-1]
-    weights = dict(zip(VECTOR_ORDER, regression.coefficients.toArray().tolist()))
-    return LinearModel.from_scaler(summary.scaler, weights, regression.intercept)
+    classifier = fitted.stages[-1]
+    if model_type == LOGISTIC_REGRESSION:
+        weights = dict(zip(VECTOR_ORDER, classifier.coefficients.toArray().tolist()))
+        return LinearModel.from_scaler(summary.scaler, weights, classifier.intercept)
+    if model_type == RANDOM_FOREST:
+        # A fresh forest's training summary holds the session and travels with the model into every task. Spark 4.1
+        # cannot serialize a session that has ever used an Observation, so scoring would then fail.
+        classifier._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return FittedPipeline(fitted)

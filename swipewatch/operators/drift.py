@@ -56,19 +56,22 @@ class Baseline:
         """The columns of the monitored features."""
         return [COLUMN_OF[name] for name in FEATURE_NAMES if name in self.statistics]
 
-    def compare(self, summaries: DataFrame, kept: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
+    def compare(
+        self, summaries: DataFrame, kept: Sequence[str], measures: Callable[[str], str], keep_all: bool = False
+    ) -> DataFrame:
         """Turn each row into one row per feature, with its ``mean_shift`` and ``drift_flag``.
 
-        ``measures`` gives, for a feature's column, named SQL expressions among which is ``current_mean``.
+        ``measures`` gives, for a feature's column, named SQL expressions among which is ``current_mean``. If there are no
+        features there are no rows, or with ``keep_all`` rows of nulls.
         """
         entries = [
-            f"struct('{name}' AS feature, {measures(COLUMN_OF[name])}, {double(mean)} AS ref_mean, {double(std)} AS ref_std)"
-            for name, (mean, std) in self.statistics.items()
+            f"struct('{name}' AS feature, {measures(COLUMN_OF[name])}, "
+            f"{double(mean)} AS ref_mean, {double(deviation)} AS ref_std)"
+            for name, (mean, deviation) in self.statistics.items()
         ]
         if not entries:
-            # A baseline without features gives no rows, but the columns are still needed.
-            summaries = summaries.limit(0).selectExpr("*", "0D AS absent", "0D AS absent_std")
-            entries = [f"struct('' AS feature, {measures('absent')}, 0D AS ref_mean, 0D AS ref_std)"]
+            summaries = derive(summaries.filter(F.lit(keep_all)), absent=double(None), absent_std=double(None))
+            entries = [f"struct(string(NULL) AS feature, {measures('absent')}, absent AS ref_mean, absent AS ref_std)"]
         rows = summaries.selectExpr(*kept, f"inline({array(entries)})")
         shifted = derive(rows, mean_shift=f"abs(current_mean - ref_mean) / {_DEVIATION}")
         return derive(shifted, drift_flag=f"(nanvl(mean_shift, NULL) >= {double(FLAGGED_SHIFT)}) IS TRUE")
@@ -138,30 +141,22 @@ class RollingMonitor:
 
     def last_calculations(self, panes: DataFrame) -> DataFrame:
         """Only each monitor's latest calculation."""
-        windows = self._windows(panes)
-        values = ", ".join(column for column in windows.columns if column not in self.keys)
-        latest = aggregate(windows, self.keys, f"max_by(struct({values}), observation_no) AS latest")
-        return self._compared(latest.filter("latest IS NOT NULL").select(*self.keys, "latest.*"))
+        return self._compared(self._last_windows(panes))
 
     def snapshot(self, checked: DataFrame) -> DataFrame:
-        """The state of each keyed monitor after ``checked`` requests, of which it observes the ``accepted`` ones."""
+        """The state of each monitor after ``checked`` requests, of which it observes the ``accepted`` ones."""
         requests = materialize(checked.select("accepted", *self.observations(checked).columns))
-        totals = aggregate(requests, self.keys, "count_if(accepted) AS total_observations")
-        latest = aggregate(
-            self.last_calculations(self.panes(self.observations(requests.filter("accepted")))),
+        latest = self._last_windows(self.panes(self.observations(requests.filter("accepted"))))
+        totals = aggregate(requests, self.keys, "count_if(accepted) AS observed")
+        return aggregate(
+            totals.unionByName(self._compared(latest, keep_all=True), allowMissingColumns=True),
             self.keys,
+            "max(observed) AS total_observations",
+            f"{self.window.size} AS window_capacity",
+            f"int(least(max(observed), {self.window.size})) AS window_size",
             "max(received_at) AS last_calculated_at",
             "max(mean_shift) AS max_shift",
-            "count_if(drift_flag) AS n_flagged",
-        )
-        return totals.join(latest, list(self.keys), "left").selectExpr(
-            *self.keys,
-            "total_observations",
-            f"{self.window.size} AS window_capacity",
-            f"int(least(total_observations, {self.window.size})) AS window_size",
-            "last_calculated_at",
-            "max_shift",
-            "int(coalesce(n_flagged, 0)) AS n_flagged",
+            "int(count_if(drift_flag)) AS n_flagged",
         )
 
     def episodes(self, calculations: DataFrame) -> DataFrame:
@@ -203,9 +198,14 @@ class RollingMonitor:
         shared = derive(panes, window_end=ends).filter(f"window_end <= {before_pane} + {size}")
         return self._merge(shared, "window_end").filter("observation_no = window_end AND fresh")
 
-    def _compared(self, windows: DataFrame) -> DataFrame:
+    def _last_windows(self, panes: DataFrame) -> DataFrame:
+        windows = self._windows(panes)
+        latest = (f"max_by({column}, window_end) AS {column}" for column in windows.columns if column not in self.keys)
+        return aggregate(windows, self.keys, *latest).filter("window_end IS NOT NULL")
+
+    def _compared(self, windows: DataFrame, keep_all: bool = False) -> DataFrame:
         kept = [*self.keys, "observation_no", "request_no", "received_at", "int(n_rows) AS window_size"]
-        return self.baseline.compare(windows, kept, lambda column: f"{column} / n_rows AS current_mean").drop("ref_std")
+        return self.baseline.compare(windows, kept, lambda column: f"{column} / n_rows AS current_mean", keep_all)
 
     def _within_reach(self, panes: DataFrame) -> DataFrame:
         counts = aggregate(panes, self.keys, "max(observation_no) AS observed")

@@ -23,10 +23,8 @@ def linear_explanations(scorable: DataFrame, bundle: Bundle, top: int = 3) -> Da
     """For each alert of a linear model, the ``top`` features by their ``contribution`` to the log-odds."""
     model = bundle.model
     means = scorable.selectExpr(*(f"avg({column})" for column in FEATURES)).first()
-    contributions = array(
-        f"{double(weight)} * ({column} - {double(mean)}) / {double(scale)}"
-        for column, mean, scale, weight in zip(FEATURES, means, model.scales, model.weights)
-    )
+    weight, mean, scale = (f"{array(map(double, values))}[place]" for values in (model.weights, means, model.scales))
+    contributions = f"transform({array(FEATURES)}, (value, place) -> {weight} * (value - {mean}) / {scale})"
     alerts = bundle.score(scorable).filter("predicted_class = 1")
     return _ranked(derive(alerts, contributions=contributions), [TXN_ID], top)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from swipewatch.session import materialize
 BLOCK = "_block"
 
 _IS_ROW = "_is_row"
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 16
+_SAMPLES_PER_BLOCK = 20
 _MAX_BLOCKS = 1 << 16
 
 
@@ -38,13 +40,15 @@ def with_bucket(frame: DataFrame, value: str, bounds: Sequence[float], name: str
 def blocks_by_value(frame: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
     """Cut the order of a numeric ``column`` at its quantiles. For values that are distinct within their group.
 
-    The quantiles cost one pass over that column, of ``like`` if that is cheaper to compute. They only balance the
+    The quantiles come from a sample of bounded size, of ``like`` if that is cheaper to compute. They only balance the
     blocks; results do not depend on them.
     """
+    values = (frame if like is None else like).select(F.col(column).cast("double"))
     count = _block_count(frame.sparkSession)
-    shares = [index / count for index in range(1, count)]
-    quantiles = (frame if like is None else like).approxQuantile(column, shares, 0.5 / count)
-    return with_bucket(frame, column, sorted(set(filter(math.isfinite, quantiles))), BLOCK)
+    wanted = count * _SAMPLES_PER_BLOCK
+    sample = np.sort(values.sample(wanted / max(values.count(), wanted), seed=0).toArrow()[0].to_numpy())
+    bounds = np.unique(sample[np.isfinite(sample)][:: max(len(sample) // count, 1)])
+    return with_bucket(frame, column, bounds.tolist(), BLOCK)
 
 
 def blocks_by_range(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -86,7 +90,7 @@ def with_preceding(
         totals = totals.unionByName(start, allowMissingColumns=True)
     # What a block starts from is put in front of it as an extra row, which needs neither a join nor a broadcast.
     seeded = rows.unionByName(accumulate(totals, keys, BLOCK), allowMissingColumns=True)
-    finished = accumulate(seeded, [*keys, BLOCK], _IS_ROW, *order).filter(_IS_ROW).drop(_IS_ROW)
+    finished = accumulate(seeded, [BLOCK, *keys], _IS_ROW, *order).filter(_IS_ROW).drop(_IS_ROW)
     return finished.fillna(0, list(sums)) if sums else finished
 
 
@@ -110,13 +114,27 @@ def runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
     Gives the keys, ``run_no`` from 1, ``value``, ``n_rows``, and ``first`` and ``last``: structs of the order columns.
     """
     window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    breaks = F.count_if(F.col(value) != F.lag(value).over(window))
+    # A piece is the part of a run that lies in one block. Only its first and last row are kept.
+    edges = (
+        _ranged(frame, keys, order)
+        .withColumns(
+            {
+                "_place": F.row_number().over(window),
+                "_opens": ~F.col(value).eqNullSafe(F.lag(value).over(window)),
+                "_closes": ~F.col(value).eqNullSafe(F.lead(value).over(window)),
+            }
+        )
+        .filter("_opens OR _closes")
+    )
     position = F.struct(*order)
     pieces = materialize(
-        _ranged(frame, keys, order)
-        .withColumn("_piece", breaks.over(window.rowsBetween(Window.unboundedPreceding, 0)))
+        edges.withColumn("_piece", F.count_if("_opens").over(Window.partitionBy(*keys, BLOCK).orderBy("_place")))
         .groupBy(*keys, BLOCK, "_piece", value)
-        .agg(F.count("*").alias("n_rows"), F.min(position).alias("first"), F.max(position).alias("last"))
+        .agg(
+            F.expr("max(_place) - min(_place) + 1L AS n_rows"),
+            F.min(position).alias("first"),
+            F.max(position).alias("last"),
+        )
     )
     # Only a block's first piece can continue a run, so block summaries are enough to number all runs.
     blocks = Window.partitionBy(*keys).orderBy(BLOCK)
@@ -133,7 +151,7 @@ def runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
     )
     return (
         pieces.join(offsets, [*keys, BLOCK])
-        .groupBy(*keys, F.expr("_offset + _piece + 1").alias("run_no"), value)
+        .groupBy(*keys, F.expr("_offset + _piece").alias("run_no"), value)
         .agg(F.sum("n_rows").alias("n_rows"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
 

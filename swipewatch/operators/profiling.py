@@ -1,19 +1,23 @@
-"""Summaries of a transaction table, each from one aggregation pass."""
+"""Summaries of a transaction table, none of which reads a value twice."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.sql import INFINITY, array, double, finite_or_null
 from swipewatch.operators.validation import IS_CLEAN
-from swipewatch.schema import FEATURE_NAMES, FEATURES, LABEL
+from swipewatch.schema import COLUMN_OF, FEATURE_NAMES, LABEL
 
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many rows.
-_QUANTILE_ACCURACY = 4000
+_QUANTILE_ACCURACY = 2000
+# Spark generates no code for an aggregate as wide as all features. Narrower ones each read only their own columns.
+_FEATURES_PER_AGGREGATE = 6
 
 
 def dataset_profile(transactions: DataFrame) -> DataFrame:
@@ -35,9 +39,15 @@ def dataset_profile(transactions: DataFrame) -> DataFrame:
 
 def feature_profile(transactions: DataFrame) -> DataFrame:
     """Per feature: its missing and infinite cells, and the range, mean and sample deviation of the finite ones."""
+    lots = batched(FEATURE_NAMES, _FEATURES_PER_AGGREGATE)
+    return reduce(DataFrame.union, (_profile_of(transactions, names) for names in lots))
+
+
+def _profile_of(transactions: DataFrame, names: Sequence[str]) -> DataFrame:
+    columns = [COLUMN_OF[name] for name in names]
     cells = transactions.selectExpr(
-        *(f"{finite_or_null(column)} AS {column}" for column in FEATURES),
-        *(f"abs({column}) = {INFINITY} AS {column}_infinite" for column in FEATURES),
+        *(f"{finite_or_null(column)} AS {column}" for column in columns),
+        *(f"abs({column}) = {INFINITY} AS {column}_infinite" for column in columns),
     )
     summaries = array(
         f"""struct('{name}' AS feature,
@@ -45,7 +55,7 @@ def feature_profile(transactions: DataFrame) -> DataFrame:
                    count_if({column}_infinite) AS n_infinite, count({column}) AS n_finite,
                    min({column}) AS min_value, max({column}) AS max_value,
                    avg({column}) AS mean_value, stddev_samp({column}) AS std_value)"""
-        for name, column in zip(FEATURE_NAMES, FEATURES)
+        for name, column in zip(names, columns)
     )
     return cells.selectExpr(f"{summaries} AS summaries").selectExpr("inline(summaries)")
 

@@ -22,11 +22,13 @@ from swipewatch.session import materialize
 _BINS_PER_LOG_ODDS, _MAX_LOG_ODDS = 64, 40
 
 _PAIRS = "(double(sum(frauds)) * sum(legits))"
+# The Mann-Whitney statistic: the frauds' mid-ranks from the top, less what they owe to each other.
+_MISORDERED_PAIRS = "(sum(frauds * (frauds_above + legits_above + (frauds + legits) / 2)) - pow(sum(frauds), 2) / 2)"
 _SIZES_AND_ROC = (
     "sum(frauds + legits) AS n_rows",
     "sum(frauds) AS n_fraud",
     "sum(legits) AS n_legit",
-    f"try_divide(sum(legits * (frauds_above + frauds / 2)), {_PAIRS}) AS roc_auc",
+    f"try_divide({_PAIRS} - {_MISORDERED_PAIRS}, {_PAIRS}) AS roc_auc",
 )
 
 
@@ -39,7 +41,7 @@ def ranking_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group ``n_rows``, ``n_fraud``, ``n_legit`` and the exact ``roc_auc`` and ``pr_auc``, null where undefined.
 
     Equal scores are counted together before the shuffle, and a group's range of scores is divided among tasks.
-    ``scored`` is read twice.
+    ``scored`` is read three times, twice only for its scores.
     """
     tied = aggregate(scored, [*keys, "score"], *CLASS_COUNTS)
     ranked = with_preceding(

@@ -75,22 +75,24 @@ def _request_id(namespace: str) -> str:
 def answer(requests: DataFrame, bundle: Bundle | None, id_namespace: str) -> DataFrame:
     """Answer every request: its id, status, and the prediction or the reason why there is none.
 
-    Without a bundle all requests get ``model_missing``. Ids differ between values of ``id_namespace``. The features of
-    accepted requests stay on the rows; ``log_entries`` drops them.
+    Without a bundle all requests get ``model_missing``. Ids differ between values of ``id_namespace``. The features
+    stay on the rows until ``log_entries`` drops them. Those of a refused request are zeros, which lets it pass through
+    the model with the others, so that each payload is parsed once.
     """
-    checked = validate_payloads(requests)
+    judged = derive(judge_payloads(requests), numbers=f"coalesce(numbers, array_repeat(0D, {len(FEATURES)}))")
+    checked = judged.selectExpr(*requests.columns, "reason", *NUMBERS_AS_FEATURES).drop("payload")
     if bundle is None:
         nothing = {name: f"CAST(NULL AS {kind})" for name, kind in _ANSWER_TYPES.items()}
         answers = derive(checked, status="'model_missing'", reason="string(NULL)", **nothing)
     else:
-        # Refused requests pass through the model as zeros, so that each payload is parsed once and no union is needed.
-        scored = bundle.score(checked.fillna(0.0, list(FEATURES))).withColumns(
-            {name: F.lit(getattr(bundle, name)) for name in ("threshold", "model_name", "model_type")}
+        identity = {name: F.lit(getattr(bundle, name)) for name in ("threshold", "model_name", "model_type")}
+        answers = derive(
+            bundle.score(checked).withColumns(identity),
+            status="if(reason IS NULL, 'success', 'validation_error')",
+            **{name: f"if(reason IS NULL, {name}, NULL)" for name in _ANSWER_TYPES},
         )
-        blanked = {name: f"if(accepted, {name}, NULL)" for name in (*_ANSWER_TYPES, *FEATURES)}
-        answers = derive(scored, status="if(accepted, 'success', 'validation_error')", **blanked)
     codes = " ".join(f"WHEN '{status}' THEN {code}" for status, code in HTTP_STATUS.items())
-    return derive(answers, request_id=_request_id(id_namespace), http_status=f"CASE status {codes} END").drop("accepted")
+    return derive(answers, request_id=_request_id(id_namespace), http_status=f"CASE status {codes} END")
 
 
 def log_entries(answers: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.functions.sql import double
@@ -15,13 +17,10 @@ _FRAUD_SHIFT = 4
 _LOG_AMOUNT_MEAN, _LOG_AMOUNT_DEVIATION = 3, 1
 
 
-def _normal(seed: int, draw: int) -> str:
-    """A standard normal number by the Box-Muller transform, fixed by the seed, the row and the draw's number."""
-    radius, angle = (
-        f"(shiftrightunsigned(xxhash64({seed}L, row_no, {2 * draw + part}), 12) + 0.5D) * {double(2.0**-52)}"
-        for part in (0, 1)
-    )
-    return f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
+def _normal(bits: str) -> str:
+    """A standard normal number from the two halves of 64 random bits, by the Box-Muller transform."""
+    radius, angle = f"(shiftrightunsigned({bits}, 32) + 0.5D)", f"({bits} & {2**32 - 1}L)"
+    return f"sqrt(-2 * ln({radius} * {double(2.0**-32)})) * cos({angle} * {double(math.tau * 2.0**-32)})"
 
 
 def synthetic_transactions(spark: SparkSession, rows: int, frauds: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -31,14 +30,14 @@ def synthetic_transactions(spark: SparkSession, rows: int, frauds: int, seed: in
     numbers = spark.range(rows).toDF("row_no")
     key = shuffle_key("row_no", seed)
     (bound,) = rank_bounds(numbers.selectExpr("0 AS stratum", f"{key} AS key"), [(0, frauds)]).values()
+    # Each number depends on nothing but the seed, the row and its place in the row.
+    bits = f"transform(sequence(0, {len(FEATURES) - 2}), draw -> xxhash64({seed}L, row_no, draw))"
+    drawn = numbers.selectExpr(
+        "row_no", f"int({key} < {bound}) AS {LABEL}", f"transform({bits}, bits -> {_normal('bits')}) AS draws"
+    )
     components = [
-        f"{_normal(seed, draw)} + {f'{_FRAUD_SHIFT} * {LABEL}' if column in _SHIFTED_FEATURES else 0} AS {column}"
+        f"draws[{draw}] + {_FRAUD_SHIFT if column in _SHIFTED_FEATURES else 0} * {LABEL} AS {column}"
         for draw, column in enumerate(FEATURES[1:-1], start=1)
     ]
-    return numbers.selectExpr("row_no", f"int({key} < {bound}) AS {LABEL}").selectExpr(
-        "row_no",
-        "double(row_no) AS time_s",
-        *components,
-        f"exp({_LOG_AMOUNT_MEAN} + {_LOG_AMOUNT_DEVIATION} * {_normal(seed, 0)}) AS amount",
-        LABEL,
-    )
+    amount = f"exp({_LOG_AMOUNT_MEAN} + {_LOG_AMOUNT_DEVIATION} * draws[0]) AS amount"
+    return drawn.selectExpr("row_no", "double(row_no) AS time_s", *components, amount, LABEL)

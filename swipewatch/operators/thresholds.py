@@ -19,7 +19,7 @@ from swipewatch.operators.ordered import with_bucket
 from swipewatch.schema import LABEL
 from swipewatch.settings import DEFAULT_THRESHOLD, Gates, ThresholdGrid
 
-CLASS_COUNTS = (f"count_if({LABEL} = 1) AS frauds", f"count_if({LABEL} = 0) AS legits")
+CLASS_COUNTS = (f"sum({LABEL}) AS frauds", f"sum(1 - {LABEL}) AS legits")
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:

@@ -7,41 +7,31 @@ Fractional labels are truncated toward zero before they are judged.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from swipewatch.functions import faults
-from swipewatch.functions.sql import INFINITY, all_finite, array, text
+from swipewatch.functions.sql import INFINITY, all_finite, array, let, text
 from swipewatch.schema import COLUMN_OF, FEATURES, LABEL, LABEL_NAME, TXN_ID, required_names
 
 IS_SCORABLE = f"{all_finite(FEATURES)} AND amount >= 0"
 IS_CLEAN = f"{IS_SCORABLE} AND {LABEL} > -1 AND {LABEL} < 2"
 
+# The data rules in order, each with the condition under which the `value` of the field `name` breaks it.
+_RULES = {
+    faults.MISSING_VALUES: "isnull(value) OR isnan(value)",
+    faults.NON_FINITE_VALUES: f"abs(value) = {INFINITY}",
+    faults.NEGATIVE_AMOUNT: "name = 'Amount' AND value < 0",
+    faults.UNKNOWN_LABEL: f"name = '{LABEL_NAME}' AND NOT isnan(value) AND (value <= -1 OR value >= 2)",
+}
+
 
 class InvalidDataset(ValueError):
     """A dataset is refused. The message names the first rule that it breaks."""
 
 
-class _Rule(NamedTuple):
-    message: str
-    broken_by: dict[str, str]
-
-
-def _rules(labelled: bool) -> list[_Rule]:
-    """The data rules in order, each with the condition under which a field breaks it."""
-    columns = {name: COLUMN_OF[name] for name in required_names(labelled)}
-    rules = [
-        _Rule(faults.MISSING_VALUES, {name: f"isnull({c}) OR isnan({c})" for name, c in columns.items()}),
-        _Rule(faults.NON_FINITE_VALUES, {name: f"abs(double({c})) = {INFINITY}" for name, c in columns.items()}),
-        _Rule(faults.NEGATIVE_AMOUNT, {"Amount": "amount < 0"}),
-    ]
-    unknown_label = f"NOT isnan({LABEL}) AND ({LABEL} <= -1 OR {LABEL} >= 2)"
-    return [*rules, _Rule(faults.UNKNOWN_LABEL, {LABEL_NAME: unknown_label})] if labelled else rules
-
-
 def _require_present(transactions: DataFrame, names: Sequence[str]) -> None:
     absent = [name for name in names if COLUMN_OF[name] not in transactions.columns]
     if absent:
@@ -81,41 +71,40 @@ def training_columns(clean: DataFrame) -> DataFrame:
     return clean.selectExpr(TXN_ID, *FEATURES, f"int({LABEL}) AS {LABEL}")
 
 
+def _offenders(labelled: bool) -> str:
+    """Per rule, the names of the row's fields that break it. Null for a faultless row, which is not looked into."""
+    names = required_names(labelled)
+    fields = f"{array(map(text, names))}, {array(f'double({COLUMN_OF[name]})' for name in names)}"
+    verdicts = f"zip_with({fields}, (name, value) -> struct(name, {array(_RULES.values())} AS breaks))"
+    by_rule = array(f"filter(fields, field -> field.breaks[{rule}]).name" for rule in range(len(_RULES)))
+    return f"if({IS_CLEAN if labelled else IS_SCORABLE}, NULL, {let('fields', verdicts, by_rule)})"
+
+
 def with_first_fault(transactions: DataFrame, labelled: bool = True) -> DataFrame:
     """Add ``reason`` and ``bad_column``: the first rule that a row breaks and the first field that breaks it."""
-    checks = [(rule.message, name, test) for rule in _rules(labelled) for name, test in rule.broken_by.items()]
-    messages, names, tests = zip(*checks)
-    first = f"CASE {' '.join(f'WHEN {test} THEN {index}' for index, test in enumerate(tests))} END"
+    rules = f"zip_with({array(map(text, _RULES))}, {_offenders(labelled)}, (message, names) -> struct(message, names))"
     return (
         typed(transactions, labelled)
-        .selectExpr("*", f"{first} AS _fault")
-        .selectExpr(
-            "*",
-            f"get({array(map(text, messages))}, _fault) AS reason",
-            f"get({array(map(text, names))}, _fault) AS bad_column",
-        )
+        .selectExpr("*", f"get(filter({rules}, rule -> size(rule.names) > 0), 0) AS _fault")
+        .selectExpr("*", "_fault.message AS reason", "get(_fault.names, 0) AS bad_column")
         .drop("_fault")
     )
 
 
 def rule_report(transactions: DataFrame, labelled: bool = True) -> DataFrame:
     """Judge every rule independently, in one pass. ``is_verdict`` marks the rule for which the table is refused."""
-    steps = list(enumerate(_rules(labelled), start=1))
-    broken = [
-        f"{' + '.join(f'int(({test}) IS TRUE)' for test in rule.broken_by.values())} AS broken_{step}"
-        for step, rule in steps
-    ]
     results = array(
-        f"""struct({step} AS step_no, {text(rule.message)} AS message,
-                   count_if(broken_{step} > 0) AS failing_rows,
-                   coalesce(sum(broken_{step}), 0) AS failing_cells,
-                   min(if(broken_{step} > 0, {TXN_ID}, NULL)) AS first_txn_id)"""
-        for step, rule in steps
+        f"""struct({rule + 1} AS step_no, {text(message)} AS message,
+                   count_if(size(offenders[{rule}]) > 0) AS failing_rows,
+                   coalesce(sum(size(offenders[{rule}])), 0) AS failing_cells,
+                   min(if(size(offenders[{rule}]) > 0, {TXN_ID}, NULL)) AS first_txn_id)"""
+        for rule, message in enumerate(_RULES)
     )
     row_id = TXN_ID if TXN_ID in transactions.columns else f"bigint(NULL) AS {TXN_ID}"
     return (
         typed(transactions, labelled)
-        .selectExpr(row_id, *broken)
+        .filter(f"({IS_CLEAN if labelled else IS_SCORABLE}) IS NOT TRUE")
+        .selectExpr(row_id, f"{_offenders(labelled)} AS offenders")
         .selectExpr(f"{results} AS results")
         .selectExpr("inline(results)", "array_min(filter(results, result -> result.failing_rows > 0).step_no) AS first")
         .withColumn("is_verdict", F.expr("step_no <=> first"))
@@ -129,8 +118,9 @@ def require_valid(transactions: DataFrame, labelled: bool = True) -> None:
     _require_present(transactions, names)
     if non_numeric := _non_numeric(transactions, names):
         # Missing values outrank wrong types, and have to be looked for without assuming numbers.
-        missing = _rules(labelled)[0].broken_by | {name: f"isnull({COLUMN_OF[name]})" for name in non_numeric}
-        if not transactions.filter(" OR ".join(missing.values())).isEmpty():
+        nulls = [f"isnull({COLUMN_OF[name]})" for name in names]
+        nans = [f"isnan(double({COLUMN_OF[name]}))" for name in names if name not in non_numeric]
+        if not transactions.filter(" OR ".join(nulls + nans)).isEmpty():
             raise InvalidDataset(faults.MISSING_VALUES)
     if verdict := rule_report(transactions, labelled).filter("is_verdict").first():
         raise InvalidDataset(verdict.message)

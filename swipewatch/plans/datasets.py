@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.jobs import datasets
 from swipewatch.models.catalog import Catalog
 from swipewatch.operators import deliveries, features, fingerprints, profiling, sampling, synthetic, validation
+from swipewatch.plans.inputs import clean_transactions
 from swipewatch.schema import FEATURES, LABEL, TXN_ID
 from swipewatch.session import spread, workspace
 from swipewatch.sources.datasets import read_dataset
@@ -16,11 +17,6 @@ _FIRST_ROWS = 100
 _ROWS_PER_SYNTHETIC_FRAUD = 25
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that a model can learn from."""
-    return validation.clean_rows(read_table(spark, data_dir, "transactions"))
-
-
 def validate_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered CSV file's first error, or its numbers of rows and frauds."""
     return deliveries.validate_deliveries(spread(read_table(spark, data_dir, "dataset_files")))

@@ -9,8 +9,7 @@ from swipewatch.jobs.baselines import load_baseline, save_baseline
 from swipewatch.operators import drift, monitoring
 from swipewatch.operators.profiling import approximate_quantiles
 from swipewatch.operators.requests import accepted_requests, validate_payloads
-from swipewatch.plans.datasets import clean_transactions
-from swipewatch.plans.payloads import captured_requests
+from swipewatch.plans.inputs import captured_requests, clean_transactions, saved_baseline
 from swipewatch.schema import COLUMN_OF, MONITORED_NAMES
 from swipewatch.session import materialize, workspace
 from swipewatch.sources.tables import read_table
@@ -19,11 +18,6 @@ PER_REPLICA = ("replica_name",)
 SHIFT_COLUMNS = ("window_size", "current_mean", "ref_mean", "mean_shift", "drift_flag")
 
 
-def saved_baseline(spark: SparkSession, data_dir: str) -> drift.Baseline:
-    """The baseline that live inputs are compared with."""
-    return drift.Baseline.of(read_table(spark, data_dir, "drift_baseline"))
-
-
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_requests(captured_requests(spark, data_dir))
 

@@ -7,22 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.jobs import datasets, predictions
 from swipewatch.models.catalog import Catalog
 from swipewatch.operators import messages, requests
+from swipewatch.plans.inputs import captured_requests, stored_messages
 from swipewatch.schema import FEATURES, TXN_ID
-from swipewatch.session import spread, workspace
+from swipewatch.session import workspace
 from swipewatch.sources.channels import MessageFolder
 from swipewatch.sources.tables import read_table, table_path
 
 
-def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction messages, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, "txn_messages"))
-
-
-def captured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction requests, ready to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, "api_requests"))
-
-
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every transaction as a message, and return the messages with their decoded features."""
     channel = MessageFolder(workspace(spark, "messages"))

@@ -8,8 +8,7 @@ from swipewatch.models.catalog import Catalog
 from swipewatch.operators import backtests, explanations
 from swipewatch.operators.requests import accepted_requests
 from swipewatch.operators.validation import scorable_rows
-from swipewatch.plans.datasets import clean_transactions
-from swipewatch.plans.payloads import captured_requests
+from swipewatch.plans.inputs import captured_requests, clean_transactions
 from swipewatch.schema import TXN_ID
 from swipewatch.session import spread
 from swipewatch.sources.tables import read_table

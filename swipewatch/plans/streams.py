@@ -11,7 +11,8 @@ from swipewatch.models.catalog import Catalog
 from swipewatch.operators import messages
 from swipewatch.operators.drift import RollingMonitor
 from swipewatch.operators.grouping import aggregate
-from swipewatch.plans.drift import PER_REPLICA, SHIFT_COLUMNS, saved_baseline
+from swipewatch.plans.drift import PER_REPLICA, SHIFT_COLUMNS
+from swipewatch.plans.inputs import saved_baseline
 from swipewatch.schema import LABEL, TXN_ID
 from swipewatch.session import workspace
 from swipewatch.sources.channels import MessageFolder

@@ -21,6 +21,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods, which expressions over 30 features can reach. Spark then splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The tree learners shuffle their histograms as objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -80,7 +84,7 @@ def spread(scan: DataFrame, order: str | None = None) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if 2 * size > cores * _ROW_GROUP_BYTES or 2 * len(scan.inputFiles()) > cores:
+    if 2 * size > cores * _ROW_GROUP_BYTES or 2 * (len(scan.inputFiles()) or scan.rdd.getNumPartitions()) > cores:
         return scan
     dealt = scan.repartition(cores)
     return dealt.sortWithinPartitions(order) if order else dealt

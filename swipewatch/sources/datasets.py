@@ -9,6 +9,7 @@ from swipewatch.functions.csv_text import cell_number
 from swipewatch.operators.ordered import BLOCK, with_row_number
 from swipewatch.schema import COLUMN_OF, TXN_ID
 from swipewatch.sources.files import Files
+from swipewatch.sources.stored import Commits
 
 _NAME_OF = {column: name for name, column in COLUMN_OF.items()}
 
@@ -24,12 +25,19 @@ def with_column_names(transactions: DataFrame) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder as it is, unvalidated. Rows without a ``txn_id`` get their number in file order."""
-    path = str(path)
-    is_csv = any(".csv" in name for name in Files(spark).names(path) or [path])
-    # With enforceSchema off, a file whose header differs from the others is an error instead of being misread.
-    scan = spark.read.csv(path, header=True, enforceSchema=False, escape='"') if is_csv else spark.read.parquet(path)
-    columns = _csv_columns(scan) if is_csv else [f"`{name}` AS `{COLUMN_OF.get(name, name)}`" for name in scan.columns]
+    """Read a file, a folder of files, or the output of an export or ingestion job, without validating it.
+
+    Rows without a ``txn_id`` get their number in file order.
+    """
+    files = Files(spark)
+    paths = _data_paths(spark, files, str(path))
+    if any(".csv" in name.lower() for name in files.names(paths[0])):
+        # With enforceSchema off, a file whose header differs from the others is an error instead of being misread.
+        scan = spark.read.csv(paths, header=True, enforceSchema=False, escape='"')
+        columns = _csv_columns(scan)
+    else:
+        scan = spark.read.parquet(*paths)
+        columns = [f"`{name}` AS `{COLUMN_OF.get(name, name)}`" for name in scan.columns]
     if TXN_ID in scan.columns:
         return scan.selectExpr(*columns)
     placed = scan.selectExpr(
@@ -40,6 +48,21 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return with_row_number(placed, [], ["_place"], TXN_ID).drop(BLOCK, "_place")
 
 
+def _data_paths(spark: SparkSession, files: Files, path: str) -> list[str]:
+    """``path`` itself or, for a stored table, its current folders, leaving out any quarantine."""
+    commits = Commits(spark, path).live()
+    paths = [] if commits else [path]
+    for commit in commits:
+        outcomes = [name for name in files.names(commit.folder) if name.startswith("outcome=")]
+        if not outcomes:
+            paths.append(commit.folder)
+        elif "outcome=accepted" in outcomes:
+            paths.append(f"{commit.folder}/outcome=accepted")
+    if not paths or not files.names(paths[0]):
+        raise FileNotFoundError(f"No transactions at {path}")
+    return paths
+
+
 def _csv_columns(scan: DataFrame) -> list[str]:
     """The known columns as doubles. One that holds any word stays text, so that validation can name it."""
     names = [name for name in COLUMN_OF if name in scan.columns]

@@ -6,14 +6,15 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipewatch.models.bundle import Bundle
 from swipewatch.models.linear import LinearModel
-from swipewatch.schema import FEATURE_NAMES, FEATURES
-from swipewatch.sources.tables import SCHEMAS
+from swipewatch.schema import FEATURE_NAMES, FEATURES, required_names
+from swipewatch.sources.tables import SCHEMAS, stream_parquet
 
 START = datetime(2026, 3, 8, tzinfo=UTC)
 
@@ -39,6 +40,11 @@ def payload(without=(), **features):
     return json.dumps({name: value for name, value in values.items() if name not in without})
 
 
+def csv_file(*lines, names=required_names()):
+    """CSV text with a line for each dict of cells. Cells that a dict does not name are 0."""
+    return "".join(f"{','.join(cells)}\n" for cells in [names, *([line.get(n, "0") for n in names] for line in lines)])
+
+
 def log_row(request_id, logged_at, status="success", **fields):
     usual = {"replica_name": "a", "endpoint": "/predict", "predicted_class": 0, "model_version": "1"}
     return {"request_id": str(request_id), "logged_at": logged_at, "status": status, **usual, **fields}
@@ -50,6 +56,27 @@ def linear_bundle(version="1", threshold=0.5, intercept=0.0, trained_at=START, *
     return Bundle(model, threshold, "test-model", "logistic_regression", version, trained_at)
 
 
+class Inbox:
+    """A folder into which rows of an input table arrive, one file per delivery."""
+
+    def __init__(self, spark, folder, table):
+        self._spark, self._table, self.path = spark, table, f"{folder}/{table}"
+
+    def deliver(self, rows):
+        """Add the rows, and return the folder as a stream."""
+        frame(self._spark, self._table, rows).coalesce(1).write.parquet(self.path, mode="append")
+        return stream_parquet(self._spark, self.path, SCHEMAS[self._table])
+
+
+def forget_last_batch(folder, only=None):
+    """Leave the checkpoints under ``folder`` as a crash just after the last batch's output would, so that it replays."""
+    for commits in Path(folder).rglob("commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        if only in (None, last):
+            (commits / str(last)).unlink()
+            (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def rows_of(result):
     """The rows of a Spark frame or an Arrow table as tuples, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -94,3 +121,17 @@ def assert_matches_sql(result, sql, data_dir):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def roc_auc(labels, scores):
+    """By its definition, over all pairs; None without both classes."""
+    labels, scores = np.array(labels), np.array(scores)
+    gaps = scores[labels == 1, None] - scores[labels == 0]
+    return float(np.mean((np.sign(gaps) + 1) / 2)) if gaps.size else None
+
+
+def average_precision(labels, scores):
+    """By its definition; None without frauds."""
+    labels, scores = np.array(labels), np.array(scores)
+    shares = [labels[scores >= score].mean() for score in scores[labels == 1]]
+    return float(np.mean(shares)) if shares else None
