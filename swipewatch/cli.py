@@ -17,6 +17,7 @@ from swipewatch.jobs.predictions import answer_requests
 from swipewatch.jobs.reports import refresh_dashboard
 from swipewatch.jobs.tracking import Registry
 from swipewatch.models.bundle import BundleNotFound, load_bundle
+from swipewatch.models.catalog import publish_bundle
 from swipewatch.operators import validation
 from swipewatch.operators.drift import Baseline, RollingMonitor
 from swipewatch.operators.profiling import dataset_profile
@@ -38,6 +39,7 @@ _ARGUMENTS = {
     "deliveries": {"help": "folder of delivered CSV files"},
     "requests": {"help": "Parquet folder of captured requests"},
     "log": {"help": "Parquet folder of the service's log, or the output of the command answer"},
+    "tables": {"help": "folder of the input tables"},
     "output": {"help": "folder for the results"},
     "model": {"help": "folder of saved bundles"},
     "baseline": {"help": "folder of the saved drift baseline"},
@@ -107,6 +109,13 @@ def model_info(spark: SparkSession, options: Options) -> dict:
     return load_bundle(spark, options.model, options.model_version).info()
 
 
+def release(spark: SparkSession, options: Options) -> dict:
+    """Add a saved bundle to the model tables that the queries read."""
+    bundle = load_bundle(spark, options.model, options.model_version)
+    publish_bundle(spark, bundle, options.tables)
+    return bundle.info()
+
+
 def publish(spark: SparkSession, options: Options) -> dict:
     """Send a dataset's rows as JSON messages without labels."""
     return {"published": datasets.publish_transactions(spark, options.data, options.destination, options.limit)}
@@ -159,6 +168,7 @@ _COMMANDS: dict[Callable[[SparkSession, Options], dict | None], str] = {
     train: "data output --limit --settings --registry",
     retrain: "data output registry --settings",
     model_info: "model --model-version",
+    release: "model tables --model-version",
     publish: "data destination --limit",
     score: "source predictions dead_letters model checkpoint --model-version --strict --console --until-idle",
     answer: "requests model output --model-version",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +13,8 @@ from swipewatch.models.bundle import Bundle, BundleNotFound
 from swipewatch.models.estimators import LOGISTIC_REGRESSION
 from swipewatch.models.forest import Forest
 from swipewatch.models.linear import LinearModel
-from swipewatch.sources.tables import read_table
+from swipewatch.sources.files import Files
+from swipewatch.sources.tables import SCHEMAS, read_table, table_path
 
 # Bundles from before the type was recorded are all of this one.
 DEFAULT_MODEL_TYPE = LOGISTIC_REGRESSION
@@ -65,6 +66,26 @@ class Catalog:
         return _bundle(row, Forest(self.nodes.filter(F.col("model_version") == row.model_version)))
 
 
+def publish_bundle(spark: SparkSession, bundle: Bundle, data_dir: str) -> None:
+    """Add a linear model or a forest to the catalog in ``data_dir``, unless its version is there already.
+
+    The nodes are written first, so a forest is never listed without them.
+    """
+    model, files = bundle.model, Files(spark)
+    if not isinstance(model, (LinearModel, Forest)):
+        raise ValueError("The catalog holds only linear models and forests.")
+    coefficients = asdict(model) if isinstance(model, LinearModel) else {}
+    entry = {**bundle.info(), "trained_at": bundle.trained_at, **coefficients}
+    nodes = spark.createDataFrame([], SCHEMAS["forest_nodes"])
+    if isinstance(model, Forest):
+        nodes = model.nodes.select(F.lit(bundle.model_version).alias("model_version"), "*")
+    tables = {"forest_nodes": nodes, "model_bundles": spark.createDataFrame([entry], SCHEMAS["model_bundles"])}
+    for name, rows in tables.items():
+        path, is_this_version = table_path(data_dir, name), F.col("model_version") == bundle.model_version
+        if not files.names(path) or read_table(spark, data_dir, name).filter(is_this_version).isEmpty():
+            rows.write.parquet(path, mode="append")
+
+
 def _with_instant(bundles: DataFrame) -> DataFrame:
     """Collected timestamps are in the machine's time zone, so the training time is fetched as a number."""
     return bundles.selectExpr("*", "unix_micros(trained_at) AS trained_micros")

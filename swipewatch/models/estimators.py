@@ -5,15 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from swipewatch.functions.sql import array, double, text
+from swipewatch.models.forest import Forest
 from swipewatch.models.linear import LinearModel
 from swipewatch.operators.features import SCALED, VECTOR_ORDER, TrainingSummary, summarize
-from swipewatch.schema import FEATURES, LABEL
-from swipewatch.session import shared_folder
+from swipewatch.schema import FEATURES, LABEL, NAME_OF
+from swipewatch.session import shared_folder, workspace
 from swipewatch.settings import TrainingSettings
 
 LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_TREES = "logistic_regression", "random_forest", "boosted_trees"
@@ -92,7 +99,7 @@ def fit(
     training: DataFrame,
     settings: TrainingSettings = TrainingSettings(),
     summary: TrainingSummary | None = None,
-) -> LinearModel | FittedPipeline:
+) -> LinearModel | Forest | FittedPipeline:
     """Fit a classifier on clean rows. Candidates on the same rows can share one ``summary`` of them."""
     summary = summary or summarize(training)
     if not (summary.legit_rows and summary.fraud_rows):
@@ -107,7 +114,34 @@ def fit(
         weights = dict(zip(VECTOR_ORDER, classifier.coefficients.toArray().tolist()))
         return LinearModel.from_scaler(summary.scaler, weights, classifier.intercept)
     if model_type == RANDOM_FOREST:
-        # A fresh forest's training summary holds the session and travels with the model into every task. Spark 4.1
-        # cannot serialize a session that has ever used an Observation, so scoring would then fail.
-        classifier._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+        return _as_node_table(training.sparkSession, classifier, summary.scaler)
     return FittedPipeline(fitted)
+
+
+def _as_node_table(spark: SparkSession, forest: RandomForestClassificationModel, scaler: Scaler) -> Forest:
+    """The same trees as a table with splits on unscaled features, in which form they can be published and explained.
+
+    MLlib shows the class weights of its leaves only in the Parquet files that it saves.
+    """
+    path = workspace(spark, "forest")
+    forest.save(path)
+    name, center, scale = (
+        f"get({array(values)}, split.featureIndex)"
+        for values in (
+            (text(NAME_OF[column]) for column in VECTOR_ORDER),
+            (double(scaler.centers.get(column, 0)) for column in VECTOR_ORDER),
+            (double(scaler.scales.get(column, 1)) for column in VECTOR_ORDER),
+        )
+    )
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    return Forest(
+        nodes.selectExpr(
+            "bigint(treeID) AS tree_no",
+            "bigint(id) AS node_no",
+            f"{name} AS feature",
+            f"get(split.leftCategoriesOrThreshold, 0) * {scale} + {center} AS split_value",
+            "bigint(nullif(leftChild, -1)) AS left_no",
+            "bigint(nullif(rightChild, -1)) AS right_no",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS fraud_share",
+        )
+    )

@@ -14,7 +14,7 @@ from swipewatch.functions.sql import array, double
 from swipewatch.models.bundle import Bundle
 from swipewatch.operators.grouping import aggregate, derive
 from swipewatch.operators.ranking import ranking_metrics
-from swipewatch.operators.thresholds import choose_threshold, level_counts, with_rates
+from swipewatch.operators.thresholds import choose_threshold, level_counts, level_outcomes, with_rates
 from swipewatch.schema import LABEL
 from swipewatch.session import materialize
 from swipewatch.settings import Gates, ThresholdGrid
@@ -53,16 +53,12 @@ def retune_threshold(
     clean: DataFrame, bundle: Bundle, grid: ThresholdGrid = ThresholdGrid(), gates: Gates = Gates()
 ) -> DataFrame:
     """Two rows: how the model does at its ``current`` threshold, and at the one ``tuned`` on these rows."""
-    scored = derive(bundle.model.with_probability(clean, "score"), alert=f"score >= {double(bundle.threshold)}")
-    levels = materialize(level_counts(scored, ["alert"], grid))
-    current = levels.selectExpr(
-        "'current' AS choice",
-        f"{double(bundle.threshold)} AS threshold",
-        "coalesce(sum(legits) FILTER (WHERE NOT alert), 0) AS tn",
-        "coalesce(sum(legits) FILTER (WHERE alert), 0) AS fp",
-        "coalesce(sum(frauds) FILTER (WHERE NOT alert), 0) AS fn",
-        "coalesce(sum(frauds) FILTER (WHERE alert), 0) AS tp",
-    )
+    threshold = double(bundle.threshold)
+    scored = derive(bundle.model.with_probability(clean, "score"), alert=f"score >= {threshold}")
+    # The row of zeros gives both choices an answer even if there are no transactions.
+    nothing = clean.sparkSession.sql("SELECT false, 0, 0L, 0L")
+    levels = materialize(level_counts(scored, ["alert"], grid).union(nothing))
+    current = levels.selectExpr("'current' AS choice", f"{threshold} AS threshold", *level_outcomes("alert"))
     by_level = aggregate(levels, ["'tuned' AS choice", "level"], "sum(frauds) AS frauds", "sum(legits) AS legits")
     tuned = choose_threshold(by_level, ["choice"], grid, gates).select("choice", "threshold", *_METRICS, "eligible")
     return with_rates(current, gates).unionByName(tuned)

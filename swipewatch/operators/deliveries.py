@@ -14,6 +14,7 @@ from swipewatch.schema import FEATURES, LABEL, required_names
 
 _AMOUNT = FEATURES.index("amount")
 _LABEL = len(FEATURES)
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _first_error(names: str, labelled: bool) -> str:
@@ -40,7 +41,7 @@ def _judged(deliveries: DataFrame, labelled: bool) -> DataFrame:
     names = array(map(text, required_names(labelled)))
     places = let(
         "header",
-        let("line", "coalesce(get(lines, 0), '')", csv_text.cells("line")),
+        let("line", f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM coalesce(get(lines, 0), ''))", csv_text.cells("line")),
         f"transform({names}, name -> int(array_position(header, name)))",
     )
     record = let(

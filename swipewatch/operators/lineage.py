@@ -53,6 +53,25 @@ def rollout(log: DataFrame) -> DataFrame:
     )
 
 
+def model_outages(log: DataFrame) -> DataFrame:
+    """The spells in which a replica had no model: its unbroken runs of ``model_missing`` answers.
+
+    Any other answer shows that a model was loaded, so ``recovered_at`` is the time of the next one, if there is any.
+    """
+    answered = each_request_once(log, "true", "replica_name", "logged_at", "status = 'model_missing' AS degraded")
+    spells = runs(answered, ["replica_name"], ["logged_at", "request_id"], "degraded")
+    # Runs alternate, so an outage is grouped with the run that follows it.
+    outages = aggregate(
+        spells,
+        ["replica_name", "run_no + int(degraded) AS recovery_no"],
+        "min(first.logged_at) AS first_at",
+        "max(last.logged_at) FILTER (WHERE degraded) AS last_at",
+        "max(first.logged_at) FILTER (WHERE NOT degraded) AS recovered_at",
+        "sum(n_rows) FILTER (WHERE degraded) AS n_refused",
+    )
+    return outages.filter("n_refused > 0").drop("recovery_no")
+
+
 def stale_traffic(log: DataFrame, bundles: DataFrame) -> DataFrame:
     """Per replica: the requests that it answered with a model after a newer one existed, and for how long at most."""
     newer = Window.orderBy(F.unix_micros("trained_at").desc()).rangeBetween(Window.unboundedPreceding, -1)

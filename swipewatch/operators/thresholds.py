@@ -103,14 +103,17 @@ def choose_threshold(
     )
 
 
+def level_outcomes(alert: str) -> list[str]:
+    """The four confusion counts as aggregates over ``level_counts``, given which of its rows are alerts."""
+    return [
+        f"sum(if({alert}, 0, legits)) AS tn",
+        f"sum(if({alert}, legits, 0)) AS fp",
+        f"sum(if({alert}, 0, frauds)) AS fn",
+        f"sum(if({alert}, frauds, 0)) AS tp",
+    ]
+
+
 def confusion_at_choice(levels: DataFrame, keys: Sequence[str], chosen: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per group of ``levels``, counts and rates at the threshold that ``chosen`` holds for its columns ``on``."""
-    counts = aggregate(
-        levels.join(chosen.select(*on, "grid_index", "threshold"), list(on)),
-        [*keys, "threshold"],
-        "sum(if(level <= grid_index, legits, 0)) AS tn",
-        "sum(if(level > grid_index, legits, 0)) AS fp",
-        "sum(if(level <= grid_index, frauds, 0)) AS fn",
-        "sum(if(level > grid_index, frauds, 0)) AS tp",
-    )
-    return with_rates(counts)
+    paired = levels.join(chosen.select(*on, "grid_index", "threshold"), list(on))
+    return with_rates(aggregate(paired, [*keys, "threshold"], *level_outcomes("level > grid_index")))

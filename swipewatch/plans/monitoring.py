@@ -45,6 +45,11 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.histogram(_log(spark, data_dir), "latency_seconds", LATENCY_BOUNDS, ["replica_name"])
 
 
+def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per second over a sliding minute, per endpoint and status, from the stored log."""
+    return monitoring.request_rate(_log(spark, data_dir))
+
+
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors per second over a sliding five minutes, per kind."""
     return monitoring.error_rate(_log(spark, data_dir))
@@ -75,6 +80,11 @@ def model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.rollout(_log(spark, data_dir))
 
 
+def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each replica was without a model, and how many requests it refused for that."""
+    return lineage.model_outages(_log(spark, data_dir))
+
+
 def stale_model_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each replica answered with an outdated model."""
     return lineage.stale_traffic(_log(spark, data_dir), read_table(spark, data_dir, "model_bundles"))

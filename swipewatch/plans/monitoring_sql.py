@@ -60,6 +60,11 @@ LATENCY_HISTOGRAM = f"""
            count(*) AS total_count, sum(latency_seconds) AS total_sum
     FROM {SUCCESSES}, {_LATENCY_BUCKETS} WHERE isfinite(latency_seconds) GROUP BY replica_name, upper_bound"""
 
+REQUEST_RATE = f"""
+    SELECT {period("logged_at", 15, "step")} AS window_end, endpoint, status, count(*) AS n_requests,
+           count(*) / 60 AS requests_per_second
+    FROM {LOG}, range(1, 5) AS steps(step) GROUP BY ALL"""
+
 ERROR_RATE = f"""
     SELECT {period("logged_at", 15, "step")} AS window_end, error_kind, count(*) AS n_errors,
            count(*) / 300 AS errors_per_second
@@ -97,6 +102,17 @@ ROLLOUT = f"""
            make_timestamp(max(epoch_us(logged_at))) AS last_at, count(*) AS n_requests
     FROM stints GROUP BY ALL"""
 
+MODEL_OUTAGES = f"""
+    WITH placed AS (
+        SELECT *, count(*) FILTER (status != 'model_missing') OVER served AS answered_before,
+               min(epoch_us(logged_at)) FILTER (status != 'model_missing')
+                   OVER (served ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovery
+        FROM {LOG} WINDOW served AS (PARTITION BY replica_name ORDER BY logged_at, request_id))
+    SELECT replica_name, make_timestamp(min(epoch_us(logged_at))) AS first_at,
+           make_timestamp(max(epoch_us(logged_at))) AS last_at, make_timestamp(max(recovery)) AS recovered_at,
+           count(*) AS n_refused
+    FROM placed WHERE status = 'model_missing' GROUP BY replica_name, answered_before"""
+
 STALE_TRAFFIC = f"""
     WITH lags AS (
         SELECT replica_name, own.trained_at IS NOT NULL AS known,

@@ -45,6 +45,14 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrich_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored messages in bulk, write the prediction messages that the stream would, and read them back."""
+    channel = MessageFolder(workspace(spark, "predictions"))
+    scored = Catalog.read(spark, data_dir).newest_linear().score(messages.scorable(stored_messages(spark, data_dir)))
+    channel.write(messages.encode_predictions(scored, processed_at="produced_at"))
+    return messages.decode_predictions(channel.read(spark)).drop("produced_at")
+
+
 def display_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators' view of the predictions for the stored messages, with the time of production as the clock."""
     bundle = Catalog.read(spark, data_dir).newest_linear()

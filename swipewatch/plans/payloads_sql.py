@@ -9,6 +9,11 @@ RECOVERED_DEAD_LETTERS = f"""
     SELECT message_id, coerced_features, x[30] AS amount, fraud_probability, predicted_class, model_version
     FROM {linear_scores(f"(SELECT * FROM {MESSAGES} WHERE reason IS NULL AND NOT decodable)")}"""
 
+ENRICHED_PREDICTIONS = f"""
+    SELECT message_id, {UNPACKED}, fraud_probability, predicted_class, model_version,
+           make_timestamp(epoch_us(produced_at)) AS processed_at
+    FROM {linear_scores(SCORABLE_MESSAGES)}"""
+
 DISPLAYED_PREDICTIONS = f"""
     SELECT message_id, try_cast(trunc(x[1]) AS BIGINT) AS time_s, round(x[30], 2) AS amount,
            round(fraud_probability, 6) AS fraud_probability, predicted_class, model_version[:16] AS model_version,

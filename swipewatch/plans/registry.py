@@ -49,6 +49,12 @@ def champion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register all trainings in a new registry, and return its versions, each with its run and PR-AUC."""
+    versions = Registry(spark, workspace(spark, "registry")).register(_runs(spark, data_dir))
+    return versions.select("model_name", "model_version", "model_type", "run_id", "trained_at", "validation_pr_auc")
+
+
 def register_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all trainings in a new registry, and return each model's latest and champion version."""
     tracker = Registry(spark, workspace(spark, "registry"))

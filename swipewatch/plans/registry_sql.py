@@ -28,6 +28,11 @@ RUN_ENTRIES = """
     FROM (SELECT *, unnest(params, recursive := true) FROM tracked)
     WHERE param_name != 'type' AND length(coalesce(param_value, 'None')) < 250"""
 
+MODEL_VERSIONS = f"""
+    SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY trained_at, training_id) AS model_version,
+           model_type, run_id, make_timestamp(epoch_us(trained_at)) AS trained_at, validation_pr_auc
+    FROM {_WINNERS} WHERE run_id IS NOT NULL"""
+
 CHAMPION_HISTORY = f"""
     WITH versions AS (
         SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY trained_at, training_id) AS model_version

@@ -4,7 +4,6 @@ from swipewatch.plans.common_sql import (
     ACCEPTED,
     ALL_FINITE,
     COLUMNS,
-    LOG,
     MESSAGES,
     SCORABLE_MESSAGES,
     SUCCESSES,
@@ -72,11 +71,6 @@ HOURLY_DRIFT = f"""
            stddev_samp(number) AS current_std, {SHIFT}, current_std / greatest(ref_std, 1e-9) AS std_ratio, {FLAG}
     FROM {MONITORED_VALUES} GROUP BY hour_start, feature, ref_mean, ref_std"""
 
-REQUEST_RATE = f"""
-    SELECT {period("logged_at", 15, "step")} AS window_end, endpoint, status, count(*) AS n_requests,
-           count(*) / 60 AS requests_per_second
-    FROM {LOG}, range(1, 5) AS steps(step) GROUP BY ALL"""
-
 VERDICT_MATCHES = f"""
     SELECT DISTINCT label_id, request_id, model_version, {_OUTCOME} AS outcome,
            (epoch_us(labelled_at) - epoch_us(logged_at)) / 1e6 AS delay_seconds

@@ -9,6 +9,7 @@ LABEL = "class_label"
 TXN_ID = "txn_id"
 
 COLUMN_OF = dict(zip((*FEATURE_NAMES, LABEL_NAME), (*FEATURES, LABEL)))
+NAME_OF = {column: name for name, column in COLUMN_OF.items()}
 
 # The features whose drift is watched.
 MONITORED_NAMES = ("Amount", "Time", "V1", "V2", "V3", "V4")

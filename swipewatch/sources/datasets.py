@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.csv_text import cell_number
 from swipewatch.operators.ordered import BLOCK, with_row_number
-from swipewatch.schema import COLUMN_OF, TXN_ID
+from swipewatch.schema import COLUMN_OF, NAME_OF, TXN_ID
 from swipewatch.sources.files import Files
 from swipewatch.sources.stored import Commits
 
-_NAME_OF = {column: name for name, column in COLUMN_OF.items()}
-
 
 def with_header_names(transactions: DataFrame) -> DataFrame:
     """Rename table columns to the names that CSV headers use."""
-    return transactions.toDF(*(_NAME_OF.get(column, column) for column in transactions.columns))
+    return transactions.toDF(*(NAME_OF.get(column, column) for column in transactions.columns))
 
 
 def with_column_names(transactions: DataFrame) -> DataFrame:

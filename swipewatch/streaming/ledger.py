@@ -31,9 +31,12 @@ class Ledger:
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record and return, once each, those of a micro-batch's ``rows`` that no earlier batch had."""
-        new = rows.distinct()
-        if (known := self.near(rows, self.moment, batch)) is not None:
-            new = new.join(known, self.key, "left_anti")
+        if (known := self.near(rows, self.moment, batch)) is None:
+            new = rows.distinct()
+        else:
+            # The repeats are found first. Unlike a direct anti-join, that can broadcast a small batch to a large ledger.
+            arrived = rows.dropDuplicates([self.key])
+            new = arrived.join(known.join(arrived, self.key, "left_semi"), self.key, "left_anti")
         dated = derive(derive(new, hour_no=_hour_no(self.moment)), day_no="floor(hour_no / 24)")
         return self.table.append(dated.sortWithinPartitions("day_no", "hour_no"), batch).select(*rows.columns)
 

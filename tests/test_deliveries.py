@@ -20,6 +20,7 @@ NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|-?inf")
 GOOD = csv_file({}, {"Class": "1"})
 ODD_FILES = [
     *(None, "", "\n\n", csv_file(), GOOD, GOOD.rstrip(), GOOD[:-20], "\n" + GOOD.replace("\n", "\r\n\r\n")),
+    f"\ufeff{GOOD}",
     csv_file({"V1": "1"}, {"V1": "1"}, names=NAMES[::-1]),
     csv_file({"Memo": '"a, ""b""\nc"', "V2": '"2.5"'}, {"Memo": '5" disc'}, {"Memo": ""}, names=("Memo", *NAMES)),
     csv_file({}, names=[f'"{name}"' for name in NAMES]),
@@ -34,7 +35,7 @@ ODD_FILES = [
 
 def expected(text):
     """The file's error and its rows."""
-    header, *lines = [line for line in csv.reader(io.StringIO(text or "", newline="")) if line] or [[]]
+    header, *lines = [line for line in csv.reader(io.StringIO((text or "").lstrip("\ufeff"), newline="")) if line] or [[]]
     if absent := [name for name in NAMES if name not in header]:
         return f"Missing required columns: {absent}", None
     columns = {name: [dict(zip(header, line)).get(name, "") for line in lines] for name in NAMES}

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from swipewatch.models.bundle import BundleNotFound, load_bundle, local_version, save_bundle
-from swipewatch.models.catalog import Catalog
+from swipewatch.models.catalog import Catalog, publish_bundle
 from swipewatch.models.forest import Forest
 from swipewatch.operators import backtests, explanations
 from swipewatch.plans import scoring
@@ -142,6 +142,16 @@ def test_saved_bundles_come_back_by_version_or_as_the_latest(spark, tmp_path, ro
         load_bundle(spark, tmp_path, "unknown")
 
 
+def test_published_bundles_come_back_from_the_catalog_once(spark, tmp_path, rows, trees):
+    linear, forest = linear_bundle("2", v1=0.5), forest_bundle(spark, trees)
+    for bundle in (linear, forest, forest):
+        publish_bundle(spark, bundle, tmp_path)
+    first, second = Catalog.read(spark, tmp_path)
+    table = frame(spark, "transactions", rows)
+    assert first == linear and second.info() == forest.info()
+    assert_same_rows(second.score(table), forest.score(table), tolerance=0)
+
+
 def test_the_catalog_skips_bundles_that_cannot_score(spark):
     numbers = {"intercept": 0.0, "centers": [0.0] * 30, "scales": [1.0] * 30, "weights": [0.0] * 30}
     common = {"model_name": "m", "threshold": 0.5, "feature_columns": FEATURE_NAMES, "trained_at": START, **numbers}

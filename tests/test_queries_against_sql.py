@@ -35,6 +35,7 @@ QUERIES = [
     (datasets.class_weights, datasets_sql.CLASS_WEIGHTS),
     (payloads.decode_messages, payloads_sql.DECODED_MESSAGES),
     (payloads.dead_letter_redrive, payloads_sql.RECOVERED_DEAD_LETTERS),
+    (payloads.enrich_predictions, payloads_sql.ENRICHED_PREDICTIONS),
     (payloads.display_predictions, payloads_sql.DISPLAYED_PREDICTIONS),
     (payloads.validator_disagreement, payloads_sql.VALIDATOR_DISAGREEMENT),
     (payloads.validate_payloads, payloads_sql.VALIDATED_PAYLOADS),
@@ -55,6 +56,7 @@ QUERIES = [
     (registry.select_candidate, registry_sql.SELECTED_CANDIDATES),
     (registry.run_metrics, registry_sql.RUN_ENTRIES),
     (registry.champion_history, registry_sql.CHAMPION_HISTORY),
+    (registry.model_versions, registry_sql.MODEL_VERSIONS),
     (registry.register_winners, registry_sql.MODEL_STANDINGS),
     (drift.reference_stats, drift_sql.BASELINE_STATISTICS),
     (drift.mean_shift_drift, drift_sql.MEAN_SHIFT),
@@ -70,11 +72,13 @@ QUERIES = [
     (monitoring.class_counts, monitoring_sql.CLASS_COUNTS),
     (monitoring.probability_histogram, monitoring_sql.PROBABILITY_HISTOGRAM),
     (monitoring.latency_histogram, monitoring_sql.LATENCY_HISTOGRAM),
+    (monitoring.request_rate, monitoring_sql.REQUEST_RATE),
     (monitoring.error_rate, monitoring_sql.ERROR_RATE),
     (monitoring.latency_p95, monitoring_sql.LATENCY_P95),
     (monitoring.rejection_reasons, monitoring_sql.REJECTION_REASONS),
     (monitoring.model_lineage, monitoring_sql.PREDICTION_LINEAGE),
     (monitoring.model_rollout, monitoring_sql.ROLLOUT),
+    (monitoring.model_outages, monitoring_sql.MODEL_OUTAGES),
     (monitoring.stale_model_traffic, monitoring_sql.STALE_TRAFFIC),
     (monitoring.live_performance, monitoring_sql.LIVE_PERFORMANCE),
     (streams.stream_scoring, streams_sql.ROUTED_MESSAGES),
@@ -85,7 +89,7 @@ QUERIES = [
     (streams.serve_and_monitor, streams_sql.SERVICE_METRICS),
     (streams.stream_drift, streams_sql.REPLICA_DRIFT),
     (streams.stream_hourly_drift, streams_sql.HOURLY_DRIFT),
-    (streams.stream_request_rate, streams_sql.REQUEST_RATE),
+    (streams.stream_request_rate, monitoring_sql.REQUEST_RATE),
     (streams.upsert_labels, monitoring_sql.CURRENT_LABELS),
     (streams.stream_label_join, streams_sql.VERDICT_MATCHES),
 ]

@@ -14,6 +14,7 @@ from swipewatch.models import estimators
 from swipewatch.models.bundle import load_bundle
 from swipewatch.operators import messages
 from swipewatch.operators.drift import baseline_statistics
+from swipewatch.operators.features import summarize
 from swipewatch.operators.grouping import derive
 from swipewatch.operators.sampling import stratified_split
 from swipewatch.operators.synthetic import synthetic_transactions
@@ -79,7 +80,18 @@ def test_one_class_is_not_enough(spark):
         estimators.fit(estimators.LOGISTIC_REGRESSION, frame(spark, "transactions", [transaction(1), transaction(2)]))
 
 
-def test_a_fresh_forest_scores_in_a_session_that_has_observed_metrics(spark, made_up):
+def test_the_node_table_of_a_forest_scores_like_mllib(spark, data_dir):
+    clean = clean_transactions(spark, data_dir)
+    settings = TrainingSettings().updated({"random_forest": {"trees": 8, "depth": 6}})
+    pipeline = estimators.model_pipeline(estimators.RANDOM_FOREST, summarize(clean), settings)
+    native = estimators.FittedPipeline(pipeline.fit(derive(clean, _weight=summarize(clean).class_weight)))
+    exported = estimators.fit(estimators.RANDOM_FOREST, clean, settings)
+    assert not exported.nodes.filter("feature = 'Amount'").isEmpty()
+    assert_same_rows(exported.with_probability(clean), native.with_probability(clean), tolerance=1e-12)
+
+
+def test_a_fresh_forest_scores_in_a_session_that_has_observed_metrics(spark):
+    made_up = synthetic_transactions(spark.newSession(), 100, 10)
     made_up.observe(Observation(), F.count("*")).collect()
     settings = TrainingSettings().updated({"random_forest": {"trees": 2, "depth": 1}})
     scored = estimators.fit(estimators.RANDOM_FOREST, made_up, settings).with_probability(made_up)
@@ -115,9 +127,10 @@ def test_the_first_retraining_registers_version_one(spark, data_dir):
     assert outcome.promoted == outcome.eligible == (outcome.validation_recall >= 0.8 and outcome.validation_precision >= 0.2)
 
 
-def test_a_training_run_leaves_artifacts_that_agree(spark, tmp_path, made_up):
+@pytest.mark.parametrize("model_type", ["random_forest", "boosted_trees"])
+def test_a_training_run_leaves_artifacts_that_agree(spark, tmp_path, made_up, model_type):
     dirty = derive(made_up, v5="if(txn_id = 3, NULL, v5)")
-    settings = TrainingSettings().updated({"candidates": ["random_forest"], "random_forest": {"trees": 5, "depth": 3}})
+    settings = TrainingSettings().updated({"candidates": [model_type], model_type: {"trees": 5, "depth": 3}})
     result = train(spark, stored(dirty, tmp_path / "data"), tmp_path, settings, row_limit=1001)
     artifacts = Artifacts(tmp_path)
 
@@ -130,7 +143,7 @@ def test_a_training_run_leaves_artifacts_that_agree(spark, tmp_path, made_up):
     bundle, report = load_bundle(spark, artifacts.model), load_report(spark, artifacts.report)
     assert report == result.report and bundle.info() == result.bundle.info()
     assert bundle.model_version == f"local-{report['trained_at']}"
-    tested = report["candidates"]["random_forest"]["test"]
+    tested = report["candidates"][model_type]["test"]
     alerts = bundle.score(splits.filter("split_name = 'test'")).filter("predicted_class = 1")
     assert (alerts.filter("class_label = 1").count(), alerts.count()) == (tested["tp"], tested["tp"] + tested["fp"])
 
