@@ -37,7 +37,6 @@ def bucket_quantile(counts: str, bounds: Sequence[float], quantile: float) -> st
     lower, upper = f"{edges}[bucket]", f"{edges}[bucket + 1]"
     below = f"coalesce(get({counts}, bucket - 1), 0)"
     return let(
-        "bucket",
-        f"size(filter({counts}, reached -> reached < {rank}))",
-        f"{lower} + try_divide(({upper} - {lower}) * ({rank} - {below}), {counts}[bucket] - {below})",
+        bucket=f"size(filter({counts}, reached -> reached < {rank}))",
+        result=f"{lower} + try_divide(({upper} - {lower}) * ({rank} - {below}), {counts}[bucket] - {below})",
     )

@@ -1,10 +1,7 @@
 """Reading and writing the JSON form of a transaction, inside the JVM.
 
-Spark's JSON reader is more forgiving than a service may be: it ignores whatever follows the first value, takes the
-string ``"NaN"`` for a number, and gives ``true`` and ``"true"`` as the same text. So a payload is framed before it is
-parsed. A space is put after each of its quotes, which is harmless between tokens and makes every string, key or value,
-start with a space. It then becomes the first element of an array that ends with ``{"end":0}``. No payload can forge
-that key, which lacks the space, so the marker is found in second place only after exactly one well-formed value.
+Nearly all payloads hold 30 finite, unquoted numbers, and are parsed once, straight into doubles. Only the others are
+read again as text, token by token, to find out what exactly they hold.
 """
 
 from __future__ import annotations
@@ -26,41 +23,62 @@ _NON_FINITE_STRING = rf"\A{_SPACE}[+-]?(?i:nan|inf|infinity){_SPACE}\z"
 _BARE_NON_FINITE = ", ".join(map(text, ('"NaN"', '"Infinity"', '"-Infinity"')))
 
 
-def _framed(payload: str, before: str = "", after: str = "") -> str:
+def _sole_object(payload: str, object_type: str) -> str:
+    """``struct(object, intact)``: the payload as ``object_type``, and whether every value had its declared type.
+
+    The object is null unless the payload is exactly one well-formed JSON object. Spark's reader ignores whatever follows
+    the first value, so the payload is put in an array before a marker, which is found in second place only if nothing
+    else came between. The marker holds the payload's hash and so cannot be part of the payload.
+    """
     # Spark also reads bare INF and +Infinity, which are not JSON. In lower case it refuses them.
     plain = f"if(contains({payload}, 'I'), replace(replace({payload}, 'INF', 'inf'), '+I', '+i'), {payload})"
-    return f"""concat('{before}[', replace({plain}, '"', '" '), ',{{"end":0}}]{after}')"""
+    digest = f"string(xxhash64({payload}))"
+    parsed = f"""from_json(concat('{{"items":[', {plain}, ',{{"end":"', {digest}, '"}}]}}'),
+                           'items array<{object_type}>, corrupt string',
+                           map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt'))"""
+    is_sole = f"size(frame.items) = 2 AND get(frame.items, 1)['end'] = {digest}"
+    sole = f"if({is_sole}, get(frame.items, 0), NULL)"
+    return let(frame=parsed, result=f"struct({sole} AS object, frame.corrupt IS NULL AS intact)")
+
+
+def _fields(kind: str, prefix: str = "") -> str:
+    return f"struct<{', '.join(f'`{prefix}{name}`: {kind}' for name in FEATURE_NAMES)}, `end`: string>"
+
+
+def _spaced(payload: str) -> str:
+    """The payload with a space after each quote, which is harmless between tokens and starts every key and string.
+
+    Read as text, ``true`` and ``"true"`` would otherwise be the same.
+    """
+    return f"""replace({payload}, '"', '" ')"""
+
+
+def _tokens(payload: str) -> str:
+    """The features as text, null where one is null or absent. The text of a JSON string starts with a space."""
+    tokens = array(f"parsed.object.` {name}`" for name in FEATURE_NAMES)
+    return let(spaced=_spaced(payload), parsed=_sole_object("spaced", _fields("string", " ")), result=tokens)
+
+
+def _absent_names(payload: str) -> str:
+    """The features for which the payload has no key."""
+    keys = let(parsed=_sole_object(payload, "map<string, string>"), result="map_keys(parsed.object)")
+    return f"array_except({_NAMES}, coalesce({keys}, array()))"
 
 
 def unquoted_numbers(payload: str) -> str:
     """The 30 features as an array, or null unless ``payload`` is a JSON object with all of them as unquoted numbers.
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers. Other keys are ignored.
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers. Other keys are ignored, and of repeated keys the last
+    one counts.
     """
-    fields = ", ".join(f"` {name}`: double" for name in FEATURE_NAMES)
-    framed = _framed(payload, '{"items":', "}")
-    parsed = f"""from_json({framed}, 'items array<struct<{fields}, `end`: int>>, corrupt string',
-                           map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt'))"""
-    document = "if(size(frame.items) = 2 AND get(frame.items, 1).`end` = 0, get(frame.items, 0), NULL)"
-    found = let("document", document, array(f"document.` {name}`" for name in FEATURE_NAMES))
-    # If all were found although some value was no number, a key is repeated, and its last value decides.
-    last_are_numbers = f"""forall({_feature_tokens(payload)}, item -> item.token RLIKE '^[-0-9"]')"""
-    passes = f"forall(found, number -> number IS NOT NULL) AND (frame.corrupt IS NULL OR {last_are_numbers})"
-    return let("frame", parsed, let("found", found, f"if({passes}, found, NULL)"))
-
-
-def _feature_tokens(payload: str) -> str:
-    """Per feature, ``struct(name, present, token)``. The token of a JSON string starts with a space."""
-    parsed = f"from_json({_framed(payload)}, 'array<map<string, string>>', map('allowSingleQuotes', 'false'))"
-    document = let("items", parsed, "if(size(items) = 2 AND map_contains_key(get(items, 1), 'end'), items[0], NULL)")
-    # Keys are searched from the end, because the last of repeated keys counts.
-    token = let(
-        "place",
-        "int(nullif(array_position(backwards, concat(' ', name)), 0))",
-        "struct(name, place IS NOT NULL AS present, element_at(map_values(document), -place) AS token)",
-    )
-    tokens = let("backwards", "reverse(map_keys(document))", f"transform({_NAMES}, name -> {token})")
-    return let("document", document, tokens)
+    # Spark takes the string "NaN" for a number too, and keeps the first value of a key if its second is no number.
+    checked = f"""CASE
+        WHEN typed.intact AND forall(found, number -> {is_finite("number")}) THEN found
+        WHEN exists(found, number -> number IS NULL) THEN NULL
+        WHEN forall({_tokens(payload)}, token -> token RLIKE '^[-0-9"]') THEN found
+    END"""
+    found = array(f"typed.object.{name}" for name in FEATURE_NAMES)
+    return let(typed=_sole_object(payload, _fields("double")), found=found, result=checked)
 
 
 def _token_number(token: str) -> str:
@@ -87,25 +105,22 @@ def _judge_amount(numbers: str, coerced: str) -> str:
 
 
 def _judge_tokens(payload: str) -> str:
-    absent = name_list("filter(tokens, item -> NOT item.present).name")
-    culprit = "element_at(tokens, fault).name"
-    coerced = "size(filter(tokens, item -> startswith(item.token, ' ') OR item.token IN ('true', 'false')))"
-    by_first_fault = let(
-        "fault",
-        f"int(array_position(transform(readings, number -> ({is_finite('number')}) IS TRUE), false))",
-        f"""CASE
-            WHEN fault = 0 THEN {_judge_amount("readings", coerced)}
-            WHEN element_at(readings, fault) IS NULL
-                THEN {_judgement("not_numeric", f"concat({culprit}, {text(faults.NOT_NUMERIC)})")}
-            ELSE {_judgement("not_finite", f"concat({culprit}, {text(faults.NOT_FINITE)})")}
-        END""",
-    )
+    culprit = f"get({_NAMES}, fault)"
+    coerced = "size(filter(tokens, token -> startswith(token, ' ') OR token IN ('true', 'false')))"
+    judgement = f"""CASE
+        WHEN size(absent) > 0
+            THEN {_judgement("missing", f"concat({text(faults.MISSING_FEATURES)}, {name_list('absent')})")}
+        WHEN fault < 0 THEN {_judge_amount("readings", coerced)}
+        WHEN get(readings, fault) IS NULL
+            THEN {_judgement("not_numeric", f"concat({culprit}, {text(faults.NOT_NUMERIC)})")}
+        ELSE {_judgement("not_finite", f"concat({culprit}, {text(faults.NOT_FINITE)})")}
+    END"""
     return let(
-        "tokens",
-        _feature_tokens(payload),
-        f"""if(array_contains(tokens.present, false),
-               {_judgement("missing", f"concat({text(faults.MISSING_FEATURES)}, {absent})")},
-               {let("readings", f"transform(tokens, item -> {_token_number('item.token')})", by_first_fault)})""",
+        tokens=_tokens(payload),
+        absent=f"if(exists(tokens, token -> token IS NULL), {_absent_names(payload)}, array())",
+        readings=f"transform(tokens, token -> {_token_number('token')})",
+        fault=f"int(array_position(transform(readings, number -> ({is_finite('number')}) IS TRUE), false)) - 1",
+        result=judgement,
     )
 
 
@@ -114,15 +129,13 @@ def request_judgement(payload: str) -> str:
 
     ``verdict`` is ``missing``, ``not_numeric``, ``not_finite``, ``negative_amount`` or ``accepted``, and ``reason`` is
     the message for the sender. Accepted payloads have their 30 ``numbers`` and a count of ``coerced_features``.
-    ``decodable`` tells whether the stream's schema holds as well. Nearly all payloads consist of finite, unquoted
-    numbers and are parsed once; only the others are looked at token by token.
+    ``decodable`` tells whether the stream's schema holds as well.
     """
     return let(
-        "unquoted",
-        unquoted_numbers(payload),
-        f"""if(forall(unquoted, number -> {is_finite("number")}),
-               {_judge_amount("unquoted", "0")},
-               {_judge_tokens(payload)})""",
+        unquoted=unquoted_numbers(payload),
+        result=f"""if(forall(unquoted, number -> {is_finite("number")}),
+                      {_judge_amount("unquoted", "0")},
+                      {_judge_tokens(payload)})""",
     )
 
 

@@ -26,9 +26,14 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def let(*, result: str, **bindings: str) -> str:
+    """``result`` with each name bound to its value, which is computed once and may use the names before it.
+
+    SQL has no such construct, but the finishing step of a fold over nothing does just that to the starting value.
+    """
+    for name, value in reversed(bindings.items()):
+        result = f"aggregate(array(), {value}, (kept, nothing) -> kept, {name} -> {result})"
+    return result
 
 
 def is_finite(value: str) -> str:

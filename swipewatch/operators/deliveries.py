@@ -18,47 +18,36 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def _first_error(names: str, labelled: bool) -> str:
-    """The first data rule that ``records`` break. In them NaN is a missing value and null is no number."""
-    wordy = "filter(records, record -> exists(record, number -> number IS NULL))"
-    wordy_names = f"filter({names}, (name, place) -> exists(wordy, record -> record[place] IS NULL))"
+    """The first rule that a file breaks. In its ``records``, NaN is a missing value and null is no number."""
+    absent = name_list(f"filter({names}, (name, index) -> places[index] = 0)")
+    wordy = name_list(f"filter({names}, (name, index) -> exists(records, record -> record[index] IS NULL))")
     unknown_label = f"record[{_LABEL}] <= -1 OR record[{_LABEL}] >= 2" if labelled else "false"
-    return let(
-        "wordy",
-        wordy,
-        f"""CASE
-            WHEN exists(records, record -> isnan(array_max(record))) THEN {text(faults.MISSING_VALUES)}
-            WHEN size(wordy) > 0 THEN concat({text(faults.NON_NUMERIC_COLUMNS)}, {name_list(wordy_names)})
-            WHEN exists(records, record -> array_max(record) = {INFINITY} OR array_min(record) = -{INFINITY})
-                THEN {text(faults.NON_FINITE_VALUES)}
-            WHEN exists(records, record -> record[{_AMOUNT}] < 0) THEN {text(faults.NEGATIVE_AMOUNT)}
-            WHEN exists(records, record -> {unknown_label}) THEN {text(faults.UNKNOWN_LABEL)}
-        END""",
-    )
+    return f"""CASE
+        WHEN array_min(places) = 0 THEN concat({text(faults.MISSING_COLUMNS)}, {absent})
+        WHEN exists(records, record -> isnan(array_max(record))) THEN {text(faults.MISSING_VALUES)}
+        WHEN exists(records, record -> exists(record, number -> number IS NULL))
+            THEN concat({text(faults.NON_NUMERIC_COLUMNS)}, {wordy})
+        WHEN exists(records, record -> array_max(record) = {INFINITY} OR array_min(record) = -{INFINITY})
+            THEN {text(faults.NON_FINITE_VALUES)}
+        WHEN exists(records, record -> record[{_AMOUNT}] < 0) THEN {text(faults.NEGATIVE_AMOUNT)}
+        WHEN exists(records, record -> {unknown_label}) THEN {text(faults.UNKNOWN_LABEL)}
+    END"""
 
 
 def _judged(deliveries: DataFrame, labelled: bool) -> DataFrame:
     """``file_id``, ``error`` and, for a file without one, ``records``: per data line the required fields' numbers."""
     names = array(map(text, required_names(labelled)))
-    places = let(
-        "header",
-        let("line", f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM coalesce(get(lines, 0), ''))", csv_text.cells("line")),
-        f"transform({names}, name -> int(array_position(header, name)))",
-    )
-    record = let(
-        "cells",
-        csv_text.cells("line"),
-        f"transform(transform(places, place -> get(cells, place - 1)), cell -> {csv_text.cell_number('cell')})",
-    )
-    absent = name_list(f"filter({names}, (name, index) -> places[index] = 0)")
-    judged_lines = let(
-        "records",
-        f"transform(slice(lines, 2, size(lines)), line -> {record})",
-        let("error", _first_error(names, labelled), "struct(error, if(error IS NULL, records, NULL) AS records)"),
+    number = let(cell="get(cells, place - 1)", result=csv_text.cell_number("cell"))
+    record = let(cells=csv_text.cells("line"), result=f"transform(places, place -> {number})")
+    judgement = let(
+        lines=csv_text.lines("csv_text"),
+        first_line=f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM coalesce(get(lines, 0), ''))",
+        header=csv_text.cells("first_line"),
+        places=f"transform({names}, name -> int(array_position(header, name)))",
+        records=f"if(array_min(places) = 0, NULL, transform(slice(lines, 2, size(lines)), line -> {record}))",
+        error=_first_error(names, labelled),
+        result="struct(error AS error, if(error IS NULL, records, NULL) AS records)",
     )
-    judged_header = f"""if(array_contains(places, 0),
-        struct(concat({text(faults.MISSING_COLUMNS)}, {absent}) AS error, CAST(NULL AS array<array<double>>) AS records),
-        {judged_lines})"""
-    judgement = let("lines", csv_text.lines("csv_text"), let("places", places, judged_header))
     return deliveries.selectExpr("file_id", f"inline(array({judgement}))")
 
 

@@ -36,27 +36,26 @@ def with_gate_checks(candidates: DataFrame, gates: Gates = Gates()) -> DataFrame
 
 
 def select_winners(
-    candidates: DataFrame, keys: Sequence[str], gates: Gates = Gates(), pr_auc_noise: float = 0.0
+    candidates: DataFrame,
+    keys: Sequence[str],
+    gates: Gates = Gates(),
+    pr_auc_noise: float = 0.0,
+    summaries: Sequence[str] = ("count(*) AS n_candidates",),
 ) -> DataFrame:
-    """The best row of each comparison, with ``eligible``, ``selection_reason`` and ``n_candidates``.
+    """The best row of each comparison, with ``eligible``, ``selection_reason`` and ``summaries`` of all its rows.
 
     Passing the gates counts first, then validation PR-AUC, F1 and recall; a full tie goes to the smallest
     ``model_type``. A PR-AUC within ``pr_auc_noise`` of the best counts as equal to it.
     """
-    carried = [column for column in candidates.columns if column not in keys]
+    carried = ", ".join(column for column in candidates.columns if column not in keys)
     ranked = derive(with_gate_checks(candidates, gates), _merit="coalesce(validation_pr_auc, 0D)")
     if pr_auc_noise:
         best = F.max("_merit").over(Window.partitionBy(*keys, "eligible"))
         ranked = ranked.withColumn("_merit", (best - F.col("_merit") <= pr_auc_noise).cast("double"))
-    winners = aggregate(
-        ranked,
-        keys,
-        "count(*) AS n_candidates",
-        f"""min_by(struct({", ".join(carried)}, eligible),
-                   struct(NOT eligible, -_merit, -validation_f1, -validation_recall, model_type)) AS winner""",
-    )
+    rank = "struct(NOT eligible, -_merit, -validation_f1, -validation_recall, model_type)"
+    winners = aggregate(ranked, keys, *summaries, f"min_by(struct({carried}, eligible), {rank}) AS winner")
     reason = f"if(winner.eligible, {text(WON_WITHIN_GATES)}, {text(WON_OUTSIDE_GATES)}) AS selection_reason"
-    return winners.selectExpr(*keys, "n_candidates", "winner.*", reason)
+    return winners.selectExpr("*", "winner.*", reason).drop("winner")
 
 
 def evaluate_candidates(
@@ -92,7 +91,6 @@ def comparison_reports(evaluation: DataFrame, keys: Sequence[str], gates: Gates
         f"struct({', '.join(f'{split}_{column} AS {column}' for column in RESULT_COLUMNS)}) AS {split}"
         for split in HELD_OUT_SPLITS
     )
-    summary = F.expr(f"struct(model_type, threshold, {', '.join(by_split)})")
-    rivals = F.sort_array(F.collect_list(summary).over(Window.partitionBy(*keys)))
-    winners = select_winners(candidates.withColumn("candidates", rivals), keys, gates, _PR_AUC_NOISE)
+    everyone = f"sort_array(collect_list(struct(model_type, threshold, {', '.join(by_split)}))) AS candidates"
+    winners = select_winners(candidates, keys, gates, _PR_AUC_NOISE, [everyone])
     return winners.withColumnRenamed("model_type", "selected_model")

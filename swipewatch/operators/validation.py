@@ -77,7 +77,7 @@ def _offenders(labelled: bool) -> str:
     fields = f"{array(map(text, names))}, {array(f'double({COLUMN_OF[name]})' for name in names)}"
     verdicts = f"zip_with({fields}, (name, value) -> struct(name, {array(_RULES.values())} AS breaks))"
     by_rule = array(f"filter(fields, field -> field.breaks[{rule}]).name" for rule in range(len(_RULES)))
-    return f"if({IS_CLEAN if labelled else IS_SCORABLE}, NULL, {let('fields', verdicts, by_rule)})"
+    return f"if({IS_CLEAN if labelled else IS_SCORABLE}, NULL, {let(fields=verdicts, result=by_rule)})"
 
 
 def with_first_fault(transactions: DataFrame, labelled: bool = True) -> DataFrame:

@@ -25,6 +25,9 @@ _DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The tree learners shuffle their histograms as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Generated code is otherwise compiled anew for each stream, and evicted within a single query.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
