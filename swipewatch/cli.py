@@ -101,7 +101,7 @@ def train(spark: SparkSession, options: Options) -> dict:
 def retrain(spark: SparkSession, options: Options) -> dict:
     """Train, register the winner, and promote it if it qualifies."""
     registry = Registry(spark, options.registry)
-    return training.retrain(spark, options.data, options.output, registry, _settings(options)).first().asDict()
+    return training.retrain(spark, options.data, options.output, registry, _settings(options))
 
 
 def model_info(spark: SparkSession, options: Options) -> dict:

@@ -26,9 +26,9 @@ _BARE_NON_FINITE = ", ".join(map(text, ('"NaN"', '"Infinity"', '"-Infinity"')))
 def _sole_object(payload: str, object_type: str) -> str:
     """``struct(object, intact)``: the payload as ``object_type``, and whether every value had its declared type.
 
-    The object is null unless the payload is exactly one well-formed JSON object. Spark's reader ignores whatever follows
-    the first value, so the payload is put in an array before a marker, which is found in second place only if nothing
-    else came between. The marker holds the payload's hash and so cannot be part of the payload.
+    The object is null unless the payload is exactly one well-formed JSON object. Spark's reader ignores whatever
+    follows the first value, so the payload is put in an array before a marker, which is found in second place only if
+    nothing else came between. The marker holds the payload's hash and so cannot be part of the payload.
     """
     # Spark also reads bare INF and +Infinity, which are not JSON. In lower case it refuses them.
     plain = f"if(contains({payload}, 'I'), replace(replace({payload}, 'INF', 'inf'), '+I', '+i'), {payload})"

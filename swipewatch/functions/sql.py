@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 INFINITY = "double('Infinity')"
 NAN = "double('NaN')"
@@ -26,6 +26,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def choose(key: str, options: Mapping[str, object]) -> str:
+    """The expression that ``options`` has for the text ``key``, or null."""
+    return f"CASE {key} {' '.join(f'WHEN {text(name)} THEN {option}' for name, option in options.items())} END"
+
+
 def let(*, result: str, **bindings: str) -> str:
     """``result`` with each name bound to its value, which is computed once and may use the names before it.
 

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import uuid
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.models.bundle import Bundle
-from swipewatch.operators import messages as message_ops
+from swipewatch.operators.messages import scorable
 from swipewatch.operators.monitoring import each_request_once
-from swipewatch.operators.requests import NUMBERS_AS_FEATURES, answer, audit_events, judge_payloads, log_entries
+from swipewatch.operators.requests import (
+    AUDITED_FIELDS,
+    NUMBERS_AS_FEATURES,
+    answer,
+    audit_events,
+    judge_payloads,
+    log_entries,
+)
 from swipewatch.session import cached, concurrently
 from swipewatch.sources.stored import KeyedTable, StoredTable
 
-_AUDITED = ("status", "latency_seconds", "predicted_class", "fraud_probability", "model_version", "reason", "error_type")
-
 
 class PredictionTable:
     """The current prediction for each message, with its ``origin``: ``scoring``, ``backfill`` or ``redrive``."""
@@ -30,20 +36,22 @@ class PredictionTable:
 
     def score(self, messages: DataFrame, bundle: Bundle) -> None:
         """Add predictions for the scorable messages that have none yet."""
-        self._table.upsert(self._unseen(_predictions(message_ops.scorable(messages), bundle, "scoring")))
+        self._table.upsert(self._unseen(_predictions(scorable(messages), bundle, "scoring")))
 
     def backfill(self, messages: DataFrame, bundle: Bundle, since: datetime | None = None) -> None:
         """Score the messages produced from ``since`` on with a new model, in place of their stored predictions.
 
-        By default that is from the start of the UTC day on which the model was trained. A replaced prediction leaves its
-        class as ``previous_class``. Messages that this model has backfilled before are left alone.
+        By default that is from the start of the UTC day on which the model was trained. A replaced prediction leaves
+        its class as ``previous_class``. Messages that this model has backfilled before are left alone.
         """
         since = since or bundle.trained_at.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
-        due = message_ops.scorable(messages.filter(F.col("produced_at") >= F.lit(since)))
-        rescored = _predictions(due, bundle, "backfill")
+        rescored = _predictions(scorable(messages.filter(F.col("produced_at") >= F.lit(since))), bundle, "backfill")
         if self._table.exists():
-            done = (F.col("origin") == "backfill") & (F.col("model_version") == bundle.model_version)
-            stored = self.read().select("message_id", F.col("predicted_class").alias("previous_class"), done.alias("done"))
+            stored = self.read().select(
+                "message_id",
+                F.col("predicted_class").alias("previous_class"),
+                ((F.col("origin") == "backfill") & (F.col("model_version") == bundle.model_version)).alias("done"),
+            )
             merged = rescored.drop("previous_class").join(stored, "message_id", "left")
             rescored = merged.filter("done IS NOT TRUE").select(*rescored.columns)
         self._table.upsert(rescored)
@@ -53,12 +61,13 @@ class PredictionTable:
         spark = dead_letters.sparkSession
         leftovers = StoredTable(spark, unrecoverable_path)
         with cached(judge_payloads(dead_letters.select("message_id", "produced_at", "payload"))) as judged:
-            recovered = judged.filter("reason IS NULL").selectExpr("*", *NUMBERS_AS_FEATURES)
+            accepted = judged.filter("reason IS NULL").selectExpr("*", *NUMBERS_AS_FEATURES)
+            recovered = _predictions(accepted, bundle, "redrive", "coerced_features")
             lost = judged.filter("reason IS NOT NULL").select("message_id", "produced_at", "payload", "reason")
             concurrently(
                 spark,
-                lambda: self._table.upsert(self._unseen(_predictions(recovered, bundle, "redrive", "coerced_features"))),
-                lambda: leftovers.append(leftovers.unseen(lost, ["message_id"])),
+                partial(self._table.upsert, self._unseen(recovered)),
+                partial(leftovers.append, leftovers.unseen(lost, ["message_id"])),
             )
 
     def _unseen(self, predictions: DataFrame) -> DataFrame:
@@ -87,5 +96,5 @@ def answer_requests(requests: DataFrame, bundle: Bundle | None, log_path: str) -
 
 def write_audit_events(log: DataFrame, path: str) -> DataFrame:
     """Write the audit events of a request log as JSON lines, replacing earlier ones, and read them back."""
-    events = audit_events(each_request_once(log, "true", *_AUDITED))
+    events = audit_events(each_request_once(log, *AUDITED_FIELDS))
     return StoredTable(log.sparkSession, path, "text").replace(events)

@@ -26,14 +26,20 @@ class Registry:
         self.entries.append(run_entries(self.entries.unseen(runs, ["training_id", "model_type"])))
 
     def register(self, runs: DataFrame, gates: Gates = Gates()) -> DataFrame:
-        """Give the winner of each new training the next version, move champion aliases, and return the new versions.
+        """Give the winner of each new training the next version, move champion aliases, and return the new versions."""
+        return self.record(self.next_versions(runs, gates))
 
-        The versions are the record and the aliases follow from them, so a run that failed between the two writes is
-        made good by the next.
-        """
+    def next_versions(self, runs: DataFrame, gates: Gates = Gates()) -> DataFrame:
+        """The versions that registering ``runs`` would add. Trainings that are registered already add none."""
         winners = self.versions.unseen(training_winners(runs, gates), ["training_id"])
-        before = model_standings(self.versions.read()) if self.versions.exists() else None
-        added = self.versions.append(assign_versions(winners, before))
+        return assign_versions(winners, model_standings(self.versions.read()) if self.versions.exists() else None)
+
+    def record(self, versions: DataFrame) -> DataFrame:
+        """Store ``next_versions`` and upsert the aliases that change.
+
+        The aliases follow from all stored versions, so a failure between the two writes is made good by the next call.
+        """
+        added = self.versions.append(versions)
         standings = model_standings(self.versions.read())
         self.aliases.upsert(standings.subtract(self.aliases.read()) if self.aliases.exists() else standings)
         return added

@@ -41,8 +41,8 @@ class Forest:
     @cached_property
     def _groves(self) -> list[tuple[Broadcast, int]]:
         """Broadcasts of whole trees with their tree counts: just one, unless the forest is too large for that."""
-        spark = self.nodes.sparkSession
-        groves = [(broadcast_trees(spark, grove), len(grove)) for grove in _load_groves(self.nodes, self._limit) if grove]
+        spark, lots = self.nodes.sparkSession, _load_groves(self.nodes, self._limit)
+        groves = [(broadcast_trees(spark, grove), len(grove)) for grove in lots if grove]
         if not groves:
             raise ValueError("A forest needs at least one tree.")
         return groves

@@ -27,7 +27,7 @@ class LinearModel:
 
     def __post_init__(self) -> None:
         if {len(self.centers), len(self.scales), len(self.weights)} != {len(FEATURES)}:
-            raise ValueError(f"A linear model needs a center, a scale and a weight for each of {len(FEATURES)} features.")
+            raise ValueError("A linear model needs a center, a scale and a weight for every feature.")
 
     @classmethod
     def from_scaler(cls, scaler: Scaler, weights: Mapping[str, float], intercept: float) -> LinearModel:

@@ -65,12 +65,12 @@ def retune_threshold(
 
 
 def shadow_comparison(transactions: DataFrame, challenger: Bundle, incumbent: Bundle) -> DataFrame:
-    """Score the same rows with two models. One row for each of the four pairs of decisions, whether it occurs or not."""
-    scored = challenger.model.with_probability(transactions, "challenger")
-    decided = incumbent.model.with_probability(scored, "incumbent").selectExpr(
-        f"2 * int(challenger >= {double(challenger.threshold)}) + int(incumbent >= {double(incumbent.threshold)}) AS pair",
+    """Score the same rows with two models. One row for each of the four pairs of decisions, even if it never occurs."""
+    scored = incumbent.model.with_probability(challenger.model.with_probability(transactions, "new"), "old")
+    decided = scored.selectExpr(
+        f"2 * int(new >= {double(challenger.threshold)}) + int(old >= {double(incumbent.threshold)}) AS pair",
         "amount",
-        "abs(challenger - incumbent) AS gap",
+        "abs(new - old) AS gap",
     )
     pairs = array(
         f"""struct({pair // 2} AS challenger_class, {pair % 2} AS incumbent_class,

@@ -61,8 +61,8 @@ class Baseline:
     ) -> DataFrame:
         """Turn each row into one row per feature, with its ``mean_shift`` and ``drift_flag``.
 
-        ``measures`` gives, for a feature's column, named SQL expressions among which is ``current_mean``. If there are no
-        features there are no rows, or with ``keep_all`` rows of nulls.
+        ``measures`` gives, for a feature's column, named SQL expressions among which is ``current_mean``. If there are
+        no features there are no rows, or with ``keep_all`` rows of nulls.
         """
         entries = [
             f"struct('{name}' AS feature, {measures(COLUMN_OF[name])}, "
@@ -79,13 +79,14 @@ class Baseline:
 
 def mean_shift(observations: DataFrame, baseline: Baseline) -> DataFrame:
     """Each feature's shift over all the observations. Without observations there are no rows."""
-    means = observations.selectExpr("count(*) AS n_rows", *(f"avg({column}) AS {column}" for column in baseline.columns))
+    averages = (f"avg({column}) AS {column}" for column in baseline.columns)
+    means = observations.selectExpr("count(*) AS n_rows", *averages)
     compared = baseline.compare(means.filter("n_rows > 0"), ["n_rows"], lambda column: f"{column} AS current_mean")
     return compared.select("feature", "n_rows", "current_mean", "ref_mean", "mean_shift", "drift_flag")
 
 
 def hourly_drift(observations: DataFrame, baseline: Baseline) -> DataFrame:
-    """Per hour of ``received_at`` and feature: the shift of the mean and the ratio of the deviations. Also on streams."""
+    """Per hour of ``received_at`` and feature: the shift and the ratio of the deviations. Works on streams too."""
     moments = aggregate(
         observations,
         [f"{floor_time('received_at', HOUR)} AS hour_start"],

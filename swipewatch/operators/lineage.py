@@ -33,7 +33,7 @@ def model_info(bundles: DataFrame) -> DataFrame:
 def prediction_lineage(log: DataFrame, bundles: DataFrame) -> DataFrame:
     """Every successful request with the ``model_info`` of its version. Requests of unknown versions stay."""
     info = model_info(bundles)
-    joined = each_request_once(log, IS_SUCCESS, "model_version").join(
+    joined = each_request_once(log.filter(IS_SUCCESS), "model_version").join(
         info.withColumn("is_known", F.lit(True)), "model_version", "left"
     )
     return joined.selectExpr("request_id", "model_version", "is_known IS TRUE AS is_known", *info.columns[1:])
@@ -42,7 +42,7 @@ def prediction_lineage(log: DataFrame, bundles: DataFrame) -> DataFrame:
 def rollout(log: DataFrame) -> DataFrame:
     """Each replica's stints: the unbroken runs of requests that it answered with one version."""
     versioned = f"{IS_SUCCESS} AND model_version IS NOT NULL"
-    answered = each_request_once(log, versioned, "replica_name", "logged_at", "model_version")
+    answered = each_request_once(log.filter(versioned), "replica_name", "logged_at", "model_version")
     return runs(answered, ["replica_name"], ["logged_at", "request_id"], "model_version").selectExpr(
         "replica_name",
         "run_no AS stint_no",
@@ -58,7 +58,7 @@ def model_outages(log: DataFrame) -> DataFrame:
 
     Any other answer shows that a model was loaded, so ``recovered_at`` is the time of the next one, if there is any.
     """
-    answered = each_request_once(log, "true", "replica_name", "logged_at", "status = 'model_missing' AS degraded")
+    answered = each_request_once(log, "replica_name", "logged_at", "status = 'model_missing' AS degraded")
     spells = runs(answered, ["replica_name"], ["logged_at", "request_id"], "degraded")
     # Runs alternate, so an outage is grouped with the run that follows it.
     outages = aggregate(
@@ -76,7 +76,7 @@ def stale_traffic(log: DataFrame, bundles: DataFrame) -> DataFrame:
     """Per replica: the requests that it answered with a model after a newer one existed, and for how long at most."""
     newer = Window.orderBy(F.unix_micros("trained_at").desc()).rangeBetween(Window.unboundedPreceding, -1)
     versions = bundles.select("model_version", "trained_at", F.min("trained_at").over(newer).alias("superseded_at"))
-    answered = each_request_once(log, IS_SUCCESS, "replica_name", "logged_at", "model_version")
+    answered = each_request_once(log.filter(IS_SUCCESS), "replica_name", "logged_at", "model_version")
     is_stale = "superseded_at <= logged_at"
     return aggregate(
         answered.join(versions, "model_version", "left"),

@@ -21,7 +21,9 @@ _PREDICTION_FIELDS = {"fraud_probability": "double", "predicted_class": "int", "
 
 def encode_transactions(transactions: DataFrame) -> DataFrame:
     """One message per row, valid or not. The payload holds the features only; the label never leaves the table."""
-    return transactions.selectExpr(f"{TXN_ID} AS message_id", f"{_NOW} AS produced_at", f"{transaction_json()} AS payload")
+    return transactions.selectExpr(
+        f"{TXN_ID} AS message_id", f"{_NOW} AS produced_at", f"{transaction_json()} AS payload"
+    )
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
 
 def decode_dead_letters(messages: DataFrame) -> DataFrame:
     """Add ``source_payload``, ``reason`` and ``processed_at`` to messages that ``encode_dead_letters`` made."""
-    return _with_fields(messages, {"source_payload": "string", "reason": "string"}).select("*", "fields.*").drop("fields")
+    letters = _with_fields(messages, {"source_payload": "string", "reason": "string"})
+    return letters.select(*messages.columns, "fields.*")
 
 
 def routed(predictions: DataFrame, dead_letters: DataFrame) -> DataFrame:

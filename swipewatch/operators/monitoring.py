@@ -1,7 +1,7 @@
 """Service metrics from the request log.
 
-The log is shipped at least once, so every metric first drops repeated rows. Sliding windows are built
-from counts per 15-second scrape interval: a row is counted once, and only those counts are copied into the windows.
+The log is shipped at least once, so every metric first drops repeated rows. Sliding windows are built from counts per
+15-second scrape interval: a row is counted once, and only those counts are copied into the windows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from swipewatch.functions.histograms import (
     cumulative_counts,
     summed_counts,
 )
-from swipewatch.functions.sql import double, finite_or_null, is_finite
+from swipewatch.functions.sql import choose, double, finite_or_null, is_finite, text
 from swipewatch.operators.grouping import aggregate, derive
 from swipewatch.operators.ordered import BLOCK, with_preceding
 from swipewatch.operators.profiling import approximate_quantiles
@@ -36,8 +36,9 @@ IS_DECISION = f"{IS_SUCCESS} AND predicted_class IN (0, 1)"
 LOG_HOUR = f"{floor_time('logged_at', HOUR)} AS hour_start"
 LOG_DATE = f"{utc_date('logged_at')} AS log_date"
 
+_IS_TIMED = f"{IS_SUCCESS} AND {is_finite('latency_seconds')}"
 _IS_ERROR = f"status IN {tuple(ERROR_KINDS)}"
-_ERROR_KIND = f"CASE status {' '.join(f'WHEN {s!r} THEN {kind!r}' for s, kind in ERROR_KINDS.items())} END AS error_kind"
+_ERROR_KIND = f"{choose('status', {status: text(kind) for status, kind in ERROR_KINDS.items()})} AS error_kind"
 # The first scrape strictly after a request, which is the first to see it.
 _SCRAPE = f"{plus_seconds(floor_time('logged_at', SCRAPE_SECONDS), SCRAPE_SECONDS)} AS scrape_at"
 # What a request adds to the service's metrics. Only successes have a class, a probability and a latency.
@@ -63,29 +64,29 @@ ROLLUP_MEASURES = {
 }
 
 
-def each_request_once(log: DataFrame, where: str, *columns: str) -> DataFrame:
-    """``request_id`` and the given SQL columns of the matching requests, without the repeats that shipping causes.
+def each_request_once(log: DataFrame, *columns: str) -> DataFrame:
+    """``request_id`` and the given SQL columns of each request, without the repeats that shipping causes.
 
     Repeats are exact copies, so they can be dropped after filtering and projecting, which keeps the shuffle narrow.
     """
-    return log.filter(where).selectExpr("request_id", *columns).distinct()
+    return log.selectExpr("request_id", *columns).distinct()
 
 
 def request_counts(log: DataFrame) -> DataFrame:
     """Requests per endpoint and status."""
     keys = ["endpoint", "status"]
-    return aggregate(each_request_once(log, "true", *keys), keys, "count(*) AS n_requests")
+    return aggregate(each_request_once(log, *keys), keys, "count(*) AS n_requests")
 
 
 def error_counts(log: DataFrame) -> DataFrame:
     """Failed requests per kind of error."""
-    return aggregate(each_request_once(log, _IS_ERROR, _ERROR_KIND), ["error_kind"], "count(*) AS n_errors")
+    return aggregate(each_request_once(log.filter(_IS_ERROR), _ERROR_KIND), ["error_kind"], "count(*) AS n_errors")
 
 
 def rejection_reasons(log: DataFrame) -> DataFrame:
     """Per day and reason: how many requests were rejected, by how many replicas, and from when to when."""
     rejected = each_request_once(
-        log, "status = 'validation_error'", "logged_at", "replica_name", "coalesce(reason, 'unknown') AS reason"
+        log.filter("status = 'validation_error'"), "logged_at", "replica_name", "coalesce(reason, 'unknown') AS reason"
     )
     # Reasons are free text and may be many, so the days' totals are joined on instead of taken from a window.
     reasons = materialize(
@@ -98,9 +99,9 @@ def rejection_reasons(log: DataFrame) -> DataFrame:
             "max(logged_at) AS last_at",
         )
     )
-    return reasons.join(aggregate(reasons, ["log_date"], "sum(n_rejected) AS day_total"), "log_date").selectExpr(
-        "log_date", "reason", "n_rejected", "n_rejected / day_total AS share_of_day", "n_replicas", "first_at", "last_at"
-    )
+    days = aggregate(reasons, ["log_date"], "sum(n_rejected) AS day_total")
+    shares = derive(reasons.join(days, "log_date"), share_of_day="n_rejected / day_total")
+    return shares.select("log_date", "reason", "n_rejected", "share_of_day", "n_replicas", "first_at", "last_at")
 
 
 def _with_running_totals(counts: DataFrame, keys: Sequence[str], moment: str, **totals: str) -> DataFrame:
@@ -112,7 +113,8 @@ def _with_running_totals(counts: DataFrame, keys: Sequence[str], moment: str, **
 
 def class_counts(log: DataFrame) -> DataFrame:
     """The counter of each predicted class at every scrape that sees it rise."""
-    predictions = each_request_once(log, f"{IS_SUCCESS} AND predicted_class IS NOT NULL", "predicted_class", _SCRAPE)
+    classified = log.filter(f"{IS_SUCCESS} AND predicted_class IS NOT NULL")
+    predictions = each_request_once(classified, "predicted_class", _SCRAPE)
     new = aggregate(predictions, ["predicted_class", "scrape_at"], "count(*) AS n_new")
     return _with_running_totals(new, ["predicted_class"], "scrape_at", n_total="n_new")
 
@@ -120,7 +122,7 @@ def class_counts(log: DataFrame) -> DataFrame:
 def histogram(log: DataFrame, value: str, bounds: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """The cumulative histogram of the finite ``value`` of successes: a row per group and bucket, even an empty one."""
     totals = aggregate(
-        each_request_once(log, f"{IS_SUCCESS} AND {is_finite(value)}", *keys, value),
+        each_request_once(log.filter(f"{IS_SUCCESS} AND {is_finite(value)}"), *keys, value),
         keys,
         f"{cumulative_counts(value, bounds)} AS counts",
         "count(*) AS total_count",
@@ -152,18 +154,19 @@ def sliding_rate(per_scrape: DataFrame, keys: Sequence[str], seconds: int, noun:
 def request_rate(log: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Requests per second in sliding windows, per endpoint and status."""
     keys = ["endpoint", "status"]
-    return sliding_rate(scrape_counts(each_request_once(log, "true", "logged_at", *keys), keys), keys, seconds, "requests")
+    requests = each_request_once(log, "logged_at", *keys)
+    return sliding_rate(scrape_counts(requests, keys), keys, seconds, "requests")
 
 
 def error_rate(log: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Errors per second in sliding windows, per kind of error."""
-    errors = each_request_once(log, _IS_ERROR, "logged_at", _ERROR_KIND)
+    errors = each_request_once(log.filter(_IS_ERROR), "logged_at", _ERROR_KIND)
     return sliding_rate(scrape_counts(errors, ["error_kind"]), ["error_kind"], seconds, "errors")
 
 
 def latency_quantile(log: DataFrame, name: str, quantile: float = 0.95, seconds: int = FIVE_MINUTES) -> DataFrame:
     """A quantile of the latency of successes in sliding windows, interpolated from histogram buckets."""
-    timed = each_request_once(log, f"{IS_SUCCESS} AND {is_finite('latency_seconds')}", _SCRAPE, "latency_seconds")
+    timed = each_request_once(log.filter(_IS_TIMED), _SCRAPE, "latency_seconds")
     per_scrape = aggregate(timed, ["scrape_at"], f"{cumulative_counts('latency_seconds', LATENCY_BOUNDS)} AS counts")
     windows = aggregate(
         _in_windows(per_scrape, seconds), ["window_end"], f"{summed_counts('counts', LATENCY_BOUNDS)} AS counts"
@@ -174,8 +177,8 @@ def latency_quantile(log: DataFrame, name: str, quantile: float = 0.95, seconds:
 
 def hourly_latency_quantiles(log: DataFrame) -> DataFrame:
     """Estimates of p50, p95 and p99 latency per hour and model version, finer than buckets allow."""
-    timed = f"{IS_SUCCESS} AND model_version IS NOT NULL AND {is_finite('latency_seconds')}"
-    requests = each_request_once(log, timed, LOG_HOUR, "model_version", "latency_seconds")
+    timed = log.filter(f"{_IS_TIMED} AND model_version IS NOT NULL")
+    requests = each_request_once(timed, LOG_HOUR, "model_version", "latency_seconds")
     return approximate_quantiles(requests, ["hour_start", "model_version"], "latency_seconds", "n_requests")
 
 
@@ -183,7 +186,7 @@ def fraud_rate_shift(log: DataFrame, training: DataFrame) -> DataFrame:
     """Each hour's share of alerts against the share of fraud in the training rows."""
     training_rate = double(training.selectExpr(f"avg({LABEL})").first()[0])
     hours = aggregate(
-        each_request_once(log, IS_DECISION, LOG_HOUR, "predicted_class"),
+        each_request_once(log.filter(IS_DECISION), LOG_HOUR, "predicted_class"),
         ["hour_start"],
         "count(*) AS n_predictions",
         "sum(predicted_class) AS n_alerts",
@@ -195,7 +198,7 @@ def fraud_rate_shift(log: DataFrame, training: DataFrame) -> DataFrame:
 def dashboard(log: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Per interval: throughput, errors, predictions so far by class, mean probability and p95 latency."""
     intervals = aggregate(
-        each_request_once(log, "true", f"{floor_time('logged_at', seconds)} AS interval_start", *_MEASUREMENTS),
+        each_request_once(log, f"{floor_time('logged_at', seconds)} AS interval_start", *_MEASUREMENTS),
         ["interval_start"],
         f"count(*) / {seconds} AS request_rate",
         f"count_if(failed) / {seconds} AS error_rate",
@@ -218,7 +221,8 @@ def dashboard(log: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
 def partial_rollups(requests: DataFrame) -> DataFrame:
     """The ``ROLLUP_MEASURES`` of ``requests``, which has no repeats, per hour and replica."""
     measures = (f"{measure} AS {name}" for name, (measure, _) in ROLLUP_MEASURES.items())
-    return aggregate(requests.selectExpr(LOG_HOUR, "replica_name", *_MEASUREMENTS), ["hour_start", "replica_name"], *measures)
+    measured = requests.selectExpr(LOG_HOUR, "replica_name", *_MEASUREMENTS)
+    return aggregate(measured, ["hour_start", "replica_name"], *measures)
 
 
 def finish_rollups(rollups: DataFrame) -> DataFrame:

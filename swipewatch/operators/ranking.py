@@ -1,8 +1,8 @@
 """How well scores rank frauds above legitimate rows, whatever the threshold.
 
 ROC-AUC is the share of (fraud, legitimate) pairs in which the fraud scores higher, ties counting half. PR-AUC is
-step-wise average precision: over the frauds, the mean share of fraud among the rows that score at least as high. MLlib's
-``areaUnderPR`` interpolates and gives other numbers, and its evaluators take one group at a time.
+step-wise average precision: over the frauds, the mean share of fraud among the rows that score at least as high.
+MLlib's ``areaUnderPR`` interpolates and gives other numbers, and its evaluators take one group at a time.
 """
 
 from __future__ import annotations

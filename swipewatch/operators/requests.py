@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from typing import TYPE_CHECKING
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.payloads import json_object, request_judgement
-from swipewatch.functions.sql import text
+from swipewatch.functions.sql import choose, text
+from swipewatch.models.bundle import Bundle
 from swipewatch.operators.grouping import aggregate, derive
 from swipewatch.schema import FEATURES
 
-if TYPE_CHECKING:
-    from swipewatch.models.bundle import Bundle
-
 NUMBERS_AS_FEATURES = tuple(f"numbers[{place}] AS {column}" for place, column in enumerate(FEATURES))
 
 ENDPOINT = "/predict"
@@ -29,6 +25,8 @@ _AUDIT_EVENTS = {
     "validation_error": ("prediction_rejected", ("request_id", "reason")),
     "error": ("prediction_error", ("request_id", "error_type")),
 }
+AUDITED_FIELDS = sorted({field for _, fields in _AUDIT_EVENTS.values() for field in fields} - {"request_id"})
+
 _ANSWER_TYPES = {
     "fraud_probability": "double",
     "predicted_class": "int",
@@ -91,8 +89,7 @@ def answer(requests: DataFrame, bundle: Bundle | None, id_namespace: str) -> Dat
             status="if(reason IS NULL, 'success', 'validation_error')",
             **{name: f"if(reason IS NULL, {name}, NULL)" for name in _ANSWER_TYPES},
         )
-    codes = " ".join(f"WHEN '{status}' THEN {code}" for status, code in HTTP_STATUS.items())
-    return derive(answers, request_id=_request_id(id_namespace), http_status=f"CASE status {codes} END")
+    return derive(answers, request_id=_request_id(id_namespace), http_status=choose("status", HTTP_STATUS))
 
 
 def log_entries(answers: DataFrame) -> DataFrame:
@@ -114,13 +111,13 @@ def log_entries(answers: DataFrame) -> DataFrame:
 
 def audit_events(entries: DataFrame) -> DataFrame:
     """One line of JSON, ``event_json``, with sorted keys for each completed, rejected or failed request."""
-    cases = []
+    documents = {}
     for status, (event, fields) in _AUDIT_EVENTS.items():
         members = [f"'{event}' AS event" if key == "event" else key for key in sorted(("event", *fields))]
         numeric = [key for key in fields if key in ("latency_seconds", "fraud_probability")]
-        cases.append(f"WHEN '{status}' THEN {json_object(members, numeric)}")
+        documents[status] = json_object(members, numeric)
     audited = entries.filter(F.col("status").isin(*_AUDIT_EVENTS))
-    return audited.selectExpr(f"CASE status {' '.join(cases)} END AS event_json")
+    return audited.selectExpr(f"{choose('status', documents)} AS event_json")
 
 
 def describe_events(events: DataFrame) -> DataFrame:

@@ -35,12 +35,16 @@ ELIGIBLE = 'recall >= 0.8::DOUBLE AND "precision" >= 0.2::DOUBLE AS eligible'
 SELECTION_REASON = """if(eligible, 'highest validation PR-AUC among candidates passing promotion gates',
     'highest validation PR-AUC; no candidate passed all promotion gates') AS selection_reason"""
 
+_NUMERIC_STRING = r"(?i)\s*[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?|nan|inf|infinity)\s*"
+
 
 def confusion(alert: str) -> str:
     """The four counts as aggregates."""
     return f"""
-        count(*) FILTER (class_label = 0 AND NOT ({alert})) AS tn, count(*) FILTER (class_label = 0 AND {alert}) AS fp,
-        count(*) FILTER (class_label = 1 AND NOT ({alert})) AS fn, count(*) FILTER (class_label = 1 AND {alert}) AS tp"""
+        count(*) FILTER (class_label = 0 AND NOT ({alert})) AS tn,
+        count(*) FILTER (class_label = 0 AND {alert}) AS fp,
+        count(*) FILTER (class_label = 1 AND NOT ({alert})) AS fn,
+        count(*) FILTER (class_label = 1 AND {alert}) AS tp"""
 
 
 def period(moment: str, seconds: int, later: str = "0") -> str:
@@ -59,8 +63,7 @@ def parsed(table: str, key: str) -> str:
         cells AS (
             SELECT *, coalesce(kind IN ('DOUBLE', 'BIGINT', 'UBIGINT'), false) AS unquoted,
                    CASE WHEN kind = 'BOOLEAN' THEN (token = 'true')::DOUBLE
-                        WHEN unquoted OR kind = 'VARCHAR' AND regexp_full_match(token,
-                            '(?i)\s*[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?|nan|inf|infinity)\s*')
+                        WHEN unquoted OR kind = 'VARCHAR' AND regexp_full_match(token, '{_NUMERIC_STRING}')
                         THEN regexp_replace(token, '[\s_]', '', 'g')::DOUBLE END AS number
             FROM tokens),
         judged AS (
@@ -85,9 +88,8 @@ ACCEPTED = f"(SELECT * FROM {REQUESTS} WHERE reason IS NULL)"
 def linear_scores(rows: str, bundles: str = NEWEST_LINEAR) -> str:
     """Rows with features ``x``, each beside each linear bundle and its prediction."""
     return f"""(
-        SELECT *,
-               1 / (1 + exp(-(intercept + list_sum([weights[i] * (x[i] - centers[i]) / scales[i] FOR i IN range(1, 31)]))))
-                   AS fraud_probability,
+        SELECT *, list_sum([weights[i] * (x[i] - centers[i]) / scales[i] FOR i IN range(1, 31)]) AS terms,
+               1 / (1 + exp(-(intercept + terms))) AS fraud_probability,
                (fraud_probability >= threshold)::INT AS predicted_class
         FROM {rows}, {bundles})"""
 

@@ -74,7 +74,8 @@ SCALED_TRANSACTIONS = f"""
         FROM {CLEAN})"""
 
 FEATURE_VECTORS = f"""
-    SELECT txn_id, [(time_s - centers[1]) / scales[1], (amount - centers[30]) / scales[30]] || x[2:29] AS feature_vector,
+    SELECT txn_id,
+           [(time_s - centers[1]) / scales[1], (amount - centers[30]) / scales[30]] || x[2:29] AS feature_vector,
            class_label
     FROM {SCORABLE}, {NEWEST_LINEAR}"""
 

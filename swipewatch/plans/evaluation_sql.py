@@ -45,7 +45,7 @@ TRIAL_WINNERS = f"""
     validated AS (
         SELECT *, coalesce(pr_auc, 0) AS area, {ELIGIBLE} FROM results WHERE split_name = 'validation'),
     winners AS (
-        SELECT * FROM (SELECT *, max(area) OVER (PARTITION BY trial_id, eligible) - area <= 1e-12 AS leads FROM validated)
+        FROM (SELECT *, max(area) OVER (PARTITION BY trial_id, eligible) - area <= 1e-12 AS leads FROM validated)
         QUALIFY row_number() OVER (
             PARTITION BY trial_id ORDER BY eligible DESC, leads DESC, f1 DESC, recall DESC, model_type) = 1)
     SELECT trial_id, model_type AS selected_model, {SELECTION_REASON}, eligible, winners.threshold,

@@ -2,7 +2,8 @@
 
 from swipewatch.plans.common_sql import ELIGIBLE, LOG, RATES, SUCCESSES, confusion, period
 
-PROBABILITY_BUCKETS = "(SELECT unnest(['0.01', '0.05', '0.1', '0.25', '0.5', '0.75', '0.9', '0.99', '+Inf']) AS upper_bound)"
+PROBABILITY_BUCKETS = """(
+    SELECT unnest(['0.01', '0.05', '0.1', '0.25', '0.5', '0.75', '0.9', '0.99', '+Inf']) AS upper_bound)"""
 _LATENCY_BUCKETS = """(SELECT unnest(['0.005', '0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '0.75', '1.0',
     '2.5', '5.0', '7.5', '10.0', '+Inf']) AS upper_bound)"""
 _ERRORS = f"""(
@@ -71,12 +72,15 @@ ERROR_RATE = f"""
     FROM {_ERRORS}, range(1, 21) AS steps(step) GROUP BY ALL"""
 
 _WINDOWED_LATENCIES = f"""(
-    SELECT {period("logged_at", 15, "step")} AS moment, latency_seconds FROM {SUCCESSES}, range(1, 21) AS steps(step))"""
+    SELECT {period("logged_at", 15, "step")} AS moment, latency_seconds
+    FROM {SUCCESSES}, range(1, 21) AS steps(step))"""
 
-LATENCY_P95 = f"SELECT moment AS window_end, n AS n_requests, p95 AS p95_seconds FROM {_bucket_p95(_WINDOWED_LATENCIES)}"
+LATENCY_P95 = f"""
+    SELECT moment AS window_end, n AS n_requests, p95 AS p95_seconds FROM {_bucket_p95(_WINDOWED_LATENCIES)}"""
 
 REJECTION_REASONS = f"""
-    SELECT log_date, reason, count(*) AS n_rejected, count(*) / sum(count(*)) OVER (PARTITION BY log_date) AS share_of_day,
+    SELECT log_date, reason, count(*) AS n_rejected,
+           count(*) / sum(count(*)) OVER (PARTITION BY log_date) AS share_of_day,
            count(DISTINCT replica_name) AS n_replicas, min(moment) AS first_at, max(moment) AS last_at
     FROM (SELECT make_timestamp(epoch_us(logged_at)) AS moment, moment::DATE AS log_date, replica_name,
                  coalesce(reason, 'unknown') AS reason

@@ -3,7 +3,8 @@
 from swipewatch.plans.common_sql import MESSAGES, REQUESTS, SCORABLE_MESSAGES, UNPACKED, linear_scores, period
 
 DECODED_MESSAGES = f"""
-    SELECT message_id, make_timestamp(epoch_us(produced_at)) AS produced_at, {UNPACKED} FROM {MESSAGES} WHERE decodable"""
+    SELECT message_id, make_timestamp(epoch_us(produced_at)) AS produced_at, {UNPACKED}
+    FROM {MESSAGES} WHERE decodable"""
 
 RECOVERED_DEAD_LETTERS = f"""
     SELECT message_id, coerced_features, x[30] AS amount, fraud_probability, predicted_class, model_version

@@ -22,8 +22,9 @@ def promotion_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner of each training, and why."""
-    return registry.training_winners(_runs(spark, data_dir)).selectExpr(
-        "training_id", "n_candidates", "model_type AS selected_model", "validation_pr_auc", "eligible", "selection_reason"
+    winners = registry.training_winners(_runs(spark, data_dir)).withColumnRenamed("model_type", "selected_model")
+    return winners.select(
+        "training_id", "n_candidates", "selected_model", "validation_pr_auc", "eligible", "selection_reason"
     )
 
 

@@ -43,7 +43,8 @@ CHAMPION_HISTORY = f"""
                eligible AND validation_pr_auc >= score_to_beat AS promoted
         FROM versions)
     SELECT model_name, model_version, training_id, validation_pr_auc, eligible, score_to_beat, promoted,
-           max(model_version) FILTER (promoted) OVER (PARTITION BY model_name ORDER BY model_version) AS champion_version,
+           max(model_version) FILTER (promoted) OVER (PARTITION BY model_name ORDER BY model_version)
+               AS champion_version,
            if(promoted, 'Promoted ' || model_type || ' as champion version ' || model_version || '.',
               'Registered ' || model_type || ' without champion promotion.') AS message
     FROM judged"""
@@ -53,4 +54,5 @@ MODEL_STANDINGS = f"""
            max(model_version) FILTER (promoted) AS champion_version,
            arg_max(run_id, model_version) FILTER (promoted) AS champion_run_id,
            arg_max(validation_pr_auc, model_version) FILTER (promoted) AS champion_pr_auc
-    FROM ({CHAMPION_HISTORY}) JOIN (SELECT training_id, run_id FROM {_WINNERS}) USING (training_id) GROUP BY model_name"""
+    FROM ({CHAMPION_HISTORY}) JOIN (SELECT training_id, run_id FROM {_WINNERS}) USING (training_id)
+    GROUP BY model_name"""

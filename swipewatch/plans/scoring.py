@@ -45,7 +45,8 @@ def bundle_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retune_served_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served linear model on fresh labelled data, at its own threshold and at the one it should have now."""
-    return backtests.retune_threshold(clean_transactions(spark, data_dir), Catalog.read(spark, data_dir).newest_linear())
+    served = Catalog.read(spark, data_dir).newest_linear()
+    return backtests.retune_threshold(clean_transactions(spark, data_dir), served)
 
 
 def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,14 +48,16 @@ RETUNED_THRESHOLD = f"""
     SELECT * FROM (
         SELECT choice, threshold, {confusion("fraud_probability >= threshold")}, {RATES}, {ELIGIBLE}
         FROM (SELECT class_label, fraud_probability FROM {linear_scores(CLEAN)}),
-             (SELECT 'current' AS choice, threshold FROM {NEWEST_LINEAR} UNION ALL SELECT 'tuned', threshold FROM {GRID})
+             (SELECT 'current' AS choice, threshold FROM {NEWEST_LINEAR}
+              UNION ALL SELECT 'tuned', threshold FROM {GRID})
         GROUP BY choice, threshold)
     QUALIFY row_number() OVER (
         PARTITION BY choice ORDER BY eligible DESC, f1 DESC, recall DESC, "precision" DESC, threshold) = 1"""
 
 ALERT_EXPLANATIONS = f"""
     WITH parts AS (
-        SELECT txn_id, predicted_class, i, weights[i] * (x[i] - avg(x[i]) OVER (PARTITION BY i)) / scales[i] AS contribution
+        SELECT txn_id, predicted_class, i,
+               weights[i] * (x[i] - avg(x[i]) OVER (PARTITION BY i)) / scales[i] AS contribution
         FROM {linear_scores(SCORABLE)}, range(1, 31) AS features(i))
     SELECT txn_id, (row_number() OVER (PARTITION BY txn_id ORDER BY contribution DESC, i))::INT AS rank_no,
            {NAMES}[i] AS feature, contribution

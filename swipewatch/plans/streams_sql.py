@@ -26,11 +26,13 @@ ROUTED_MESSAGES = f"""
     FROM {MESSAGES} WHERE NOT scorable"""
 
 STRICTLY_ROUTED_MESSAGES = f"""
-    SELECT message_id, if(reason IS NULL, 'prediction', 'dead_letter') AS route, reason, fraud_probability, predicted_class
+    SELECT message_id, if(reason IS NULL, 'prediction', 'dead_letter') AS route, reason, fraud_probability,
+           predicted_class
     FROM {linear_scores(f"(SELECT * REPLACE (if(reason IS NULL, x, NULL) AS x) FROM {MESSAGES})")}"""
 
 FOREST_MESSAGE_PREDICTIONS = f"""
-    SELECT id AS message_id, fraud_probability, predicted_class, model_version FROM {forest_scores(SCORABLE_MESSAGES)}"""
+    SELECT id AS message_id, fraud_probability, predicted_class, model_version
+    FROM {forest_scores(SCORABLE_MESSAGES)}"""
 
 REPLAY_OUTCOMES = f"""
     SELECT CASE WHEN x IS NULL THEN 'dead_letter' WHEN class_label IN (0, 1) THEN {_OUTCOME} ELSE 'unlabelled' END
@@ -55,7 +57,8 @@ SERVICE_METRICS = f"""
     SELECT 'predictions_total', class::VARCHAR, (SELECT count(*) FROM scored WHERE predicted_class = class)
     FROM range(2) AS classes(class)
     UNION ALL
-    SELECT 'probability_bucket', upper_bound, (SELECT count(*) FROM scored WHERE fraud_probability <= upper_bound::DOUBLE)
+    SELECT 'probability_bucket', upper_bound,
+           (SELECT count(*) FROM scored WHERE fraud_probability <= upper_bound::DOUBLE)
     FROM {PROBABILITY_BUCKETS}
     UNION ALL
     SELECT 'drift_score', feature, mean_shift FROM gauges

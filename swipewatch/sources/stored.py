@@ -68,6 +68,15 @@ class Commits:
         """What was noted with ``commit``."""
         return self.files.read_text(commit.marker)
 
+    def add_document(self, name: str, content: str, number: int | None = None) -> None:
+        """Commit one small text file in place of the earlier contents."""
+        self.add(lambda folder: self.files.write_text(f"{folder}/{name}", content), number=number)
+
+    def document(self, name: str, before: int | None = None) -> str | None:
+        """What ``add_document`` committed last, if anything."""
+        commits = self.live(before)
+        return self.files.read_text(f"{commits[-1].folder}/{name}") if commits else None
+
 
 class StoredTable:
     """A table that is appended to or replaced as a whole.
@@ -148,7 +157,9 @@ class KeyedTable(StoredTable):
         """Insert ``rows``, which have distinct keys, in place of any stored rows with the same keys."""
         return self.append(rows, batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> DataFrame:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
+    ) -> DataFrame:
         """Upsert ``changes`` after ``combine`` has reduced them and the stored rows of their keys to one row each."""
         if self.exists(batch):
             changes = combine(self.read(batch).join(changes, self.key, "left_semi").unionByName(changes))

@@ -68,7 +68,8 @@ class VerdictMatches:
             partial(self.decisions.admit, rows.filter("label_id IS NULL").select(*_DECISION), batch),
             partial(self.verdicts.admit, rows.filter("label_id IS NOT NULL").select(*_VERDICT), batch),
         )
-        hours, match = math.ceil(self._review_seconds / HOUR), partial(match_verdicts, review_seconds=self._review_seconds)
+        hours = math.ceil(self._review_seconds / HOUR)
+        match = partial(match_verdicts, review_seconds=self._review_seconds)
         found = match(decisions, verdicts)
         if (waiting := self.decisions.near(verdicts, "labelled_at", batch, hours_before=hours)) is not None:
             found = found.unionByName(match(waiting, verdicts))

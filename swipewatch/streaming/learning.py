@@ -20,6 +20,8 @@ from swipewatch.settings import DEFAULT_THRESHOLD, TrainingSettings
 from swipewatch.sources.stored import Commits, StoredTable
 from swipewatch.streaming.running import for_each_batch
 
+_STATE_FILE = "state.json"
+
 
 class OnlineLearner:
     """Updates a logistic regression with each micro-batch and keeps every state under ``path``.
@@ -50,17 +52,15 @@ class OnlineLearner:
             )
         if model is None:
             return
-        document = model.to_json()
-        self._states.add(lambda folder: self._states.files.write_text(f"{folder}/state.json", document), number=batch)
+        self._states.add_document(_STATE_FILE, model.to_json(), batch)
         name, version = TrainingSettings.model_name, f"online-{batch}"
         bundle = Bundle(model.linear, self._threshold, name, LOGISTIC_REGRESSION, version, datetime.now(UTC))
         save_bundle(self._spark, bundle, self.model_path)
 
     def state(self, before: int | None = None) -> OnlineModel | None:
         """The model now, or as it was before a batch; None if it had seen nothing."""
-        for commit in self._states.live(before):
-            return OnlineModel.from_json(self._states.files.read_text(f"{commit.folder}/state.json"))
-        return None
+        document = self._states.document(_STATE_FILE, before)
+        return OnlineModel.from_json(document) if document else None
 
     def read(self) -> DataFrame:
         """Per batch: its size, and the results of the model that had not seen it. The first batch has no results."""

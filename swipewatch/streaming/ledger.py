@@ -1,8 +1,8 @@
 """Dropping repeats from a stream however late they come, without holding state on the executors.
 
-``dropDuplicates`` must either keep every id for ever or discard rows behind a watermark, and it sends all copies of a row
-to one task. A ledger keeps the rows on storage instead, by event time. Copies share their event time, so a batch is
-compared only with the hours that it touches.
+``dropDuplicates`` must either keep every id for ever or discard rows behind a watermark, and it sends all copies of a
+row to one task. A ledger keeps the rows on storage instead, by event time. Copies share their event time, so a batch
+is compared only with the hours that it touches.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class Ledger:
         if (known := self.near(rows, self.moment, batch)) is None:
             new = rows.distinct()
         else:
-            # The repeats are found first. Unlike a direct anti-join, that can broadcast a small batch to a large ledger.
+            # Finding the repeats first lets Spark broadcast a small batch. A direct anti-join would shuffle the ledger.
             arrived = rows.dropDuplicates([self.key])
             new = arrived.join(known.join(arrived, self.key, "left_semi"), self.key, "left_anti")
         dated = derive(derive(new, hour_no=_hour_no(self.moment)), day_no="floor(hour_no / 24)")
@@ -50,5 +50,6 @@ class Ledger:
         touched = rows.selectExpr(_hour_no(moment)).distinct().take(_MAX_LISTED_HOURS + 1)
         if len(touched) <= _MAX_LISTED_HOURS:
             hours = {near for (hour,) in touched for near in range(hour - hours_before, hour + hours_after + 1)}
-            recorded = recorded.filter(F.col("day_no").isin({hour // 24 for hour in hours}) & F.col("hour_no").isin(hours))
+            days = {hour // 24 for hour in hours}
+            recorded = recorded.filter(F.col("day_no").isin(days) & F.col("hour_no").isin(hours))
         return recorded.drop("day_no", "hour_no")

@@ -70,7 +70,8 @@ class MonitoredService:
             )
 
     def _update_metrics(self, answers: DataFrame, batch: int) -> None:
-        panes = advance(self.monitor, self._panes, self.monitor.observations(answers.filter("status = 'success'")), batch)
+        observations = self.monitor.observations(answers.filter("status = 'success'"))
+        panes = advance(self.monitor, self._panes, observations, batch)
         samples = array(_sample(metric, "feature", value) for metric, value in _GAUGES.items())
         news = _counts(answers).unionByName(self.monitor.last_calculations(panes).selectExpr(f"inline({samples})"))
         if self.metrics.exists(batch):

@@ -69,7 +69,7 @@ class Inbox:
 
 
 def forget_last_batch(folder, only=None):
-    """Leave the checkpoints under ``folder`` as a crash just after the last batch's output would, so that it replays."""
+    """Make the streams under ``folder`` replay their last batch, or ``only`` that one, as a crash after it would."""
     for commits in Path(folder).rglob("commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         if only in (None, last):

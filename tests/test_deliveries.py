@@ -35,7 +35,8 @@ ODD_FILES = [
 
 def expected(text):
     """The file's error and its rows."""
-    header, *lines = [line for line in csv.reader(io.StringIO((text or "").lstrip("\ufeff"), newline="")) if line] or [[]]
+    records = csv.reader(io.StringIO((text or "").lstrip("\ufeff"), newline=""))
+    header, *lines = [line for line in records if line] or [[]]
     if absent := [name for name in NAMES if name not in header]:
         return f"Missing required columns: {absent}", None
     columns = {name: [dict(zip(header, line)).get(name, "") for line in lines] for name in NAMES}

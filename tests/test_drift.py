@@ -47,8 +47,9 @@ def expected_calculations(observed, window):
     return results
 
 
-@pytest.mark.parametrize("window", [DriftWindow(20, 5), DriftWindow(6, 4), DriftWindow(2, 6), DriftWindow(1, 1)], ids=str)
-def test_any_window_equals_the_plain_monitor(spark, observed, window):
+@pytest.mark.parametrize(("size", "interval"), [(20, 5), (6, 4), (2, 6), (1, 1)])
+def test_any_window_equals_the_plain_monitor(spark, observed, size, interval):
+    window = DriftWindow(size, interval)
     monitor = drift.RollingMonitor(BASELINE, ("replica_name",), window)
     result = calculations(monitor, frame(spark, "api_requests", as_requests(observed[::-1])))
     assert_same_rows(result.select(*CALCULATION), expected_calculations(observed, window))
@@ -89,10 +90,11 @@ def test_a_snapshot_lists_every_replica(spark, baseline, found):
     observed = [*((n, "full", 20) for n in range(1, 5)), (5, "full", 999), (6, "young", 20), (7, "refused", -1)]
     monitor = drift.RollingMonitor(baseline, ("replica_name",), DriftWindow(4, 2))
     snapshot = monitor.snapshot(validate_payloads(frame(spark, "api_requests", as_requests(observed))))
-    assert_same_rows(
-        snapshot,
-        [("full", 5, 4, 4, at(minutes=4), *found), ("young", 1, 4, 1, None, None, 0), ("refused", 0, 4, 0, None, None, 0)],
-    )
+    assert sorted(rows_of(snapshot)) == [
+        ("full", 5, 4, 4, at(minutes=4), *found),
+        ("refused", 0, 4, 0, None, None, 0),
+        ("young", 1, 4, 1, None, None, 0),
+    ]
 
 
 def test_a_late_request_updates_its_own_hour_after_a_restart(spark, tmp_path):

@@ -16,7 +16,7 @@ NO_GATES = Gates(0, 0)
 
 
 def scored(spark, **models):
-    rows = [(model, int(y), float(score)) for model, (labels, scores) in models.items() for y, score in zip(labels, scores)]
+    rows = [(model, int(label), float(score)) for model, data in models.items() for label, score in zip(*data)]
     return frame(spark, SCORED, rows)
 
 
@@ -136,5 +136,5 @@ def test_a_report_holds_all_candidates_and_the_test_split_has_no_say(spark, tmp_
     ]
     first, second = sorted(write_trial_reports(frame(spark, "candidate_scores", rows), tmp_path).collect())
     assert (first.selected_model, first.validation_pr_auc, first.test_f1) == ("good", 1.0, 0.0)
-    assert [(candidate.model_type, candidate.test.roc_auc) for candidate in first.candidates] == [("bad", 1), ("good", 0)]
+    assert {candidate.model_type: candidate.test.roc_auc for candidate in first.candidates} == {"bad": 1, "good": 0}
     assert (second.eligible, second.validation_pr_auc, second.test_recall) == (False, 0.0, 0.0)

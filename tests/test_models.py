@@ -63,7 +63,8 @@ def rows():
 @pytest.fixture(scope="module")
 def trees():
     generator = np.random.default_rng(6)
-    return [0.25, random_tree(generator, 8, 0), random_tree(generator, 7, 0), *(random_tree(generator, 5, 0.1) for _ in "ab")]
+    shapes = [(0, 0), (8, 0), (7, 0), (5, 0.1), (5, 0.1)]
+    return [random_tree(generator, depth, leafy) for depth, leafy in shapes]
 
 
 def forest_bundle(spark, trees, threshold=0.5, **options):

@@ -95,7 +95,8 @@ def test_audit_events_keep_nulls_odd_text_and_non_finite_numbers(spark, tmp_path
 def test_audit_events_of_the_shared_log_read_back_as_its_rows(spark, data_dir):
     log = {row.request_id: row for row in read_table(spark, data_dir, "api_log").collect()}
     events = payloads.audit_events(spark, data_dir).collect()
-    assert sorted(event.request_id for event in events) == sorted(k for k, r in log.items() if r.status != "model_missing")
+    audited = [request_id for request_id, row in log.items() if row.status != "model_missing"]
+    assert sorted(event.request_id for event in events) == sorted(audited)
     for event in events:
         document = json.loads(event.event_json)
         assert document.pop("event") == event.event

@@ -53,11 +53,17 @@ def test_numbering_continues_from_a_start(spark, rows):
 def test_changes_are_seen_across_blocks(spark, rows):
     blocks = ordered.blocks_by_range(frame(spark, SCHEMA, rows), ["key"], ["moment", "id"])
     result = ordered.with_change_flag(blocks, ["key"], ["moment", "id"], "value", "changed")
-    expected = [(*row, not n or row[3] != group[n - 1][3]) for group in groups(rows, None) for n, row in enumerate(group)]
+    expected = [
+        (*row, place == 0 or row[3] != group[place - 1][3])
+        for group in groups(rows, None)
+        for place, row in enumerate(group)
+    ]
     assert_same_rows(result.drop(ordered.BLOCK), expected)
 
 
-@pytest.mark.parametrize("value", [lambda row: row[3], lambda row: row[2] % 3, lambda row: 0], ids=["long", "short", "one"])
+@pytest.mark.parametrize(
+    "value", [lambda row: row[3], lambda row: row[2] % 3, lambda row: 0], ids=["long runs", "short runs", "one run"]
+)
 def test_runs_are_joined_across_blocks(spark, rows, value):
     rows = [(*row[:3], value(row)) for row in rows]
     result = ordered.runs(frame(spark, SCHEMA, rows), ["key"], ["moment", "id"], "value")

@@ -17,7 +17,7 @@ TOKENS = [
     *("1", "-0", "-0.0", "1e3", "1E-400", "1e999", "-1e999", "123456789012345678901234567890", "0.30000000000000004"),
     *("NaN", "Infinity", "-Infinity", "+Infinity", "INF", "+INF", "-INF", "nan", "01", "1.", ".5", "+1", "0x10"),
     *("true", "false", "null", "[1]", "[]", '{"raw": 1}', "'1'", ""),
-    *map(json.dumps, ["1.5", " 1.5\n", " 1 ", "+1", "1.", ".5", "1_0", "1e1_0", "1__0", "_1", "1_", "1_.5"]),
+    *map(json.dumps, ["1.5", " 1.5\n", "\u00a01\u2003", "+1", "1.", ".5", "1_0", "1e1_0", "1__0", "_1", "1_", "1_.5"]),
     *map(json.dumps, ["", " ", ".", "e5", "1e", "1.5d", "1f", "0x10", "12,50", "1 2", "1e999", "true", "null", "--1"]),
     *map(json.dumps, ["NaN", "-nan", "INF", "+Infinity", " -iNf ", "infinit", '"NaN"', '"1"', "1\\"]),
     '"\\u0031.5"',
@@ -44,7 +44,8 @@ def with_token(name, token):
 
 
 def corrupted(generator):
-    text = payload(**{name: round(generator.gauss(1, 1), 2) for name in generator.sample(FEATURE_NAMES, 3)}, memo="a\\b")
+    features = {name: round(generator.gauss(1, 1), 2) for name in generator.sample(FEATURE_NAMES, 3)}
+    text = payload(**features, memo="a\\b")
     place = generator.randrange(len(text))
     return text[:place] + generator.choice(['"', "\\", ",", "]", "}", "[", " ", "", "e", "-"]) + text[place + 1 :]
 
@@ -132,7 +133,7 @@ def test_where_the_two_sets_of_rules_part(spark):
     }
     for strict in (False, True):
         accepted, refused = messages.route(as_messages(spark, cases), strict)
-        found = rows_of(accepted.selectExpr("message_id", "string(NULL)")) + rows_of(refused.select("message_id", "reason"))
+        found = rows_of(accepted.unionByName(refused, allowMissingColumns=True).select("message_id", "reason"))
         assert sorted(found) == list(enumerate(reasons[strict] for reasons in cases.values()))
 
 
@@ -149,7 +150,8 @@ def test_published_numbers_read_back_bit_for_bit(spark):
 
 def test_the_display_rounds_and_survives_huge_times(spark):
     times = [-7.9, 2.0**63, -(2.0**63), -1e30]
-    sent = [(n, at(hours=2, minutes=30, microseconds=999999), payload(Time=t, Amount=-0.125)) for n, t in enumerate(times)]
+    moment = at(hours=2, minutes=30, microseconds=999999)
+    sent = [(number, moment, payload(Time=time, Amount=-0.125)) for number, time in enumerate(times)]
     bundle = linear_bundle("a-version-that-is-too-long", intercept=-1e-7)
     shown = messages.display(bundle.score(messages.scorable(frame(spark, "txn_messages", sent))), "produced_at")
     rest = (-0.13, 0.5, 0, "a-version-that-i", "2026-03-08 02:30:00")

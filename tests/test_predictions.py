@@ -9,7 +9,17 @@ from swipewatch.plans import common_sql, payloads
 from swipewatch.schema import FEATURE_NAMES, FEATURES
 from swipewatch.sources.channels import MessageFolder
 from swipewatch.sources.stored import StoredTable
-from tests.support import START, assert_matches_sql, assert_same_rows, at, csv_file, frame, linear_bundle, payload, rows_of
+from tests.support import (
+    START,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    csv_file,
+    frame,
+    linear_bundle,
+    payload,
+    rows_of,
+)
 
 
 def test_requests_are_answered_and_logged_without_features(spark, tmp_path):
@@ -38,7 +48,8 @@ def test_the_shared_requests_get_their_answers_and_distinct_ids(spark, data_dir)
     ids = [uuid.UUID(request_id) for (request_id,) in rows_of(answers.select("request_id"))]
     assert len(set(ids)) == len(ids) and {request_id.version for request_id in ids} == {3}
     expected = f"""
-        SELECT request_no, if(id IS NULL, 'validation_error', 'success') AS status, if(id IS NULL, 422, 200) AS http_status,
+        SELECT request_no, if(id IS NULL, 'validation_error', 'success') AS status,
+               if(id IS NULL, 422, 200) AS http_status,
                fraud_probability, predicted_class, threshold, model_name, model_type, model_version
         FROM api_requests LEFT JOIN {common_sql.linear_scores(common_sql.ACCEPTED)} USING (request_no)"""
     assert_matches_sql(answers.drop("request_id"), expected, data_dir)
@@ -76,5 +87,6 @@ def test_a_redrive_keeps_what_it_cannot_recover_and_can_be_repeated(spark, tmp_p
     table = PredictionTable(spark, tmp_path / "predictions")
     for version in ("first", "second"):
         table.redrive(letters, linear_bundle(version), tmp_path / "lost")
-    assert rows_of(table.read().select("message_id", "coerced_features", "amount", "model_version")) == [(1, 2, 25, "first")]
+    recovered = table.read().select("message_id", "coerced_features", "amount", "model_version")
+    assert rows_of(recovered) == [(1, 2, 25, "first")]
     assert rows_of(StoredTable(spark, tmp_path / "lost").read()) == [(2, START, payload(V1="x"), "V1 must be numeric.")]

@@ -49,7 +49,8 @@ def test_membership_depends_on_the_seed_and_not_on_layout_or_order(spark):
 
 def test_the_shared_table_is_split_by_quota(spark, data_dir):
     sizes = datasets.stratified_split(spark, data_dir).groupBy("split_name", "class_label").count()
-    assert_matches_sql(sizes, f"SELECT split_name, class_label, n_rows AS count FROM ({datasets_sql.SPLIT_SIZES})", data_dir)
+    quotas = f"SELECT split_name, class_label, n_rows AS count FROM ({datasets_sql.SPLIT_SIZES})"
+    assert_matches_sql(sizes, quotas, data_dir)
 
 
 def test_a_class_of_one_row_cannot_be_split(spark):

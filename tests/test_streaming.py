@@ -44,9 +44,9 @@ def test_each_message_is_scored_once_by_the_model_of_its_run(spark, tmp_path):
     source, predictions, dead_letters = map(MessageFolder, (inbox.path, f"{tmp_path}/scored", f"{tmp_path}/dead"))
 
     def run():
-        outputs, audit = (predictions, dead_letters), f"{tmp_path}/audit"
-        scoring.score_stream(spark, source, *outputs, model_path, tmp_path / "checkpoint", console=True, until_idle=True)
-        scoring.audit_predictions(spark, source, audit, model_path, tmp_path / "checkpoint", until_idle=True)
+        outputs, checkpoint = (predictions, dead_letters), tmp_path / "checkpoint"
+        scoring.score_stream(spark, source, *outputs, model_path, checkpoint, console=True, until_idle=True)
+        scoring.audit_predictions(spark, source, f"{tmp_path}/audit", model_path, checkpoint, until_idle=True)
 
     with pytest.raises(BundleNotFound):
         run()
@@ -135,8 +135,9 @@ def test_verdicts_meet_their_predictions_whichever_comes_first(spark, tmp_path):
     early, late = log_row("early", START, predicted_class=1), log_row("late", START, model_version=None)
     waiting = (1, "late", at(hours=72), 1)
     too_late, too_soon = (3, "early", at(hours=72, microseconds=1), 1), (4, "early", at(microseconds=-1), 1)
+    others = [log_row("failed", START, "error"), log_row("next year", at(days=400))]
     for requests, labels in (
-        ([early, log_row("failed", START, "error"), log_row("next year", at(days=400))], [waiting, (9, "early", START, 1)]),
+        ([early, *others], [waiting, (9, "early", START, 1)]),
         ([early], [(2, "early", at(hours=72), 0), too_late, too_soon, (5, "failed", START, 1)]),
         ([late, late], [waiting, (6, "late", at(seconds=1.5), 0)]),
     ):
@@ -157,7 +158,8 @@ def test_the_services_counters_and_drift_window_survive_restarts(spark, tmp_path
     for amounts, drift_score in (([20], None), ([20, "x", 8], 5.0), ([0], 1.0), ([99], 1.0)):
         forget_last_batch(tmp_path, only=1)
         service = MonitoredService(spark, tmp_path, linear_bundle(intercept=-10.0, amount=1.0), monitor)
-        service.follow(inbox.deliver([(next(numbers), START, "a", payload(Amount=a)) for a in amounts]), until_idle=True)
+        requests = [(next(numbers), START, "a", payload(Amount=amount)) for amount in amounts]
+        service.follow(inbox.deliver(requests), until_idle=True)
         metrics = {(metric, label): value for metric, label, value in rows_of(service.read())}
         assert metrics.get(("drift_score", "Amount")) == drift_score
     assert [metrics["requests_total", status] for status in ("success", "validation_error")] == [5, 1]

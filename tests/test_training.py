@@ -124,7 +124,8 @@ def test_the_first_retraining_registers_version_one(spark, data_dir):
     (outcome,) = training.retrain_and_promote(spark, data_dir).collect()
     assert (outcome.model_version, outcome.baseline_features) == (1, 6)
     assert outcome.n_rows == clean_transactions(spark, data_dir).count() and outcome.validation_pr_auc > 0.2
-    assert outcome.promoted == outcome.eligible == (outcome.validation_recall >= 0.8 and outcome.validation_precision >= 0.2)
+    passes_gates = outcome.validation_recall >= 0.8 and outcome.validation_precision >= 0.2
+    assert outcome.promoted == outcome.eligible == passes_gates
 
 
 @pytest.mark.parametrize("model_type", ["random_forest", "boosted_trees"])
@@ -136,7 +137,8 @@ def test_a_training_run_leaves_artifacts_that_agree(spark, tmp_path, made_up, mo
 
     splits = with_column_names(StoredTable(spark, artifacts.splits, "csv").read())
     assert dict(rows_of(splits.groupBy("split_name").count())) == {"train": 640, "validation": 160, "test": 200}
-    assert_same_rows(load_baseline(spark, artifacts.baseline), baseline_statistics(splits.filter("split_name = 'train'")))
+    train_statistics = baseline_statistics(splits.filter("split_name = 'train'"))
+    assert_same_rows(load_baseline(spark, artifacts.baseline), train_statistics)
     quarantined = StoredTable(spark, artifacts.transactions).read().filter("outcome = 'quarantined'")
     assert rows_of(quarantined.select("txn_id", "bad_column")) == [(3, "V5")]
 
@@ -162,7 +164,7 @@ def test_the_test_split_influences_neither_model_nor_threshold(spark, tmp_path,
 def test_a_retraining_that_fails_the_gates_is_saved_but_not_promoted(spark, tmp_path, made_up):
     registry, data = Registry(spark, tmp_path / "registry"), stored(made_up, tmp_path / "data")
     noise = stored(derive(made_up, v1="v4", v2="v5", v3="v6"), tmp_path / "noise")
-    assert [retrain(spark, path, tmp_path, registry, LINEAR_ONLY).first().message for path in (data, noise)] == [
+    assert [retrain(spark, path, tmp_path, registry, LINEAR_ONLY)["message"] for path in (data, noise)] == [
         "Promoted logistic_regression as champion version 1.",
         "Registered logistic_regression without champion promotion.",
     ]
