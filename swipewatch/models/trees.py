@@ -37,33 +37,41 @@ def as_matrix(columns: Sequence) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def reached_leaves(tree: Tree, matrix: np.ndarray) -> np.ndarray:
-    """The leaf at which each row ends."""
-    count = matrix.shape[1]
-    if 1 < len(tree.left) <= _SMALL_TREE:
-        # From the leaves up, each node takes the answer of the child that a row goes to. Bytes may wrap on the way.
-        answers = list(np.arange(len(tree.left), dtype=np.uint8)[:, None])
-        for node, feature, split, left in reversed(tree.forks()):
-            goes_right = (matrix[feature] > split).view(np.uint8)
-            answers[node] = answers[left] + goes_right * (answers[left + 1] - answers[left])
-        return answers[0]
-    nodes, rows, lines = np.zeros(count, np.intp), np.arange(count), tree.feature * count
+def _leaves_by_column(tree: Tree, matrix: np.ndarray) -> np.ndarray:
+    """From the leaves up, each node takes the answer of the child that a row goes to. Bytes may wrap on the way."""
+    answers = list(np.arange(len(tree.left), dtype=np.uint8)[:, None])
+    for node, feature, split, left in reversed(tree.forks()):
+        goes_right = (matrix[feature] > split).view(np.uint8)
+        answers[node] = answers[left] + goes_right * (answers[left + 1] - answers[left])
+    return answers[0]
+
+
+def _leaves_by_level(tree: Tree, rows: np.ndarray) -> np.ndarray:
+    """All rows go down one level at a time. Indices are always in range, and "wrap" spares checking that."""
+    starts, nodes = np.arange(0, rows.size, rows.shape[1]), np.zeros(len(rows), np.intp)
     for _ in range(tree.depth):
-        nodes = tree.left.take(nodes) + (matrix.take(lines.take(nodes) + rows) > tree.split.take(nodes))
+        values = rows.take(starts + tree.feature.take(nodes, mode="wrap"), mode="wrap")
+        nodes = tree.left.take(nodes, mode="wrap") + (values > tree.split.take(nodes, mode="wrap"))
     return nodes
 
 
+def reached_leaves(trees: Sequence[Tree], matrix: np.ndarray) -> Iterator[tuple[Tree, np.ndarray]]:
+    """Each tree with the leaf at which each row ends."""
+    rows = np.ascontiguousarray(matrix.T)
+    for tree in trees:
+        is_small = 1 < len(tree.left) <= _SMALL_TREE
+        yield tree, _leaves_by_column(tree, matrix) if is_small else _leaves_by_level(tree, rows)
+
+
 def summed_shares(trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:
     """Per row, the sum of the fraud shares of the leaves that it reaches."""
-    total = np.zeros(matrix.shape[1])
-    for tree in trees:
-        total += tree.share.take(reached_leaves(tree, matrix))
-    return total
+    return sum(tree.share.take(leaves) for tree, leaves in reached_leaves(trees, matrix))
 
 
 def leaf_visits(trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:
     """How many rows end at each node, tree after tree."""
-    return np.concatenate([np.bincount(reached_leaves(tree, matrix), minlength=len(tree.left)) for tree in trees])
+    counts = [np.bincount(leaves, minlength=len(tree.left)) for tree, leaves in reached_leaves(trees, matrix)]
+    return np.concatenate(counts)
 
 
 class Paths(NamedTuple):

@@ -79,17 +79,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan's files are too few and too small to occupy even half of the cores."""
+    half = scan.sparkSession.sparkContext.defaultParallelism / 2
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size < half * _ROW_GROUP_BYTES and (len(scan.inputFiles()) or scan.rdd.getNumPartitions()) < half
+
+
 def spread(scan: DataFrame, order: str | None = None) -> DataFrame:
-    """Deal a scan out to all cores if its files are too few and too small to keep them busy.
+    """Deal a scan out to all cores if it would leave most of them idle. Large inputs are returned as they are.
 
-    Meant to precede costly per-row work. Large inputs are returned as they are, without a shuffle. A shuffle
-    delivers rows in no fixed order; with ``order``, a lost partition is recomputed exactly as it was.
+    Meant to precede costly per-row work. A shuffle delivers rows in no fixed order; with ``order``, a lost partition is
+    recomputed exactly as it was.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if 2 * size > cores * _ROW_GROUP_BYTES or 2 * (len(scan.inputFiles()) or scan.rdd.getNumPartitions()) > cores:
+    if not leaves_cores_idle(scan):
         return scan
-    dealt = scan.repartition(cores)
+    dealt = scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
     return dealt.sortWithinPartitions(order) if order else dealt
 
 

@@ -24,7 +24,7 @@ class Files:
         return system.isFile(location)
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names inside ``folder``, without hidden ones. A missing folder has none."""
+        """The sorted names inside ``folder``, without hidden ones. A file lists itself; a missing path, nothing."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.schema import FEATURES
+from swipewatch.session import leaves_cores_idle
 from swipewatch.sources.files import Files
 
 RUN_METRICS = tuple(
@@ -49,12 +50,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files as a stream, oldest file first. A single file is a stream of one batch."""
-    if Files(spark).is_file(path):
-        # The file source insists on a folder or a pattern, so name the file by a pattern that matches only it.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    reader, path = spark.readStream.schema(schema), str(path)
+    if not Files(spark).is_file(path):
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    # The file source insists on a folder or a pattern, so name the file by a pattern that matches only it.
+    folder, _, name = path.rpartition("/")
+    stream = reader.parquet(f"{folder or '.'}/{{{name}}}")
+    # Parsing payloads costs far more than dealing them out to the cores that one small file would leave idle.
+    if "payload" in stream.columns and leaves_cores_idle(spark.read.schema(schema).parquet(path)):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

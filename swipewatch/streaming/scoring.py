@@ -1,4 +1,4 @@
-"""Scoring the transaction stream. There is no state and no shuffle, so it scales with the source's partitions."""
+"""Scoring the transaction stream. Messages are handled one by one without state, so it scales with its source."""
 
 from __future__ import annotations
 
