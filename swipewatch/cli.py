@@ -151,7 +151,8 @@ def monitor(spark: SparkSession, options: Options) -> None:
     bundle = load_bundle(spark, options.model, options.model_version)
     drift = RollingMonitor(Baseline.of(load_baseline(spark, options.baseline)))
     requests = stream_parquet(spark, options.requests, SCHEMAS["api_requests"])
-    MonitoredService(spark, options.output, bundle, drift).follow(requests, until_idle=options.until_idle)
+    service = MonitoredService(spark, options.output, bundle, drift, options.baseline)
+    service.follow(requests, until_idle=options.until_idle)
 
 
 def dashboard(spark: SparkSession, options: Options) -> dict:

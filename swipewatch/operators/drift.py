@@ -140,17 +140,21 @@ class RollingMonitor:
         """A row per feature for each calculation that the fresh observations trigger."""
         return self._compared(self._windows(panes))
 
-    def last_calculations(self, panes: DataFrame) -> DataFrame:
-        """Only each monitor's latest calculation."""
-        return self._compared(self._last_windows(panes))
+    def latest(self, calculations: DataFrame) -> DataFrame:
+        """Only each monitor's last calculation."""
+        return _last_of(calculations, [*self.keys, "feature"])
 
     def snapshot(self, checked: DataFrame) -> DataFrame:
         """The state of each monitor after ``checked`` requests, of which it observes the ``accepted`` ones."""
         requests = materialize(checked.select("accepted", *self.observations(checked).columns))
-        latest = self._last_windows(self.panes(self.observations(requests.filter("accepted"))))
+        latest = _last_of(self._windows(self.panes(self.observations(requests.filter("accepted")))), self.keys)
         totals = aggregate(requests, self.keys, "count_if(accepted) AS observed")
+        return self.describe(totals, self._compared(latest, keep_all=True))
+
+    def describe(self, totals: DataFrame, last_calculations: DataFrame) -> DataFrame:
+        """One row per monitor, from how many requests it has ``observed`` and from its last calculation."""
         return aggregate(
-            totals.unionByName(self._compared(latest, keep_all=True), allowMissingColumns=True),
+            totals.unionByName(last_calculations, allowMissingColumns=True),
             self.keys,
             "max(observed) AS total_observations",
             f"{self.window.size} AS window_capacity",
@@ -199,11 +203,6 @@ class RollingMonitor:
         shared = derive(panes, window_end=ends).filter(f"window_end <= {before_pane} + {size}")
         return self._merge(shared, "window_end").filter("observation_no = window_end AND fresh")
 
-    def _last_windows(self, panes: DataFrame) -> DataFrame:
-        windows = self._windows(panes)
-        latest = (f"max_by({column}, window_end) AS {column}" for column in windows.columns if column not in self.keys)
-        return aggregate(windows, self.keys, *latest).filter("window_end IS NOT NULL")
-
     def _compared(self, windows: DataFrame, keep_all: bool = False) -> DataFrame:
         kept = [*self.keys, "observation_no", "request_no", "received_at", "int(n_rows) AS window_size"]
         return self.baseline.compare(windows, kept, lambda column: f"{column} / n_rows AS current_mean", keep_all)
@@ -214,6 +213,12 @@ class RollingMonitor:
         return counted.filter(f"observation_no > observed - {self.window.size}").drop("observed")
 
 
+def _last_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's row with the greatest ``observation_no``."""
+    values = (f"max_by({column}, observation_no) AS {column}" for column in rows.columns if column not in keys)
+    return aggregate(rows, keys, *values).filter("observation_no IS NOT NULL")
+
+
 def distribution_shift(live: DataFrame, training: DataFrame, column: str, period: str) -> DataFrame:
     """Per non-null ``period`` of the live rows, the exact Kolmogorov-Smirnov distance of ``column`` from training.
 

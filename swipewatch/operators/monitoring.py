@@ -50,6 +50,8 @@ _MEASUREMENTS = (
     f"if({IS_SUCCESS}, {finite_or_null('latency_seconds')}, NULL) AS latency",
 )
 
+MERGED_LATENCIES = f"{summed_counts('counts', LATENCY_BOUNDS)} AS counts"
+
 # How each column of an hourly rollup is computed from requests, and how partial rollups merge.
 ROLLUP_MEASURES = {
     "n_requests": ("count(*)", "sum"),
@@ -158,21 +160,36 @@ def request_rate(log: DataFrame, seconds: int = MINUTE) -> DataFrame:
     return sliding_rate(scrape_counts(requests, keys), keys, seconds, "requests")
 
 
+def sliding_error_rate(per_scrape: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
+    """From ``scrape_counts`` by status, errors per second in sliding windows, per kind of error."""
+    return sliding_rate(per_scrape.filter(_IS_ERROR).selectExpr("*", _ERROR_KIND), ["error_kind"], seconds, "errors")
+
+
 def error_rate(log: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Errors per second in sliding windows, per kind of error."""
-    errors = each_request_once(log.filter(_IS_ERROR), "logged_at", _ERROR_KIND)
-    return sliding_rate(scrape_counts(errors, ["error_kind"]), ["error_kind"], seconds, "errors")
+    errors = each_request_once(log.filter(_IS_ERROR), "logged_at", "status")
+    return sliding_error_rate(scrape_counts(errors, ["status"]), seconds)
+
 
+def scrape_latencies(requests: DataFrame) -> DataFrame:
+    """Per scrape, the histogram ``counts`` of the latencies that it sees first. ``requests`` has no repeats."""
+    counts = cumulative_counts("latency_seconds", LATENCY_BOUNDS)
+    return aggregate(requests.filter(_IS_TIMED), [_SCRAPE], f"{counts} AS counts")
 
-def latency_quantile(log: DataFrame, name: str, quantile: float = 0.95, seconds: int = FIVE_MINUTES) -> DataFrame:
-    """A quantile of the latency of successes in sliding windows, interpolated from histogram buckets."""
-    timed = each_request_once(log.filter(_IS_TIMED), _SCRAPE, "latency_seconds")
-    per_scrape = aggregate(timed, ["scrape_at"], f"{cumulative_counts('latency_seconds', LATENCY_BOUNDS)} AS counts")
-    windows = aggregate(
-        _in_windows(per_scrape, seconds), ["window_end"], f"{summed_counts('counts', LATENCY_BOUNDS)} AS counts"
+
+def sliding_latency(per_scrape: DataFrame, percentile: int = 95, seconds: int = FIVE_MINUTES) -> DataFrame:
+    """From ``scrape_latencies``, a percentile in each sliding window, interpolated inside its bucket."""
+    windows = aggregate(_in_windows(per_scrape, seconds), ["window_end"], MERGED_LATENCIES)
+    estimate = bucket_quantile("counts", LATENCY_BOUNDS, percentile / 100)
+    return windows.selectExpr(
+        "window_end", "element_at(counts, -1) AS n_requests", f"{estimate} AS p{percentile}_seconds"
     )
-    estimate = bucket_quantile("counts", LATENCY_BOUNDS, quantile)
-    return windows.selectExpr("window_end", "element_at(counts, -1) AS n_requests", f"{estimate} AS {name}")
+
+
+def latency_percentile(log: DataFrame, percentile: int = 95, seconds: int = FIVE_MINUTES) -> DataFrame:
+    """A percentile of the latency of successes in sliding windows, as a dashboard estimates it from buckets."""
+    requests = each_request_once(log, "logged_at", "status", "latency_seconds")
+    return sliding_latency(scrape_latencies(requests), percentile, seconds)
 
 
 def hourly_latency_quantiles(log: DataFrame) -> DataFrame:

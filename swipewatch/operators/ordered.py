@@ -71,8 +71,8 @@ def with_preceding(
 ) -> DataFrame:
     """Add sums and maxima over all rows of the same group that come strictly earlier in ``order``.
 
-    ``blocks`` has a ``BLOCK`` column that never falls along ``order``; it is read twice. ``sums`` and ``maxima`` map
-    the new columns' names to SQL expressions. Over no rows a sum is 0 and a maximum null. ``start`` may hold the
+    ``blocks`` has a non-null ``BLOCK`` that never falls along ``order``; it is read twice. ``sums`` and ``maxima``
+    map the new columns' names to SQL expressions. Over no rows a sum is 0 and a maximum null. ``start`` may hold the
     ``keys`` and the new columns as they stood after earlier data, to continue from there.
     """
     sums, maxima = sums or {}, maxima or {}

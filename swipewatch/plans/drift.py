@@ -55,7 +55,7 @@ def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest drift score and flag of each replica's own monitor, per feature."""
     monitor, panes = _replay(spark, data_dir, PER_REPLICA)
-    return monitor.last_calculations(panes).selectExpr(
+    return monitor.latest(monitor.calculations(panes)).selectExpr(
         "replica_name", "feature", "observation_no", "mean_shift AS drift_score", "int(drift_flag) AS drift_flag"
     )
 

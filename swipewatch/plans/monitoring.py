@@ -57,7 +57,7 @@ def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95th latency percentile over a sliding five minutes, as the dashboard estimates it from buckets."""
-    return monitoring.latency_quantile(_log(spark, data_dir), "p95_seconds")
+    return monitoring.latency_percentile(_log(spark, data_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from swipewatch.sources.channels import MessageFolder
 from swipewatch.sources.tables import read_table, stream_table, table_path
 from swipewatch.streaming.drift import HourlyDrift, RollingDrift
 from swipewatch.streaming.labels import CurrentLabels, VerdictMatches
-from swipewatch.streaming.metrics import RequestRates
+from swipewatch.streaming.metrics import Latencies, RequestRates
 from swipewatch.streaming.scoring import audit_predictions, read_audit, score_stream
 from swipewatch.streaming.service import MonitoredService
 
@@ -113,6 +113,13 @@ def stream_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the log stream, and return the 95th latency percentile over a sliding five minutes."""
+    job = Latencies(spark, workspace(spark, "latencies"))
+    job.follow(stream_table(spark, data_dir, "api_log"), until_idle=True)
+    return job.read()
+
+
 def upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the verdict stream, and return each request's current label."""
     job = CurrentLabels(spark, workspace(spark, "labels"))

@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.csv_text import cell_number
+from swipewatch.functions.sql import array, choose, let, text
 from swipewatch.operators.ordered import BLOCK, with_row_number
 from swipewatch.schema import COLUMN_OF, NAME_OF, TXN_ID
 from swipewatch.sources.files import Files
 from swipewatch.sources.stored import Commits
 
+# How other tools write missing and infinite values, in lower case, and how deliveries must write them.
+_OTHER_SPELLINGS = {
+    **dict.fromkeys(("na", "n/a", "#n/a", "<na>", "nan", "null", "none"), "NaN"),
+    **dict.fromkeys(("inf", "+inf", "infinity", "+infinity"), "inf"),
+    **dict.fromkeys(("-inf", "-infinity"), "-inf"),
+}
+# File order: each split of a file is a block, and a task reads a split's rows in order.
+_PLACE = [f"struct(_metadata.file_path, _metadata.file_block_start) AS {BLOCK}", "monotonically_increasing_id() _place"]
+
 
 def with_header_names(transactions: DataFrame) -> DataFrame:
     """Rename table columns to the names that CSV headers use."""
@@ -29,20 +39,12 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """
     files = Files(spark)
     paths = _data_paths(spark, files, str(path))
-    if any(".csv" in name.lower() for name in files.names(paths[0])):
-        # With enforceSchema off, a file whose header differs from the others is an error instead of being misread.
-        scan = spark.read.csv(paths, header=True, enforceSchema=False, escape='"')
-        columns = _csv_columns(scan)
-    else:
-        scan = spark.read.parquet(*paths)
-        columns = [f"`{name}` AS `{COLUMN_OF.get(name, name)}`" for name in scan.columns]
+    is_csv = any(".csv" in name.lower() for name in files.names(paths[0]))
+    # With enforceSchema off, a file whose header differs from the others is an error instead of being misread.
+    scan = spark.read.csv(paths, header=True, enforceSchema=False, escape='"') if is_csv else spark.read.parquet(*paths)
     if TXN_ID in scan.columns:
-        return scan.selectExpr(*columns)
-    placed = scan.selectExpr(
-        *columns,
-        f"struct(_metadata.file_path, _metadata.file_block_start) AS {BLOCK}",
-        "monotonically_increasing_id() AS _place",
-    )
+        return _typed_csv(scan, [f"bigint({TXN_ID}) AS {TXN_ID}"]) if is_csv else with_column_names(scan)
+    placed = _typed_csv(scan, _PLACE) if is_csv else with_column_names(scan.selectExpr("*", *_PLACE))
     return with_row_number(placed, [], ["_place"], TXN_ID).drop(BLOCK, "_place")
 
 
@@ -61,15 +63,25 @@ def _data_paths(spark: SparkSession, files: Files, path: str) -> list[str]:
     return paths
 
 
-def _csv_columns(scan: DataFrame) -> list[str]:
+def _number(cell: str) -> str:
+    """The cell's value: NaN if the value is missing, and null if it is no number."""
+    respelled = choose(f"lower(trim({cell}))", {spelling: text(usual) for spelling, usual in _OTHER_SPELLINGS.items()})
+    second_try = let(plain=f"coalesce({respelled}, trim({cell}))", result=cell_number("plain"))
+    return f"coalesce({cell_number(cell)}, {second_try})"
+
+
+def _typed_csv(scan: DataFrame, kept: list[str]) -> DataFrame:
     """The known columns as doubles. One that holds any word stays text, so that validation can name it."""
     names = [name for name in COLUMN_OF if name in scan.columns]
-    words = scan.selectExpr("0", *(f"count_if(({cell_number(name)}) IS NULL) AS {name}" for name in names)).first()
-    columns = [f"bigint({TXN_ID}) AS {TXN_ID}"] if TXN_ID in scan.columns else []
-    for name in names:
-        value = f"if(isnan({cell_number(name)}), NULL, {name})" if words[name] else cell_number(name)
-        columns.append(f"{value} AS {COLUMN_OF[name]}")
-    return columns
+    parsed = scan.selectExpr(*kept, *names, f"transform({array(names)}, cell -> {_number('cell')}) AS numbers")
+    wordy_places = "explode(array_compact(transform(numbers, (number, place) -> if(number IS NULL, place, NULL))))"
+    wordy = {place for (place,) in parsed.selectExpr(wordy_places).distinct().collect()}
+    columns = (
+        f"if(isnan(numbers[{place}]), NULL, {name})" if place in wordy else f"numbers[{place}]"
+        for place, name in enumerate(names)
+    )
+    renamed = (f"{column} AS {COLUMN_OF[name]}" for column, name in zip(columns, names))
+    return parsed.selectExpr(*parsed.columns[: len(kept)], *renamed)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.jobs.baselines import load_baseline
 from swipewatch.operators.drift import Baseline, RollingMonitor, hourly_drift
+from swipewatch.operators.grouping import aggregate
 from swipewatch.operators.requests import accepted_requests
 from swipewatch.session import cached, spread
 from swipewatch.sources.stored import KeyedTable, StoredTable
 from swipewatch.streaming.running import for_each_batch
 
 
-def advance(monitor: RollingMonitor, state: StoredTable, observations: DataFrame, batch: int) -> DataFrame:
-    """Continue from the panes that the batch before left in ``state``. Stores and returns this batch's panes."""
-    earlier = state.read(batch) if state.exists(batch) else None
-    return state.replace(monitor.panes(observations, earlier), batch)
-
-
 class RollingDrift:
     """A rolling monitor on a stream, with its calculations and its state under ``path``.
 
     Keyed state would pass all of a busy replica's requests through one task. Here each micro-batch is numbered and
     summed across the cluster like any table, and the state is a table of pane sums. Requests are observed in
-    ``request_no`` order within a batch and in order of arrival between batches. The baseline's numbers may change at a
-    restart, but not its set of features.
+    ``request_no`` order within a batch and in order of arrival between batches.
+
+    With ``baseline_path``, each batch is compared with the baseline saved there, so that a retraining takes effect
+    without a restart. The baseline's numbers may change, but not its set of features.
     """
 
-    def __init__(self, spark: SparkSession, path: str, monitor: RollingMonitor):
+    def __init__(self, spark: SparkSession, path: str, monitor: RollingMonitor, baseline_path: str | None = None):
         self.monitor = monitor
         self.calculations = StoredTable(spark, f"{path}/calculations")
         self._panes = StoredTable(spark, f"{path}/panes")
+        self._baseline_path = baseline_path
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(self, requests: DataFrame, *, until_idle: bool = False) -> None:
@@ -38,14 +39,27 @@ class RollingDrift:
 
     def add(self, requests: DataFrame, batch: int) -> None:
         """Observe one micro-batch. Adding it again changes nothing."""
-        with cached(self.monitor.observations(accepted_requests(spread(requests)))) as observations:
-            panes = advance(self.monitor, self._panes, observations, batch)
-        self.calculations.append(self.monitor.calculations(panes), batch)
+        with cached(self.monitor.observations(accepted_requests(spread(requests)))) as accepted:
+            self.observe(accepted, batch)
+
+    def observe(self, accepted: DataFrame, batch: int) -> DataFrame:
+        """Continue from the batch before with requests that are parsed already. Returns the new calculations."""
+        if self._baseline_path:
+            saved = load_baseline(accepted.sparkSession, self._baseline_path)
+            self.monitor = replace(self.monitor, baseline=Baseline.of(saved))
+        earlier = self._panes.read(batch) if self._panes.exists(batch) else None
+        panes = self._panes.replace(self.monitor.panes(self.monitor.observations(accepted), earlier), batch)
+        return self.calculations.append(self.monitor.calculations(panes), batch)
 
     def read(self) -> DataFrame:
         """Every calculation so far."""
         return self.calculations.read()
 
+    def snapshot(self) -> DataFrame:
+        """The state of each monitor that has observed anything: its window's fill and its last calculation."""
+        totals = aggregate(self._panes.read(), self.monitor.keys, "max(observation_no) AS observed")
+        return self.monitor.describe(totals, self.monitor.latest(self.read()))
+
 
 class HourlyDrift:
     """A report of drift per hour and feature under ``path``.

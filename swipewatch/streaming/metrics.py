@@ -6,15 +6,8 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.operators import monitoring
 from swipewatch.operators.grouping import aggregate
-from swipewatch.operators.monitoring import (
-    MINUTE,
-    ROLLUP_MEASURES,
-    finish_rollups,
-    partial_rollups,
-    scrape_counts,
-    sliding_rate,
-)
 from swipewatch.sources.stored import KeyedTable
 from swipewatch.streaming.ledger import Ledger
 from swipewatch.streaming.running import for_each_batch
@@ -23,12 +16,12 @@ from swipewatch.streaming.running import for_each_batch
 class _LogTotals(ABC):
     """Totals per ``key`` in a table under ``path``, to which each micro-batch adds its new requests.
 
-    ``needs`` are the log's columns that they depend on, and ``merges`` gives each total's aggregate function.
+    ``needs`` are the log's columns that they depend on, and ``merges`` the aggregates that combine partial totals.
     """
 
     key: tuple[str, ...]
     needs: tuple[str, ...]
-    merges: dict[str, str]
+    merges: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
         self.totals = KeyedTable(spark, f"{path}/totals", self.key)
@@ -45,24 +38,42 @@ class _LogTotals(ABC):
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add one micro-batch. Only the keys that it touches are written, and adding it again changes nothing."""
-        merged = [f"{function}({column}) AS {column}" for column, function in self.merges.items()]
         changes = self.summarize(self.requests.admit(rows, batch))
-        self.totals.merge(changes, lambda parts: aggregate(parts, self.key, *merged), batch)
+        self.totals.merge(changes, lambda parts: aggregate(parts, self.key, *self.merges), batch)
 
 
 class RequestRates(_LogTotals):
-    """Throughput per endpoint and status. Counts are kept per scrape interval and put into windows when read."""
+    """Throughput and errors. Counts are kept per scrape interval, and put into windows when they are read."""
 
     needs = ("endpoint", "status")
     key = ("scrape_at", *needs)
-    merges = {"n_new": "sum"}
+    merges = ("sum(n_new) AS n_new",)
 
     def summarize(self, requests: DataFrame) -> DataFrame:
-        return scrape_counts(requests, self.needs)
+        return monitoring.scrape_counts(requests, self.needs)
 
-    def read(self, seconds: int = MINUTE) -> DataFrame:
-        """Requests per second in every sliding window of that length."""
-        return sliding_rate(self.totals.read(), self.needs, seconds, "requests")
+    def read(self, seconds: int = monitoring.MINUTE) -> DataFrame:
+        """Requests per second, per endpoint and status, in every sliding window of that length."""
+        return monitoring.sliding_rate(self.totals.read(), self.needs, seconds, "requests")
+
+    def read_errors(self, seconds: int = monitoring.FIVE_MINUTES) -> DataFrame:
+        """Errors per second, per kind, in every sliding window of that length."""
+        return monitoring.sliding_error_rate(self.totals.read(), seconds)
+
+
+class Latencies(_LogTotals):
+    """A histogram of latency per scrape interval, from which any percentile over any window can be read."""
+
+    needs = ("status", "latency_seconds")
+    key = ("scrape_at",)
+    merges = (monitoring.MERGED_LATENCIES,)
+
+    def summarize(self, requests: DataFrame) -> DataFrame:
+        return monitoring.scrape_latencies(requests)
+
+    def read(self, percentile: int = 95, seconds: int = monitoring.FIVE_MINUTES) -> DataFrame:
+        """The percentile in every sliding window of that length."""
+        return monitoring.sliding_latency(self.totals.read(), percentile, seconds)
 
 
 class HourlyRollups(_LogTotals):
@@ -70,11 +81,11 @@ class HourlyRollups(_LogTotals):
 
     needs = ("replica_name", "status", "predicted_class", "fraud_probability", "latency_seconds")
     key = ("hour_start", "replica_name")
-    merges = {column: function for column, (_, function) in ROLLUP_MEASURES.items()}
+    merges = tuple(f"{merge}({column}) AS {column}" for column, (_, merge) in monitoring.ROLLUP_MEASURES.items())
 
     def summarize(self, requests: DataFrame) -> DataFrame:
-        return partial_rollups(requests)
+        return monitoring.partial_rollups(requests)
 
     def read(self) -> DataFrame:
         """The metrics of every hour and replica."""
-        return finish_rollups(self.totals.read())
+        return monitoring.finish_rollups(self.totals.read())

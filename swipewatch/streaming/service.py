@@ -15,7 +15,7 @@ from swipewatch.operators.requests import answer, audit_events, log_entries
 from swipewatch.schema import FEATURES
 from swipewatch.session import cached, concurrently, spread
 from swipewatch.sources.stored import StoredTable
-from swipewatch.streaming.drift import advance
+from swipewatch.streaming.drift import RollingDrift
 from swipewatch.streaming.running import for_each_batch
 
 _COUNTERS = {
@@ -44,15 +44,17 @@ def _counts(answers: DataFrame) -> DataFrame:
 
 
 class MonitoredService:
-    """Answers requests with ``bundle`` and keeps audit events, current metrics and the drift window under ``path``."""
+    """Answers requests with ``bundle`` and keeps audit events, metrics and a ``RollingDrift`` under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, bundle: Bundle, monitor: RollingMonitor):
+    def __init__(
+        self, spark: SparkSession, path: str, bundle: Bundle, monitor: RollingMonitor, baseline_path: str | None = None
+    ):
         if monitor.keys:
             raise ValueError("The service has one drift monitor for all requests.")
-        self.bundle, self.monitor = bundle, monitor
+        self.bundle = bundle
+        self.drift = RollingDrift(spark, f"{path}/drift", monitor, baseline_path)
         self.events = StoredTable(spark, f"{path}/events", "text")
         self.metrics = StoredTable(spark, f"{path}/metrics")
-        self._panes = StoredTable(spark, f"{path}/panes")
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(self, requests: DataFrame, *, until_idle: bool = False) -> None:
@@ -61,7 +63,7 @@ class MonitoredService:
 
     def add(self, requests: DataFrame, batch: int) -> None:
         """Serve one micro-batch, parsing each payload once. Adding it again changes nothing."""
-        unmonitored = set(FEATURES).difference(self.monitor.baseline.columns)
+        unmonitored = set(FEATURES).difference(self.drift.monitor.baseline.columns)
         with cached(answer(spread(requests), self.bundle, self._checkpoint).drop(*unmonitored)) as answers:
             concurrently(
                 requests.sparkSession,
@@ -70,10 +72,9 @@ class MonitoredService:
             )
 
     def _update_metrics(self, answers: DataFrame, batch: int) -> None:
-        observations = self.monitor.observations(answers.filter("status = 'success'"))
-        panes = advance(self.monitor, self._panes, observations, batch)
-        samples = array(_sample(metric, "feature", value) for metric, value in _GAUGES.items())
-        news = _counts(answers).unionByName(self.monitor.last_calculations(panes).selectExpr(f"inline({samples})"))
+        calculations = self.drift.observe(answers.filter("status = 'success'"), batch)
+        gauges = array(_sample(metric, "feature", value) for metric, value in _GAUGES.items())
+        news = _counts(answers).unionByName(self.drift.monitor.latest(calculations).selectExpr(f"inline({gauges})"))
         if self.metrics.exists(batch):
             both = news.selectExpr("*", "true AS is_new").union(self.metrics.read(batch).selectExpr("*", "false"))
             value = f"if(metric IN {tuple(_GAUGES)}, max_by(metric_value, is_new), sum(metric_value))"

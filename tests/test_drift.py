@@ -6,11 +6,12 @@ import statistics
 
 import pytest
 
+from swipewatch.jobs.baselines import load_baseline, save_baseline
 from swipewatch.operators import drift
 from swipewatch.operators.requests import accepted_requests, validate_payloads
 from swipewatch.settings import DriftWindow
 from swipewatch.streaming.drift import HourlyDrift, RollingDrift
-from tests.support import START, Inbox, assert_same_rows, at, forget_last_batch, frame, payload, rows_of
+from tests.support import START, Inbox, assert_same_rows, at, forget_last_batch, frame, payload, rows_of, transaction
 
 BASELINE = drift.Baseline({"Amount": (10.0, 2.0)})
 CALCULATION = ("replica_name", "observation_no", "request_no", "window_size", "current_mean")
@@ -63,6 +64,24 @@ def test_the_stream_equals_the_plain_monitor_across_batches_restarts_and_a_repla
         job = RollingDrift(spark, tmp_path, monitor)
         job.follow(inbox.deliver(as_requests(part[::-1])), until_idle=True)
     assert_same_rows(job.read().select(*CALCULATION), expected_calculations(observed, monitor.window))
+    everything = validate_payloads(frame(spark, "api_requests", as_requests(observed)))
+    assert_same_rows(job.snapshot(), monitor.snapshot(everything))
+
+
+def test_a_running_monitor_takes_up_a_new_baseline(spark, tmp_path):
+    baseline_path = tmp_path / "baseline"
+
+    def retrain_on(*amounts):
+        rows = [transaction(number, amount=amount) for number, amount in enumerate(amounts)]
+        save_baseline(frame(spark, "transactions", rows), baseline_path)
+        return drift.Baseline.of(load_baseline(spark, baseline_path))
+
+    monitor = drift.RollingMonitor(retrain_on(9.0, 10.0, 11.0), window=DriftWindow(2, 1))
+    job = RollingDrift(spark, tmp_path, monitor, baseline_path)
+    job.add(requests_of(spark, 20), 0)
+    retrain_on(19.0, 20.0, 21.0)
+    job.add(requests_of(spark, 22), 1)
+    assert_same_rows(job.read().filter("feature = 'Amount'").select("observation_no", "mean_shift"), [(1, 10), (2, 1)])
 
 
 def test_a_shift_of_exactly_three_deviations_is_flagged_and_an_unknown_one_is_not(spark):

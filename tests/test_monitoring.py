@@ -39,7 +39,7 @@ def test_a_value_on_a_bound_counts_in_that_bucket(spark):
 def test_p95_is_interpolated_inside_its_bucket(spark, latencies, p95):
     log = log_of(spark, *(log_row(n, START, latency_seconds=latency) for n, latency in enumerate(latencies)))
     expected = [(at(seconds=15 * step), len(latencies), p95) for step in range(1, 21)]
-    assert_same_rows(monitoring.latency_quantile(log, "p95"), expected)
+    assert_same_rows(monitoring.latency_percentile(log), expected)
 
 
 @pytest.mark.parametrize("days", [0, -30_000], ids=["now", "before 1970"])

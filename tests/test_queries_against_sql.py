@@ -90,6 +90,7 @@ QUERIES = [
     (streams.stream_drift, streams_sql.REPLICA_DRIFT),
     (streams.stream_hourly_drift, streams_sql.HOURLY_DRIFT),
     (streams.stream_request_rate, monitoring_sql.REQUEST_RATE),
+    (streams.stream_latency_p95, monitoring_sql.LATENCY_P95),
     (streams.upsert_labels, monitoring_sql.CURRENT_LABELS),
     (streams.stream_label_join, streams_sql.VERDICT_MATCHES),
 ]

@@ -4,6 +4,7 @@ import json
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,13 +16,14 @@ from swipewatch.operators import messages, monitoring
 from swipewatch.operators.drift import Baseline, RollingMonitor
 from swipewatch.plans.inputs import clean_transactions
 from swipewatch.schema import FEATURE_NAMES
+from swipewatch.session import concurrently
 from swipewatch.settings import DriftWindow
 from swipewatch.sources.channels import MessageFolder
 from swipewatch.streaming import running, scoring
 from swipewatch.streaming.labels import CurrentLabels, VerdictMatches
 from swipewatch.streaming.learning import OnlineLearner
 from swipewatch.streaming.ledger import Ledger
-from swipewatch.streaming.metrics import HourlyRollups, RequestRates
+from swipewatch.streaming.metrics import HourlyRollups, Latencies, RequestRates
 from swipewatch.streaming.service import MonitoredService
 from tests.support import (
     START,
@@ -102,11 +104,12 @@ def test_log_metrics_equal_the_batch_result_with_late_and_repeated_rows(spark, t
     for part in (rows[:50] * 2, rows[30:90], rows):
         stream = inbox.deliver(part)
         forget_last_batch(tmp_path, only=1)
-        rates, rollups = RequestRates(spark, tmp_path / "rates"), HourlyRollups(spark, tmp_path / "rollups")
-        rates.follow(stream, until_idle=True)
-        rollups.follow(stream, until_idle=True)
-    log = frame(spark, "api_log", rows)
+        jobs = [kind(spark, tmp_path / kind.__name__) for kind in (RequestRates, Latencies, HourlyRollups)]
+        concurrently(spark, *(partial(job.follow, stream, until_idle=True) for job in jobs))
+    log, (rates, latencies, rollups) = frame(spark, "api_log", rows), jobs
     assert_same_rows(rates.read(), monitoring.request_rate(log))
+    assert_same_rows(rates.read_errors(), monitoring.error_rate(log))
+    assert_same_rows(latencies.read(50), monitoring.latency_percentile(log, 50))
     assert_same_rows(rollups.read(), monitoring.finish_rollups(monitoring.partial_rollups(log)))
 
 

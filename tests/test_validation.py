@@ -108,8 +108,11 @@ def test_csv_rows_are_numbered_in_file_order_however_the_files_are_split(spark,
         (csv_file({"V1": "word"}, {"V1": "NA"}), "Dataset contains missing values."),
         (csv_file({"V1": "word"}, {}), "Columns must be numeric: ['V1']"),
         (csv_file({"V1": "inf"}), "Dataset contains non-finite values."),
+        (csv_file({"V1": " 1.5 ", "V2": "-Infinity"}), "Dataset contains non-finite values."),
+        (csv_file({"V1": "NULL"}), "Dataset contains missing values."),
+        ("other\n1\n", f"Missing required columns: {list(required_names())}"),
     ],
-    ids=["header", "gap", "word", "infinity"],
+    ids=["header", "gap", "word", "infinity", "other infinity", "other gap", "other file"],
 )
 def test_csv_files_are_refused_like_tables(spark, tmp_path, text, message):
     (tmp_path / "data.csv").write_text(text)
