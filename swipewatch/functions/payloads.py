@@ -93,39 +93,39 @@ def _token_number(token: str) -> str:
     END"""
 
 
-def _judgement(verdict: str, reason: str = "NULL", numbers: str = "NULL", coerced: str = "NULL") -> str:
+def _assessment(verdict: str, reason: str = "NULL", numbers: str = "NULL", coerced: str = "NULL") -> str:
     return f"""named_struct('decodable', unquoted IS NOT NULL, 'verdict', '{verdict}', 'reason', string({reason}),
                             'coerced_features', int({coerced}), 'numbers', CAST({numbers} AS array<double>))"""
 
 
-def _judge_amount(numbers: str, coerced: str) -> str:
+def _assess_amount(numbers: str, coerced: str) -> str:
     return f"""if(element_at({numbers}, -1) < 0,
-                  {_judgement("negative_amount", text(faults.NEGATIVE_AMOUNT))},
-                  {_judgement("accepted", numbers=numbers, coerced=coerced)})"""
+                  {_assessment("negative_amount", text(faults.NEGATIVE_AMOUNT))},
+                  {_assessment("accepted", numbers=numbers, coerced=coerced)})"""
 
 
-def _judge_tokens(payload: str) -> str:
+def _assess_tokens(payload: str) -> str:
     culprit = f"get({_NAMES}, fault)"
     coerced = "size(filter(tokens, token -> startswith(token, ' ') OR token IN ('true', 'false')))"
-    judgement = f"""CASE
+    assessment = f"""CASE
         WHEN size(absent) > 0
-            THEN {_judgement("missing", f"concat({text(faults.MISSING_FEATURES)}, {name_list('absent')})")}
-        WHEN fault < 0 THEN {_judge_amount("readings", coerced)}
+            THEN {_assessment("missing", f"concat({text(faults.MISSING_FEATURES)}, {name_list('absent')})")}
+        WHEN fault < 0 THEN {_assess_amount("readings", coerced)}
         WHEN get(readings, fault) IS NULL
-            THEN {_judgement("not_numeric", f"concat({culprit}, {text(faults.NOT_NUMERIC)})")}
-        ELSE {_judgement("not_finite", f"concat({culprit}, {text(faults.NOT_FINITE)})")}
+            THEN {_assessment("not_numeric", f"concat({culprit}, {text(faults.NOT_NUMERIC)})")}
+        ELSE {_assessment("not_finite", f"concat({culprit}, {text(faults.NOT_FINITE)})")}
     END"""
     return let(
         tokens=_tokens(payload),
         absent=f"if(exists(tokens, token -> token IS NULL), {_absent_names(payload)}, array())",
         readings=f"transform(tokens, token -> {_token_number('token')})",
         fault=f"int(array_position(transform(readings, number -> ({is_finite('number')}) IS TRUE), false)) - 1",
-        result=judgement,
+        result=assessment,
     )
 
 
-def request_judgement(payload: str) -> str:
-    """A struct that judges ``payload`` by the request rules, which also take numeric strings and booleans.
+def request_assessment(payload: str) -> str:
+    """A struct that assesses ``payload`` by the request rules, which also take numeric strings and booleans.
 
     ``verdict`` is ``missing``, ``not_numeric``, ``not_finite``, ``negative_amount`` or ``accepted``, and ``reason`` is
     the message for the sender. Accepted payloads have their 30 ``numbers`` and a count of ``coerced_features``.
@@ -134,8 +134,8 @@ def request_judgement(payload: str) -> str:
     return let(
         unquoted=unquoted_numbers(payload),
         result=f"""if(forall(unquoted, number -> {is_finite("number")}),
-                      {_judge_amount("unquoted", "0")},
-                      {_judge_tokens(payload)})""",
+                      {_assess_amount("unquoted", "0")},
+                      {_assess_tokens(payload)})""",
     )
 
 

@@ -1 +1 @@
-"""Batch jobs that store their results. Each can be run again safely after a failure."""
+"""Batch jobs, which store or publish their results."""

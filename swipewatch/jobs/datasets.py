@@ -50,8 +50,8 @@ def quarantine_transactions(transactions: DataFrame, path: str) -> Sorted:
     Both are ``outcome`` partitions of one write, which replaces an earlier one.
     """
     store = StoredTable(transactions.sparkSession, path, partition_by=["outcome"])
-    judged = derive(with_first_fault(transactions), outcome="if(reason IS NULL, 'accepted', 'quarantined')")
-    stored = store.replace(judged)
+    assessed = derive(with_first_fault(transactions), outcome="if(reason IS NULL, 'accepted', 'quarantined')")
+    stored = store.replace(assessed)
     return Sorted(
         training_columns(stored.filter("outcome = 'accepted'")),
         stored.filter("outcome = 'quarantined'").drop("outcome"),

@@ -17,7 +17,7 @@ from swipewatch.operators.requests import (
     NUMBERS_AS_FEATURES,
     answer,
     audit_events,
-    judge_payloads,
+    assess_payloads,
     log_entries,
 )
 from swipewatch.session import cached, concurrently
@@ -60,10 +60,10 @@ class PredictionTable:
         """Score the dead letters that the more lenient request rules accept, and keep the others with their reason."""
         spark = dead_letters.sparkSession
         leftovers = StoredTable(spark, unrecoverable_path)
-        with cached(judge_payloads(dead_letters.select("message_id", "produced_at", "payload"))) as judged:
-            accepted = judged.filter("reason IS NULL").selectExpr("*", *NUMBERS_AS_FEATURES)
+        with cached(assess_payloads(dead_letters.select("message_id", "produced_at", "payload"))) as assessed:
+            accepted = assessed.filter("reason IS NULL").selectExpr("*", *NUMBERS_AS_FEATURES)
             recovered = _predictions(accepted, bundle, "redrive", "coerced_features")
-            lost = judged.filter("reason IS NOT NULL").select("message_id", "produced_at", "payload", "reason")
+            lost = assessed.filter("reason IS NOT NULL").select("message_id", "produced_at", "payload", "reason")
             concurrently(
                 spark,
                 partial(self._table.upsert, self._unseen(recovered)),

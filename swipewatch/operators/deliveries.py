@@ -1,6 +1,6 @@
 """Delivered CSV datasets, one whole file per row of ``(file_id, csv_text)``.
 
-A file is judged as a whole and already lies in one row, so it is parsed and judged right there: once, without a
+A file is assessed as a whole and already lies in one row, so it is parsed and assessed right there: once, without a
 shuffle, and without any effect on other files.
 """
 
@@ -34,12 +34,12 @@ def _first_error(names: str, labelled: bool) -> str:
     END"""
 
 
-def _judged(deliveries: DataFrame, labelled: bool) -> DataFrame:
+def _assessed(deliveries: DataFrame, labelled: bool) -> DataFrame:
     """``file_id``, ``error`` and, for a file without one, ``records``: per data line the required fields' numbers."""
     names = array(map(text, required_names(labelled)))
     number = let(cell="get(cells, place - 1)", result=csv_text.cell_number("cell"))
     record = let(cells=csv_text.cells("line"), result=f"transform(places, place -> {number})")
-    judgement = let(
+    assessment = let(
         lines=csv_text.lines("csv_text"),
         first_line=f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM coalesce(get(lines, 0), ''))",
         header=csv_text.cells("first_line"),
@@ -48,13 +48,13 @@ def _judged(deliveries: DataFrame, labelled: bool) -> DataFrame:
         error=_first_error(names, labelled),
         result="struct(error AS error, if(error IS NULL, records, NULL) AS records)",
     )
-    return deliveries.selectExpr("file_id", f"inline(array({judgement}))")
+    return deliveries.selectExpr("file_id", f"inline(array({assessment}))")
 
 
 def validate_deliveries(deliveries: DataFrame, labelled: bool = True) -> DataFrame:
     """Per file its first error, or its numbers of rows and frauds. Unlabelled files have no fraud count."""
     frauds = f"array_size(filter(records, record -> record[{_LABEL}] >= 1))" if labelled else "NULL"
-    return _judged(deliveries, labelled).selectExpr(
+    return _assessed(deliveries, labelled).selectExpr(
         "file_id",
         "error IS NULL AS passed",
         "error",
@@ -69,7 +69,7 @@ def delivered_lines(deliveries: DataFrame) -> DataFrame:
     A file that gives no line, because it has an ``error`` or only a header, gives one row with a null ``line_no``.
     """
     return (
-        _judged(deliveries, labelled=True)
+        _assessed(deliveries, labelled=True)
         .selectExpr("file_id", "error", "posexplode_outer(records) AS (place, record)")
         .selectExpr(
             "file_id",

@@ -15,7 +15,7 @@ from swipewatch.settings import Gates
 IS_VERDICT = f"{LABEL} IN (0, 1)"
 
 # How long after a prediction a verdict still counts for online evaluation.
-REVIEW_SECONDS = 72 * HOUR
+MAX_DELAY_SECONDS = 72 * HOUR
 
 
 def current_labels(verdicts: DataFrame) -> DataFrame:
@@ -29,9 +29,12 @@ def current_labels(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def match_verdicts(decisions: DataFrame, verdicts: DataFrame, review_seconds: int = REVIEW_SECONDS) -> DataFrame:
-    """Pair each verdict with the prediction that it judges, if it came in time. Neither input may have repeats."""
-    in_time = f"labelled_at BETWEEN logged_at AND {plus_seconds('logged_at', review_seconds)}"
+def match_verdicts(decisions: DataFrame, verdicts: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> DataFrame:
+    """Pair each verdict with the prediction for its request, if at most ``max_delay`` seconds lie between them.
+
+    Neither input may have repeats.
+    """
+    in_time = f"labelled_at BETWEEN logged_at AND {plus_seconds('logged_at', max_delay)}"
     return (
         verdicts.join(decisions, "request_id")
         .filter(in_time)

@@ -12,7 +12,7 @@ from swipewatch.functions.clock import HOUR, floor_time, utc_text
 from swipewatch.functions.payloads import json_object, transaction_json, unquoted_numbers
 from swipewatch.functions.sql import double, is_finite, text
 from swipewatch.operators.grouping import aggregate
-from swipewatch.operators.requests import NUMBERS_AS_FEATURES, judge_payloads
+from swipewatch.operators.requests import NUMBERS_AS_FEATURES, assess_payloads
 from swipewatch.schema import FEATURE_NAMES, FEATURES, TXN_ID
 
 _NOW = "current_timestamp()"
@@ -49,17 +49,17 @@ def route(messages: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFra
     apply instead: they coerce numeric strings and booleans, refuse negative amounts, and name the faulty feature.
     """
     if strict:
-        judged = judge_payloads(messages)
+        assessed = assess_payloads(messages)
     else:
         reason = f"""CASE
             WHEN numbers IS NULL THEN {text(faults.SCHEMA_FAILED)}
             WHEN NOT ({is_finite("array_min(numbers)")} AND {is_finite("array_max(numbers)")})
                 THEN {text(faults.NON_FINITE_MESSAGE)}
         END"""
-        judged = _parsed(messages).selectExpr("*", f"{reason} AS reason")
+        assessed = _parsed(messages).selectExpr("*", f"{reason} AS reason")
     return (
-        judged.filter("reason IS NULL").selectExpr(*messages.columns, *NUMBERS_AS_FEATURES).drop("payload"),
-        judged.filter("reason IS NOT NULL").select(*messages.columns, "reason"),
+        assessed.filter("reason IS NULL").selectExpr(*messages.columns, *NUMBERS_AS_FEATURES).drop("payload"),
+        assessed.filter("reason IS NOT NULL").select(*messages.columns, "reason"),
     )
 
 

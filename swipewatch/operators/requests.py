@@ -1,11 +1,11 @@
-"""Prediction requests: judging their payloads, answering them, and the audit trail of the answers."""
+"""Prediction requests: assessing their payloads, answering them, and the audit trail of the answers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.payloads import json_object, request_judgement
+from swipewatch.functions.payloads import json_object, request_assessment
 from swipewatch.functions.sql import choose, text
 from swipewatch.models.bundle import Bundle
 from swipewatch.operators.grouping import aggregate, derive
@@ -37,16 +37,16 @@ _ANSWER_TYPES = {
 }
 
 
-def judge_payloads(rows: DataFrame) -> DataFrame:
-    """Add the fields of ``request_judgement`` for the column ``payload``."""
+def assess_payloads(rows: DataFrame) -> DataFrame:
+    """Add the fields of ``request_assessment`` for the column ``payload``."""
     # Inlining an array of one keeps the optimizer from copying the parser into every filter on its result.
-    return rows.selectExpr("*", f"inline(array({request_judgement('payload')}))")
+    return rows.selectExpr("*", f"inline(array({request_assessment('payload')}))")
 
 
 def validate_payloads(requests: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``accepted``, the ``reason`` for a refusal, and the features of an accepted request."""
     kept = (column for column in requests.columns if column != "payload")
-    return judge_payloads(requests).selectExpr(*kept, "reason IS NULL AS accepted", "reason", *NUMBERS_AS_FEATURES)
+    return assess_payloads(requests).selectExpr(*kept, "reason IS NULL AS accepted", "reason", *NUMBERS_AS_FEATURES)
 
 
 def accepted_requests(requests: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
 def validator_disagreement(messages: DataFrame) -> DataFrame:
     """How many messages get each combination of the stream's verdict and the request service's."""
     return aggregate(
-        judge_payloads(messages),
+        assess_payloads(messages),
         ["if(decodable, 'pass', 'dead_letter') AS stream_verdict", "verdict AS request_verdict"],
         "count(*) AS n_messages",
         "min(message_id) AS first_message_id",
@@ -77,8 +77,8 @@ def answer(requests: DataFrame, bundle: Bundle | None, id_namespace: str) -> Dat
     stay on the rows until ``log_entries`` drops them. Those of a refused request are zeros, which lets it pass through
     the model with the others, so that each payload is parsed once.
     """
-    judged = derive(judge_payloads(requests), numbers=f"coalesce(numbers, array_repeat(0D, {len(FEATURES)}))")
-    checked = judged.selectExpr(*requests.columns, "reason", *NUMBERS_AS_FEATURES).drop("payload")
+    assessed = derive(assess_payloads(requests), numbers=f"coalesce(numbers, array_repeat(0D, {len(FEATURES)}))")
+    checked = assessed.selectExpr(*requests.columns, "reason", *NUMBERS_AS_FEATURES).drop("payload")
     if bundle is None:
         nothing = {name: f"CAST(NULL AS {kind})" for name, kind in _ANSWER_TYPES.items()}
         answers = derive(checked, status="'model_missing'", reason="string(NULL)", **nothing)

@@ -12,6 +12,7 @@ from swipewatch.functions.sql import double, text
 from swipewatch.operators.grouping import aggregate, derive
 from swipewatch.operators.ranking import ranking_metrics
 from swipewatch.operators.thresholds import choose_threshold, confusion_at_choice, level_counts
+from swipewatch.session import materialize
 from swipewatch.settings import Gates, ThresholdGrid
 
 # Why a candidate won, if it passed the gates and if it did not.
@@ -68,7 +69,7 @@ def evaluate_candidates(
     """
     candidate = [*keys, "model_type"]
     split = [*candidate, "split_name"]
-    levels = level_counts(scored, split, grid)
+    levels = materialize(level_counts(scored, split, grid))
     chosen = choose_threshold(levels.filter("split_name = 'validation'"), candidate, grid, gates)
     results = confusion_at_choice(levels, split, chosen, candidate).join(ranking_metrics(scored, split), split)
     return results.select(*split, "threshold", *RESULT_COLUMNS)

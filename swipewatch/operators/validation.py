@@ -1,7 +1,7 @@
 """The rules that a table of transactions must satisfy.
 
 A *scorable* row has 30 finite features and an amount that is not negative. A *clean* row also has the label 0 or 1.
-Fractional labels are truncated toward zero before they are judged.
+Fractional labels are truncated toward zero before they are assessed.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def with_first_fault(transactions: DataFrame, labelled: bool = True) -> DataFram
 
 
 def rule_report(transactions: DataFrame, labelled: bool = True) -> DataFrame:
-    """Judge every rule independently, in one pass. ``is_verdict`` marks the rule for which the table is refused."""
+    """Check every rule independently, in one pass. ``is_verdict`` marks the rule for which the table is refused."""
     results = array(
         f"""struct({rule + 1} AS step_no, {text(message)} AS message,
                    count_if(size(offenders[{rule}]) > 0) AS failing_rows,

@@ -66,7 +66,7 @@ def parsed(table: str, key: str) -> str:
                         WHEN unquoted OR kind = 'VARCHAR' AND regexp_full_match(token, '{_NUMERIC_STRING}')
                         THEN regexp_replace(token, '[\s_]', '', 'g')::DOUBLE END AS number
             FROM tokens),
-        judged AS (
+        assessed AS (
             SELECT id, list(number ORDER BY place) AS x, bool_and(unquoted) AS decodable,
                    (count(*) FILTER (NOT unquoted))::INT AS coerced_features,
                    string_agg('''' || name || '''', ', ' ORDER BY place) FILTER (kind IS NULL) AS absent,
@@ -76,7 +76,7 @@ def parsed(table: str, key: str) -> str:
         SELECT *, decodable AND fault IS NULL AS scorable,
                coalesce('Missing required feature columns: [' || absent || ']', fault,
                         if(x[30] < 0, 'Amount must be non-negative.', NULL)) AS reason
-        FROM {table} JOIN judged ON id = {key})"""
+        FROM {table} JOIN assessed ON id = {key})"""
 
 
 MESSAGES = parsed("txn_messages", "message_id")

@@ -60,7 +60,7 @@ def display_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validator_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the stream's rules and the request service's rules judge the same messages."""
+    """How the stream's rules and the request service's rules assess the same messages."""
     return requests.validator_disagreement(stored_messages(spark, data_dir))
 
 

@@ -37,7 +37,7 @@ CHAMPION_HISTORY = f"""
     WITH versions AS (
         SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY trained_at, training_id) AS model_version
         FROM {_WINNERS} WHERE run_id IS NOT NULL),
-    judged AS (
+    assessed AS (
         SELECT *, coalesce(max(validation_pr_auc) FILTER (eligible) OVER (PARTITION BY model_name ORDER BY model_version
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS score_to_beat,
                eligible AND validation_pr_auc >= score_to_beat AS promoted
@@ -47,7 +47,7 @@ CHAMPION_HISTORY = f"""
                AS champion_version,
            if(promoted, 'Promoted ' || model_type || ' as champion version ' || model_version || '.',
               'Registered ' || model_type || ' without champion promotion.') AS message
-    FROM judged"""
+    FROM assessed"""
 
 MODEL_STANDINGS = f"""
     SELECT model_name, max(model_version) AS latest_version, count(*) FILTER (promoted) AS promotions,

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.functions.clock import HOUR
-from swipewatch.operators.labels import IS_VERDICT, REVIEW_SECONDS, current_labels, match_verdicts
+from swipewatch.operators.labels import IS_VERDICT, MAX_DELAY_SECONDS, current_labels, match_verdicts
 from swipewatch.operators.monitoring import IS_DECISION
 from swipewatch.schema import LABEL
 from swipewatch.session import concurrently
@@ -48,11 +48,11 @@ class VerdictMatches:
     Both sides wait in ledgers under ``path``. A new row is looked up only in the hours where its partner can lie.
     """
 
-    def __init__(self, spark: SparkSession, path: str, review_seconds: int = REVIEW_SECONDS):
+    def __init__(self, spark: SparkSession, path: str, max_delay: int = MAX_DELAY_SECONDS):
         self.matches = StoredTable(spark, f"{path}/matches")
         self.decisions = Ledger(spark, f"{path}/decisions", "request_id", "logged_at")
         self.verdicts = Ledger(spark, f"{path}/verdicts", "label_id", "labelled_at")
-        self._review_seconds = review_seconds
+        self._max_delay = max_delay
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(self, log: DataFrame, verdicts: DataFrame, *, until_idle: bool = False) -> None:
@@ -68,8 +68,8 @@ class VerdictMatches:
             partial(self.decisions.admit, rows.filter("label_id IS NULL").select(*_DECISION), batch),
             partial(self.verdicts.admit, rows.filter("label_id IS NOT NULL").select(*_VERDICT), batch),
         )
-        hours = math.ceil(self._review_seconds / HOUR)
-        match = partial(match_verdicts, review_seconds=self._review_seconds)
+        hours = math.ceil(self._max_delay / HOUR)
+        match = partial(match_verdicts, max_delay=self._max_delay)
         found = match(decisions, verdicts)
         if (waiting := self.decisions.near(verdicts, "labelled_at", batch, hours_before=hours)) is not None:
             found = found.unionByName(match(waiting, verdicts))
@@ -78,5 +78,5 @@ class VerdictMatches:
         self.matches.append(found, batch)
 
     def read(self) -> DataFrame:
-        """One row per verdict that judged a prediction in time."""
+        """One row per verdict that followed its prediction in time."""
         return self.matches.read()

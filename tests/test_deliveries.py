@@ -56,10 +56,10 @@ def expected(text):
 
 
 def expected_verdicts(files):
-    judged = [(file_id, *expected(text)) for file_id, text in files]
+    assessed = [(file_id, *expected(text)) for file_id, text in files]
     return [
         (file_id, False, error, None, None) if error else (file_id, True, None, len(rows), sum(row[-1] for row in rows))
-        for file_id, error, rows in judged
+        for file_id, error, rows in assessed
     ]
 
 
@@ -71,7 +71,7 @@ def as_deliveries(spark, files):
     return frame(spark, "file_id bigint, csv_text string", files)
 
 
-def test_the_delivered_files_are_judged_and_loaded(spark, data_dir):
+def test_the_delivered_files_are_assessed_and_loaded(spark, data_dir):
     files = rows_of(read_table(spark, data_dir, "dataset_files").select("file_id", "csv_text"))
     assert_same_rows(datasets.validate_dataset_files(spark, data_dir), expected_verdicts(files))
     assert_same_rows(datasets.ingest_dataset_files(spark, data_dir), expected_lines(files), tolerance=0)

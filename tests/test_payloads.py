@@ -90,10 +90,10 @@ def as_messages(spark, texts):
     return frame(spark, "txn_messages", [(number, START, text) for number, text in enumerate(texts)])
 
 
-def test_requests_are_judged_as_python_would(spark, payloads):
+def test_requests_are_assessed_as_python_would(spark, payloads):
     result = requests.validate_payloads(as_messages(spark, payloads).drop("produced_at"))
-    for number, *judgement in rows_of(result):
-        assert tuple(judgement) == expected_request(payloads[number]), payloads[number]
+    for number, *assessment in rows_of(result):
+        assert tuple(assessment) == expected_request(payloads[number]), payloads[number]
     assert result.count() == len(payloads)
 
 

@@ -51,7 +51,7 @@ def test_columns_are_refused_by_name(spark):
     assert_refused(table(spark, {"v1": math.nan}).withColumn("v2", F.lit("x")), "Dataset contains missing values.")
 
 
-def test_labels_are_truncated_before_they_are_judged(spark):
+def test_labels_are_truncated_before_they_are_assessed(spark):
     labelled = table(spark, *({"v1": label} for label in (1.9, -0.5, 2.0, -1.0))).withColumn("class_label", F.col("v1"))
     assert_same_rows(validation.clean_rows(labelled).select("txn_id", "class_label"), [(1, 1), (2, 0)])
 
