@@ -45,13 +45,11 @@ class PredictionTable:
         its class as ``previous_class``. Messages that this model has backfilled before are left alone.
         """
         since = since or bundle.trained_at.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
-        rescored = _predictions(scorable(messages.filter(F.col("produced_at") >= F.lit(since))), bundle, "backfill")
+        is_due = F.col("produced_at") >= F.lit(since)
+        rescored = _predictions(scorable(messages.filter(is_due)), bundle, "backfill")
         if self._table.exists():
-            stored = self.read().select(
-                "message_id",
-                F.col("predicted_class").alias("previous_class"),
-                ((F.col("origin") == "backfill") & (F.col("model_version") == bundle.model_version)).alias("done"),
-            )
+            done = ((F.col("origin") == "backfill") & (F.col("model_version") == bundle.model_version)).alias("done")
+            stored = self.read().filter(is_due).select("message_id", F.expr("predicted_class AS previous_class"), done)
             merged = rescored.drop("previous_class").join(stored, "message_id", "left")
             rescored = merged.filter("done IS NOT TRUE").select(*rescored.columns)
         self._table.upsert(rescored)

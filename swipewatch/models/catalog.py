@@ -82,7 +82,7 @@ def publish_bundle(spark: SparkSession, bundle: Bundle, data_dir: str) -> None:
     tables = {"forest_nodes": nodes, "model_bundles": spark.createDataFrame([entry], SCHEMAS["model_bundles"])}
     for name, rows in tables.items():
         path, is_this_version = table_path(data_dir, name), F.col("model_version") == bundle.model_version
-        if not files.names(path) or read_table(spark, data_dir, name).filter(is_this_version).isEmpty():
+        if not files.any_name(path) or read_table(spark, data_dir, name).filter(is_this_version).isEmpty():
             rows.write.parquet(path, mode="append")
 
 

@@ -83,7 +83,7 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan's files are too few and too small to occupy even half of the cores."""
     half = scan.sparkSession.sparkContext.defaultParallelism / 2
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size < half * _ROW_GROUP_BYTES and (len(scan.inputFiles()) or scan.rdd.getNumPartitions()) < half
+    return size < half * _ROW_GROUP_BYTES and (len(scan._jdf.inputFiles()) or scan.rdd.getNumPartitions()) < half
 
 
 def spread(scan: DataFrame, order: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """
     files = Files(spark)
     paths = _data_paths(spark, files, str(path))
-    is_csv = any(".csv" in name.lower() for name in files.names(paths[0]))
+    is_csv = ".csv" in files.any_name(paths[0]).lower()
     # With enforceSchema off, a file whose header differs from the others is an error instead of being misread.
     scan = spark.read.csv(paths, header=True, enforceSchema=False, escape='"') if is_csv else spark.read.parquet(*paths)
     if TXN_ID in scan.columns:
@@ -50,15 +50,9 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def _data_paths(spark: SparkSession, files: Files, path: str) -> list[str]:
     """``path`` itself or, for a stored table, its current folders, leaving out any quarantine."""
-    commits = Commits(spark, path).live()
-    paths = [] if commits else [path]
-    for commit in commits:
-        outcomes = [name for name in files.names(commit.folder) if name.startswith("outcome=")]
-        if not outcomes:
-            paths.append(commit.folder)
-        elif "outcome=accepted" in outcomes:
-            paths.append(f"{commit.folder}/outcome=accepted")
-    if not paths or not files.names(paths[0]):
+    folders = [commit.folder for commit in Commits(spark, path).live()] or [path]
+    folders = [f"{each}/outcome=accepted" if files.any_name(each).startswith("outcome=") else each for each in folders]
+    if not (paths := list(filter(files.any_name, folders))):
         raise FileNotFoundError(f"No transactions at {path}")
     return paths
 

@@ -24,13 +24,26 @@ class Files:
         return system.isFile(location)
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names inside ``folder``, without hidden ones. A file lists itself; a missing path, nothing."""
+        """The sorted names inside ``folder``, without hidden ones. A missing folder has none."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def any_name(self, path: str) -> str:
+        """The name of some data file or folder inside ``path``, or of the file itself; empty if there is none.
+
+        Unlike ``names``, this is cheap for a folder of any size.
+        """
+        system, location = self._locate(path)
+        if system.exists(location):
+            entries = system.listStatusIterator(location)
+            while entries.hasNext():
+                if not (name := entries.next().getPath().getName()).startswith((".", "_")):
+                    return name
+        return ""
+
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
         system, location = self._locate(path)

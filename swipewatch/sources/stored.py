@@ -161,8 +161,9 @@ class KeyedTable(StoredTable):
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> DataFrame:
         """Upsert ``changes`` after ``combine`` has reduced them and the stored rows of their keys to one row each."""
-        if self.exists(batch):
-            changes = combine(self.read(batch).join(changes, self.key, "left_semi").unionByName(changes))
+        if commits := self._commits.live(batch):
+            stored = self._newest(self._scan(commits, "commit").join(changes, self.key, "left_semi"))
+            changes = combine(stored.unionByName(changes))
         return self.upsert(changes, batch)
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
@@ -170,7 +171,9 @@ class KeyedTable(StoredTable):
         if len(commits) == 1:
             return base
         later = self._scan(commits[1:], "commit")
-        values = F.struct(*(column for column in base.columns if column not in self.key))
-        newest = later.groupBy(*self.key).agg(F.max_by(values, "commit").alias("row")).select(*self.key, "row.*")
         # The base is only probed, so it is not shuffled while the changes are small enough to broadcast.
-        return base.join(later.select(*self.key), self.key, "left_anti").unionByName(newest).select(*base.columns)
+        return base.join(later, self.key, "left_anti").unionByName(self._newest(later)).select(*base.columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(column for column in rows.columns if column not in (*self.key, "commit")))
+        return rows.groupBy(*self.key).agg(F.max_by(values, "commit").alias("row")).select(*self.key, "row.*")
