@@ -16,10 +16,12 @@ from swipewatch.functions.sql import double
 from swipewatch.operators.grouping import aggregate
 from swipewatch.operators.ordered import blocks_by_value, with_preceding
 from swipewatch.operators.thresholds import CLASS_COUNTS
+from swipewatch.schema import LABEL
 from swipewatch.session import materialize
 
 # Bins are even in log-odds, and so finest near 0 and 1, where scores crowd. There are at most 5,121 of them.
 _BINS_PER_LOG_ODDS, _MAX_LOG_ODDS = 64, 40
+_MAX_BROADCAST_BYTES = 32 << 20
 
 _PAIRS = "(double(sum(frauds)) * sum(legits))"
 # The Mann-Whitney statistic: the frauds' mid-ranks from the top, less what they owe to each other.
@@ -81,8 +83,11 @@ def approximate_ranking_metrics(
                 OR coalesce(sum(frauds * ({best} - {worst}) / 2), 0D) > {double(pr_error)} * sum(frauds) AS doubtful""",
         )
     )
-    certain, doubtful = estimates.filter("NOT doubtful").drop("doubtful"), estimates.filter("doubtful")
-    if doubtful.isEmpty():
+    certain, doubtful = estimates.filter("NOT doubtful").drop("doubtful"), estimates.filter("doubtful").select(*keys)
+    (key_bytes,) = doubtful.selectExpr(f"sum(octet_length(to_json(struct({', '.join(['0', *keys])}))))").first()
+    if key_bytes is None:
         return certain
-    remaining = scored.join(doubtful.select(*keys), list(keys), "left_semi") if keys else scored
-    return certain.unionByName(ranking_metrics(materialize(remaining), keys))
+    # Broadcasting a short list of groups spares shuffling all scores in order to find those of a few.
+    wanted = F.broadcast(doubtful) if key_bytes <= _MAX_BROADCAST_BYTES else doubtful
+    remaining = scored.join(wanted, list(keys), "left_semi") if keys else scored
+    return certain.unionByName(ranking_metrics(materialize(remaining.select(*keys, LABEL, "score")), keys))

@@ -11,7 +11,8 @@ class Files:
     """Listing, reading and writing through the session's Hadoop configuration. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -28,7 +29,10 @@ class Files:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
+        # Turning the listing into text inside the JVM fetches it in one call instead of several per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("."))
 
     def any_name(self, path: str) -> str:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,7 @@ class StoredTable:
         self._format = file_format
         self._options = {"header": "true"} if file_format == "csv" else {}
         self._partition_by = list(partition_by)
+        self._partitions_in = cache(self._commits.files.names)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been committed."""
@@ -106,10 +108,14 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows. A table that was never written is an error."""
-        commits = self._commits.live(before)
-        if not commits:
-            raise FileNotFoundError(f"Nothing is stored at {self._commits.path}")
-        return self._combine(commits)
+        return self._combine(self._written(before))
+
+    def read_partitions(self, values: Collection[object], before: int | None = None) -> DataFrame:
+        """The rows with one of ``values`` in the first partition column. Commits without them are not even listed."""
+        column, commits = self._partition_by[0], self._written(before)
+        wanted = {f"{column}={value}" for value in values}
+        having = [commit for commit in commits if wanted.intersection(self._partitions_in(commit.folder))]
+        return self._scan(having or commits[-1:]).filter(F.col(column).isin(list(values)))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
@@ -129,6 +135,11 @@ class StoredTable:
         if len(commits) > 1:
             self._write(self._combine(commits).hint("rebalance", *self._partition_by), _FULL, commits[-1].number)
 
+    def _written(self, before: int | None) -> list[Commit]:
+        if commits := self._commits.live(before):
+            return commits
+        raise FileNotFoundError(f"Nothing is stored at {self._commits.path}")
+
     def _combine(self, commits: list[Commit]) -> DataFrame:
         return self._scan(commits)
 
@@ -149,8 +160,9 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``. An upsert writes only its own rows; reads let the newest win."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_commits: int = 100):
         super().__init__(spark, path)
+        self._max_commits = max_commits
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -160,11 +172,17 @@ class KeyedTable(StoredTable):
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> DataFrame:
-        """Upsert ``changes`` after ``combine`` has reduced them and the stored rows of their keys to one row each."""
+        """Upsert ``changes`` after ``combine`` has reduced them and the stored rows of their keys to one row each.
+
+        Every merge reads all live commits, so the table is compacted once there are more than ``max_commits``.
+        """
         if commits := self._commits.live(batch):
             stored = self._newest(self._scan(commits, "commit").join(changes, self.key, "left_semi"))
             changes = combine(stored.unionByName(changes))
-        return self.upsert(changes, batch)
+        merged = self.upsert(changes, batch)
+        if len(commits) >= self._max_commits:
+            self.compact()
+        return merged
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         base = self._scan(commits[:1])

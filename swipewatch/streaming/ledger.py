@@ -46,10 +46,9 @@ class Ledger:
         """What batches before ``batch`` recorded in the hours of ``rows`` and around them; None if there were none."""
         if not self.table.exists(batch):
             return None
-        recorded = self.table.read(batch)
         touched = rows.selectExpr(_hour_no(moment)).distinct().take(_MAX_LISTED_HOURS + 1)
-        if len(touched) <= _MAX_LISTED_HOURS:
-            hours = {near for (hour,) in touched for near in range(hour - hours_before, hour + hours_after + 1)}
-            days = {hour // 24 for hour in hours}
-            recorded = recorded.filter(F.col("day_no").isin(days) & F.col("hour_no").isin(hours))
-        return recorded.drop("day_no", "hour_no")
+        if len(touched) > _MAX_LISTED_HOURS:
+            return self.table.read(batch).drop("day_no", "hour_no")
+        hours = {near for (hour,) in touched for near in range(hour - hours_before, hour + hours_after + 1)}
+        on_those_days = self.table.read_partitions({hour // 24 for hour in hours}, batch)
+        return on_those_days.filter(F.col("hour_no").isin(hours)).drop("day_no", "hour_no")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 _POLL_SECONDS = 0.02
+# Each batch of a job that keeps tables adds files, so a job that follows its source takes them no faster than this.
+_BATCH_INTERVAL = "15 seconds"
 
 
 def run(writers: Mapping[str, DataStreamWriter], checkpoint: str, until_idle: bool) -> None:
@@ -40,4 +42,5 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, until_idle: bool, mode: str = "append"
 ) -> None:
     """Run ``handle(rows, batch)`` on every micro-batch. After a failure the last batch may be handed over again."""
-    run({"batches": stream.writeStream.outputMode(mode).foreachBatch(handle)}, checkpoint, until_idle)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(processingTime=_BATCH_INTERVAL)
+    run({"batches": writer}, checkpoint, until_idle)

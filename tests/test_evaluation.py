@@ -91,6 +91,11 @@ def test_estimated_areas_keep_their_error_bounds_even_for_crowded_scores(spark,
         assert row.pr_auc == pytest.approx(average_precision(*models[row.model]), abs=0.01)
 
 
+def test_estimates_need_no_groups(spark, models):
+    (estimate,) = ranking.approximate_ranking_metrics(scored(spark, only=models["crowded"]), []).collect()
+    assert estimate.roc_auc == pytest.approx(roc_auc(*models["crowded"]), abs=0.005)
+
+
 def test_estimated_areas_of_the_shared_scores(spark, data_dir):
     estimates, rocs, precisions = (
         sorted(query(spark, data_dir).collect())

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from swipewatch import session
+from swipewatch.operators.grouping import aggregate
 from swipewatch.sources import channels
 from swipewatch.sources.stored import KeyedTable, StoredTable
 from tests.support import START, assert_same_rows, frame, rows_of
@@ -54,6 +55,15 @@ def test_the_newest_row_of_a_key_wins_also_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(before=10), [(1, "a"), (2, "b"), (3, "b")])
 
 
+def test_merging_accumulates_and_keeps_the_commits_few(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_commits=2)
+    for batch in (0, 1, 2, 2, 3):
+        changes = frame(spark, "id bigint, total bigint", [(9, 1), (batch, 1)])
+        table.merge(changes, lambda parts: aggregate(parts, ["id"], "sum(total) AS total"), batch)
+        assert len(table.folders()) <= 2
+    assert_same_rows(table.read(), [(0, 1), (1, 1), (2, 1), (3, 1), (9, 4)])
+
+
 def test_kafka_records_keep_their_id_or_get_a_distinct_one(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = [(b"42", "ゼ".encode(), 0, 0, START), (None, None, 0, 1, START), (b"word", b"{}", 1, 1, START)]

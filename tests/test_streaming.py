@@ -15,10 +15,12 @@ from swipewatch.models.bundle import BundleNotFound, load_bundle, save_bundle
 from swipewatch.operators import messages, monitoring
 from swipewatch.operators.drift import Baseline, RollingMonitor
 from swipewatch.plans.inputs import clean_transactions
+from swipewatch.plans.streams_sql import VERDICT_MATCHES
 from swipewatch.schema import FEATURE_NAMES
 from swipewatch.session import concurrently
 from swipewatch.settings import DriftWindow
 from swipewatch.sources.channels import MessageFolder
+from swipewatch.sources.tables import read_table, stream_table, table_path
 from swipewatch.streaming import running, scoring
 from swipewatch.streaming.labels import CurrentLabels, VerdictMatches
 from swipewatch.streaming.learning import OnlineLearner
@@ -28,6 +30,7 @@ from swipewatch.streaming.service import MonitoredService
 from tests.support import (
     START,
     Inbox,
+    assert_matches_sql,
     assert_same_rows,
     at,
     forget_last_batch,
@@ -116,7 +119,10 @@ def test_log_metrics_equal_the_batch_result_with_late_and_repeated_rows(spark, t
 def test_a_ledger_looks_only_at_the_hours_of_a_batch(spark, tmp_path):
     ledger, schema = Ledger(spark, tmp_path, "id", "moment"), "id int, moment timestamp"
     ledger.admit(frame(spark, schema, [(1, START), (2, at(hours=1)), (3, at(days=9))]), 0)
-    assert rows_of(ledger.near(frame(spark, schema, [(4, at(minutes=59))]), "moment", 1)) == [(1, START)]
+    ledger.admit(frame(spark, schema, [(4, at(days=5))]), 1)
+    near = ledger.near(frame(spark, schema, [(5, at(minutes=59))]), "moment", 2)
+    assert rows_of(near) == [(1, START)]
+    assert not [path for path in near.inputFiles() if ledger.table.folders()[1] in path]
 
 
 def test_an_older_verdict_never_replaces_a_newer_one(spark, tmp_path):
@@ -155,6 +161,16 @@ def test_verdicts_meet_their_predictions_whichever_comes_first(spark, tmp_path):
     ]
 
 
+def test_the_shared_tables_match_up_when_they_arrive_in_no_order(spark, tmp_path, data_dir):
+    for name in ("api_log", "fraud_labels"):
+        read_table(spark, data_dir, name).repartition(3).write.parquet(table_path(tmp_path, name))
+    job = VerdictMatches(spark, tmp_path / "job")
+    log, verdicts = (stream_table(spark, tmp_path, name, files_per_batch=1) for name in ("api_log", "fraud_labels"))
+    job.follow(log, verdicts, until_idle=True)
+    assert len(job.matches.folders()) == 3
+    assert_matches_sql(job.read(), VERDICT_MATCHES, data_dir)
+
+
 def test_the_services_counters_and_drift_window_survive_restarts(spark, tmp_path):
     monitor = RollingMonitor(Baseline({"Amount": (10.0, 2.0)}), window=DriftWindow(4, 2))
     inbox, numbers = Inbox(spark, tmp_path, "api_requests"), iter(range(99))
