@@ -39,8 +39,8 @@ def ingest_deliveries(deliveries: DataFrame, path: str) -> Sorted:
     store.append(derive(delivered_lines(deliveries), outcome=outcome))
     stored = store.read()
     return Sorted(
-        stored.filter("outcome = 'accepted'").drop("outcome", "error"),
-        stored.filter("outcome = 'quarantined'").select("file_id", "error"),
+        stored.filter("outcome = 'accepted'").drop("outcome", "error", "rejected"),
+        stored.filter("outcome = 'quarantined'").select("rejected.*", "error"),
     )
 
 

@@ -1,6 +1,6 @@
 """Delivered CSV datasets, one whole file per row of ``(file_id, csv_text)``.
 
-A file is assessed as a whole and already lies in one row, so it is parsed and assessed right there: once, without a
+A file passes or fails as a whole and already lies in one row, so it is parsed and checked right there: once, without a
 shuffle, and without any effect on other files.
 """
 
@@ -35,7 +35,7 @@ def _first_error(names: str, labelled: bool) -> str:
 
 
 def _assessed(deliveries: DataFrame, labelled: bool) -> DataFrame:
-    """``file_id``, ``error`` and, for a file without one, ``records``: per data line the required fields' numbers."""
+    """Add ``error`` and, for a file without one, ``records``: per data line the required fields' numbers."""
     names = array(map(text, required_names(labelled)))
     number = let(cell="get(cells, place - 1)", result=csv_text.cell_number("cell"))
     record = let(cells=csv_text.cells("line"), result=f"transform(places, place -> {number})")
@@ -48,7 +48,7 @@ def _assessed(deliveries: DataFrame, labelled: bool) -> DataFrame:
         error=_first_error(names, labelled),
         result="struct(error AS error, if(error IS NULL, records, NULL) AS records)",
     )
-    return deliveries.selectExpr("file_id", f"inline(array({assessment}))")
+    return deliveries.selectExpr("*", f"inline(array({assessment}))")
 
 
 def validate_deliveries(deliveries: DataFrame, labelled: bool = True) -> DataFrame:
@@ -67,15 +67,18 @@ def delivered_lines(deliveries: DataFrame) -> DataFrame:
     """A typed row per data line of each valid file, numbered by ``line_no``.
 
     A file that gives no line, because it has an ``error`` or only a header, gives one row with a null ``line_no``.
+    Beside an error, ``rejected`` holds the delivery as it came.
     """
+    rejected = f"if(error IS NULL, NULL, struct({', '.join(deliveries.columns)})) AS rejected"
     return (
         _assessed(deliveries, labelled=True)
-        .selectExpr("file_id", "error", "posexplode_outer(records) AS (place, record)")
+        .selectExpr("file_id", "error", rejected, "posexplode_outer(records) AS (place, record)")
         .selectExpr(
             "file_id",
             "place + 1L AS line_no",
             *(f"record[{place}] AS {column}" for place, column in enumerate(FEATURES)),
             f"int(record[{_LABEL}]) AS {LABEL}",
             "error",
+            "rejected",
         )
     )

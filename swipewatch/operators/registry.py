@@ -60,8 +60,8 @@ def _versions_in_blocks(winners: DataFrame, standings: DataFrame | None) -> Data
         maxima={"score_to_beat": "if(eligible, validation_pr_auc, NULL)"},
         start=start,
     )
-    assessed = derive(numbered, model_version="model_version + 1", score_to_beat="coalesce(score_to_beat, -1D)")
-    return derive(assessed, promoted="eligible AND validation_pr_auc >= score_to_beat")
+    versions = derive(numbered, model_version="model_version + 1", score_to_beat="coalesce(score_to_beat, -1D)")
+    return derive(versions, promoted="eligible AND validation_pr_auc >= score_to_beat")
 
 
 def assign_versions(winners: DataFrame, standings: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that assess candidate models by their scores on held-out data."""
+"""Queries that compare candidate models by their scores on held-out data."""
 
 from __future__ import annotations
 

@@ -61,15 +61,15 @@ def stream_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the historical transactions through publisher and stream scorer, and assess the outputs by their labels."""
+    """Send past transactions through publisher and stream scorer, and compare the outputs with the labels."""
     channel = MessageFolder(workspace(spark, "messages"))
     publish_transactions(spark, table_path(data_dir, "transactions"), channel)
     outputs = _scored_outputs(spark, channel, Catalog.read(spark, data_dir).newest_linear())
     labels = read_table(spark, data_dir, "transactions").selectExpr(f"{TXN_ID} AS message_id", LABEL)
-    assessed = f"if(route = 'dead_letter', route, coalesce({outcome('predicted_class = 1', LABEL)}, 'unlabelled'))"
+    result = f"if(route = 'dead_letter', route, coalesce({outcome('predicted_class = 1', LABEL)}, 'unlabelled'))"
     return aggregate(
         outputs.join(labels, "message_id"),
-        [f"{assessed} AS outcome"],
+        [f"{result} AS outcome"],
         "count(*) AS n_messages",
         "avg(fraud_probability) AS mean_probability",
     )

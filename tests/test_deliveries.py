@@ -92,7 +92,7 @@ def test_loading_files_again_adds_nothing(spark, tmp_path):
     ingest_deliveries(as_deliveries(spark, files[:12]), tmp_path)
     stored = ingest_deliveries(as_deliveries(spark, files), tmp_path)
     assert_same_rows(stored.accepted, expected_lines(files), tolerance=0)
-    assert_same_rows(stored.quarantined, [(row[0], row[2]) for row in expected_verdicts(files) if row[2]])
+    assert_same_rows(stored.quarantined, [(*file, error) for file in files if (error := expected(file[1])[0])])
 
 
 def test_files_on_disk_become_a_dataset_to_train_on(spark, tmp_path):
