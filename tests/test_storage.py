@@ -1,5 +1,6 @@
 """Stored tables, message channels and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -84,6 +85,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert session.workspace(spark, "job") != session.workspace(spark, "job")
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+    assert Path(chosen[0]).is_dir()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
