@@ -55,11 +55,14 @@ class Commits:
     def add(self, write: Callable[[str], None], note: str = "", kind: str = _FULL, number: int | None = None) -> Commit:
         """Let ``write`` fill a new folder and commit it with ``note``, unless that ``number`` is committed already."""
         commits = self.all()
+        last = commits[-1].number if commits else -1
+        number = last + 1 if number is None else number
+        if number < last:
+            # Only the last batch is ever replayed. Taking this one for a replay would silently lose its rows.
+            raise ValueError(f"{self.path} is at commit {last}, past batch {number}. Was the checkpoint lost?")
         for commit in commits:
             if (commit.number, commit.kind) == (number, kind):
                 return commit
-        if number is None:
-            number = commits[-1].number + 1 if commits else 0
         commit = self._named(f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         write(commit.folder)
         self.files.write_text(commit.marker, note)
@@ -98,12 +101,12 @@ class StoredTable:
         """Whether anything has been committed."""
         return bool(self._commits.live(before))
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether that micro-batch has been written."""
-        return any(commit.number == batch for commit in self._commits.all())
+    def is_replay(self, batch: int) -> bool:
+        """Whether that micro-batch is the one that was written last."""
+        return any(commit.number == batch for commit in self._commits.all()[-1:])
 
     def folders(self) -> list[str]:
-        """The folders that hold the current contents. All other ``commit=`` folders may be cleaned away."""
+        """The folders that hold the current contents. After a job has ended well, it needs no others."""
         return [commit.folder for commit in self._commits.live()]
 
     def read(self, before: int | None = None) -> DataFrame:

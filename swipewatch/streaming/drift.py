@@ -78,7 +78,7 @@ class HourlyDrift:
         for_each_batch(changes, self._save, self._checkpoint, until_idle, mode="update")
 
     def _save(self, changed: DataFrame, batch: int) -> None:
-        if self.report.has_batch(batch):
+        if self.report.is_replay(batch):
             # The state store advances only when the batch is computed, even if there is nothing left to write.
             changed.write.save(format="noop", mode="append")
         else:

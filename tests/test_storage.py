@@ -41,6 +41,8 @@ def test_a_failed_write_is_invisible_and_a_replay_writes_nothing(spark, tmp_path
     for name in ("first attempt", "replay"):
         assert rows_of(table.append(pairs(spark, (2, name)), batch=1)) == [(2, "first attempt")]
     assert table.read().count() == 2 and rows_of(table.read(before=1)) == [(1, "a")]
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(pairs(spark, (3, "from a stream that started over")), batch=0)
 
 
 def test_the_newest_row_of_a_key_wins_also_after_compaction(spark, tmp_path):

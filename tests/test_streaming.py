@@ -148,7 +148,8 @@ def test_verdicts_meet_their_predictions_whichever_comes_first(spark, tmp_path):
     for requests, labels in (
         ([early, *others], [waiting, (9, "early", START, 1)]),
         ([early], [(2, "early", at(hours=72), 0), too_late, too_soon, (5, "failed", START, 1)]),
-        ([late, late], [waiting, (6, "late", at(seconds=1.5), 0)]),
+        ([late, late], []),
+        ([], [waiting, (6, "late", at(seconds=1.5), 0)]),
     ):
         forget_last_batch(tmp_path, only=1)
         job = VerdictMatches(spark, tmp_path)
