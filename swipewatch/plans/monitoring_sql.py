@@ -100,8 +100,8 @@ ROLLOUT = f"""
         FROM {SUCCESSES} WHERE model_version IS NOT NULL
         WINDOW served AS (PARTITION BY replica_name ORDER BY logged_at, request_id)),
     stints AS (
-        SELECT *, count(*) FILTER (changed) OVER (PARTITION BY replica_name ORDER BY logged_at, request_id) AS stint_no
-        FROM changes)
+        SELECT *, (sum(changed::INT) OVER served)::BIGINT AS stint_no FROM changes
+        WINDOW served AS (PARTITION BY replica_name ORDER BY logged_at, request_id))
     SELECT replica_name, stint_no, model_version, make_timestamp(min(epoch_us(logged_at))) AS first_at,
            make_timestamp(max(epoch_us(logged_at))) AS last_at, count(*) AS n_requests
     FROM stints GROUP BY ALL"""
