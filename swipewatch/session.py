@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,10 +37,15 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Checkpoints are released with the last frame that reads them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _ROW_GROUP_BYTES = 128 << 20
 
+_scoped_workspaces: ContextVar[list[str] | None] = ContextVar("scoped_workspaces", default=None)
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def open_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -60,7 +73,64 @@ def shared_folder(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if (scope := _scoped_workspaces.get()) is not None:
+        scope.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the workspaces that were made inside a ``with`` block at its end. Write results out before that."""
+    made: list[str] = []
+    token = _scoped_workspaces.set(made)
+    try:
+        yield
+    finally:
+        _scoped_workspaces.reset(token)
+        files = Files(spark)
+        for path in made:
+            system, location = files.locate(path)
+            system.delete(location, True)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting inside a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stash(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a compressed table in the shared folder, and free the shuffle files behind it.
+
+    Unlike a checkpoint, the table has a known size and can be read column by column. A join of two such tables shuffles
+    both of them afresh, which is what lets adaptive execution split a hot key over many tasks.
+    """
+    spark = frame.sparkSession
+    path = workspace(spark, purpose)
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package without having it installed. It is sent once per application."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if context in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex[:12]}.zip"
+    Files(spark).write_bytes(path, content.getvalue())
+    context.addPyFile(path)
+    _shipped_to.add(context)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -15,18 +15,19 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """Hadoop's file system and path objects for ``path``."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
     def is_file(self, path: str) -> bool:
         """Whether ``path`` exists and is no folder."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.isFile(location)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names inside ``folder``, without hidden ones. A missing folder has none."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         # Turning the listing into text inside the JVM fetches it in one call instead of several per entry.
@@ -40,7 +41,7 @@ class Files:
 
         Unlike ``names``, this is cheap for a folder of any size.
         """
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if system.exists(location):
             entries = system.listStatusIterator(location)
             while entries.hasNext():
@@ -50,7 +51,7 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -58,12 +59,16 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, content: str) -> None:
-        """Create a small UTF-8 file. It appears whole or not at all."""
-        system, location = self._locate(path)
+        """Create a small UTF-8 file."""
+        self.write_bytes(path, content.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file. It appears whole or not at all."""
+        system, location = self.locate(path)
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
