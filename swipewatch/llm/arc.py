@@ -73,14 +73,25 @@ def convert_arc(
 
     Repeated payloads become revisits; see ``with_revisits`` for the two parameters, ties and nulls. A damaged file is an
     error, raised before anything is written, unless ``strict`` is off; then its sound records are converted. Payloads may
-    be empty or of any length, repeated captures stay separate records, and no captures give a folder without records.
+    be empty or of any length, and no captures give a folder without records. Repeated captures stay separate records,
+    even if a path is given twice; only then do the record ids differ from run to run.
     """
     with scratch_scope(archives.sparkSession):
         captures = stash(read_arc(archives), "captures")
-        faults = captures.filter("error IS NOT NULL")
-        damaged, example = faults.selectExpr("count(*)", "min(concat_ws(': ', archive, error))").first()
+        damaged, example, repeated_paths = (
+            captures.filter("record_no = 0 OR error IS NOT NULL")
+            .selectExpr(
+                "count(error)",
+                "min(concat(coalesce(archive, ''), ': ', error))",
+                "count_if(record_no = 0) > count(DISTINCT struct(archive))",
+            )
+            .first()
+        )
         if damaged and strict:
             raise ValueError(f"{damaged} ARC files are damaged, such as {example}")
+        if repeated_paths:
+            place = "concat_ws('#', archive, _metadata.file_name, string(_metadata.row_index))"
+            captures = captures.withColumn("archive", F.expr(place))
         write_warc(with_revisits(as_warc_records(captures), min_revisit_bytes, precedence), path)
         return damaged
 

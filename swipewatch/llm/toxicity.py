@@ -94,7 +94,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: FtrlSettings
     examples = examples.groupBy("doc_id", "toxic").agg(F.min(valid_text()).alias("text"))
     ordered = examples.repartition(1).sortWithinPartitions(*draw)
     fields = "features array<int>, weights array<double>, bias double"
-    features, weights, bias = map_partitions(ordered, partial(_fit, settings), fields).collect()[0]
+    fitted = map_partitions(ordered, partial(_fit, settings), fields).collect()
+    features, weights, bias = fitted[0] if fitted else ([], [], -math.inf)
     return ToxicityModel(settings, np.array(features, np.int32), np.array(weights, np.float64), bias)
 
 

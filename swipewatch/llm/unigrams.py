@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -46,18 +47,19 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, broadcast_bytes: int
     is_frequent = F.length(F.bin("count")) > int(octave[np.cumsum(size) > broadcast_bytes].max(initial=0))
     frequent = documents.sparkSession.sparkContext.broadcast(counts.filter(is_frequent).toArrow().combine_chunks())
 
-    kind = "n_tokens long, n_known long, logs double, rare array<binary>"
+    kind = "n_tokens long, n_known long, gain double, rare array<binary>"
     looked_up = per_text(documents, partial(_look_up, frequent), kind, "text", lot_bytes=_LOT_BYTES)
     texts = documents.select(document_key().alias("key"), looked_up.alias("found")).select("key", "found.*")
     texts = stash(texts.dropDuplicates(["key"]), "lookups")
     rare = texts.selectExpr("key", "explode(rare) AS word").join(counts.filter(~is_frequent), "word")
-    terms = texts.drop("rare").union(rare.selectExpr("key", "0L", "1L", f"log10(count + {_SMOOTHING}D)"))
-    total = float(tokens.sum() + _SMOOTHING * (distinct.sum() + 1))
+    # Every token scores as an unknown one, and a known one gains on that.
+    unknown = math.log10(_SMOOTHING / (tokens.sum() + _SMOOTHING * (distinct.sum() + 1)))
+    terms = texts.drop("rare").union(rare.selectExpr("key", "0L", "1L", f"log10(count / {_SMOOTHING}D + 1)"))
     return terms.groupBy("key").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),
         F.lit(int(tokens.sum())).cast("long").alias("train_tokens"),
-        (F.sum("logs") - F.sum("n_tokens") * F.log10(F.lit(total))).alias("base_score"),
+        (F.sum("gain") + F.sum("n_tokens") * unknown).alias("base_score"),
     )
 
 
@@ -74,13 +76,13 @@ def _look_up(frequent: Broadcast, texts: pa.Array) -> pa.Array:
     bounds, offsets = np.insert(bounds, words.offsets[1:], bounds[words.offsets[1:]]), words.offsets + range(len(texts) + 1)
     tokens = pa.Array.from_buffers(pa.binary(), offsets[-1], [None, *map(pa.py_buffer, (bounds.astype("i4"), data))])
     entry = pc.index_in(tokens, frequent.value["word"]).fill_null(-1).to_numpy()
-    logs = np.append(np.log10(frequent.value["count"].to_numpy() + _SMOOTHING), 0)[entry]
+    gains = np.append(np.log10(frequent.value["count"].to_numpy() / _SMOOTHING + 1), 0)[entry]
     missed = np.flatnonzero(entry < 0)
     rare_offsets = np.searchsorted(missed, offsets)
     columns = {
         "n_tokens": np.diff(offsets),
         "n_known": np.diff(offsets - rare_offsets),
-        "logs": np.add.reduceat(logs, offsets[:-1]),
+        "gain": np.add.reduceat(gains, offsets[:-1]),
         "rare": as_lists(tokens.take(missed), rare_offsets),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
