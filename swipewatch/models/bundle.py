@@ -20,6 +20,8 @@ from swipewatch.sources.stored import Commits
 
 Model = LinearModel | Forest | FittedPipeline
 
+_BULKY = ("model", "sources")
+
 
 class BundleNotFound(FileNotFoundError):
     """There is no saved model of the kind or version that was asked for."""
@@ -27,7 +29,10 @@ class BundleNotFound(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Bundle:
-    """``run_id`` and ``dataset_fingerprint`` lead back to the training run and its data."""
+    """``run_id`` and ``dataset_fingerprint`` lead back to the training run and its clean rows.
+
+    ``sources`` has a row for each file that the data came from, with its SHA-256 as ``fingerprint``.
+    """
 
     model: Model
     threshold: float
@@ -38,6 +43,8 @@ class Bundle:
     run_id: str | None = None
     dataset_fingerprint: str | None = None
     feature_columns: tuple[str, ...] = FEATURE_NAMES
+    validation_pr_auc: float | None = None
+    sources: DataFrame | None = None
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_probability``, ``predicted_class`` (1 from the threshold up) and ``model_version``."""
@@ -48,9 +55,14 @@ class Bundle:
             }
         )
 
+    def release(self) -> None:
+        """Free what the model holds on the cluster, once everything that it scored has been computed."""
+        if isinstance(self.model, Forest):
+            self.model.release()
+
     def info(self) -> dict[str, Any]:
-        """Everything but the model itself, ready for JSON."""
-        facts = {field.name: getattr(self, field.name) for field in fields(self) if field.name != "model"}
+        """Everything but the model itself and its sources, ready for JSON."""
+        facts = {field.name: getattr(self, field.name) for field in fields(self) if field.name not in _BULKY}
         return {**facts, "trained_at": self.trained_at.isoformat()}
 
 
@@ -70,15 +82,18 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
             model.stages.save(folder)
         else:
             commits.files.write_text(f"{folder}/coefficients.json", json.dumps(asdict(model)))
+        if bundle.sources is not None:
+            bundle.sources.write.parquet(f"{folder}-sources")
 
     commits = Commits(spark, path)
-    commits.add(write, json.dumps({"form": type(model).__name__, **bundle.info()}))
+    layout = {"form": type(model).__name__, "has_sources": bundle.sources is not None}
+    commits.add(write, json.dumps(layout | bundle.info()))
 
 
 def load_bundle(spark: SparkSession, path: str, version: str | None = None) -> Bundle:
     """Load the latest bundle at ``path``, or the one with ``version``."""
     commits = Commits(spark, path)
-    for commit in reversed(commits.all()):
+    for commit in commits.newest_first():
         facts = json.loads(commits.note(commit))
         if version not in (None, facts["model_version"]):
             continue
@@ -91,5 +106,7 @@ def load_bundle(spark: SparkSession, path: str, version: str | None = None) -> B
             model = LinearModel(**json.loads(commits.files.read_text(f"{commit.folder}/coefficients.json")))
         facts["trained_at"] = datetime.fromisoformat(facts["trained_at"])
         facts["feature_columns"] = tuple(facts["feature_columns"])
+        if facts.pop("has_sources", False):
+            facts["sources"] = spark.read.parquet(f"{commit.folder}-sources")
         return Bundle(model, **facts)
     raise BundleNotFound(f"No model bundle{f' of version {version}' if version else ''} at {path}")

@@ -9,7 +9,7 @@ thousand numbers, are collected.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -24,9 +24,14 @@ from swipewatch.schema import FEATURES, LABEL
 _SIZE = len(FEATURES) + 1
 # An L2 penalty on the weights, and a faint one on the intercept, which keeps it finite while only one class is known.
 _FIRST_PRECISION = np.diag([1.0] * len(FEATURES) + [1e-2])
-_MAX_PASSES = 50
-# A step that promises less than this gain in log-likelihood per row is the last one.
-_NEGLIGIBLE_GAIN = 1e-4
+# The fit has converged when a step promises less than this gain in log-likelihood per unit of the batch's weight.
+_NEGLIGIBLE_GAIN = 1e-10
+# The shares of a Newton step that a line search tries, all in one pass.
+_STEP_SHARES = 0.5 ** np.arange(1, 60)
+
+
+class NotConverged(ArithmeticError):
+    """A batch could not be fitted. Nothing has been learned from it."""
 
 
 @dataclass(frozen=True)
@@ -55,14 +60,17 @@ class OnlineModel:
         return cls(TrainingSummary(Scaler(**seen.pop("scaler")), **seen), **state)
 
 
-def learn(earlier: OnlineModel | None, clean: DataFrame, retention: float = 1.0) -> OnlineModel | None:
+def learn(
+    earlier: OnlineModel | None, clean: DataFrame, retention: float = 1.0, max_steps: int = 100
+) -> OnlineModel | None:
     """The model after also seeing ``clean``, which is read several times.
 
     Classes are balanced by their counts so far. A ``retention`` below 1 discounts all earlier batches by that factor,
-    so that the model follows a changing world.
+    so that the model follows a changing world. Raises ``NotConverged`` if values are so extreme that the sums overflow,
+    or if Newton's method needs more than ``max_steps``.
     """
-    seen = summarize(clean)
-    if not seen.rows:
+    seen = batch = summarize(clean)
+    if not batch.rows:
         return earlier
     center, prior = np.zeros(_SIZE), _FIRST_PRECISION
     if earlier:
@@ -76,40 +84,63 @@ def learn(earlier: OnlineModel | None, clean: DataFrame, retention: float = 1.0)
         f"double({LABEL}) AS label",
         f"{seen.class_weight} AS weight",
     )
-
-    # Newton's method. A step that makes things worse is halved.
-    best, best_loss, step, precision = center, np.inf, np.zeros(_SIZE), prior
-    for _ in range(_MAX_PASSES):
-        trial = best + step
-        loss, gradient, curvature = _loss_terms(design, trial)
-        pull = prior @ (trial - center)
-        loss += pull @ (trial - center) / 2
-        if not loss <= best_loss:
-            step /= 2
-            continue
-        best, best_loss, precision = trial, loss, prior + curvature
-        step = -np.linalg.solve(precision, gradient + pull)
-        if step @ precision @ step / 2 < _NEGLIGIBLE_GAIN * seen.rows:
-            return OnlineModel(seen, (best + step).tolist(), precision.tolist())
-    return OnlineModel(seen, best.tolist(), precision.tolist())
+    if not np.isfinite([*seen.scaler.centers.values(), *seen.scaler.scales.values()]).all():
+        raise NotConverged("The features are too large to be standardized.")
+    classes = ((batch.legit_rows, seen.legit_rows), (batch.fraud_rows, seen.fraud_rows))
+    tolerance = _NEGLIGIBLE_GAIN * sum(own * seen.rows / (2 * total) for own, total in classes if own)
+
+    def penalty(coefficients: np.ndarray) -> float:
+        return (coefficients - center) @ prior @ (coefficients - center) / 2
+
+    best, (loss, gradient, curvature) = center, _loss_terms(design, center)
+    for _ in range(max_steps):
+        precision, slope = prior + curvature, gradient + prior @ (best - center)
+        if not (np.isfinite(loss) and np.isfinite(precision).all()):
+            raise NotConverged("The loss or its curvature overflows; some features are too large.")
+        # Scaling to a unit diagonal keeps the system solvable when one feature dwarfs the others.
+        scale = np.sqrt(precision.diagonal())
+        step = -np.linalg.lstsq(precision / scale / scale[:, None], slope / scale)[0] / scale
+        if -slope @ step / 2 < tolerance:
+            return OnlineModel(seen, best.tolist(), precision.tolist())
+        current, terms = loss + penalty(best), _loss_terms(design, best + step)
+        if not terms[0] + penalty(best + step) < current:
+            trials = best + np.outer(_STEP_SHARES, step)
+            losses = np.nan_to_num(_losses(design, trials) + [penalty(trial) for trial in trials], nan=np.inf)
+            if not losses.min() < current:
+                raise NotConverged("No step along Newton's direction lowers the loss.")
+            step = step * _STEP_SHARES[losses.argmin()]
+            terms = _loss_terms(design, best + step)
+        best, (loss, gradient, curvature) = best + step, terms
+    raise NotConverged(f"The fit has not converged after {max_steps} steps.")
 
 
 def _loss_terms(design: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted logistic loss over all rows, with its gradient and its matrix of second derivatives."""
 
+    def terms(against: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        log_odds = coefficients @ against
+        loss = np.logaddexp(0, log_odds)
+        error = weight * np.exp(log_odds - loss)
+        return np.concatenate([[weight @ loss], against @ error, (against * (error * np.exp(-loss)) @ against.T).ravel()])
+
+    sums = _summed(design, terms)
+    return sums[0], sums[1 : 1 + _SIZE], sums[1 + _SIZE :].reshape(_SIZE, _SIZE)
+
+
+def _losses(design: DataFrame, trials: np.ndarray) -> np.ndarray:
+    """The weighted logistic loss over all rows for each row of coefficients."""
+    return _summed(design, lambda against, weight: np.logaddexp(0, trials @ against) @ weight)
+
+
+def _summed(design: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum ``terms`` of the rows' weights and of their inputs, signed so that they give the log-odds of a mistake."""
+
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + _SIZE + _SIZE**2)
         for batch in batches:
             matrix = np.stack([column.to_numpy() for column in batch.columns])
-            inputs, label, weight = matrix[:-2], matrix[-2], matrix[-1]
-            log_odds = coefficients @ inputs
-            softplus = np.logaddexp(0, log_odds)
-            probability = np.exp(log_odds - softplus)
-            curvature = (inputs * (weight * probability * (1 - probability))) @ inputs.T
-            gradient = inputs @ (weight * (probability - label))
-            sums += np.concatenate([[weight @ (softplus - label * log_odds)], gradient, curvature.ravel()])
-        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+            with np.errstate(over="ignore", invalid="ignore"):
+                sums = terms(matrix[:-2] * (1 - 2 * matrix[-2]), matrix[-1])
+            yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
 
     totals = design.mapInArrow(partial_sums, "place bigint, part double").groupBy("place").agg(F.sum("part"))
-    sums = np.array([total for _, total in sorted(totals.collect())])
-    return sums[0], sums[1 : 1 + _SIZE], sums[1 + _SIZE :].reshape(_SIZE, _SIZE)
+    return np.array([total for _, total in sorted(totals.collect())])

@@ -16,7 +16,7 @@ from swipewatch.operators.grouping import aggregate, derive
 from swipewatch.operators.ranking import ranking_metrics
 from swipewatch.operators.thresholds import choose_threshold, level_counts, level_outcomes, with_rates
 from swipewatch.schema import LABEL
-from swipewatch.session import materialize
+from swipewatch.session import materialize, stash
 from swipewatch.settings import Gates, ThresholdGrid
 
 _METRICS = (*COUNTS, *RATES)
@@ -46,7 +46,10 @@ def _scores(clean: DataFrame, bundles: Iterable[Bundle]) -> DataFrame:
         )
         for name, bundle in columns.items()
     )
-    return materialize(clean.select(LABEL, *columns)).select(LABEL, F.inline(F.array(*verdicts)))
+    scored = stash(clean.select(LABEL, *columns), "scores")
+    for bundle in columns.values():
+        bundle.release()
+    return scored.select(LABEL, F.inline(F.array(*verdicts)))
 
 
 def retune_threshold(

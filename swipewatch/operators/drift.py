@@ -18,7 +18,7 @@ from swipewatch.functions.clock import HOUR, floor_time
 from swipewatch.functions.sql import array, double
 from swipewatch.operators.grouping import aggregate, derive
 from swipewatch.operators.ordered import BLOCK, blocks_by_value, with_preceding, with_row_number
-from swipewatch.schema import COLUMN_OF, FEATURE_NAMES, MONITORED_NAMES
+from swipewatch.schema import COLUMN_OF, FEATURE_NAMES, FEATURES, MONITORED_NAMES
 from swipewatch.session import materialize
 from swipewatch.settings import DriftWindow
 
@@ -111,15 +111,24 @@ def hourly_drift(observations: DataFrame, baseline: Baseline) -> DataFrame:
 
 @dataclass(frozen=True)
 class RollingMonitor:
-    """One monitor per value of ``keys``, or one for all rows, that observes requests in ``request_no`` order."""
+    """One monitor per value of ``keys``, or one for all rows, that observes requests in ``request_no`` order.
+
+    It sums the baseline's features, or with ``all_features`` every one, so that any later baseline can be compared.
+    """
 
     baseline: Baseline
     keys: tuple[str, ...] = ()
     window: DriftWindow = DriftWindow()
+    all_features: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the features that are summed."""
+        return list(FEATURES) if self.all_features else self.baseline.columns
 
     def observations(self, accepted: DataFrame) -> DataFrame:
         """The few columns of accepted requests that the monitor needs."""
-        return accepted.select(*self.keys, "request_no", "received_at", *self.baseline.columns)
+        return accepted.select(*self.keys, "request_no", "received_at", *self.columns)
 
     def panes(self, observations: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """Number the observations, which are read three times, and sum them by pane.
@@ -192,7 +201,7 @@ class RollingMonitor:
             "max_by(received_at, observation_no) AS received_at",
             "sum(n_rows) AS n_rows",
             "max(fresh) AS fresh",
-            *(f"sum({column}) AS {column}" for column in self.baseline.columns),
+            *(f"sum({column}) AS {column}" for column in self.columns),
         )
 
     def _windows(self, panes: DataFrame) -> DataFrame:

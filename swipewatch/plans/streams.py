@@ -85,11 +85,11 @@ def stream_prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the request stream, and return the service's counters, histogram and drift gauges."""
+    """Serve the request stream with a model, and return the service's counters, histogram and drift gauges."""
     bundle, monitor = Catalog.read(spark, data_dir).newest_linear(), RollingMonitor(saved_baseline(spark, data_dir))
     service = MonitoredService(spark, workspace(spark, "service"), bundle, monitor)
     service.follow(stream_table(spark, data_dir, "api_requests"), until_idle=True)
-    return service.read()
+    return service.read().filter("metric != 'model_loaded' AND metric_label != 'model_missing'")
 
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:

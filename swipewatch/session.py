@@ -11,7 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -37,6 +37,11 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember days of requests, which belong on the executors' disks and not in their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoints are released with the last frame that reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -156,20 +161,16 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return size < half * _ROW_GROUP_BYTES and (len(scan._jdf.inputFiles()) or scan.rdd.getNumPartitions()) < half
 
 
-def spread(scan: DataFrame, order: str | None = None) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it would leave most of them idle. Large inputs are returned as they are.
 
-    Meant to precede costly per-row work. A shuffle delivers rows in no fixed order; with ``order``, a lost partition is
-    recomputed exactly as it was.
+    Meant to precede costly per-row work whose result does not depend on how the rows are partitioned.
     """
-    if not leaves_cores_idle(scan):
-        return scan
-    dealt = scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
-    return dealt.sortWithinPartitions(order) if order else dealt
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -7,6 +7,7 @@ payload, so that every output can be traced to its input.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -43,11 +44,15 @@ class MessageFolder:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Messages in a topic, through Spark's Kafka connector. Delivery is at least once; the key tells repeats apart."""
+    """Messages in a topic, through Spark's Kafka connector. Delivery is at least once; the key tells repeats apart.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch, so that a backlog is worked off in steps.
+    """
 
     servers: str
     topic: str
     starting_offsets: str = "latest"
+    max_offsets_per_trigger: int | None = None
 
     def _options(self, **more: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **more}
@@ -59,6 +64,8 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
         options = self._options(subscribe=self.topic, startingOffsets=self.starting_offsets)
+        if self.max_offsets_per_trigger:
+            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
         return from_records(spark.readStream.load(format="kafka", **options))
 
     def write(self, messages: DataFrame) -> None:
@@ -88,10 +95,15 @@ def to_records(messages: DataFrame) -> DataFrame:
 
 
 def open_channel(address: str) -> Channel:
-    """``kafka://host:port[,host:port]/topic`` names a topic, anything else a folder."""
+    """``kafka://host:port[,host:port]/topic`` names a topic, anything else a folder.
+
+    A topic may be followed by ``?startingOffsets=...&maxOffsetsPerTrigger=...``.
+    """
     if not address.startswith(_KAFKA_SCHEME):
         return MessageFolder(address)
-    servers, _, topic = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not servers or not topic:
+    location, _, query = address.removeprefix(_KAFKA_SCHEME).partition("?")
+    (servers, _, topic), options = location.partition("/"), dict(parse_qsl(query))
+    start, limit = options.pop("startingOffsets", "latest"), int(options.pop("maxOffsetsPerTrigger", 0))
+    if not servers or not topic or options:
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/topic, not {address}")
-    return KafkaTopic(servers, topic)
+    return KafkaTopic(servers, topic, start, limit or None)

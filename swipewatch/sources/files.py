@@ -49,6 +49,13 @@ class Files:
                     return name
         return ""
 
+    def move(self, path: str, destination: str) -> None:
+        """Give a file or folder a new path, which must be free."""
+        (system, source), (_, target) = self.locate(path), self.locate(destination)
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(source, target):
+            raise FileExistsError(f"Cannot move {path} to {destination}")
+
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
         system, location = self.locate(path)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import cache
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,51 +20,82 @@ from pyspark.sql.types import StructType
 
 from swipewatch.sources.files import Files
 
-_DELTA, _FULL = "delta", "full"
+_DELTA, _FOLDED, _FULL = "delta", "from", "full"
+_PAGE = "page-"
+# Spark sets this on the thread that runs a micro-batch. The id lasts exactly as long as the stream's checkpoint.
+_STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
+MAX_COMMITS = 24
 
 
 class Commit(NamedTuple):
-    """One finished write. A full commit supersedes those before it; a delta adds to them."""
+    """One finished write, which supersedes the others from number ``first`` on. ``stream`` made it, if any did."""
 
     number: int
     kind: str
+    first: int
+    stream: str
     folder: str
     marker: str
 
 
 class Commits:
-    """The finished writes under ``path``."""
+    """The finished writes under ``path``. Markers lie in pages of a hundred, so that the latest are cheap to find."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.files = Files(spark)
         self.path = str(path).rstrip("/")
+        self._context = spark.sparkContext
+
+    def _at(self, page: str, name: str) -> Commit:
+        number, kind, _, *stream = name.split("-")
+        first = {_DELTA: number, _FULL: 0}.get(kind, kind.removeprefix(_FOLDED))
+        return Commit(int(number), kind, int(first), "".join(stream), f"{self.path}/commit={name}", f"{page}/{name}")
+
+    def newest_first(self, wanted: Callable[[int], bool] = lambda number: True) -> Iterator[Commit]:
+        """The commits up to the greatest ``wanted`` number. Pages are listed only as they are reached."""
 
-    def _named(self, name: str) -> Commit:
-        number, kind, _ = name.split("-")
-        return Commit(int(number), kind, f"{self.path}/commit={name}", f"{self.path}/_commits/{name}")
+        def walk(page: str) -> Iterator[Commit]:
+            for name in reversed(self.files.names(page)):
+                if wanted(int(name.removeprefix(_PAGE).partition("-")[0])):
+                    yield from walk(f"{page}/{name}") if name.startswith(_PAGE) else [self._at(page, name)]
 
-    def all(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        return [self._named(name) for name in self.files.names(f"{self.path}/_commits")]
+        return walk(f"{self.path}/_commits")
+
+    def last(self, before: int | None = None) -> Commit | None:
+        """The latest commit, or the latest before commit number ``before``."""
+        return next(self.newest_first(lambda number: before is None or number < before), None)
 
     def live(self, before: int | None = None) -> list[Commit]:
-        """The commits that make up the contents now, or just before commit number ``before``."""
-        commits = [commit for commit in self.all() if before is None or commit.number < before]
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
+        """The commits that make up the contents now, or just before commit number ``before``, oldest first."""
+        commits: list[Commit] = []
+
+        def still_counts(number: int) -> bool:
+            return number < commits[-1].first if commits else before is None or number < before
+
+        for commit in self.newest_first(still_counts):
+            commits.append(commit)
+        return commits[::-1]
 
     def add(self, write: Callable[[str], None], note: str = "", kind: str = _FULL, number: int | None = None) -> Commit:
-        """Let ``write`` fill a new folder and commit it with ``note``, unless that ``number`` is committed already."""
-        commits = self.all()
-        last = commits[-1].number if commits else -1
-        number = last + 1 if number is None else number
-        if number < last:
-            # Only the last batch is ever replayed. Taking this one for a replay would silently lose its rows.
-            raise ValueError(f"{self.path} is at commit {last}, past batch {number}. Was the checkpoint lost?")
-        for commit in commits:
-            if (commit.number, commit.kind) == (number, kind):
-                return commit
-        commit = self._named(f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        """Let ``write`` fill a new folder and commit it with ``note``, unless that ``number`` is committed already.
+
+        Only a stream's own last batch is ever replayed. Taking any other for a replay would silently lose its rows, so
+        an earlier number, and any number from another stream, is an error.
+        """
+        last, stream = self.last(), ""
+        if number is None:
+            number = last.number + 1 if last else 0
+        else:
+            stream = (self._context.getLocalProperty(_STREAM_ID_PROPERTY) or "").replace("-", "")
+            if last and (number < last.number or last.stream not in ("", stream)):
+                raise ValueError(f"Batch {number} does not continue what {self.path} holds. Was the checkpoint lost?")
+            for commit in takewhile(lambda commit: commit.number == number, self.newest_first()):
+                if commit.kind == kind:
+                    return commit
+        pages = "/".join(f"{_PAGE}{number - number % size:010d}" for size in (10_000, 100))
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{stream}".rstrip("-")
+        commit = self._at(f"{self.path}/_commits/{pages}", name)
         write(commit.folder)
         self.files.write_text(commit.marker, note)
         return commit
@@ -78,8 +110,8 @@ class Commits:
 
     def document(self, name: str, before: int | None = None) -> str | None:
         """What ``add_document`` committed last, if anything."""
-        commits = self.live(before)
-        return self.files.read_text(f"{commits[-1].folder}/{name}") if commits else None
+        commit = self.last(before)
+        return self.files.read_text(f"{commit.folder}/{name}") if commit else None
 
 
 class StoredTable:
@@ -99,11 +131,7 @@ class StoredTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits.live(before))
-
-    def is_replay(self, batch: int) -> bool:
-        """Whether that micro-batch is the one that was written last."""
-        return any(commit.number == batch for commit in self._commits.all()[-1:])
+        return self._commits.last(before) is not None
 
     def folders(self) -> list[str]:
         """The folders that hold the current contents. After a job has ended well, it needs no others."""
@@ -132,11 +160,20 @@ class StoredTable:
         """Those of ``rows`` whose ``key`` the table does not hold yet."""
         return rows.join(self.read().select(*key), list(key), "left_anti") if self.exists() else rows
 
-    def compact(self) -> None:
-        """Fold the live commits into one, so that reads stay cheap after many small writes."""
+    def compact(self, max_commits: int = 1) -> None:
+        """Fold the newest commits into one if more than ``max_commits`` are live, so that reads stay cheap.
+
+        An older commit is folded in only if it stands for no more writes than the newer ones together. So the bulk of a
+        table is rewritten only when the table has doubled.
+        """
         commits = self._commits.live()
-        if len(commits) > 1:
-            self._write(self._combine(commits).hint("rebalance", *self._partition_by), _FULL, commits[-1].number)
+        if len(commits) <= max_commits:
+            return
+        start, last = max_commits - 1, commits[-1].number
+        while start and commits[start].first - commits[start - 1].first <= last + 1 - commits[start].first:
+            start -= 1
+        kind = f"{_FOLDED}{commits[start].first}" if start else _FULL
+        self._write(self._combine(commits[start:]).hint("rebalance", *self._partition_by), kind, last)
 
     def _written(self, before: int | None) -> list[Commit]:
         if commits := self._commits.live(before):
@@ -163,29 +200,16 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``. An upsert writes only its own rows; reads let the newest win."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_commits: int = 100):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_commits: int = MAX_COMMITS):
         super().__init__(spark, path)
         self._max_commits = max_commits
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with the same keys."""
-        return self.append(rows, batch)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> DataFrame:
-        """Upsert ``changes`` after ``combine`` has reduced them and the stored rows of their keys to one row each.
-
-        Every merge reads all live commits, so the table is compacted once there are more than ``max_commits``.
-        """
-        if commits := self._commits.live(batch):
-            stored = self._newest(self._scan(commits, "commit").join(changes, self.key, "left_semi"))
-            changes = combine(stored.unionByName(changes))
-        merged = self.upsert(changes, batch)
-        if len(commits) >= self._max_commits:
-            self.compact()
-        return merged
+        stored = self.append(rows, batch)
+        self.compact(self._max_commits)
+        return stored
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         base = self._scan(commits[:1])
@@ -198,3 +222,24 @@ class KeyedTable(StoredTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in rows.columns if column not in (*self.key, "commit")))
         return rows.groupBy(*self.key).agg(F.max_by(values, "commit").alias("row")).select(*self.key, "row.*")
+
+
+class MergedTable(StoredTable):
+    """A table of totals that ``combine``, an associative aggregation, reduces to one row per key.
+
+    A merge only adds its own partial totals and does not read the table. They are combined when it is read or compacted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_commits: int = MAX_COMMITS
+    ):
+        super().__init__(spark, path)
+        self._reduce, self._max_commits = combine, max_commits
+
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Upsert ``changes``, which have distinct keys, by combining them with the stored totals of those keys."""
+        self.append(changes, batch)
+        self.compact(self._max_commits)
+
+    def _combine(self, commits: list[Commit]) -> DataFrame:
+        return self._reduce(self._scan(commits)) if len(commits) > 1 else self._scan(commits)

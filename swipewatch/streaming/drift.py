@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +12,11 @@ from swipewatch.jobs.baselines import load_baseline
 from swipewatch.operators.drift import Baseline, RollingMonitor, hourly_drift
 from swipewatch.operators.grouping import aggregate
 from swipewatch.operators.requests import accepted_requests
-from swipewatch.session import cached, spread
+from swipewatch.session import cached, concurrently, spread
 from swipewatch.sources.stored import KeyedTable, StoredTable
-from swipewatch.streaming.running import for_each_batch
+from swipewatch.streaming.running import BATCH_INTERVAL, for_each_batch, for_each_update
+
+_log = logging.getLogger(__name__)
 
 
 class RollingDrift:
@@ -20,22 +24,24 @@ class RollingDrift:
 
     Keyed state would pass all of a busy replica's requests through one task. Here each micro-batch is numbered and
     summed across the cluster like any table, and the state is a table of pane sums. Requests are observed in
-    ``request_no`` order within a batch and in order of arrival between batches.
+    ``request_no`` order within a batch and in order of arrival between batches. Requests that arrive after a greater
+    ``request_no`` make results depend on the batches, so they are counted in ``arrivals`` and warned about.
 
     With ``baseline_path``, each batch is compared with the baseline saved there, so that a retraining takes effect
-    without a restart. The baseline's numbers may change, but not its set of features.
+    without a restart. While none is saved, counts and windows advance and only the comparison is skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, monitor: RollingMonitor, baseline_path: str | None = None):
-        self.monitor = monitor
+        self.monitor = replace(monitor, all_features=True) if baseline_path else monitor
+        self.arrivals = StoredTable(spark, f"{path}/arrivals")
         self.calculations = StoredTable(spark, f"{path}/calculations")
         self._panes = StoredTable(spark, f"{path}/panes")
         self._baseline_path = baseline_path
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, requests: DataFrame, *, until_idle: bool = False) -> None:
+    def follow(self, requests: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL) -> None:
         """Observe a stream of requests."""
-        for_each_batch(requests, self.add, self._checkpoint, until_idle)
+        for_each_batch(requests, self.add, self._checkpoint, until_idle, interval)
 
     def add(self, requests: DataFrame, batch: int) -> None:
         """Observe one micro-batch. Adding it again changes nothing."""
@@ -44,13 +50,34 @@ class RollingDrift:
 
     def observe(self, accepted: DataFrame, batch: int) -> DataFrame:
         """Continue from the batch before with requests that are parsed already. Returns the new calculations."""
+        spark, observations = accepted.sparkSession, self.monitor.observations(accepted)
         if self._baseline_path:
-            saved = load_baseline(accepted.sparkSession, self._baseline_path)
-            self.monitor = replace(self.monitor, baseline=Baseline.of(saved))
+            self.monitor = replace(self.monitor, baseline=_saved_or_empty(spark, self._baseline_path))
         earlier = self._panes.read(batch) if self._panes.exists(batch) else None
-        panes = self._panes.replace(self.monitor.panes(self.monitor.observations(accepted), earlier), batch)
+        panes, _ = concurrently(
+            spark,
+            partial(self._panes.replace, self.monitor.panes(observations, earlier), batch),
+            partial(self._check_order, observations, batch),
+        )
         return self.calculations.append(self.monitor.calculations(panes), batch)
 
+    def _check_order(self, observations: DataFrame, batch: int) -> None:
+        """Keep each monitor's ``highest_request_no``, and in ``n_out_of_order`` how many requests came after a higher."""
+        keys = list(self.monitor.keys)
+        if not self.arrivals.exists(batch):
+            first = aggregate(observations, keys, "max(request_no) AS highest_request_no", "0L AS n_out_of_order")
+            self.arrivals.replace(first, batch)
+            return
+        before = self.arrivals.read(batch)
+        highest = before.drop("n_out_of_order")
+        placed = observations.join(highest, keys, "left") if keys else observations.select("*", highest.scalar())
+        placed = placed.toDF(*placed.columns[:-1], "highest")
+        parts = before.union(placed.selectExpr(*keys, "request_no", "bigint((request_no < highest) IS TRUE)"))
+        totals = ("max(highest_request_no) AS highest_request_no", "sum(n_out_of_order) AS n_out_of_order")
+        self.arrivals.replace(aggregate(parts, keys, *totals), batch)
+        if overtaken := placed.filter("request_no < highest").count():
+            _log.warning("Batch %d has %d requests that are out of order; they count as they came.", batch, overtaken)
+
     def read(self) -> DataFrame:
         """Every calculation so far."""
         return self.calculations.read()
@@ -61,6 +88,13 @@ class RollingDrift:
         return self.monitor.describe(totals, self.monitor.latest(self.read()))
 
 
+def _saved_or_empty(spark: SparkSession, path: str) -> Baseline:
+    try:
+        return Baseline.of(load_baseline(spark, path))
+    except FileNotFoundError:
+        return Baseline({})
+
+
 class HourlyDrift:
     """A report of drift per hour and feature under ``path``.
 
@@ -72,17 +106,10 @@ class HourlyDrift:
         self.report = KeyedTable(spark, f"{path}/report", ["hour_start", "feature"])
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, requests: DataFrame, *, until_idle: bool = False) -> None:
+    def follow(self, requests: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL) -> None:
         """Keep the report up to date with a stream of requests."""
         changes = hourly_drift(accepted_requests(requests), self.baseline)
-        for_each_batch(changes, self._save, self._checkpoint, until_idle, mode="update")
-
-    def _save(self, changed: DataFrame, batch: int) -> None:
-        if self.report.is_replay(batch):
-            # The state store advances only when the batch is computed, even if there is nothing left to write.
-            changed.write.save(format="noop", mode="append")
-        else:
-            self.report.upsert(changed, batch)
+        for_each_update(changes, self.report.upsert, self._checkpoint, until_idle, interval)
 
     def read(self) -> DataFrame:
         """The current report."""

@@ -7,14 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipewatch.functions.clock import HOUR
+from swipewatch.functions.clock import HOUR, floor_time, plus_seconds
+from swipewatch.operators.grouping import aggregate, derive
 from swipewatch.operators.labels import IS_VERDICT, MAX_DELAY_SECONDS, current_labels, match_verdicts
 from swipewatch.operators.monitoring import IS_DECISION
 from swipewatch.schema import LABEL
 from swipewatch.session import concurrently
-from swipewatch.sources.stored import KeyedTable, StoredTable
-from swipewatch.streaming.ledger import Ledger
-from swipewatch.streaming.running import for_each_batch
+from swipewatch.sources.stored import MergedTable, StoredTable
+from swipewatch.streaming.ledger import MEMORY_SECONDS, SIGHTINGS, Ledger
+from swipewatch.streaming.running import BATCH_INTERVAL, for_each_update
 
 _VERDICT = ("label_id", "request_id", "labelled_at", LABEL)
 _DECISION = ("request_id", "logged_at", "predicted_class", "model_version")
@@ -23,19 +24,20 @@ _DECISION = ("request_id", "logged_at", "predicted_class", "model_version")
 class CurrentLabels:
     """A table under ``path`` with the latest verdict on each request. The order of arrival does not matter."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.labels = KeyedTable(spark, f"{path}/labels", ["request_id"])
-        self.verdicts = Ledger(spark, f"{path}/verdicts", "label_id", "labelled_at")
+    def __init__(self, spark: SparkSession, path: str, memory: int = MEMORY_SECONDS):
+        self.labels = MergedTable(spark, f"{path}/labels", current_labels)
+        self.verdicts = Ledger(spark, f"{path}/verdicts", "label_id", "labelled_at", memory)
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, verdicts: DataFrame, *, until_idle: bool = False) -> None:
+    def follow(self, verdicts: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL) -> None:
         """Keep the table up to date with a stream of verdicts."""
-        for_each_batch(verdicts.filter(IS_VERDICT).select(*_VERDICT), self.add, self._checkpoint, until_idle)
+        sighted = self.verdicts.with_sightings(verdicts.filter(IS_VERDICT).select(*_VERDICT))
+        for_each_update(sighted, self.add, self._checkpoint, until_idle, interval)
 
     def add(self, verdicts: DataFrame, batch: int) -> None:
         """Upsert one micro-batch of decided verdicts. Adding it again changes nothing."""
         new = self.verdicts.admit(verdicts, batch).selectExpr("*", "1L AS n_verdicts")
-        self.labels.merge(current_labels(new), current_labels, batch)
+        self.labels.merge(current_labels(new), batch)
 
     def read(self) -> DataFrame:
         """Each request's current verdict, and how many it has had."""
@@ -45,38 +47,82 @@ class CurrentLabels:
 class VerdictMatches:
     """A join of the log stream and the verdict stream, in which either side may come first and any row may be late.
 
-    Both sides wait in ledgers under ``path``. A new row is looked up only in the hours where its partner can lie.
+    Time is cut into periods as long as the greatest delay, so a verdict's decision lies in its own period or in the one
+    before. For each request and recent period, Spark's keyed state keeps a summary of fixed size: the decision, and the
+    number of verdicts with the first and last of them. It is a partial aggregation, so a request with very many verdicts
+    burdens no task. Both sides are also kept in ledgers under ``path``, which are read only where no summary answers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_delay: int = MAX_DELAY_SECONDS):
+    def __init__(self, spark: SparkSession, path: str, max_delay: int = MAX_DELAY_SECONDS, memory: int = MEMORY_SECONDS):
         self.matches = StoredTable(spark, f"{path}/matches")
-        self.decisions = Ledger(spark, f"{path}/decisions", "request_id", "logged_at")
-        self.verdicts = Ledger(spark, f"{path}/verdicts", "label_id", "labelled_at")
-        self._max_delay = max_delay
+        self.decisions = Ledger(spark, f"{path}/decisions", "request_id", "logged_at", memory)
+        self.verdicts = Ledger(spark, f"{path}/verdicts", "label_id", "labelled_at", memory)
+        self._max_delay, self._period = max_delay, max(max_delay, 1)
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, log: DataFrame, verdicts: DataFrame, *, until_idle: bool = False) -> None:
+    def follow(
+        self, log: DataFrame, verdicts: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL
+    ) -> None:
         """Append the matches between the two streams as they become known."""
-        decided = verdicts.filter(IS_VERDICT).select(*_VERDICT)
-        both = log.filter(IS_DECISION).select(*_DECISION).unionByName(decided, allowMissingColumns=True)
-        for_each_batch(both, self.add, self._checkpoint, until_idle)
+        decisions, verdicts = log.filter(IS_DECISION).select(*_DECISION), verdicts.filter(IS_VERDICT).select(*_VERDICT)
+        both = decisions.unionByName(self.verdicts.with_sightings(verdicts), allowMissingColumns=True)
+        rows = both.unionByName(self._summaries(decisions, verdicts), allowMissingColumns=True)
+        for_each_update(rows, self._add, self._checkpoint, until_idle, interval)
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Match one micro-batch of decisions and verdicts. Adding it again changes nothing."""
+    def read(self) -> DataFrame:
+        """One row per verdict that followed its prediction in time."""
+        return self.matches.read()
+
+    def _summaries(self, decisions: DataFrame, verdicts: DataFrame) -> DataFrame:
+        in_both_periods = f"explode(array(labelled_at, {plus_seconds('labelled_at', -self._period)})) AS moment"
+        asked = verdicts.selectExpr("request_id", f"struct({', '.join(_VERDICT)}) AS verdict", in_both_periods)
+        both = derive(decisions, moment="logged_at").unionByName(asked, allowMissingColumns=True)
+        summaries = aggregate(
+            both.withWatermark("moment", f"{self._period + self.decisions.memory} seconds"),
+            ["request_id", f"window(moment, '{self._period} seconds') AS window"],
+            *(f"max({column}) AS {column}" for column in _DECISION[1:]),
+            f"count(logged_at) AS {SIGHTINGS}",
+            "count(verdict) AS n_verdicts",
+            "array(min(verdict), max(verdict)) AS outer_verdicts",
+        )
+        return derive(summaries, period="window.start").drop("window")
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        """Match one micro-batch of decisions, verdicts and their summaries. Adding it again changes nothing."""
         decisions, verdicts = concurrently(
             rows.sparkSession,
-            partial(self.decisions.admit, rows.filter("label_id IS NULL").select(*_DECISION), batch),
-            partial(self.verdicts.admit, rows.filter("label_id IS NOT NULL").select(*_VERDICT), batch),
+            partial(self.decisions.admit, rows.filter("logged_at IS NOT NULL").select(*_DECISION, SIGHTINGS), batch),
+            partial(self.verdicts.admit, rows.filter("label_id IS NOT NULL").select(*_VERDICT, SIGHTINGS), batch),
         )
-        hours = math.ceil(self._max_delay / HOUR)
         match = partial(match_verdicts, max_delay=self._max_delay)
-        found = match(decisions, verdicts)
-        if (waiting := self.decisions.near(verdicts, "labelled_at", batch, hours_before=hours)) is not None:
-            found = found.unionByName(match(waiting, verdicts))
-        if (waiting := self.verdicts.near(decisions, "logged_at", batch, hours_after=hours)) is not None:
-            found = found.unionByName(match(decisions, waiting))
-        self.matches.append(found, batch)
-
-    def read(self) -> DataFrame:
-        """One row per verdict that followed its prediction in time."""
-        return self.matches.read()
+        if not self.matches.exists(batch):
+            self.matches.append(match(decisions, verdicts), batch)
+            return
+        summaries = rows.filter("period IS NOT NULL")
+        all_decisions, earlier_verdicts = concurrently(
+            rows.sparkSession,
+            partial(self._decisions_for, verdicts, summaries, decisions, batch),
+            partial(self._earlier_verdicts_for, decisions, summaries, verdicts, batch),
+        )
+        self.matches.append(match(all_decisions, verdicts).unionByName(match(decisions, earlier_verdicts)), batch)
+
+    def _decisions_for(self, verdicts: DataFrame, summaries: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        found = summaries.filter("logged_at IS NOT NULL").select(*_DECISION).unionByName(new)
+        unanswered = self._without(verdicts, plus_seconds("labelled_at", -self._period), summaries)
+        stored = self.decisions.near(unanswered, "labelled_at", batch, hours_before=math.ceil(self._period / HOUR))
+        if stored is not None:
+            found = found.unionByName(stored.join(unanswered, "request_id", "left_semi"))
+        return found.dropDuplicates(["request_id"])
+
+    def _earlier_verdicts_for(self, decisions: DataFrame, summaries: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        complete = summaries.filter("n_verdicts <= 2 OR outer_verdicts[0] = outer_verdicts[1]")
+        found = complete.filter("n_verdicts > 0 AND logged_at IS NOT NULL").selectExpr("inline(outer_verdicts)")
+        unanswered = self._without(decisions, "logged_at", complete)
+        stored = self.verdicts.near(unanswered, "logged_at", batch, hours_after=math.ceil(self._period / HOUR))
+        if stored is not None:
+            found = found.unionByName(stored.join(unanswered, "request_id", "left_semi"))
+        return found.dropDuplicates(["label_id"]).join(new, "label_id", "left_anti")
+
+    def _without(self, rows: DataFrame, moment: str, summaries: DataFrame) -> DataFrame:
+        """The rows whose request has none of the ``summaries`` in the period of ``moment``."""
+        return derive(rows, period=floor_time(moment, self._period)).join(summaries, ["request_id", "period"], "anti")

@@ -2,54 +2,63 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.metrics import outcome_counts
 from swipewatch.functions.sql import double
 from swipewatch.models.bundle import Bundle, save_bundle
 from swipewatch.models.estimators import LOGISTIC_REGRESSION
-from swipewatch.models.online import OnlineModel, learn
+from swipewatch.models.online import NotConverged, OnlineModel, learn
 from swipewatch.operators.thresholds import with_rates
 from swipewatch.operators.validation import clean_rows
 from swipewatch.schema import LABEL
-from swipewatch.session import cached, concurrently
+from swipewatch.session import cached
 from swipewatch.settings import DEFAULT_THRESHOLD, TrainingSettings
 from swipewatch.sources.stored import Commits, StoredTable
-from swipewatch.streaming.running import for_each_batch
+from swipewatch.streaming.running import BATCH_INTERVAL, for_each_batch
 
 _STATE_FILE = "state.json"
 
+_log = logging.getLogger(__name__)
+
 
 class OnlineLearner:
     """Updates a logistic regression with each micro-batch and keeps every state under ``path``.
 
     A batch is first scored with the model as it was, so ``read`` tells how well the model does on rows that it has not
     learned from. After each update, ``model_path`` holds a bundle that the scoring jobs can load.
+
+    A batch that cannot be fitted leaves the model as it was. Its ``fault`` is reported and its rows go to ``unlearned``.
     """
 
     def __init__(self, spark: SparkSession, path: str, retention: float = 1.0, threshold: float = DEFAULT_THRESHOLD):
         self.model_path = f"{path}/model"
+        self.unlearned = StoredTable(spark, f"{path}/unlearned")
         self._spark, self._retention, self._threshold = spark, retention, threshold
         self._states = Commits(spark, f"{path}/states")
         self._progress = StoredTable(spark, f"{path}/progress")
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, transactions: DataFrame, *, until_idle: bool = False) -> None:
+    def follow(self, transactions: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL) -> None:
         """Learn from the clean rows of a stream of transactions."""
-        for_each_batch(clean_rows(transactions), self.add, self._checkpoint, until_idle)
+        for_each_batch(clean_rows(transactions), self.add, self._checkpoint, until_idle, interval)
 
     def add(self, clean: DataFrame, batch: int) -> None:
         """Test on one micro-batch and then learn from it. Adding it again gives the same model."""
         earlier = self.state(before=batch)
         with cached(clean):
-            model, _ = concurrently(
-                self._spark,
-                partial(learn, earlier, clean, self._retention),
-                partial(self._progress.append, self._test(earlier, clean, batch), batch),
-            )
+            try:
+                model, fault = learn(earlier, clean, self._retention), None
+            except NotConverged as error:
+                model, fault = None, str(error)
+                self.unlearned.append(clean, batch)
+                _log.warning("Batch %d is set aside: %s", batch, fault)
+            tested = self._test(earlier, clean, batch)
+            self._progress.append(tested.withColumn("fault", F.lit(fault).cast("string")), batch)
         if model is None:
             return
         self._states.add_document(_STATE_FILE, model.to_json(), batch)

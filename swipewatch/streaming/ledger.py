@@ -1,8 +1,9 @@
-"""Dropping repeats from a stream however late they come, without holding state on the executors.
+"""Dropping repeats from a stream however late they come, at a cost per batch that does not grow with its history.
 
 ``dropDuplicates`` must either keep every id for ever or discard rows behind a watermark, and it sends all copies of a
-row to one task. A ledger keeps the rows on storage instead, by event time. Copies share their event time, so a batch
-is compared only with the hours that it touches.
+row to one task. Here Spark's keyed state counts how often each recent row has been sighted, which answers for nearly all
+rows by a lookup. Every distinct row is also appended to a ledger on storage, by event time. It is read only for rows so
+late that the state has forgotten their time, and then only around that time.
 """
 
 from __future__ import annotations
@@ -10,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import HOUR, floor_time
-from swipewatch.operators.grouping import derive
+from swipewatch.functions.clock import DAY, HOUR, floor_time
+from swipewatch.operators.grouping import aggregate, derive
+from swipewatch.session import cached
 from swipewatch.sources.stored import StoredTable
 
+SIGHTINGS = "sightings"
+# How far behind the latest event time the state remembers rows. It affects cost only, never results.
+MEMORY_SECONDS = DAY
+
 # A batch that touches more hours than this is compared with the whole ledger.
 _MAX_LISTED_HOURS = 1000
 
@@ -25,30 +31,48 @@ def _hour_no(moment: str) -> str:
 class Ledger:
     """The distinct rows that a stream has delivered. Rows with the same ``key`` are copies of each other."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, moment: str):
+    def __init__(self, spark: SparkSession, path: str, key: str, moment: str, memory: int = MEMORY_SECONDS):
         self.table = StoredTable(spark, path, partition_by=["day_no"])
-        self.key, self.moment = key, moment
+        self.key, self.moment, self.memory = key, moment, memory
+
+    def with_sightings(self, stream: DataFrame) -> DataFrame:
+        """The stream's rows, and once more each one that is not too late, with the number of its ``SIGHTINGS`` so far."""
+        recent = stream.withWatermark(self.moment, f"{self.memory} seconds")
+        return stream.unionByName(aggregate(recent, stream.columns, f"count(*) AS {SIGHTINGS}"), True)
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Record and return, once each, those of a micro-batch's ``rows`` that no earlier batch had."""
-        if (known := self.near(rows, self.moment, batch)) is None:
-            new = rows.distinct()
-        else:
-            # Finding the repeats first lets Spark broadcast a small batch. A direct anti-join would shuffle the ledger.
-            arrived = rows.dropDuplicates([self.key])
-            new = arrived.join(known.join(arrived, self.key, "left_semi"), self.key, "left_anti")
-        dated = derive(derive(new, hour_no=_hour_no(self.moment)), day_no="floor(hour_no / 24)")
-        return self.table.append(dated.sortWithinPartitions("day_no", "hour_no"), batch).select(*rows.columns)
+        """Record and return, once each, those of a micro-batch's ``rows`` that no earlier batch had.
+
+        Rows that do not come with their sightings are looked up in the ledger.
+        """
+        columns = rows.drop(SIGHTINGS).columns
+        if not self.table.exists(batch):
+            return self._record(rows.select(*columns).distinct(), batch)
+        sightings = SIGHTINGS if SIGHTINGS in rows.columns else "bigint(NULL)"
+        with cached(aggregate(rows, columns, f"max({sightings}) = count_if({sightings} IS NULL) AS is_new")) as tallied:
+            new, unsure = (tallied.filter(state).select(*columns) for state in ("is_new", "is_new IS NULL"))
+            if (known := self.near(unsure, self.moment, batch)) is not None:
+                # Finding the repeats first lets Spark broadcast the few rows. An anti-join would shuffle the ledger.
+                unsure = unsure.join(known.join(unsure, self.key, "left_semi"), self.key, "left_anti")
+            return self._record(new.unionByName(unsure), batch)
 
     def near(
         self, rows: DataFrame, moment: str, batch: int, hours_before: int = 0, hours_after: int = 0
     ) -> DataFrame | None:
-        """What batches before ``batch`` recorded in the hours of ``rows`` and around them; None if there were none."""
+        """What batches before ``batch`` recorded in the hours of ``rows`` and around them.
+
+        None if there are no such batches or no rows, in which case the ledger is not even listed.
+        """
         if not self.table.exists(batch):
             return None
-        touched = rows.selectExpr(_hour_no(moment)).distinct().take(_MAX_LISTED_HOURS + 1)
+        if not (touched := rows.selectExpr(_hour_no(moment)).distinct().take(_MAX_LISTED_HOURS + 1)):
+            return None
         if len(touched) > _MAX_LISTED_HOURS:
             return self.table.read(batch).drop("day_no", "hour_no")
         hours = {near for (hour,) in touched for near in range(hour - hours_before, hour + hours_after + 1)}
         on_those_days = self.table.read_partitions({hour // 24 for hour in hours}, batch)
         return on_those_days.filter(F.col("hour_no").isin(hours)).drop("day_no", "hour_no")
+
+    def _record(self, new: DataFrame, batch: int) -> DataFrame:
+        dated = derive(derive(new, hour_no=_hour_no(self.moment)), day_no="floor(hour_no / 24)")
+        return self.table.append(dated.sortWithinPartitions("day_no", "hour_no"), batch).select(*new.columns)

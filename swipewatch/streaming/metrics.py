@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.operators import monitoring
 from swipewatch.operators.grouping import aggregate
-from swipewatch.sources.stored import KeyedTable
-from swipewatch.streaming.ledger import Ledger
-from swipewatch.streaming.running import for_each_batch
+from swipewatch.sources.stored import MergedTable
+from swipewatch.streaming.ledger import MEMORY_SECONDS, Ledger
+from swipewatch.streaming.running import BATCH_INTERVAL, for_each_update
 
 
 class _LogTotals(ABC):
@@ -23,23 +23,23 @@ class _LogTotals(ABC):
     needs: tuple[str, ...]
     merges: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.totals = KeyedTable(spark, f"{path}/totals", self.key)
-        self.requests = Ledger(spark, f"{path}/requests", "request_id", "logged_at")
+    def __init__(self, spark: SparkSession, path: str, memory: int = MEMORY_SECONDS):
+        self.totals = MergedTable(spark, f"{path}/totals", lambda parts: aggregate(parts, self.key, *self.merges))
+        self.requests = Ledger(spark, f"{path}/requests", "request_id", "logged_at", memory)
         self._checkpoint = f"{path}/checkpoint"
 
     @abstractmethod
     def summarize(self, requests: DataFrame) -> DataFrame:
         """The totals of some requests that have no repeats."""
 
-    def follow(self, log: DataFrame, *, until_idle: bool = False) -> None:
+    def follow(self, log: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL) -> None:
         """Keep the totals up to date with a stream of log rows."""
-        for_each_batch(log.select("request_id", "logged_at", *self.needs), self.add, self._checkpoint, until_idle)
+        sighted = self.requests.with_sightings(log.select("request_id", "logged_at", *self.needs))
+        for_each_update(sighted, self.add, self._checkpoint, until_idle, interval)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add one micro-batch. Only the keys that it touches are written, and adding it again changes nothing."""
-        changes = self.summarize(self.requests.admit(rows, batch))
-        self.totals.merge(changes, lambda parts: aggregate(parts, self.key, *self.merges), batch)
+        self.totals.merge(self.summarize(self.requests.admit(rows, batch)), batch)
 
 
 class RequestRates(_LogTotals):

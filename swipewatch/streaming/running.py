@@ -1,7 +1,7 @@
 """Starting streaming queries and seeing them to their end.
 
 Every streaming job takes ``until_idle``. With it, the job works off what has arrived and returns, which suits a
-scheduler. Without it, the job follows its source until it fails or is stopped.
+scheduler. Without it, the job follows its source until it fails or is stopped, with a batch every ``interval``.
 """
 
 from __future__ import annotations
@@ -13,9 +13,13 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from swipewatch.session import cached, setting
+
+Handler = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS = 0.02
-# Each batch of a job that keeps tables adds files, so a job that follows its source takes them no faster than this.
-_BATCH_INTERVAL = "15 seconds"
+# Each batch of a job that keeps tables adds files, so a job that follows its source takes them no faster by default.
+BATCH_INTERVAL = "15 seconds"
 
 
 def run(writers: Mapping[str, DataStreamWriter], checkpoint: str, until_idle: bool) -> None:
@@ -39,8 +43,22 @@ def run(writers: Mapping[str, DataStreamWriter], checkpoint: str, until_idle: bo
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, until_idle: bool, mode: str = "append"
+    stream: DataFrame, handle: Handler, checkpoint: str, until_idle: bool, interval: str, mode: str = "append"
 ) -> None:
     """Run ``handle(rows, batch)`` on every micro-batch. After a failure the last batch may be handed over again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(processingTime=_BATCH_INTERVAL)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(processingTime=interval)
     run({"batches": writer}, checkpoint, until_idle)
+
+
+def for_each_update(stream: DataFrame, handle: Handler, checkpoint: str, until_idle: bool, interval: str) -> None:
+    """Like ``for_each_batch``, for a stream with aggregations, of which each batch holds the rows that changed."""
+
+    def computed_once(rows: DataFrame, batch: int) -> None:
+        # The state advances only when the whole batch is computed, even if a replay has nothing left to write.
+        with cached(rows):
+            # Spark adds empty batches to move the watermark, and turns adaptive execution off for stateful streams.
+            if rows.count() or not batch:
+                with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+                    handle(rows, batch)
+
+    for_each_batch(stream, computed_once, checkpoint, until_idle, interval, mode="update")

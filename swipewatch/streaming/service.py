@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
+import json
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.histograms import PROBABILITY_BOUNDS, bucket_labels, cumulative_counts
 from swipewatch.functions.sql import array
-from swipewatch.models.bundle import Bundle
-from swipewatch.operators.drift import RollingMonitor
+from swipewatch.models.bundle import Bundle, BundleNotFound, load_bundle
+from swipewatch.operators.drift import Baseline, RollingMonitor
 from swipewatch.operators.grouping import aggregate
 from swipewatch.operators.requests import answer, audit_events, log_entries
 from swipewatch.schema import FEATURES
 from swipewatch.session import cached, concurrently, spread
 from swipewatch.sources.stored import StoredTable
 from swipewatch.streaming.drift import RollingDrift
-from swipewatch.streaming.running import for_each_batch
+from swipewatch.streaming.running import BATCH_INTERVAL, for_each_batch
 
 _COUNTERS = {
     ("requests_total", "success"): "status = 'success'",
     ("requests_total", "validation_error"): "status = 'validation_error'",
+    ("requests_total", "model_missing"): "status = 'model_missing'",
     ("predictions_total", "0"): "predicted_class = 0",
     ("predictions_total", "1"): "predicted_class = 1",
 }
-_GAUGES = {"drift_score": "mean_shift", "drift_flag": "double(drift_flag)"}
+_DRIFT_GAUGES = {"drift_score": "mean_shift", "drift_flag": "double(drift_flag)"}
+_GAUGES = (*_DRIFT_GAUGES, "model_loaded")
 
 
 def _sample(metric: str, label: str, value: str) -> str:
     return f"struct('{metric}' AS metric, {label} AS metric_label, double({value}) AS metric_value)"
 
 
-def _counts(answers: DataFrame) -> DataFrame:
-    """What the answers add to every counter, zeros included."""
-    counters = array(_sample(metric, f"'{label}'", f"count_if({test})") for (metric, label), test in _COUNTERS.items())
+def _counts(answers: DataFrame, model_loaded: bool) -> DataFrame:
+    """What the answers add to every counter, zeros included, and whether a model gave them."""
+    samples = (_sample(metric, f"'{label}'", f"count_if({test})") for (metric, label), test in _COUNTERS.items())
+    counters = array([*samples, _sample("model_loaded", "''", str(model_loaded))])
     totals = answers.selectExpr(
         f"{counters} AS counters", f"{cumulative_counts('fraud_probability', PROBABILITY_BOUNDS)} AS buckets"
     )
@@ -44,10 +50,20 @@ def _counts(answers: DataFrame) -> DataFrame:
 
 
 class MonitoredService:
-    """Answers requests with ``bundle`` and keeps audit events, metrics and a ``RollingDrift`` under ``path``."""
+    """Answers requests with ``bundle`` and keeps a log, audit events, metrics and a ``RollingDrift`` under ``path``.
+
+    Without a bundle it still runs: every request is counted as ``model_missing`` and is not scored later. ``starts``
+    gets an audit event at each start, which names the model or says why there is none.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, bundle: Bundle, monitor: RollingMonitor, baseline_path: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        bundle: Bundle | None,
+        monitor: RollingMonitor,
+        baseline_path: str | None = None,
+        model_error: str = "No model was given.",
     ):
         if monitor.keys:
             raise ValueError("The service has one drift monitor for all requests.")
@@ -55,29 +71,54 @@ class MonitoredService:
         self.drift = RollingDrift(spark, f"{path}/drift", monitor, baseline_path)
         self.events = StoredTable(spark, f"{path}/events", "text")
         self.metrics = StoredTable(spark, f"{path}/metrics")
+        self.starts = StoredTable(spark, f"{path}/starts", "text")
+        self.log = StoredTable(spark, f"{path}/log")
+        self._model_error = model_error
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, requests: DataFrame, *, until_idle: bool = False) -> None:
+    @classmethod
+    def from_storage(
+        cls, spark: SparkSession, path: str, model_path: str, baseline_path: str, model_version: str | None = None
+    ) -> MonitoredService:
+        """The service with the bundle that is saved now and the baseline that is saved at each batch, if there are any."""
+        monitor = RollingMonitor(Baseline({}))
+        try:
+            return cls(spark, path, load_bundle(spark, model_path, model_version), monitor, baseline_path)
+        except BundleNotFound as error:
+            return cls(spark, path, None, monitor, baseline_path, str(error))
+
+    @property
+    def start_event(self) -> dict:
+        """What a start is audited as."""
+        if self.bundle is None:
+            return {"event": "model_missing", "error": self._model_error}
+        return {"event": "model_loaded", **self.bundle.info()}
+
+    def follow(self, requests: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL) -> None:
         """Serve a stream of requests."""
-        for_each_batch(requests, self.add, self._checkpoint, until_idle)
+        event = json.dumps({**self.start_event, "started_at": datetime.now(UTC).isoformat()}, sort_keys=True)
+        self.starts.append(requests.sparkSession.range(0, 1, 1, 1).select(F.lit(event).alias("event_json")))
+        for_each_batch(requests, self.add, self._checkpoint, until_idle, interval)
 
     def add(self, requests: DataFrame, batch: int) -> None:
         """Serve one micro-batch, parsing each payload once. Adding it again changes nothing."""
-        unmonitored = set(FEATURES).difference(self.drift.monitor.baseline.columns)
+        unmonitored = set(FEATURES).difference(self.drift.monitor.columns)
         with cached(answer(spread(requests), self.bundle, self._checkpoint).drop(*unmonitored)) as answers:
             concurrently(
                 requests.sparkSession,
                 partial(self.events.append, audit_events(log_entries(answers)), batch),
+                partial(self.log.append, log_entries(answers), batch),
                 partial(self._update_metrics, answers, batch),
             )
 
     def _update_metrics(self, answers: DataFrame, batch: int) -> None:
         calculations = self.drift.observe(answers.filter("status = 'success'"), batch)
-        gauges = array(_sample(metric, "feature", value) for metric, value in _GAUGES.items())
-        news = _counts(answers).unionByName(self.drift.monitor.latest(calculations).selectExpr(f"inline({gauges})"))
+        gauges = array(_sample(metric, "feature", value) for metric, value in _DRIFT_GAUGES.items())
+        drifts = self.drift.monitor.latest(calculations).selectExpr(f"inline({gauges})")
+        news = _counts(answers, self.bundle is not None).unionByName(drifts)
         if self.metrics.exists(batch):
             both = news.selectExpr("*", "true AS is_new").union(self.metrics.read(batch).selectExpr("*", "false"))
-            value = f"if(metric IN {tuple(_GAUGES)}, max_by(metric_value, is_new), sum(metric_value))"
+            value = f"if(metric IN {_GAUGES}, max_by(metric_value, is_new), sum(metric_value))"
             news = aggregate(both, ["metric", "metric_label"], f"{value} AS metric_value")
         self.metrics.replace(news, batch)
 

@@ -148,3 +148,12 @@ def test_the_kolmogorov_smirnov_distance_is_exact_with_ties(spark, many_blocks,
         "hour",
     )
     assert_same_rows(result, [(hour, len(values), training_size, distance(values)) for hour, values in live.items()])
+
+
+@pytest.mark.parametrize(("keys", "expected"), [((), [(9, 3)]), (("replica_name",), [("a", 9, 2), ("b", 2, 0)])])
+def test_requests_that_come_after_later_ones_are_reported(spark, tmp_path, caplog, keys, expected):
+    job = RollingDrift(spark, tmp_path, drift.RollingMonitor(BASELINE, keys))
+    for batch, observed in enumerate([[(5, "a", 1)], [(3, "a", 1), (4, "a", 1), (9, "a", 1), (2, "b", 1)]]):
+        job.add(frame(spark, "api_requests", as_requests(observed)), batch)
+    assert_same_rows(job.arrivals.read(), expected)
+    assert "out of order" in caplog.text

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +11,7 @@ from pyspark.errors import PySparkException
 from swipewatch import session
 from swipewatch.operators.grouping import aggregate
 from swipewatch.sources import channels
-from swipewatch.sources.stored import KeyedTable, StoredTable
+from swipewatch.sources.stored import Commits, KeyedTable, MergedTable, StoredTable
 from tests.support import START, assert_same_rows, frame, rows_of
 
 
@@ -58,13 +60,59 @@ def test_the_newest_row_of_a_key_wins_also_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(before=10), [(1, "a"), (2, "b"), (3, "b")])
 
 
+def totals_table(spark, path, max_commits):
+    return MergedTable(spark, path, lambda parts: aggregate(parts, ["id"], "sum(total) AS total"), max_commits)
+
+
 def test_merging_accumulates_and_keeps_the_commits_few(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"], max_commits=2)
-    for batch in (0, 1, 2, 2, 3):
-        changes = frame(spark, "id bigint, total bigint", [(9, 1), (batch, 1)])
-        table.merge(changes, lambda parts: aggregate(parts, ["id"], "sum(total) AS total"), batch)
+    table = totals_table(spark, tmp_path, max_commits=2)
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        table.merge(frame(spark, "id bigint, total bigint", [(9, 1), (batch, 1)]), batch)
+        assert len(table.folders()) <= 2
+    assert_same_rows(table.read(), [(0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (9, 5)])
+    assert_same_rows(table.read(before=4), [(0, 1), (1, 1), (2, 1), (3, 1), (9, 4)])
+
+
+def test_upserts_are_compacted_without_rewriting_the_bulk(spark, tmp_path):
+    table, oldest = KeyedTable(spark, tmp_path, ["id"], max_commits=2), []
+    for number in range(5):
+        table.upsert(pairs(spark, (9, str(number)), (number, "once")))
         assert len(table.folders()) <= 2
-    assert_same_rows(table.read(), [(0, 1), (1, 1), (2, 1), (3, 1), (9, 4)])
+        oldest.append(table.folders()[0])
+    assert oldest[2] == oldest[4]
+    assert_same_rows(table.read(), [(9, "4"), *((number, "once") for number in range(5))])
+
+
+def test_a_long_history_is_not_listed(spark, tmp_path, monkeypatch):
+    commits, listed = Commits(spark, tmp_path), []
+    for number in range(0, 20_000, 500):
+        commits.add_document("note", str(number), number)
+    names = commits.files.names
+    monkeypatch.setattr(commits.files, "names", lambda folder: listed.append(folder) or names(folder))
+    assert (commits.document("note"), commits.document("note", before=10_000)) == ("19500", "9500")
+    assert [commit.number for commit in commits.live()] == [19_500] and len(listed) == 9
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    outside = session.stash(spark.range(1), "kept")
+    with session.scratch_scope(spark):
+        (inside,) = session.concurrently(spark, lambda: session.stash(spark.range(1), "gone"))
+    exists = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (outside, inside)]
+    assert exists == [True, False]
+
+
+def test_the_options_that_kafka_is_read_and_written_with():
+    spark, messages = MagicMock(), MagicMock()
+    topic = channels.open_channel("kafka://a:1/cards?maxOffsetsPerTrigger=5000")
+    servers, records = {"kafka.bootstrap.servers": "a:1"}, messages.selectExpr.return_value
+    topic.read_stream(spark), topic.read(spark), topic.write(messages), topic.stream_writer(messages)
+    spark.readStream.load.assert_called_once_with(
+        format="kafka", subscribe="cards", startingOffsets="latest", maxOffsetsPerTrigger="5000", **servers
+    )
+    spark.read.load.assert_called_once_with(format="kafka", subscribe="cards", **servers)
+    records.write.save.assert_called_once_with(format="kafka", mode="append", topic="cards", **servers)
+    records.writeStream.format.assert_called_once_with("kafka")
+    records.writeStream.format.return_value.options.assert_called_once_with(topic="cards", **servers)
 
 
 def test_kafka_records_keep_their_id_or_get_a_distinct_one(spark):
