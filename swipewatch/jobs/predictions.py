@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.models.bundle import Bundle
-from swipewatch.operators.messages import scorable
+from swipewatch.operators.messages import decode_dead_letters, scorable
 from swipewatch.operators.monitoring import each_request_once
 from swipewatch.operators.requests import (
     AUDITED_FIELDS,
@@ -55,10 +55,17 @@ class PredictionTable:
         self._table.upsert(rescored)
 
     def redrive(self, dead_letters: DataFrame, bundle: Bundle, unrecoverable_path: str) -> None:
-        """Score the dead letters that the more lenient request rules accept, and keep the others with their reason."""
+        """Score the dead letters that the more lenient request rules accept, and keep the others with their reason.
+
+        Takes the letters as the scoring stream writes them, also if delivered twice. A payload that is no letter is taken
+        for the refused message itself.
+        """
         spark = dead_letters.sparkSession
         leftovers = StoredTable(spark, unrecoverable_path)
-        with cached(assess_payloads(dead_letters.select("message_id", "produced_at", "payload"))) as assessed:
+        letters = decode_dead_letters(dead_letters.select("message_id", "produced_at", "payload"))
+        original = "if(reason IS NULL OR processed_at IS NULL, payload, source_payload) AS payload"
+        refused = letters.selectExpr("message_id", "produced_at", original).dropDuplicates(["message_id"])
+        with cached(assess_payloads(refused)) as assessed:
             accepted = assessed.filter("reason IS NULL").selectExpr("*", *NUMBERS_AS_FEATURES)
             recovered = _predictions(accepted, bundle, "redrive", "coerced_features")
             lost = assessed.filter("reason IS NOT NULL").select("message_id", "produced_at", "payload", "reason")

@@ -38,8 +38,8 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover and score the dead letters whose only fault is a number sent as a string or boolean."""
     folder = workspace(spark, "redrive")
     table = predictions.PredictionTable(spark, f"{folder}/predictions")
-    refused = messages.undecodable(stored_messages(spark, data_dir))
-    table.redrive(refused, Catalog.read(spark, data_dir).newest_linear(), f"{folder}/unrecoverable")
+    letters = messages.encode_dead_letters(messages.undecodable(stored_messages(spark, data_dir)))
+    table.redrive(letters, Catalog.read(spark, data_dir).newest_linear(), f"{folder}/unrecoverable")
     return table.read().select(
         "message_id", "coerced_features", "amount", "fraud_probability", "predicted_class", "model_version"
     )

@@ -10,18 +10,24 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from swipewatch.jobs.baselines import save_baseline
+from swipewatch.jobs.predictions import PredictionTable
 from swipewatch.models import estimators, online
 from swipewatch.models.bundle import BundleNotFound, load_bundle, save_bundle
+from swipewatch.models.catalog import Catalog
 from swipewatch.operators import messages, monitoring
 from swipewatch.operators.drift import Baseline, RollingMonitor
 from swipewatch.plans.inputs import clean_transactions
+from swipewatch.plans.payloads_sql import RECOVERED_DEAD_LETTERS
 from swipewatch.plans.streams_sql import VERDICT_MATCHES
 from swipewatch.schema import FEATURE_NAMES
 from swipewatch.session import concurrently
 from swipewatch.settings import DriftWindow
 from swipewatch.sources.channels import MessageFolder
+from swipewatch.sources.stored import StoredTable
 from swipewatch.sources.tables import read_table, stream_table, table_path
 from swipewatch.streaming import running, scoring
+from swipewatch.streaming.drift import RollingDrift
 from swipewatch.streaming.labels import CurrentLabels, VerdictMatches
 from swipewatch.streaming.learning import OnlineLearner
 from swipewatch.streaming.ledger import Ledger
@@ -217,3 +223,100 @@ def test_learning_copes_with_empty_batches_and_with_one_class(spark):
     mixed = batch(*[(0, -1.0), (1, 1.0)] * 10)
     scored = online.learn(one_sided, mixed, retention=0.5).linear.with_probability(mixed)
     assert scored.filter("(fraud_probability >= 0.5) != (class_label = 1)").isEmpty()
+
+
+def test_a_batch_with_extreme_rows_is_learned_or_reported(spark, tmp_path):
+    def batch(extreme):
+        usual = [transaction(n, n % 2, v4=(n % 2 - 0.5) * (n % 7 - 1)) for n in range(200)]
+        return frame(spark, "transactions", [*usual, transaction(200, 1, v4=extreme), transaction(201, 0, v4=-extreme)])
+
+    learner = OnlineLearner(spark, tmp_path)
+    for number, extreme in enumerate((1e6, -1e200)):
+        learner.add(batch(extreme).coalesce(1), number)
+    # Rows that are far on the right side add no loss, so the optimum is the same however far they are.
+    assert learner.state().coefficients == pytest.approx(online.learn(None, batch(50.0).coalesce(1)).coefficients, abs=1e-3)
+    assert learner.state().seen.rows == learner.unlearned.read().count() == 202
+    assert_same_rows(learner.read().selectExpr("batch_no", "fault IS NULL"), [(0, True), (1, False)])
+    with pytest.raises(online.NotConverged):
+        online.learn(None, batch(1.0), max_steps=1)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "table", "row"),
+    [
+        (CurrentLabels, "fraud_labels", lambda n: (n, str(n), START, 1)),
+        (HourlyRollups, "api_log", lambda n: log_row(n, START)),
+        (partial(RollingDrift, monitor=RollingMonitor(Baseline({}))), "api_requests", lambda n: (n, START, "a", payload())),
+    ],
+    ids=["labels", "rollups", "drift"],
+)
+def test_a_checkpoint_that_is_lost_after_one_batch_is_noticed(spark, tmp_path, make_job, table, row):
+    inbox = Inbox(spark, tmp_path, table)
+    make_job(spark, tmp_path).follow(inbox.deliver([row(1)]), until_idle=True)
+    (tmp_path / "checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="checkpoint lost"):
+        make_job(spark, tmp_path).follow(inbox.deliver([row(2)]), until_idle=True)
+
+
+def test_rows_that_are_hours_late_are_handled_without_reading_the_history(spark, tmp_path, monkeypatch):
+    log, verdicts = Inbox(spark, tmp_path, "api_log"), Inbox(spark, tmp_path, "fraud_labels")
+    labels, matches, rates = (kind(spark, tmp_path / kind.__name__) for kind in (CurrentLabels, VerdictMatches, RequestRates))
+    with monkeypatch.context() as patch:
+        for method in ("read", "read_partitions"):
+            patch.delattr(StoredTable, method)
+        for hour in range(3):
+            requests = log.deliver([log_row(hour, at(hours=hour)), log_row(0, START), log_row(f"late {hour}", at(hours=-6))])
+            answers = [(hour, "0", at(hours=hour), 1), (0, "0", START, 1), (10 + hour, f"late {hour + 1}", START, 0)]
+            answered = verdicts.deliver(answers)
+            concurrently(
+                spark,
+                partial(labels.follow, answered, until_idle=True),
+                partial(matches.follow, requests, answered, until_idle=True),
+                partial(rates.follow, requests, until_idle=True),
+            )
+    assert_same_rows(matches.read().select("label_id"), [(0,), (1,), (2,), (10,), (11,)])
+    assert rows_of(labels.read().filter("request_id = '0'")) == [("0", 2, at(hours=2), 1, 3)]
+    assert rates.read(15).selectExpr("sum(n_requests)").first()[0] == 6
+
+
+def test_a_late_decision_finds_any_number_of_waiting_verdicts(spark, tmp_path):
+    log, verdicts = Inbox(spark, tmp_path, "api_log"), Inbox(spark, tmp_path, "fraud_labels")
+    waiting = [(10 * count + n, str(count), at(minutes=n), 1) for count in range(1, 5) for n in range(count)]
+    job = VerdictMatches(spark, tmp_path)
+    job.follow(log.deliver([]), verdicts.deliver(waiting), until_idle=True)
+    job.follow(log.deliver([log_row(count, START) for count in range(5)]), verdicts.deliver(waiting[:1]), until_idle=True)
+    assert_same_rows(job.read().select("label_id", "request_id"), [verdict[:2] for verdict in waiting])
+
+
+def test_the_service_runs_before_there_is_a_model_or_a_baseline(spark, tmp_path):
+    inbox, numbers = Inbox(spark, tmp_path, "api_requests"), iter(range(999))
+
+    def run(amount):
+        service = MonitoredService.from_storage(spark, tmp_path, tmp_path / "model", tmp_path / "baseline")
+        requests = [(next(numbers), START, "a", payload(Amount=amount)) for _ in range(100)]
+        service.follow(inbox.deliver(requests), until_idle=True)
+        metrics = {(metric, label): value for metric, label, value in rows_of(service.read())}
+        names = [("model_loaded", ""), ("requests_total", "model_missing"), ("requests_total", "success")]
+        return [metrics.get(name) for name in (*names, ("drift_score", "Amount"))]
+
+    assert run(99) == [0, 100, 0, None]
+    save_bundle(spark, linear_bundle("first"), tmp_path / "model")
+    assert run(20) == [1, 100, 100, None]
+    save_baseline(frame(spark, "transactions", [transaction(n, amount=9.0 + n) for n in range(3)]), tmp_path / "baseline")
+    assert run(10) == [1, 100, 200, 5]
+    starts = [json.loads(line) for (line,) in rows_of(StoredTable(spark, tmp_path / "starts", "text").read())]
+    assert_same_rows(
+        [(start["event"], start.get("model_version"), "error" in start) for start in starts],
+        [("model_missing", None, True), *[("model_loaded", "first", False)] * 2],
+    )
+
+
+def test_the_streams_own_dead_letters_are_redriven(spark, tmp_path, data_dir):
+    bundle = Catalog.read(spark, data_dir).newest_linear()
+    save_bundle(spark, bundle, tmp_path / "model")
+    channels = [MessageFolder(path) for path in (table_path(data_dir, "txn_messages"), f"{tmp_path}/a", f"{tmp_path}/b")]
+    scoring.score_stream(spark, *channels, tmp_path / "model", tmp_path / "checkpoint", until_idle=True)
+    table, letters = PredictionTable(spark, tmp_path / "predictions"), channels[-1].read(spark)
+    table.redrive(letters.union(letters), bundle, tmp_path / "lost")
+    columns = ("message_id", "coerced_features", "amount", "fraud_probability", "predicted_class", "model_version")
+    assert_matches_sql(table.read().select(*columns), RECOVERED_DEAD_LETTERS, data_dir)
