@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from swipewatch.operators.deliveries import delivered_lines
 from swipewatch.operators.grouping import aggregate, derive
@@ -15,7 +17,9 @@ from swipewatch.schema import FEATURES, LABEL, TXN_ID
 from swipewatch.session import spread
 from swipewatch.sources.channels import Channel
 from swipewatch.sources.datasets import read_dataset, with_column_names, with_header_names
-from swipewatch.sources.stored import StoredTable
+from swipewatch.sources.stored import Commits, StoredTable
+
+_EXPORT_HISTORY = "_exports"
 
 
 class Sorted(NamedTuple):
@@ -60,14 +64,45 @@ def quarantine_transactions(transactions: DataFrame, path: str) -> Sorted:
 
 def export_dataset(transactions: DataFrame, path: str) -> DataFrame:
     """Write features and labels as CSV under the usual header, replacing an earlier export, and read them back."""
-    store = StoredTable(transactions.sparkSession, path, "csv")
-    return with_column_names(store.replace(with_header_names(transactions.select(*FEATURES, LABEL))))
+    return _export(transactions.select(*FEATURES, LABEL), str(path))
 
 
 def export_splits(split: DataFrame, path: str) -> DataFrame:
-    """Write each split to a folder of its own as CSV, unscaled and with ids, and read the files back."""
-    store = StoredTable(split.sparkSession, path, "csv", partition_by=["split_name"])
-    return with_column_names(store.replace(with_header_names(split.select(TXN_ID, *FEATURES, LABEL, "split_name"))))
+    """Write each split as CSV, unscaled and with ids, to ``split_name=...`` in place of an earlier export."""
+    return _export(split.select(TXN_ID, *FEATURES, LABEL, "split_name"), str(path), "split_name")
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The latest export at ``path``, with the types that it was written with."""
+    history = Commits(spark, f"{path}/{_EXPORT_HISTORY}")
+    if (latest := history.last()) is None:
+        raise FileNotFoundError(f"No export at {path}")
+    schema = StructType.fromJson(json.loads(history.note(latest)))
+    return with_column_names(spark.read.csv(str(path), schema, header=True))
+
+
+def _export(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Exports are for other tools, so ``path`` shows nothing but the latest one.
+
+    It is written aside and then moved in. What it replaces is kept in a hidden folder, which readers skip.
+    """
+    history, named = Commits(rows.sparkSession, f"{path}/{_EXPORT_HISTORY}"), with_header_names(rows)
+    files = history.files
+
+    def visible(folder: str) -> list[str]:
+        return [name for name in files.names(folder) if not name.startswith("_")]
+
+    def replace_contents(folder: str) -> None:
+        named.write.save(folder, "csv", partitionBy=partition_by or None, header=True)
+        for name in visible(path):
+            files.move(f"{path}/{name}", f"{folder}/_replaced/{name}")
+        for name in visible(folder):
+            files.move(f"{folder}/{name}", f"{path}/{name}")
+
+    if visible(path) and _EXPORT_HISTORY not in files.names(path):
+        raise FileExistsError(f"{path} holds files that are not an earlier export.")
+    history.add(replace_contents, named.schema.json())
+    return read_export(rows.sparkSession, path)
 
 
 def reconcile_splits(exported: DataFrame, source: DataFrame) -> DataFrame:

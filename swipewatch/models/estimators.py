@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import pairwise
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -13,15 +16,16 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.functions.sql import array, double, text
 from swipewatch.models.forest import Forest
 from swipewatch.models.linear import LinearModel
-from swipewatch.operators.features import SCALED, VECTOR_ORDER, TrainingSummary, summarize
+from swipewatch.operators.features import SCALED, VECTOR_ORDER, Scaler, TrainingSummary, summarize
+from swipewatch.operators.sampling import bounded_sample
 from swipewatch.schema import FEATURES, LABEL, NAME_OF
-from swipewatch.session import shared_folder, workspace
-from swipewatch.settings import TrainingSettings
+from swipewatch.session import concurrently, materialize, workspace
+from swipewatch.settings import BoostingSettings, ForestSettings, TrainingSettings
 
 LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_TREES = "logistic_regression", "random_forest", "boosted_trees"
 
@@ -78,8 +82,6 @@ _CLASSIFIERS = {LOGISTIC_REGRESSION: _logistic_regression, RANDOM_FOREST: _rando
 
 def model_pipeline(model_type: str, summary: TrainingSummary, settings: TrainingSettings) -> Pipeline:
     """Scaler, vector assembly and classifier as one estimator."""
-    if model_type not in _CLASSIFIERS:
-        raise ValueError(f"Unknown model type {model_type!r}; choose among {sorted(_CLASSIFIERS)}.")
     classifier = _CLASSIFIERS[model_type](settings, summary.rows)
     for parameter, column in _COLUMNS.items():
         classifier.set(classifier.getParam(parameter), column)
@@ -104,21 +106,57 @@ def fit(
     summary = summary or summarize(training)
     if not (summary.legit_rows and summary.fraud_rows):
         raise ValueError("Training needs rows of both classes.")
-    pipeline = model_pipeline(model_type, summary, settings)
-    weight = summary.class_weight if getattr(settings, model_type).balanced else "1D"
-    # The tree learners cut their growing lineage only if the session has a checkpoint folder.
-    shared_folder(training.sparkSession)
-    fitted = pipeline.fit(training.selectExpr(*FEATURES, LABEL, f"{weight} AS {_COLUMNS['weightCol']}"))
-    classifier = fitted.stages[-1]
+    if model_type not in _CLASSIFIERS:
+        raise ValueError(f"Unknown model type {model_type!r}; choose among {sorted(_CLASSIFIERS)}.")
     if model_type == LOGISTIC_REGRESSION:
+        classifier = _fit_pipeline(model_type, training, summary, settings).stages[-1]
         weights = dict(zip(VECTOR_ORDER, classifier.coefficients.toArray().tolist()))
         return LinearModel.from_scaler(summary.scaler, weights, classifier.intercept)
+    rows, summary = tree_rows(training, summary, getattr(settings, model_type), settings.seed)
+    if model_type == RANDOM_FOREST:
+        return _fit_forest(rows, summary, settings)
+    return FittedPipeline(_fit_pipeline(model_type, rows, summary, settings))
+
+
+def tree_rows(
+    training: DataFrame, summary: TrainingSummary, own: ForestSettings | BoostingSettings, seed: int
+) -> tuple[DataFrame, TrainingSummary]:
+    """The rows that trees learn from, and their own summary, from which the class weights follow.
+
+    MLlib draws its samples partition by partition, so the rows are laid out by nothing but their values. The scaler is
+    rounded, because its last digits depend on the order of a sum.
+    """
+    drawn = bounded_sample(training, {0: summary.legit_rows, 1: summary.fraud_rows}, own.max_rows, seed)
+    columns = [*FEATURES, LABEL]
+    rows = materialize(drawn.select(*columns).repartition(own.partitions, *columns).sortWithinPartitions(*columns))
+    summary = summarize(rows)
+    exact = (summary.scaler.centers, summary.scaler.scales)
+    scaler = Scaler(*({column: float(f"{value:.6g}") for column, value in each.items()} for each in exact))
+    return rows, replace(summary, scaler=scaler)
+
+
+def _fit_pipeline(model_type: str, rows: DataFrame, summary: TrainingSummary, settings: TrainingSettings) -> PipelineModel:
+    weight = summary.class_weight if getattr(settings, model_type).balanced else "1D"
     if model_type == RANDOM_FOREST:
-        return _as_node_table(training.sparkSession, classifier, summary.scaler)
-    return FittedPipeline(fitted)
+        # Sums of single-precision weights are exact in any order, so ties between splits are always broken alike.
+        weight = f"double(float({weight}))"
+    weighted = rows.selectExpr(*FEATURES, LABEL, f"{weight} AS {_COLUMNS['weightCol']}")
+    return model_pipeline(model_type, summary, settings).fit(weighted)
+
 
+def _fit_forest(rows: DataFrame, summary: TrainingSummary, settings: TrainingSettings) -> Forest:
+    spark, own = rows.sparkSession, settings.random_forest
 
-def _as_node_table(spark: SparkSession, forest: RandomForestClassificationModel, scaler: Scaler) -> Forest:
+    def grow(first: int, stop: int) -> DataFrame:
+        # MLlib adds the number of a partition to the seed, so the lots' seeds keep that far apart.
+        lot = replace(settings, seed=settings.seed + first * own.partitions, random_forest=replace(own, trees=stop - first))
+        return _as_node_table(spark, _fit_pipeline(RANDOM_FOREST, rows, summary, lot).stages[-1], summary.scaler, first)
+
+    bounds = np.linspace(0, own.trees, min(own.lots, own.trees) + 1).round().astype(int).tolist()
+    return Forest(reduce(DataFrame.union, concurrently(spark, *(partial(grow, *lot) for lot in pairwise(bounds)))))
+
+
+def _as_node_table(spark: SparkSession, forest: RandomForestClassificationModel, scaler: Scaler, first: int) -> DataFrame:
     """The same trees as a table with splits on unscaled features, in which form they can be published and explained.
 
     MLlib shows the class weights of its leaves only in the Parquet files that it saves.
@@ -134,14 +172,12 @@ def _as_node_table(spark: SparkSession, forest: RandomForestClassificationModel,
         )
     )
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    return Forest(
-        nodes.selectExpr(
-            "bigint(treeID) AS tree_no",
-            "bigint(id) AS node_no",
-            f"{name} AS feature",
-            f"get(split.leftCategoriesOrThreshold, 0) * {scale} + {center} AS split_value",
-            "bigint(nullif(leftChild, -1)) AS left_no",
-            "bigint(nullif(rightChild, -1)) AS right_no",
-            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS fraud_share",
-        )
+    return nodes.selectExpr(
+        f"treeID + {first}L AS tree_no",
+        "bigint(id) AS node_no",
+        f"{name} AS feature",
+        f"get(split.leftCategoriesOrThreshold, 0) * {scale} + {center} AS split_value",
+        "bigint(nullif(leftChild, -1)) AS left_no",
+        "bigint(nullif(rightChild, -1)) AS right_no",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS fraud_share",
     )

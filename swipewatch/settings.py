@@ -76,22 +76,35 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``bins`` is the number of quantile bins per feature among whose edges splits are sought."""
+    """``bins`` is the number of quantile bins per feature among whose edges splits are sought.
+
+    The trees learn from at most ``max_rows`` training rows, drawn per class by a seeded hash, which are dealt into
+    ``partitions`` by their values. The trees are grown in ``lots`` side by side, which is cheaper than more partitions.
+    All three shape the model, so none depends on the cluster or the files.
+    """
 
     trees: int = 200
     depth: int = 12
     bins: int = 32
     balanced: bool = True
+    max_rows: int = 200_000
+    partitions: int = 1
+    lots: int = 8
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Every level of every tree costs a pass over the data, hence few, shallow trees."""
+    """Every level of every tree costs a pass over the data, hence few, shallow trees.
+
+    ``max_rows`` and ``partitions`` are as in ``ForestSettings``.
+    """
 
     trees: int = 20
     depth: int = 3
     learning_rate: float = 0.3
     balanced: bool = True
+    max_rows: int = 1_000_000
+    partitions: int = 8
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.csv_text import cell_number
-from swipewatch.functions.sql import array, choose, let, text
-from swipewatch.operators.ordered import BLOCK, with_row_number
+from swipewatch.functions.sql import NAN, array, choose, let, text
+from swipewatch.operators.grouping import aggregate
+from swipewatch.operators.ordered import blocks_by_range, with_preceding
 from swipewatch.schema import COLUMN_OF, NAME_OF, TXN_ID
+from swipewatch.session import materialize, stash
 from swipewatch.sources.files import Files
 from swipewatch.sources.stored import Commits
 
@@ -18,8 +26,10 @@ _OTHER_SPELLINGS = {
     **dict.fromkeys(("inf", "+inf", "infinity", "+infinity"), "inf"),
     **dict.fromkeys(("-inf", "-infinity"), "-inf"),
 }
-# File order: each split of a file is a block, and a task reads a split's rows in order.
-_PLACE = [f"struct(_metadata.file_path, _metadata.file_block_start) AS {BLOCK}", "monotonically_increasing_id() _place"]
+# A task reads each split of a file in order, so within a split the places rise by one.
+_PLACE = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "monotonically_increasing_id() _place"]
+# Up to this size a file is hashed as one value. Larger ones are streamed.
+_WHOLE_FILE_BYTES = 64 << 20
 
 
 def with_header_names(transactions: DataFrame) -> DataFrame:
@@ -35,17 +45,64 @@ def with_column_names(transactions: DataFrame) -> DataFrame:
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, a folder of files, or the output of an export or ingestion job, without validating it.
 
-    Rows without a ``txn_id`` get their number in file order.
+    Rows without a ``txn_id`` get their number in file order, and ingested lines in that of ``file_id`` and ``line_no``.
     """
     files = Files(spark)
     paths = _data_paths(spark, files, str(path))
-    is_csv = ".csv" in files.any_name(paths[0]).lower()
-    # With enforceSchema off, a file whose header differs from the others is an error instead of being misread.
-    scan = spark.read.csv(paths, header=True, enforceSchema=False, escape='"') if is_csv else spark.read.parquet(*paths)
+    if ".csv" in files.any_name(paths[0]).lower():
+        # With enforceSchema off, a file whose header differs from the others is an error instead of being misread.
+        return _typed_csv(spark.read.csv(paths, header=True, enforceSchema=False, escape='"'))
+    scan = spark.read.parquet(*paths)
     if TXN_ID in scan.columns:
-        return _typed_csv(scan, [f"bigint({TXN_ID}) AS {TXN_ID}"]) if is_csv else with_column_names(scan)
-    placed = _typed_csv(scan, _PLACE) if is_csv else with_column_names(scan.selectExpr("*", *_PLACE))
-    return with_row_number(placed, [], ["_place"], TXN_ID).drop(BLOCK, "_place")
+        return with_column_names(scan)
+    if {"file_id", "line_no"} <= set(scan.columns):
+        return numbered_lines(scan, aggregate(scan, ["file_id"], "max(line_no) AS n_rows"), ["file_id"])
+    placed = with_column_names(scan.selectExpr("*", _PLACE[0], "0L AS _split", "_metadata.row_index AS _place"))
+    return _numbered(placed, _splits(placed))
+
+
+def numbered_lines(lines: DataFrame, files: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``txn_id`` to ingested lines, counting through the ``files`` (``file_id``, ``n_rows``) in that ``order``."""
+    counted = with_preceding(blocks_by_range(files, [], order), [], order, sums={"_before": "n_rows"})
+    placed = lines.join(stash(counted.select("file_id", "_before"), "offsets"), "file_id")
+    return placed.selectExpr(*lines.columns, f"_before + line_no AS {TXN_ID}")
+
+
+def source_digests(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``n_bytes`` and SHA-256 ``fingerprint`` of each file that ``read_dataset`` reads.
+
+    Large files are streamed through Arrow's file systems. If Arrow has none for the path, their fingerprint is null.
+    """
+
+    @F.udf("string", useArrow=True)
+    def streamed_digest(location: str) -> str | None:
+        try:
+            system, name = fs.FileSystem.from_uri(location.replace("s3a://", "s3://"))
+        except (pa.ArrowException, OSError):
+            return None
+        with system.open_input_file(name) as content:
+            return hashlib.file_digest(content, "sha256").hexdigest()
+
+    files = spark.read.load(_data_paths(spark, Files(spark), str(path)), "binaryFile")
+    is_small = F.col("length") <= _WHOLE_FILE_BYTES
+    small = files.filter(is_small).select("path", "length", F.sha2("content", 256))
+    large = files.filter(~is_small).select("path", "length", streamed_digest("_metadata.file_path"))
+    return small.union(large).toDF("file_path", "n_bytes", "fingerprint")
+
+
+def _splits(placed: DataFrame, *more: str) -> pa.Table:
+    """A summary of each split, in file order. Spark's own plan holds as many entries."""
+    summaries = aggregate(placed, ["_file", "_split"], "count(*) AS n_rows", "min(_place) AS first_place", *more)
+    return summaries.toArrow().sort_by([("_file", "ascending"), ("_split", "ascending")])
+
+
+def _numbered(placed: DataFrame, splits: pa.Table) -> DataFrame:
+    """Number the rows by adding each split's offset, which Spark broadcasts while its size allows."""
+    counts = splits["n_rows"].to_numpy()
+    offsets = pa.array(np.cumsum(counts) - counts + 1 - splits["first_place"].to_numpy(), pa.int64())
+    lookup = placed.sparkSession.createDataFrame(splits.select(["_file", "_split"]).append_column("_offset", offsets))
+    numbered = placed.join(lookup, ["_file", "_split"]).withColumn(TXN_ID, F.col("_place") + F.col("_offset"))
+    return numbered.drop(*lookup.columns, "_place")
 
 
 def _data_paths(spark: SparkSession, files: Files, path: str) -> list[str]:
@@ -64,18 +121,30 @@ def _number(cell: str) -> str:
     return f"coalesce({cell_number(cell)}, {second_try})"
 
 
-def _typed_csv(scan: DataFrame, kept: list[str]) -> DataFrame:
-    """The known columns as doubles. One that holds any word stays text, so that validation can name it."""
+def _typed_csv(scan: DataFrame) -> DataFrame:
+    """The known columns as doubles, converted once. One that holds any word stays text, so that validation can name it."""
     names = [name for name in COLUMN_OF if name in scan.columns]
-    parsed = scan.selectExpr(*kept, *names, f"transform({array(names)}, cell -> {_number('cell')}) AS numbers")
-    wordy_places = "explode(array_compact(transform(numbers, (number, place) -> if(number IS NULL, place, NULL))))"
-    wordy = {place for (place,) in parsed.selectExpr(wordy_places).distinct().collect()}
-    columns = (
-        f"if(isnan(numbers[{place}]), NULL, {name})" if place in wordy else f"numbers[{place}]"
-        for place, name in enumerate(names)
+    ids = [f"bigint({TXN_ID}) AS {TXN_ID}"] if TXN_ID in scan.columns else []
+    cells = f"CAST({array(names)} AS array<string>)"
+    # A plain cast settles nearly every line. It refuses some missing values, and accepts Java's 1.5d and 0x1p3.
+    converted = let(
+        plain=f"CAST({array(f'try_cast({name} AS double)' for name in names)} AS array<double>)",
+        result=f"""if(array_contains(plain, {NAN}) <=> false AND NOT concat_ws('', {cells}) RLIKE '[dDfFxX]',
+            struct(plain AS numbers, CAST(NULL AS array<string>) AS odd_cells),
+            struct(transform({cells}, cell -> {_number("cell")}) AS numbers, {cells} AS odd_cells))""",
     )
-    renamed = (f"{column} AS {COLUMN_OF[name]}" for column, name in zip(columns, names))
-    return parsed.selectExpr(*parsed.columns[: len(kept)], *renamed)
+    parsed = materialize(scan.selectExpr(*ids, *_PLACE, f"inline(array({converted}))"))
+    wordy_bits = """if(odd_cells IS NULL, 0L,
+        aggregate(reverse(numbers), 0L, (bits, number) -> 2 * bits + bigint(number IS NULL)))"""
+    splits = _splits(parsed, f"bit_or({wordy_bits}) AS wordy")
+    wordy = int(np.bitwise_or.reduce(splits["wordy"].to_numpy()))
+
+    def column(place: int) -> str:
+        number = f"numbers[{place}]"
+        as_text = f"if(isnan({number}), NULL, coalesce(odd_cells[{place}], string({number})))"
+        return f"{as_text if wordy >> place & 1 else number} AS {COLUMN_OF[names[place]]}"
+
+    return (parsed if ids else _numbered(parsed, splits)).selectExpr(TXN_ID, *map(column, range(len(names))))
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -105,3 +105,12 @@ def test_files_on_disk_become_a_dataset_to_train_on(spark, tmp_path):
     (inbox / "good.csv").write_text(GOOD)
     assert ingest_deliveries(read_deliveries(spark, inbox), table).quarantined.count() == 1
     assert_same_rows(read_dataset(spark, table).select("txn_id", "class_label"), [(1, 0), (2, 1)])
+
+
+def test_ingested_lines_get_the_same_ids_under_any_partitioning(spark, tmp_path):
+    texts = {7 * number: csv_file(*({"Time": str(3 * number + line)} for line in (1, 2, 3))) for number in range(9)}
+    files = frame(spark, "file_id bigint, csv_text string", texts.items())
+    for partitions in (2, 3):
+        ingest_deliveries(files.repartition(partitions), tmp_path / str(partitions))
+        numbered = read_dataset(spark, tmp_path / str(partitions))
+        assert_same_rows(numbered.select("txn_id", "time_s"), [(n, n) for n in range(1, 28)])

@@ -1,5 +1,6 @@
 """Fitting models, and the jobs around it."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -8,24 +9,25 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from swipewatch.jobs.baselines import load_baseline
+from swipewatch.jobs.datasets import read_export
 from swipewatch.jobs.tracking import Registry
-from swipewatch.jobs.training import Artifacts, load_report, retrain, train
+from swipewatch.jobs.training import Artifacts, load_report, load_run, retrain, retrain_from_deliveries, train
 from swipewatch.models import estimators
-from swipewatch.models.bundle import load_bundle
+from swipewatch.models.bundle import BundleNotFound, load_bundle
 from swipewatch.operators import messages
 from swipewatch.operators.drift import baseline_statistics
 from swipewatch.operators.features import summarize
 from swipewatch.operators.grouping import derive
 from swipewatch.operators.sampling import stratified_split
 from swipewatch.operators.synthetic import synthetic_transactions
+from swipewatch.operators.validation import InvalidDataset
 from swipewatch.plans import training
 from swipewatch.plans.inputs import clean_transactions
 from swipewatch.schema import FEATURE_NAMES, FEATURES
 from swipewatch.settings import TrainingSettings
-from swipewatch.sources.datasets import with_column_names
 from swipewatch.sources.stored import StoredTable
 from swipewatch.sources.tables import read_table
-from tests.support import assert_same_rows, average_precision, frame, roc_auc, rows_of, transaction
+from tests.support import assert_same_rows, average_precision, csv_file, frame, roc_auc, rows_of, transaction
 
 LINEAR_ONLY = TrainingSettings(candidates=("logistic_regression",))
 
@@ -82,9 +84,10 @@ def test_one_class_is_not_enough(spark):
 
 def test_the_node_table_of_a_forest_scores_like_mllib(spark, data_dir):
     clean = clean_transactions(spark, data_dir)
-    settings = TrainingSettings().updated({"random_forest": {"trees": 8, "depth": 6}})
-    pipeline = estimators.model_pipeline(estimators.RANDOM_FOREST, summarize(clean), settings)
-    native = estimators.FittedPipeline(pipeline.fit(derive(clean, _weight=summarize(clean).class_weight)))
+    settings = TrainingSettings().updated({"random_forest": {"trees": 8, "depth": 6, "lots": 1}})
+    rows, summary = estimators.tree_rows(clean, summarize(clean), settings.random_forest, settings.seed)
+    pipeline = estimators.model_pipeline(estimators.RANDOM_FOREST, summary, settings)
+    native = estimators.FittedPipeline(pipeline.fit(derive(rows, _weight=f"double(float({summary.class_weight}))")))
     exported = estimators.fit(estimators.RANDOM_FOREST, clean, settings)
     assert not exported.nodes.filter("feature = 'Amount'").isEmpty()
     assert_same_rows(exported.with_probability(clean), native.with_probability(clean), tolerance=1e-12)
@@ -135,7 +138,7 @@ def test_a_training_run_leaves_artifacts_that_agree(spark, tmp_path, made_up, mo
     result = train(spark, stored(dirty, tmp_path / "data"), tmp_path, settings, row_limit=1001)
     artifacts = Artifacts(tmp_path)
 
-    splits = with_column_names(StoredTable(spark, artifacts.splits, "csv").read())
+    splits = read_export(spark, artifacts.splits)
     assert dict(rows_of(splits.groupBy("split_name").count())) == {"train": 640, "validation": 160, "test": 200}
     train_statistics = baseline_statistics(splits.filter("split_name = 'train'"))
     assert_same_rows(load_baseline(spark, artifacts.baseline), train_statistics)
@@ -181,3 +184,66 @@ def test_settings_are_checked(spark, tmp_path):
         TrainingSettings().updated({"random_forest": {"tress": 5}})
     with pytest.raises(ValueError, match="no candidates"):
         train(spark, tmp_path, tmp_path, TrainingSettings(candidates=()))
+
+
+@pytest.mark.parametrize("model_type", ["random_forest", "boosted_trees"])
+def test_the_same_rows_give_the_same_trees_from_any_files(spark, tmp_path, made_up, model_type):
+    settings = TrainingSettings().updated({model_type: {"trees": 3, "depth": 4, "max_rows": 1000, "partitions": 2}})
+    scored = []
+    for files in (1, 16):
+        made_up.repartition(files).write.parquet(f"{tmp_path}/{files}")
+        model = estimators.fit(model_type, spark.read.parquet(f"{tmp_path}/{files}"), settings)
+        scored.append(model.with_probability(made_up).select("txn_id", "fraud_probability"))
+    assert_same_rows(*scored)
+
+
+@pytest.mark.parametrize(("limit", "legit", "fraud"), [(5000, 1920, 80), (500, 420, 80), (100, 50, 50)])
+def test_trees_learn_from_a_bounded_sample_that_keeps_the_rare_class(made_up, limit, legit, fraud):
+    own = TrainingSettings().updated({"random_forest": {"max_rows": limit}}).random_forest
+    rows, summary = estimators.tree_rows(made_up, summarize(made_up), own, seed=1)
+    weighed = derive(rows, weight=summary.class_weight).groupBy("class_label").agg(F.count("*"), F.sum("weight"))
+    assert_same_rows(weighed, [(0, legit, (legit + fraud) / 2), (1, fraud, (legit + fraud) / 2)])
+
+
+def test_every_candidate_is_loaded_by_its_run_id_and_reproduces_its_evaluation(spark, data_dir, tmp_path):
+    result = training.reload_candidate_runs(spark, data_dir).toPandas()
+    assert result.run_id.nunique() == 2 and (result.groupby("txn_id").split_name.nunique() == 1).all()
+    assert (result.predicted_class == (result.fraud_probability >= result.threshold)).all()
+    for _, rows in result.groupby(["model_type", "split_name"]):
+        np.testing.assert_allclose(rows.logged_pr_auc, average_precision(rows.class_label, rows.fraud_probability))
+    with pytest.raises(BundleNotFound):
+        load_run(spark, tmp_path, "unknown")
+
+
+def delivery(first, rows):
+    return csv_file(*({"V1": str(n % 2 * 5 + n / 100), "Class": str(n % 2)} for n in range(first, first + rows)))
+
+
+def test_a_strict_retraining_refuses_what_a_lenient_one_quarantines(spark, tmp_path):
+    data, registry = tmp_path / "data.csv", Registry(spark, tmp_path / "registry")
+    data.write_text(delivery(0, 30) + csv_file({"Amount": "-1"}).partition("\n")[2])
+    with pytest.raises(InvalidDataset, match="non-negative"):
+        retrain(spark, data, tmp_path / "run", registry, LINEAR_ONLY, strict=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["data.csv"]
+    report = train(spark, data, tmp_path / "run", LINEAR_ONLY).report
+    assert (report["used_rows"], report["quarantined_rows"]) == (30, 1)
+    saved = load_bundle(spark, Artifacts(tmp_path / "run").model).sources.first()
+    assert saved.fingerprint == report["sources"][0]["fingerprint"] == hashlib.sha256(data.read_bytes()).hexdigest()
+
+
+def test_deliveries_with_too_few_rows_are_refused_before_fitting(spark, tmp_path):
+    files = frame(spark, "dataset_files", [(1, "a", None, delivery(0, 5)), (2, "b", None, csv_file())])
+    attempt = retrain_from_deliveries(files, tmp_path, Registry(spark, tmp_path / "registry"))
+    assert attempt.outcome == "too_few_rows" and [path.name for path in tmp_path.iterdir()] == ["attempts"]
+    assert_same_rows(attempt.files.select("file_id", "n_rows"), [(1, 5), (2, 0)])
+
+
+def test_the_shared_deliveries_train_only_without_the_invalid_ones(spark, data_dir):
+    texts = dict(rows_of(read_table(spark, data_dir, "dataset_files").select("file_id", "csv_text")))
+    rows = training.retrain_from_deliveries(spark, data_dir).collect()
+    refused, trained = ([row for row in rows if row.attempt_no == number] for number in (1, 2))
+    assert len(refused) == len(texts) and {(row.outcome, *row[4:]) for row in refused} == {("invalid_data", *[None] * 4)}
+    assert {row.file_id for row in trained} == {row.file_id for row in refused if row.n_rows is not None}
+    for row in trained:
+        assert (row.outcome, row.model_version) == ("trained", 1) and row.validation_pr_auc > 0.2
+        assert row.fingerprint == hashlib.sha256(texts[row.file_id].encode()).hexdigest()
