@@ -12,22 +12,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.jobs import datasets, training
-from swipewatch.jobs.baselines import load_baseline
-from swipewatch.jobs.predictions import answer_requests
-from swipewatch.jobs.reports import refresh_dashboard
+from swipewatch.jobs.predictions import PredictionTable, answer_requests
+from swipewatch.jobs.reports import refresh_dashboard_from_files
 from swipewatch.jobs.tracking import Registry
 from swipewatch.models.bundle import BundleNotFound, load_bundle
 from swipewatch.models.catalog import publish_bundle
 from swipewatch.operators import validation
-from swipewatch.operators.drift import Baseline, RollingMonitor
 from swipewatch.operators.profiling import dataset_profile
 from swipewatch.operators.synthetic import synthetic_transactions
-from swipewatch.session import open_session, spread
+from swipewatch.session import open_session, scratch_scope, spread
 from swipewatch.settings import DEFAULT_SEED, TrainingSettings
 from swipewatch.sources.channels import open_channel
 from swipewatch.sources.datasets import read_dataset, read_deliveries
-from swipewatch.sources.stored import StoredTable
 from swipewatch.sources.tables import SCHEMAS, stream_parquet
+from swipewatch.streaming.running import BATCH_INTERVAL
 from swipewatch.streaming.scoring import score_stream
 from swipewatch.streaming.service import MonitoredService
 
@@ -55,6 +53,8 @@ _ARGUMENTS = {
     "--model-version": {"help": "use this version instead of the latest"},
     "--unlabelled": {"action": "store_true", "help": "do not require the column Class"},
     "--strict": {"action": "store_true", "help": "apply the request service's rules"},
+    "--refuse-invalid": {"action": "store_true", "help": "refuse the dataset if any row is not clean"},
+    "--interval": {"default": BATCH_INTERVAL, "help": "time between micro-batches"},
     "--console": {"action": "store_true", "help": "also print the predictions"},
     "--until-idle": {"action": "store_true", "help": "stop when all that has arrived is done"},
     "--rows": {"type": int, "default": 2000},
@@ -101,7 +101,16 @@ def train(spark: SparkSession, options: Options) -> dict:
 def retrain(spark: SparkSession, options: Options) -> dict:
     """Train, register the winner, and promote it if it qualifies."""
     registry = Registry(spark, options.registry)
-    return training.retrain(spark, options.data, options.output, registry, _settings(options))
+    return training.retrain(spark, options.data, options.output, registry, _settings(options), options.refuse_invalid)
+
+
+def retrain_deliveries(spark: SparkSession, options: Options) -> dict:
+    """Retrain on a folder of delivered CSV files, or refuse them all if any is invalid."""
+    deliveries, registry = read_deliveries(spark, options.deliveries), Registry(spark, options.registry)
+    attempt = training.retrain_from_deliveries(deliveries, options.output, registry, _settings(options))
+    if attempt.outcome != "trained":
+        raise validation.InvalidDataset(json.dumps(attempt.report, indent=2))
+    return attempt.report
 
 
 def model_info(spark: SparkSession, options: Options) -> dict:
@@ -137,6 +146,13 @@ def score(spark: SparkSession, options: Options) -> None:
     )
 
 
+def redrive(spark: SparkSession, options: Options) -> dict:
+    """Score those of the stream's dead letters that the request service would accept."""
+    table, bundle = PredictionTable(spark, options.output), load_bundle(spark, options.model, options.model_version)
+    table.redrive(options.dead_letters.read(spark), bundle, f"{options.output}/unrecoverable")
+    return _counts(table.read(), "origin")
+
+
 def answer(spark: SparkSession, options: Options) -> dict:
     """Answer captured requests in bulk, and log the answers."""
     try:
@@ -147,19 +163,16 @@ def answer(spark: SparkSession, options: Options) -> dict:
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
-    """Answer a stream of requests while keeping counters and drift gauges."""
-    bundle = load_bundle(spark, options.model, options.model_version)
-    drift = RollingMonitor(Baseline.of(load_baseline(spark, options.baseline)))
+    """Answer a stream of requests while keeping counters and drift gauges, even before a model or baseline exists."""
     requests = stream_parquet(spark, options.requests, SCHEMAS["api_requests"])
-    service = MonitoredService(spark, options.output, bundle, drift, options.baseline)
-    service.follow(requests, until_idle=options.until_idle)
+    stored = (options.model, options.baseline, options.model_version)
+    service = MonitoredService.from_storage(spark, options.output, *stored)
+    service.follow(requests, until_idle=options.until_idle, interval=options.interval)
 
 
 def dashboard(spark: SparkSession, options: Options) -> dict:
-    """Refresh the dashboard's table from the service's log."""
-    answers = StoredTable(spark, options.log)
-    log = answers.read() if answers.exists() else spark.read.parquet(options.log)
-    return {"intervals": refresh_dashboard(log, options.output).count()}
+    """Refresh the dashboard's table from what is new in the service's log."""
+    return {"intervals": refresh_dashboard_from_files(spark, options.log, options.output).count()}
 
 
 _COMMANDS: dict[Callable[[SparkSession, Options], dict | None], str] = {
@@ -167,13 +180,15 @@ _COMMANDS: dict[Callable[[SparkSession, Options], dict | None], str] = {
     validate: "data --unlabelled",
     ingest: "deliveries output",
     train: "data output --limit --settings --registry",
-    retrain: "data output registry --settings",
+    retrain: "data output registry --settings --refuse-invalid",
+    retrain_deliveries: "deliveries output registry --settings",
     model_info: "model --model-version",
     release: "model tables --model-version",
     publish: "data destination --limit",
     score: "source predictions dead_letters model checkpoint --model-version --strict --console --until-idle",
+    redrive: "dead_letters model output --model-version",
     answer: "requests model output --model-version",
-    monitor: "requests model baseline output --model-version --until-idle",
+    monitor: "requests model baseline output --model-version --until-idle --interval",
     dashboard: "log output",
 }
 
@@ -188,8 +203,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name in names.split():
             own.add_argument(name, **_ARGUMENTS[name])
     options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or open_session()
     try:
-        result = options.command(SparkSession.getActiveSession() or open_session(), options)
+        with scratch_scope(spark):
+            result = options.command(spark, options)
     except (validation.InvalidDataset, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1

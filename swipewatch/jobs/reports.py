@@ -2,22 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
 
-from swipewatch.operators.monitoring import dashboard
+from pyspark.sql import DataFrame, SparkSession
+
+from swipewatch.functions.clock import floor_time
+from swipewatch.operators.monitoring import FIVE_MINUTES, dashboard, interval_measures
 from swipewatch.operators.selection import comparison_reports, evaluate_candidates
 from swipewatch.operators.thresholds import usable_scores
+from swipewatch.session import stash
 from swipewatch.settings import Gates, ThresholdGrid
 from swipewatch.sources.stored import KeyedTable, StoredTable
 
 
-def refresh_dashboard(log: DataFrame, path: str) -> DataFrame:
-    """Compute the dashboard from the whole log and store it, replacing intervals that were stored before."""
-    table = KeyedTable(log.sparkSession, path, ["interval_start"])
-    table.upsert(dashboard(log))
+def refresh_dashboard(log: DataFrame, path: str, arrived: DataFrame | None = None) -> DataFrame:
+    """Bring the dashboard at ``path`` up to date with the ``log``, and return it. Intervals are replaced, never repeated.
+
+    Only the intervals of the rows that have ``arrived`` since the last refresh are measured again, by default all. The
+    running totals follow from the stored measures, a row per interval, and only rows that change are written.
+    """
+    key, spark = ["interval_start"], log.sparkSession
+    table, measures = KeyedTable(spark, path, key), KeyedTable(spark, f"{path}/measures", key)
+    if arrived is not None and measures.exists():
+        start = f"unix_seconds({floor_time('logged_at', FIVE_MINUTES)}) AS start"
+        changed = stash(arrived.selectExpr(start).distinct(), "intervals")
+        first, last = changed.selectExpr("coalesce(min(start), 0)", "coalesce(max(start), 0)").first()
+        # The range lets the scan skip the files of other times.
+        in_range = log.filter(f"logged_at BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last + FIVE_MINUTES})")
+        log = in_range.selectExpr("*", start).join(changed, "start", "left_semi")
+    measures.upsert(interval_measures(log))
+    current = dashboard(measures.read())
+    table.upsert(current.subtract(table.read()) if table.exists() else current)
     return table.read()
 
 
+def refresh_dashboard_from_files(spark: SparkSession, log_path: str, path: str) -> DataFrame:
+    """Refresh the dashboard from a Parquet or stored log, for the files that are new or changed since the last time."""
+    stored, seen = StoredTable(spark, log_path), KeyedTable(spark, f"{path}/files", ["path"])
+    log = stored.read() if stored.exists() else spark.read.parquet(str(log_path))
+    if not (locations := log.inputFiles()):
+        return refresh_dashboard(log, path)
+    listed = spark.read.load(list(map(unquote, locations)), "binaryFile").select("path", "length", "modificationTime")
+    new = stash(seen.unseen(listed, listed.columns), "files")
+    paths = new.toArrow()["path"].to_pylist()
+    result = refresh_dashboard(log, path, spark.read.parquet(*paths) if paths else log.limit(0))
+    seen.upsert(new)
+    return result
+
+
 def write_trial_reports(
     scores: DataFrame, path: str, grid: ThresholdGrid = ThresholdGrid(), gates: Gates = Gates()
 ) -> DataFrame:

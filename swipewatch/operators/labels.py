@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from swipewatch.functions.clock import HOUR, plus_seconds, seconds_between
 from swipewatch.functions.metrics import outcome, outcome_counts
 from swipewatch.operators.grouping import aggregate
-from swipewatch.operators.monitoring import IS_DECISION, LOG_DATE
+from swipewatch.operators.monitoring import IS_DECISION, LOG_DATE, LOG_HOUR
 from swipewatch.operators.thresholds import with_rates
 from swipewatch.schema import LABEL
+from swipewatch.session import materialize
 from swipewatch.settings import Gates
 
 IS_VERDICT = f"{LABEL} IN (0, 1)"
 
 # How long after a prediction a verdict still counts for online evaluation.
 MAX_DELAY_SECONDS = 72 * HOUR
+# The two-sided 5% point of the normal distribution.
+SIGNIFICANT_Z = 1.96
 
 
 def current_labels(verdicts: DataFrame) -> DataFrame:
@@ -50,17 +53,46 @@ def match_verdicts(decisions: DataFrame, verdicts: DataFrame, max_delay: int = M
 
 def live_performance(log: DataFrame, labels: DataFrame, gates: Gates = Gates()) -> DataFrame:
     """Per model version and day: its predictions, and its confusion counts and rates on those that have a label."""
+    return with_rates(_version_outcomes(log, labels, LOG_DATE).drop("n_alerts"), gates)
+
+
+def compare_versions(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each two versions that served in the same hours: do their alert rate, precision and recall differ?
+
+    Traffic changes by the hour, so versions are compared only within hours, by the Mantel-Haenszel test. ``z_score`` is
+    positive where ``version_a`` has the higher rate, and null if no hour has both hits and misses.
+    """
+    metrics = """stack(3, 'alert_rate', n_predictions, n_alerts, 'precision', tp + fp, tp, 'recall', tp + fn, tp)
+        AS (metric, trials, hits)"""
+    hours = _version_outcomes(log, labels, LOG_HOUR).selectExpr("hour_start", metrics, "model_version")
+    hours = materialize(hours.filter("trials > 0"))
+    one, other = (hours.toDF("hour_start", "metric", f"n_{side}", f"hits_{side}", f"version_{side}") for side in "ab")
+    shared = one.join(other, ["hour_start", "metric"]).filter("version_a < version_b")
+    variance = "hits * (n - hits) * n_a * n_b / (n * n * (n - 1))"
+    tests = aggregate(
+        shared.selectExpr("*", "double(n_a + n_b) AS n", "double(hits_a + hits_b) AS hits"),
+        ["version_a", "version_b", "metric"],
+        "count(*) AS n_hours",
+        *(f"sum(n_{side}) AS n_{side}" for side in "ab"),
+        *(f"sum(hits_{side}) / sum(n_{side}) AS rate_{side}" for side in "ab"),
+        f"try_divide(sum(hits_a - n_a * hits / n), sqrt(sum({variance}))) AS z_score",
+    )
+    return tests.selectExpr("*", f"(abs(z_score) >= {SIGNIFICANT_Z}D) IS TRUE AS significant")
+
+
+def _version_outcomes(log: DataFrame, labels: DataFrame, period: str) -> DataFrame:
+    """Per model version and period: its predictions and alerts, and its confusion counts on those with a label."""
     # Both sides are reduced to one row per request by that key alone, so the join reuses their shuffles.
     decisions = (
         log.filter(f"{IS_DECISION} AND model_version IS NOT NULL")
-        .selectExpr("request_id", "model_version", LOG_DATE, "predicted_class")
+        .selectExpr("model_version", period, "request_id", "predicted_class")
         .dropDuplicates(["request_id"])
     )
     current = current_labels(labels.filter(IS_VERDICT).selectExpr("*", "1L AS n_verdicts"))
-    counts = aggregate(
+    return aggregate(
         decisions.join(current, "request_id", "left"),
-        ["model_version", "log_date"],
+        decisions.columns[:2],
         "count(*) AS n_predictions",
+        "count_if(predicted_class = 1) AS n_alerts",
         *outcome_counts("predicted_class = 1", LABEL),
     )
-    return with_rates(counts, gates)

@@ -212,9 +212,9 @@ def fraud_rate_shift(log: DataFrame, training: DataFrame) -> DataFrame:
     return derive(rates, rate_ratio="try_divide(alert_rate, reference_rate)")
 
 
-def dashboard(log: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
-    """Per interval: throughput, errors, predictions so far by class, mean probability and p95 latency."""
-    intervals = aggregate(
+def interval_measures(log: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
+    """What the dashboard needs to know about each interval, which depends on that interval's rows alone."""
+    return aggregate(
         each_request_once(log, f"{floor_time('logged_at', seconds)} AS interval_start", *_MEASUREMENTS),
         ["interval_start"],
         f"count(*) / {seconds} AS request_rate",
@@ -224,6 +224,10 @@ def dashboard(log: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
         "avg(probability) AS mean_probability",
         f"{cumulative_counts('latency', LATENCY_BOUNDS)} AS counts",
     )
+
+
+def dashboard(intervals: DataFrame) -> DataFrame:
+    """From ``interval_measures``: throughput, errors, predictions so far by class, mean probability and p95 latency."""
     return _with_running_totals(intervals, [], "interval_start", legit_total="legits", fraud_total="frauds").selectExpr(
         "interval_start",
         "request_rate",

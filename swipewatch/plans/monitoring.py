@@ -93,3 +93,8 @@ def stale_model_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served version's precision and recall per day, by the labels that have come in."""
     return labels.live_performance(_log(spark, data_dir), read_table(spark, data_dir, "fraud_labels"))
+
+
+def ab_test_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether model versions that served in the same hours differ in alert rate, precision or recall."""
+    return labels.compare_versions(_log(spark, data_dir), read_table(spark, data_dir, "fraud_labels"))

@@ -23,12 +23,13 @@ def test_the_commands_work_on_each_others_output(spark, data_dir, tmp_path, caps
     assert command("publish @data @messages --limit 30") == {"published": 30}
     command("score @messages @scored @dead @run/model @checkpoint --until-idle")
     assert MessageFolder(f"{tmp_path}/scored").read(spark).count() == 30
+    assert command("redrive @dead @run/model @recovered") == {}
 
     requests = table_path(data_dir, "api_requests")
     statuses = command(f"answer {requests} @run/model @log")
     command(f"monitor {requests} @run/model @run/baseline @service --until-idle")
     counters = StoredTable(spark, tmp_path / "service/metrics").read().filter("metric = 'requests_total'")
-    assert {row.metric_label: row.metric_value for row in counters.collect()} == statuses
+    assert {row.metric_label: row.metric_value for row in counters.collect()} == statuses | {"model_missing": 0}
     assert command("dashboard @log @dashboard")["intervals"] > 0
 
 

@@ -7,13 +7,14 @@ import pytest
 
 from swipewatch.functions.histograms import PROBABILITY_BOUNDS
 from swipewatch.jobs.predictions import write_audit_events
-from swipewatch.jobs.reports import refresh_dashboard
+from swipewatch.jobs.reports import refresh_dashboard, refresh_dashboard_from_files
 from swipewatch.operators import lineage, monitoring, requests
 from swipewatch.operators.profiling import approximate_quantiles
 from swipewatch.plans import drift as drift_plans
 from swipewatch.plans import monitoring as monitoring_plans
 from swipewatch.plans import payloads
 from swipewatch.schema import COLUMN_OF, MONITORED_NAMES
+from swipewatch.sources.stored import StoredTable
 from swipewatch.sources.tables import read_table
 from tests.support import START, assert_same_rows, at, frame, log_row, rows_of
 
@@ -59,6 +60,17 @@ def test_refreshing_the_dashboard_replaces_intervals(spark, tmp_path):
     )
 
 
+def test_a_refresh_measures_only_the_intervals_of_new_files(spark, tmp_path):
+    log, path = f"{tmp_path}/the log", tmp_path / "dashboard"
+    for rows in ([log_row(hour, at(hours=hour)) for hour in range(4)], [log_row(2, at(hours=2)), log_row(9, at(hours=2))]):
+        log_of(spark, *rows).write.parquet(log, mode="append")
+        result = refresh_dashboard_from_files(spark, log, path)
+    assert_same_rows(result.select("interval_start", "legit_total"), [(at(hours=h), n) for h, n in enumerate([1, 2, 4, 5])])
+    measured, written = (spark.read.parquet(StoredTable(spark, each).folders()[-1]) for each in (path / "measures", path))
+    assert (measured.count(), written.count()) == (1, 2)
+    assert_same_rows(refresh_dashboard_from_files(spark, log, path), result)
+
+
 def test_a_model_is_stale_from_the_moment_a_later_one_is_trained(spark):
     trained = {"1": START, "twin": START, "2": at(hours=1), "3": at(hours=2)}
     bundles = frame(spark, "model_bundles", [{"model_version": v, "trained_at": t} for v, t in trained.items()])

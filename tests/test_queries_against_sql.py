@@ -81,6 +81,7 @@ QUERIES = [
     (monitoring.model_outages, monitoring_sql.MODEL_OUTAGES),
     (monitoring.stale_model_traffic, monitoring_sql.STALE_TRAFFIC),
     (monitoring.live_performance, monitoring_sql.LIVE_PERFORMANCE),
+    (monitoring.ab_test_versions, monitoring_sql.VERSION_COMPARISON),
     (streams.stream_scoring, streams_sql.ROUTED_MESSAGES),
     (streams.stream_strict_scoring, streams_sql.STRICTLY_ROUTED_MESSAGES),
     (streams.stream_forest_scoring, streams_sql.FOREST_MESSAGE_PREDICTIONS),
