@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.sql import array, let, text
@@ -25,9 +25,9 @@ def _count(pattern: str) -> str:
 
 # Sorting brings equal windows side by side. Words hold no space, so joining them loses nothing.
 _REPEATED_WORDS = let(
-    total="size({words})",
-    windows="""sort_array(transform(slice({words}, 1, greatest(total - 2, 0)),
-        (word, place) -> struct(concat_ws(' ', word, {words}[place + 1], {words}[place + 2]) AS content, place)))""",
+    every="{words}",
+    windows="""sort_array(transform(slice(every, 1, greatest(size(every) - 2, 0)),
+        (word, place) -> struct(concat_ws(' ', word, every[place + 1], every[place + 2]) AS content, place)))""",
     repeated="""filter(windows,
         (one, rank) -> one.content = get(windows, rank - 1).content OR one.content = get(windows, rank + 1).content)""",
     result="size(array_distinct(flatten(transform(repeated, one -> array(one.place, one.place + 1, one.place + 2)))))",
@@ -97,9 +97,7 @@ def apply_cascade(documents: DataFrame, rules: Sequence[Rule], report: Sequence[
     for documents that reach a rule that needs them. A null text is empty, so all its measures are 0. Each row is judged
     alone, whatever its id or length, so repeated rows agree. An empty table gives an empty result.
     """
-    # With the caller's columns inside a struct, none of them can be mistaken for a variable of the measures.
-    body = F.coalesce("text", F.lit(""))
-    packed = documents.select(F.struct("*").alias("given"), body.alias("body"), words(body).alias("body_words"))
+    packed = documents.select(F.struct("*").alias("given"), *_inputs())
     terms = _terms()
     measured = packed.withColumns({name: F.expr(terms[name]) for name in report})
     terms.update(zip(report, report))
@@ -113,10 +111,9 @@ def apply_cascade(documents: DataFrame, rules: Sequence[Rule], report: Sequence[
 def plan_cascade(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> list[Estimate]:
     """Time each rule and count its rejections on a random sample, and order the rules by rejection per cost."""
     share = sample_rows / max(documents.count(), sample_rows)
-    body = F.coalesce("text", F.lit(""))
     drawn = documents.select("text").sample(share, seed=0).repartition(1)
     conditions = [f"coalesce({rule.broken.format(**_terms())}, false)" for rule in rules]
-    with cached(drawn.select(body.alias("body"), words(body).alias("body_words"))) as sample:
+    with cached(drawn.select(*_inputs())) as sample:
         outcomes = sample.groupBy(F.expr(array(conditions))).count().collect()
         overhead = _seconds(sample, "size(body_words) > octet_length(body)")
         costs = [max(_seconds(sample, condition) - overhead, _LEAST_SECONDS) for condition in conditions]
@@ -138,6 +135,11 @@ def order_rules(rules: Sequence[Rule], costs: Sequence[float], outcomes: Mapping
     return plan
 
 
+def _inputs() -> tuple[Column, Column]:
+    # Exploding an array of one keeps the optimizer from splitting the text anew for each rule of a later filter.
+    return F.coalesce("text", F.lit("")).alias("body"), F.explode(F.array(words("text"))).alias("body_words")
+
+
 def _terms() -> dict[str, str]:
     inputs = {"text": "body", "words": "body_words"}
     return inputs | {name: f"bigint({measure.format(**inputs)})" for name, measure in MEASURES.items()}

@@ -73,6 +73,16 @@ def remove_seen_passages(
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
+class _Pickled:
+    """Unpickles as the value that ``content`` holds, so that an automaton is unpacked only where it is used."""
+
+    def __init__(self, content: bytes):
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)
+
+
 def _anchors(texts: pa.Array, min_words: int) -> Runs:
     return anchor_runs(*WORDS.symbols(texts), min_words, gram_lengths(min_words)[0])
 
@@ -88,7 +98,7 @@ def _broadcast_automata(passages: DataFrame, min_words: int, count: int) -> Broa
 
     merged = passages.select(F.pmod(F.xxhash64("shard"), F.lit(max(count, 1))).alias("shard"), "text", "first_id")
     built = map_groups(merged, "shard", build, "pickled binary").collect()
-    return passages.sparkSession.sparkContext.broadcast([pickle.loads(row.pickled) for row in built])
+    return passages.sparkSession.sparkContext.broadcast([_Pickled(row.pickled) for row in built])
 
 
 def _stream(shards: Broadcast, min_words: int, texts: pa.Array, ids: pa.Array) -> pa.Array:

@@ -76,9 +76,7 @@ def write_warc(records: DataFrame, path: str) -> None:
     files = Files(records.sparkSession)
     for name in files.names(path):
         if name.endswith(".txt"):
-            system, written = files.locate(f"{path}/{name}")
-            if not system.rename(written, files.locate(f"{path}/{name.removesuffix('.txt')}.warc.gz")[1]):
-                raise OSError(f"Cannot rename {path}/{name}")
+            files.move(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(archives: DataFrame) -> DataFrame:

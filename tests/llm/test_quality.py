@@ -22,7 +22,7 @@ def test_measures_of_odd_rows_with_clashing_columns(spark):
     rows = [*corpora.odd_rows(), (20, "a\n\n \n \na\na\r\na \na"), (21, "x x x x"), (22, "<a> & #b| ^"), (23, "a b")]
     result = judge_quality(corpora.with_clashing_columns(corpora.documents(spark, rows)), report=MEASURES)
     assert_same_rows(result.select("doc_id", *MEASURES), [(doc_id, *plain_measures(text)) for doc_id, text in rows])
-    corpora.assert_clashing_columns_survive(result)
+    corpora.assert_clashing_columns_survive(result.filter("kept"))
 
 
 def test_each_rule_rejects_its_own_kind_of_text(spark):
