@@ -71,10 +71,10 @@ def convert_arc(
 ) -> int:
     """Convert ARC files to WARC files in the new folder ``path``, and return the number of damaged files.
 
-    Repeated payloads become revisits; see ``with_revisits`` for the two parameters, ties and nulls. A damaged file is an
-    error, raised before anything is written, unless ``strict`` is off; then its sound records are converted. Payloads may
-    be empty or of any length, and no captures give a folder without records. Repeated captures stay separate records,
-    even if a path is given twice; only then do the record ids differ from run to run.
+    Repeated payloads become revisits; see ``with_revisits`` for the two parameters, ties and nulls. A damaged file is
+    an error, raised before anything is written, unless ``strict`` is off; then its sound records are converted.
+    Payloads may be empty or of any length, and no captures give a folder without records. Repeated captures stay
+    separate records, even if a path is given twice; only then do the record ids differ from run to run.
     """
     with scratch_scope(archives.sparkSession):
         captures = stash(read_arc(archives), "captures")

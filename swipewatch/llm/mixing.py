@@ -74,8 +74,8 @@ def with_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     """Add the columns of ``source_rates`` and ``copies``: the rate's whole part, and one more as often as its fraction.
 
     The draw is a hash of ``seed``, ``doc_id`` and ``text``, either of which may be null. So reruns and any partitioning
-    agree, repeated rows get the same number, and a text of any length is taken whole or not at all. An empty table gives
-    an empty result.
+    agree, repeated rows get the same number, and a text of any length is taken whole or not at all. An empty table
+    gives an empty result.
     """
     name = unused_name(documents, "rated_source")
     size = rates.selectExpr(f"sum(coalesce(octet_length(source), 0) + {_RATE_ROW_BYTES}L)").first()[0] or 0

@@ -4,8 +4,8 @@ The two halves of each unit vector are quantised separately, and the pair of cen
 codebooks thus give very many cells. A query walks the cells by the sum of its halves' distances, with a heap, and the
 entries of the cells that it visits are reranked exactly. How far it walks is measured against brute force.
 
-The entries are laid out by cell and cut into *shards* of similar size, so a crowded cell spans several. A query goes only
-to the shards that hold its cells.
+The entries are laid out by cell and cut into *shards* of similar size, so a crowded cell spans several. A query goes
+only to the shards that hold its cells.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ class MultiIndex:
     """An index of every usable row of ``vectors`` (``vec_id``, ``embedding``).
 
     A row takes no part, as an entry or as a query, if its id is null, or if its vector is null, zero, holds a null or
-    non-finite component, or has another length than most. Repeated rows are separate entries. Other columns are ignored.
+    non-finite component, or has another length than most. Repeated rows are separate entries. Other columns are
+    ignored.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()):
@@ -117,7 +118,8 @@ class MultiIndex:
         blocks = math.ceil(queries.count() / self._settings.block_queries) or 1
         # One cell may hold nothing but the query itself.
         visit = partial(_visits, self._cells, shard_rows, depth and max(depth, k + 1))
-        visits = map_batches(queries, visit, "query_no long, vec_id long, embedding array<double>, shard long, cells array<int>")
+        fields = "query_no long, vec_id long, embedding array<double>, shard long, cells array<int>"
+        visits = map_batches(queries, visit, fields)
         visits = visits.withColumn("block", F.pmod("query_no", F.lit(blocks)).cast("int"))
         salted = self._entries.withColumn("salt", F.xxhash64("vec_id"))
         fields = "vec_id long, embedding array<double>, cell int, shard long"

@@ -1,9 +1,9 @@
 """Bringing equal windows of a corpus together in small shards, so that each shard can be indexed on its own.
 
-A *window* is a fixed number of consecutive bytes or words. Its *anchor* is the least hash among its shorter grams, which
-depends on nothing but its content and changes rarely from one window to the next. Windows whose anchor occurs nowhere
-else cannot repeat, and their text is not cut out. The others are cut out as *passages*, runs of windows, and sent to
-the shard of one place that holds their anchor. Copies of a passage become one row with a count.
+A *window* is a fixed number of consecutive bytes or words. Its *anchor* is the least hash among its shorter grams,
+which depends on nothing but its content and changes rarely from one window to the next. Windows whose anchor occurs
+nowhere else cannot repeat, and their text is not cut out. The others are cut out as *passages*, runs of windows, and
+sent to the shard of one place that holds their anchor. Copies of a passage become one row with a count.
 
 An anchor with many occurrences would make a large shard. Its distinct passages are routed again with longer grams,
 which tell more of them apart, and in the end by the whole window. So every shard is small, every window that may repeat

@@ -1,7 +1,8 @@
 """Heuristic quality rules as a short-circuit cascade, in Spark expressions alone.
 
-A document is rejected by the first rule that it breaks, and the later rules are not evaluated for it. The cheapest order
-is the one by falling rejection per cost, and both are estimated on a sample. The order never changes what is kept.
+A document is rejected by the first rule that it breaks, and the later rules are not evaluated for it. The cheapest
+order is the one by falling rejection per cost, and both are estimated on a sample. The order never changes what is
+kept.
 """
 
 from __future__ import annotations

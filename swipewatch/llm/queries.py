@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.llm import language_model, mixing, neighbours, quality, repeats, simhash, substrings, tokenizing, toxicity
+from swipewatch.llm import (
+    language_model,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    simhash,
+    substrings,
+    tokenizing,
+    toxicity,
+)
 from swipewatch.llm.text import document_key, word_count, words
 from swipewatch.llm.unigrams import count_words, unigram_scores
 from swipewatch.session import spread, stash
@@ -52,7 +62,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, from a classifier that has not seen the held-out labels."""
     documents = _texts(spark, data_dir)
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, training_labels(spark, data_dir)), "score")
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(documents, model, "score")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", _in_fold(2, of=4).alias("held_out"), "score", predicted.alias("predicted"))
 

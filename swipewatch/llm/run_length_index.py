@@ -1,4 +1,4 @@
-"""A run-length Burrows-Wheeler index with samples at the ends of its runs, after Gagie, Navarro and Prezza's r-index."""
+"""A run-length Burrows-Wheeler index with samples at its run ends, after Gagie, Navarro and Prezza's r-index."""
 
 from __future__ import annotations
 

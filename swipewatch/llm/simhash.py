@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints, joined through their segments' bit counts.
 
-Counting the set bits in each two-bit segment maps a fingerprint to a point with 32 coordinates. Flipping a bit moves the
-point by one along one axis, so the Manhattan distance of two points is a lower bound of their fingerprints' Hamming
+Counting the set bits in each two-bit segment maps a fingerprint to a point with 32 coordinates. Flipping a bit moves
+the point by one along one axis, so the Manhattan distance of two points is a lower bound of their fingerprints' Hamming
 distance. Pairs within that range are found with grids, and then verified on the fingerprints.
 
 Bit counts crowd around their mean, so a grid with cells as wide as the range would hold everything in a few cells.
@@ -44,11 +44,12 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Add the 64-bit ``fingerprint``, and ``component_id``: the least ``doc_id`` that links lead to, its own included.
 
-    Documents link if their fingerprints differ in at most ``max_distance`` bits. A fingerprint has the bits that are set
-    in over half of the XXH64 hashes of the whole text's shingles, with A-Z in lower case. A text with fewer words is one
-    shingle; a null text, or one without words, has the fingerprint zero and links like any other. Repeated rows stay and
-    share a component. A null id links but names no component, which is null if it has no other id. An empty table gives
-    an empty result. Without ``keep_text`` the texts are dropped at once, and are neither stored nor shuffled.
+    Documents link if their fingerprints differ in at most ``max_distance`` bits. A fingerprint has the bits that are
+    set in over half of the XXH64 hashes of the whole text's shingles, with A-Z in lower case. A text with fewer words
+    is one shingle; a null text, or one without words, has the fingerprint zero and links like any other. Repeated rows
+    stay and share a component. A null id links but names no component, which is null if it has no other id. An empty
+    table gives an empty result. Without ``keep_text`` the texts are dropped at once, and are neither stored nor
+    shuffled.
     """
     rows = documents.withColumn("fingerprint", fingerprint(documents, shingle_words))
     rows = stash(rows if keep_text else rows.drop("text"), "fingerprints")

@@ -35,10 +35,11 @@ _MAX_HASH_BITS = 22
 class FtrlSettings:
     """How features are made and weights are fitted.
 
-    Words and pairs of words with up to ``max_skip`` words between them are hashed into ``2 ** hash_bits`` features each,
-    which bounds the model's size. A word also counts as its stem, its first ``stem_bytes``, so that its inflections share
-    evidence. A word that is present has the value 1 and a pair ``pair_value``, so a pair needs more evidence. A feature's
-    learning rate is ``alpha / (beta + norm of its gradients)``. ``l1`` and ``l2`` are the penalties for each epoch.
+    Words and pairs of words with up to ``max_skip`` words between them are hashed into ``2 ** hash_bits`` features
+    each, which bounds the model's size. A word also counts as its stem, its first ``stem_bytes``, so that its
+    inflections share evidence. A word that is present has the value 1 and a pair ``pair_value``, so a pair needs more
+    evidence. A feature's learning rate is ``alpha / (beta + norm of its gradients)``. ``l1`` and ``l2`` are the
+    penalties for each epoch.
 
     The fit uses a sample, drawn by a hash of the id, of at most ``max_examples`` labelled documents. It stops growing
     once its features take ``max_feature_bytes``.
@@ -168,4 +169,5 @@ def _fit(settings: FtrlSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[
             bias_norm = math.hypot(bias_norm, error)
             bias -= settings.alpha * error / (settings.beta + bias_norm)
     kept = np.flatnonzero(np.abs(state[:, 0]) > settings.epochs * settings.l1)
-    yield {"features": [kept], "weights": [weights_of(*state[kept].T, settings.epochs) * values_of(kept)], "bias": [bias]}
+    weights = weights_of(*state[kept].T, settings.epochs) * values_of(kept)
+    yield {"features": [kept], "weights": [weights], "bias": [bias]}

@@ -1,4 +1,4 @@
-"""A smoothed word unigram model with exact corpus counts: the baseline beside which a language model's score is read."""
+"""A smoothed word unigram model with exact corpus counts: the baseline for a language model's score."""
 
 from __future__ import annotations
 
@@ -35,8 +35,8 @@ def count_words(documents: DataFrame) -> DataFrame:
 def unigram_scores(documents: DataFrame, counts: DataFrame, broadcast_bytes: int = 16 << 20) -> DataFrame:
     """Score the tokens of each text, its words and its end, by ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``.
 
-    ``c`` is a token's count in ``counts``, ``N`` the sum of them all and ``V`` their number. The most frequent words, up
-    to ``broadcast_bytes``, are looked up where the texts lie. All other words are joined, and none of those is hot.
+    ``c`` is a token's count in ``counts``, ``N`` the sum of them all and ``V`` their number. The most frequent words,
+    up to ``broadcast_bytes``, are looked up where the texts lie. All other words are joined, and none of those is hot.
 
     Gives a row for each ``key`` (see ``document_key``), which repeated rows share: ``n_tokens``, ``n_known`` with a
     count, ``train_tokens`` (N) and the sum ``base_score``. A null text has only its end.
@@ -73,7 +73,8 @@ def _look_up(frequent: Broadcast, texts: pa.Array) -> pa.Array:
     words = Words(pc.ascii_lower(texts))
     data, bounds = words.packed()
     # Repeating the boundary after each text's last word puts an empty word there.
-    bounds, offsets = np.insert(bounds, words.offsets[1:], bounds[words.offsets[1:]]), words.offsets + range(len(texts) + 1)
+    bounds = np.insert(bounds, words.offsets[1:], bounds[words.offsets[1:]])
+    offsets = words.offsets + np.arange(len(texts) + 1)
     tokens = pa.Array.from_buffers(pa.binary(), offsets[-1], [None, *map(pa.py_buffer, (bounds.astype("i4"), data))])
     entry = pc.index_in(tokens, frequent.value["word"]).fill_null(-1).to_numpy()
     gains = np.append(np.log10(frequent.value["count"].to_numpy() / _SMOOTHING + 1), 0)[entry]

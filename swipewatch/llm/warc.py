@@ -46,7 +46,8 @@ def with_revisits(records: DataFrame, min_bytes: int, precedence: Column | None
     precedence = -F.unix_micros("captured_at") if precedence is None else precedence
     eligible = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
     candidate = F.struct(precedence.alias("precedence"), "record_id", "url", "captured_at")
-    groups = records.filter(eligible).groupBy("payload_digest").agg(F.max(candidate).alias("original"), F.count("*").alias("copies"))
+    measures = (F.max(candidate).alias("original"), F.count("*").alias("copies"))
+    groups = records.filter(eligible).groupBy("payload_digest").agg(*measures)
     joined = records.join(stash(groups.filter("copies > 1").drop("copies"), "originals"), "payload_digest", "left")
     revisits = eligible & (F.col("original.record_id") != F.col("record_id"))
     return joined.withColumns(

@@ -43,7 +43,9 @@ def test_each_version_is_read_by_its_own_header_line(spark, pack):
     new = arc(2, ("dns:b.example", b"192.0.2.8"), ("http://c.example/", b""), pack=pack)
     captures = read_arc(frame(spark, FILES, [("both", old + new), ("empty", b""), (None, None)]))
     assert_same_rows(
-        captures.select("record_no", "arc_version", "url", "captured_at", "content_type", "result_code", "payload", "error"),
+        captures.select(
+            "record_no", "arc_version", "url", "captured_at", "content_type", "result_code", "payload", "error"
+        ),
         [
             (0, 1, "http://a.example/café menu", NOON, "text/html; charset=x", None, lookalike, None),
             (1, 2, "dns:b.example", NOON, "text/html", "200", b"192.0.2.8", None),
@@ -58,8 +60,9 @@ def test_the_written_record_is_standard_warc(spark, tmp_path):
     identifier = uuid.uuid5(uuid.NAMESPACE_URL, f"old.arc#0#{hashlib.sha1(b'hello').hexdigest()}")
     expected = (
         f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{identifier.urn}>\r\nWARC-Date: 1999-12-31T12:00:00Z\r\n"
-        f"WARC-Target-URI: http://a.example/x%20y\r\nWARC-IP-Address: 192.0.2.7\r\nWARC-Payload-Digest: sha1:{payload}\r\n"
-        f"WARC-Block-Digest: sha1:{block}\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: 49\r\n\r\n"
+        "WARC-Target-URI: http://a.example/x%20y\r\nWARC-IP-Address: 192.0.2.7\r\n"
+        f"WARC-Payload-Digest: sha1:{payload}\r\nWARC-Block-Digest: sha1:{block}\r\n"
+        "Content-Type: application/http; msgtype=response\r\nContent-Length: 49\r\n\r\n"
     )
     written = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz"))
     assert zlib.decompress(written, wbits=31) == expected.encode() + HTTP + b"hello\r\n\r\n"
@@ -79,13 +82,17 @@ def test_payloads_of_any_kind_and_length_come_back(spark, tmp_path):
 @pytest.mark.parametrize(("precedence", "original"), [(None, "b"), ("url", "c")])
 def test_large_repeated_payloads_revisit_one_original(spark, tmp_path, precedence, original):
     large, small = HTTP + b"x" * 1000, HTTP + b"x" * 999
-    files = [("1", arc(1, ("a", large), ("b", large, "19970101000000"), ("s", small))), ("2", arc(2, ("c", large), ("t", small)))]
+    files = [
+        ("1", arc(1, ("a", large), ("b", large, "19970101000000"), ("s", small))),
+        ("2", arc(2, ("c", large), ("t", small))),
+    ]
     records = converted(spark, tmp_path / "out", files, precedence=F.col(precedence) if precedence else None)
     rows = {row.url: row for row in records.collect()}
     assert {url for url, row in rows.items() if row.record_type == "response"} == {original, "s", "t"}
     for revisit in (rows[url] for url in "abc" if url != original):
         assert (revisit.refers_to, revisit.refers_to_url) == (rows[original].record_id, original)
-        assert (revisit.payload_digest, revisit.http_headers, revisit.payload) == (rows[original].payload_digest, HTTP, b"")
+        assert revisit.payload_digest == rows[original].payload_digest
+        assert (revisit.http_headers, revisit.payload) == (HTTP, b"")
 
 
 def test_a_file_that_is_given_twice_gets_distinct_records(spark, tmp_path):

@@ -30,7 +30,8 @@ def test_the_excess_of_stopped_sources_is_shared_until_none_is_above(spark):
 
 def test_a_total_that_cannot_be_reached_stops_every_source(spark):
     table = corpora.documents(spark, [(1, "w w", "a"), (2, "w", "b")], SOURCED)
-    assert_same_rows(source_rates(table, weights_in_turn([1]), 9, 2).select("source", "target"), [("a", 4.0), ("b", 2.0)])
+    rates = source_rates(table, weights_in_turn([1]), total_share=9, max_rate=2)
+    assert_same_rows(rates.select("source", "target"), [("a", 4.0), ("b", 2.0)])
 
 
 def test_documents_are_repeated_and_thinned_alike_under_any_partitioning(spark):
@@ -61,7 +62,7 @@ def test_an_empty_table(spark):
 def test_the_query_comes_near_every_target(spark, data_dir):
     texts = dict(corpora.table_rows(data_dir, "documents", "doc_id", "text"))
     rows = queries.source_mix(spark, data_dir).collect()
-    assert {row.doc_id: row.size for row in rows} == {doc_id: len(corpora.words_of(text)) for doc_id, text in texts.items()}
+    assert len(rows) == len(texts) and all(row.size == len(corpora.words_of(texts[row.doc_id])) for row in rows)
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     for source, target in targets.items():

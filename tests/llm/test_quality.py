@@ -67,7 +67,8 @@ def test_an_empty_table(spark):
 def test_the_query_measures_exactly_and_keeps_good_documents_without_python(spark, data_dir):
     result = queries.quality_verdicts(spark, data_dir)
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Pandas"))
-    measured = [(doc_id, *plain_measures(text)) for doc_id, text in corpora.table_rows(data_dir, "documents", "doc_id", "text")]
+    texts = corpora.table_rows(data_dir, "documents", "doc_id", "text")
+    measured = [(doc_id, *plain_measures(text)) for doc_id, text in texts]
     assert_same_rows(result.drop("kept"), [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in measured])
     labels = dict(corpora.table_rows(data_dir, "labels", "doc_id", "quality"))
     rows = result.collect()

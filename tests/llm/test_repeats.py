@@ -31,7 +31,7 @@ def by_brute_force(rows, length):
 
 
 def assert_agrees(result, rows, length):
-    found = Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in result.collect())
+    found = Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept_bytes) for row in result.collect())
     assert found == Counter((doc_id, spans, kept) for doc_id, _, spans, kept in by_brute_force(rows, length))
 
 
@@ -97,8 +97,9 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_agrees_with_brute_force(spark, data_dir):
+    rows = corpora.table_rows(data_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, spans, kept in by_brute_force(corpora.table_rows(data_dir, "documents", "doc_id", "text"), 200)
+        for doc_id, text, spans, kept in by_brute_force(rows, 200)
     ]
     assert_same_rows(queries.repeated_bytes(spark, data_dir), expected)

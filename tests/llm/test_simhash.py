@@ -30,7 +30,7 @@ def components(nodes, links):
 
 
 def close_pairs(prints, distance):
-    return [(left, right) for left, right in combinations(prints, 2) if ((left ^ right) % 2**64).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
 def by_brute_force(rows):
@@ -57,7 +57,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (corpora.prose(seed, 300) for seed in range(3))
-    rows = [(5, first), (3, first + " more"), (None, first), (7, second), (7, second), (None, third), (8, None), (9, "")]
+    rows = [(5, first), (3, first + " more"), (None, first), (7, second), (7, second)]
+    rows += [(None, third), (8, None), (9, "")]
     table = corpora.with_clashing_columns(corpora.documents(spark, rows)).selectExpr("*", "1 AS fingerprint")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

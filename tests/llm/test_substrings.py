@@ -32,7 +32,8 @@ def by_brute_force(rows, length):
     first = first_holders(split, length)
     for doc_id, words in split:
         windows = windows_of(words, length) if doc_id is not None else ()
-        gone = {start + step for start, window in enumerate(windows) if first[window] < doc_id for step in range(length)}
+        seen = [start for start, window in enumerate(windows) if first[window] < doc_id]
+        gone = {start + step for start in seen for step in range(length)}
         yield doc_id, len(gone), tuple(word for place, word in enumerate(words) if place not in gone)
 
 
@@ -50,7 +51,8 @@ def test_the_automaton_finds_the_first_holder_of_every_window(passages, streamed
     first = first_holders(passages, length)
     runs = SuffixAutomaton(passages).matches(streamed, length)
     found = {start + step: doc_id for start, count, doc_id in runs for step in range(count)}
-    assert found == {start: first[window] for start, window in enumerate(windows_of(streamed, length)) if window in first}
+    windows = windows_of(streamed, length)
+    assert found == {start: first[window] for start, window in enumerate(windows) if window in first}
 
 
 @either_way

@@ -15,8 +15,8 @@ from swipewatch.llm.word_bpe import Merges
 from tests.llm import corpora
 from tests.support import assert_same_rows, frame
 
-FRAGMENTS = ["'", "'s", "'LL", "re", "e", "́", "ΑΣ", "İ", "ß", "<|endoftext|>", "<|", "</w>", "12", "½", "!", "aaa"]
-FRAGMENTS += [" ", "\n", " ", "\x85", "\x1c", "​", "ᄀ", "ᅡ", "<|STARTOFTEXT|>", "̸"]
+FRAGMENTS = ["'", "'s", "'LL", "re", "e", "\u0301", "ΑΣ", "İ", "ß", "<|endoftext|>", "<|", "</w>", "12", "½", "!", "aaa"]
+FRAGMENTS += [" ", "\n", "\u00a0", "\x85", "\x1c", "\u200b", "\u1100", "\u1161", "<|STARTOFTEXT|>", "\u0338"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,8 @@ def round_trip(library, texts):
 def assert_like_library(library, texts):
     tokenizer = load_tokenizer(default_tokenizer_path())
     ids = tokenizer.encode(pa.array(texts, pa.string()))
-    for text, *found, expected in zip(texts, ids.to_pylist(), tokenizer.decode(ids).to_pylist(), round_trip(library, texts)):
+    decoded = tokenizer.decode(ids)
+    for text, *found, expected in zip(texts, ids.to_pylist(), decoded.to_pylist(), round_trip(library, texts)):
         assert tuple(found) == expected, ascii(text[:200])
 
 
@@ -49,7 +50,8 @@ def test_characters_of_all_scripts(library):
 
 def test_words_of_any_length(library):
     draws = random.Random(0)
-    words = ["".join(draws.choices(letters, k=size)) for letters in ("a", "ha", "!.", "etaoin") for size in range(1, 130)]
+    alphabets = ("a", "ha", "!.", "etaoin")
+    words = ["".join(draws.choices(letters, k=size)) for letters in alphabets for size in range(1, 130)]
     assert_like_library(library, [*words, "".join(draws.choices("abcdefé", k=50_000))])
 
 
@@ -72,7 +74,7 @@ def test_odd_rows_and_clashing_columns(spark, library):
 
 def test_bytes_that_are_not_text_and_ids_that_are_no_tokens(spark, library):
     broken = encode(spark.sql("SELECT string(X'61FF') AS text"), default_tokenizer_path())
-    assert broken.select("token_ids").first()[0] == round_trip(library, ["a�"])[0][0]
+    assert broken.select("token_ids").first()[0] == round_trip(library, ["a\ufffd"])[0][0]
     lists = frame(spark, "token_ids array<int>", [([0, None, -1, 10**6, 1],), (None,)])
     assert_same_rows(decode(lists, default_tokenizer_path()).select("decoded"), [('! "',), ("",)])
 

@@ -31,7 +31,8 @@ def test_few_weights_find_the_insult_at_the_end_of_a_long_text(spark):
 def test_skip_grams_tell_apart_texts_with_the_same_words(spark):
     def text(number):
         first, last = ("you", "clod") if number % 2 else ("clod", "you")
-        return f"{corpora.prose(number, 5)} {first} {corpora.prose(-number - 0.5, 2)} {last} {corpora.prose(str(number), 5)}"
+        start, middle, end = corpora.prose(number, 5), corpora.prose(-number - 0.5, 2), corpora.prose(str(number), 5)
+        return f"{start} {first} {middle} {last} {end}"
 
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(600)])
     model = fit_toxicity(corpora.documents(spark, [(number, text(number)) for number in range(600)]), labels)
@@ -71,6 +72,7 @@ def test_the_query_is_accurate_on_labels_that_it_has_not_seen(spark, data_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     held_out = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert {row.doc_id for row in held_out}.isdisjoint(row.doc_id for row in queries.training_labels(spark, data_dir).collect())
+    learned = {row.doc_id for row in queries.training_labels(spark, data_dir).collect()}
+    assert learned.isdisjoint(row.doc_id for row in held_out)
     assert roc_auc([labels[row.doc_id] for row in held_out], [row.score for row in held_out]) > 0.85
     assert np.mean([labels[row.doc_id] == row.predicted for row in held_out]) > 0.9
