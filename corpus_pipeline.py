@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and tokenize.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given. Nulls, empty and long texts, repeated
-rows and empty tables are treated as the stage's operator describes.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
+the stage before it kept. All but the last return the columns that they were given. Nulls, empty and long texts,
+repeated rows and empty tables are treated as the stage's operator describes.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def remove_seen_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     cut = F.col("given").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(F.when(F.size("removed_spans") > 0, cut).otherwise(F.col("given")).alias("row")).select("row.*")
+    row = F.when(F.size("removed_spans") > 0, cut).otherwise(F.col("given"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
