@@ -57,8 +57,8 @@ class PredictionTable:
     def redrive(self, dead_letters: DataFrame, bundle: Bundle, unrecoverable_path: str) -> None:
         """Score the dead letters that the more lenient request rules accept, and keep the others with their reason.
 
-        Takes the letters as the scoring stream writes them, also if delivered twice. A payload that is no letter is taken
-        for the refused message itself.
+        Takes the letters as the scoring stream writes them, also if delivered twice. A payload that is no letter is
+        taken for the refused message itself.
         """
         spark = dead_letters.sparkSession
         leftovers = StoredTable(spark, unrecoverable_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import floor_time
 from swipewatch.operators.monitoring import FIVE_MINUTES, dashboard, interval_measures
@@ -16,7 +17,7 @@ from swipewatch.sources.stored import KeyedTable, StoredTable
 
 
 def refresh_dashboard(log: DataFrame, path: str, arrived: DataFrame | None = None) -> DataFrame:
-    """Bring the dashboard at ``path`` up to date with the ``log``, and return it. Intervals are replaced, never repeated.
+    """Bring the dashboard at ``path`` up to date with the ``log``, replacing intervals, and return it.
 
     Only the intervals of the rows that have ``arrived`` since the last refresh are measured again, by default all. The
     running totals follow from the stored measures, a row per interval, and only rows that change are written.
@@ -28,7 +29,8 @@ def refresh_dashboard(log: DataFrame, path: str, arrived: DataFrame | None = Non
         changed = stash(arrived.selectExpr(start).distinct(), "intervals")
         first, last = changed.selectExpr("coalesce(min(start), 0)", "coalesce(max(start), 0)").first()
         # The range lets the scan skip the files of other times.
-        in_range = log.filter(f"logged_at BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last + FIVE_MINUTES})")
+        bounds = (F.timestamp_seconds(F.lit(second)) for second in (first, last + FIVE_MINUTES))
+        in_range = log.filter(F.col("logged_at").between(*bounds))
         log = in_range.selectExpr("*", start).join(changed, "start", "left_semi")
     measures.upsert(interval_measures(log))
     current = dashboard(measures.read())

@@ -135,7 +135,9 @@ def tree_rows(
     return rows, replace(summary, scaler=scaler)
 
 
-def _fit_pipeline(model_type: str, rows: DataFrame, summary: TrainingSummary, settings: TrainingSettings) -> PipelineModel:
+def _fit_pipeline(
+    model_type: str, rows: DataFrame, summary: TrainingSummary, settings: TrainingSettings
+) -> PipelineModel:
     weight = summary.class_weight if getattr(settings, model_type).balanced else "1D"
     if model_type == RANDOM_FOREST:
         # Sums of single-precision weights are exact in any order, so ties between splits are always broken alike.
@@ -149,14 +151,17 @@ def _fit_forest(rows: DataFrame, summary: TrainingSummary, settings: TrainingSet
 
     def grow(first: int, stop: int) -> DataFrame:
         # MLlib adds the number of a partition to the seed, so the lots' seeds keep that far apart.
-        lot = replace(settings, seed=settings.seed + first * own.partitions, random_forest=replace(own, trees=stop - first))
+        seed = settings.seed + first * own.partitions
+        lot = replace(settings, seed=seed, random_forest=replace(own, trees=stop - first))
         return _as_node_table(spark, _fit_pipeline(RANDOM_FOREST, rows, summary, lot).stages[-1], summary.scaler, first)
 
     bounds = np.linspace(0, own.trees, min(own.lots, own.trees) + 1).round().astype(int).tolist()
     return Forest(reduce(DataFrame.union, concurrently(spark, *(partial(grow, *lot) for lot in pairwise(bounds)))))
 
 
-def _as_node_table(spark: SparkSession, forest: RandomForestClassificationModel, scaler: Scaler, first: int) -> DataFrame:
+def _as_node_table(
+    spark: SparkSession, forest: RandomForestClassificationModel, scaler: Scaler, first: int
+) -> DataFrame:
     """The same trees as a table with splits on unscaled features, in which form they can be published and explained.
 
     MLlib shows the class weights of its leaves only in the Parquet files that it saves.

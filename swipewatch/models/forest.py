@@ -53,7 +53,7 @@ class Forest:
         return sum(count for _, count in self._groves)
 
     def release(self) -> None:
-        """Free the broadcast trees. Frames that were scored so far must have been computed; later ones broadcast anew."""
+        """Free the broadcast trees. Frames scored so far must have been computed; later ones broadcast anew."""
         for grove, _ in vars(self).pop("_groves", ()):
             grove.destroy()
 

@@ -121,7 +121,8 @@ def _loss_terms(design: DataFrame, coefficients: np.ndarray) -> tuple[float, np.
         log_odds = coefficients @ against
         loss = np.logaddexp(0, log_odds)
         error = weight * np.exp(log_odds - loss)
-        return np.concatenate([[weight @ loss], against @ error, (against * (error * np.exp(-loss)) @ against.T).ravel()])
+        curvature = against * (error * np.exp(-loss)) @ against.T
+        return np.concatenate([[weight @ loss], against @ error, curvature.ravel()])
 
     sums = _summed(design, terms)
     return sums[0], sums[1 : 1 + _SIZE], sums[1 + _SIZE :].reshape(_SIZE, _SIZE)

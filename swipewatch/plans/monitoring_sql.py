@@ -140,14 +140,17 @@ VERSION_COMPARISON = f"""
         WHERE predicted_class IN (0, 1) AND model_version IS NOT NULL),
     trials AS (
         SELECT model_version, moment, 'alert_rate' AS metric, alert AS hit FROM decided
-        UNION ALL SELECT model_version, moment, 'precision', class_label FROM decided WHERE alert = 1 AND class_label >= 0
+        UNION ALL
+        SELECT model_version, moment, 'precision', class_label FROM decided WHERE alert = 1 AND class_label >= 0
         UNION ALL SELECT model_version, moment, 'recall', alert FROM decided WHERE class_label = 1),
-    hours AS (SELECT model_version, moment, metric, count(*)::DOUBLE AS n, sum(hit)::DOUBLE AS h FROM trials GROUP BY ALL),
+    hours AS (
+        SELECT model_version, moment, metric, count(*)::DOUBLE AS n, sum(hit)::DOUBLE AS h FROM trials GROUP BY ALL),
     tests AS (
         SELECT a.model_version AS version_a, b.model_version AS version_b, metric, count(*) AS n_hours,
                sum(a.n)::BIGINT AS n_a, sum(b.n)::BIGINT AS n_b,
                sum(a.h) / sum(a.n) AS rate_a, sum(b.h) / sum(b.n) AS rate_b,
                sum((a.h * b.n - b.h * a.n) / (a.n + b.n)) / nullif(sqrt(sum(
-                   a.n * b.n * (a.h + b.h) * (a.n + b.n - a.h - b.h) / (a.n + b.n) ^ 2 / (a.n + b.n - 1))), 0) AS z_score
+                   a.n * b.n * (a.h + b.h) * (a.n + b.n - a.h - b.h) / (a.n + b.n) ^ 2 / (a.n + b.n - 1))), 0)
+                   AS z_score
         FROM hours a JOIN hours b USING (moment, metric) WHERE a.model_version < b.model_version GROUP BY ALL)
     SELECT *, coalesce(abs(z_score) >= 1.96, false) AS significant FROM tests"""

@@ -27,7 +27,8 @@ _OTHER_SPELLINGS = {
     **dict.fromkeys(("-inf", "-infinity"), "-inf"),
 }
 # A task reads each split of a file in order, so within a split the places rise by one.
-_PLACE = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "monotonically_increasing_id() _place"]
+_FILE = "_metadata.file_path AS _file"
+_PLACE = [_FILE, "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _place"]
 # Up to this size a file is hashed as one value. Larger ones are streamed.
 _WHOLE_FILE_BYTES = 64 << 20
 
@@ -57,7 +58,7 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
         return with_column_names(scan)
     if {"file_id", "line_no"} <= set(scan.columns):
         return numbered_lines(scan, aggregate(scan, ["file_id"], "max(line_no) AS n_rows"), ["file_id"])
-    placed = with_column_names(scan.selectExpr("*", _PLACE[0], "0L AS _split", "_metadata.row_index AS _place"))
+    placed = with_column_names(scan.selectExpr("*", _FILE, "0L AS _split", "_metadata.row_index AS _place"))
     return _numbered(placed, _splits(placed))
 
 
@@ -122,7 +123,7 @@ def _number(cell: str) -> str:
 
 
 def _typed_csv(scan: DataFrame) -> DataFrame:
-    """The known columns as doubles, converted once. One that holds any word stays text, so that validation can name it."""
+    """The known columns as doubles, converted once. One with any word stays text, so that validation can name it."""
     names = [name for name in COLUMN_OF if name in scan.columns]
     ids = [f"bigint({TXN_ID}) AS {TXN_ID}"] if TXN_ID in scan.columns else []
     cells = f"CAST({array(names)} AS array<string>)"

@@ -227,7 +227,8 @@ class KeyedTable(StoredTable):
 class MergedTable(StoredTable):
     """A table of totals that ``combine``, an associative aggregation, reduces to one row per key.
 
-    A merge only adds its own partial totals and does not read the table. They are combined when it is read or compacted.
+    A merge only adds its own partial totals and does not read the table. They are combined when it is read or
+    compacted.
     """
 
     def __init__(

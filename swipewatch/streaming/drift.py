@@ -62,7 +62,7 @@ class RollingDrift:
         return self.calculations.append(self.monitor.calculations(panes), batch)
 
     def _check_order(self, observations: DataFrame, batch: int) -> None:
-        """Keep each monitor's ``highest_request_no``, and in ``n_out_of_order`` how many requests came after a higher."""
+        """Keep each monitor's ``highest_request_no``, and as ``n_out_of_order`` how many came after a higher one."""
         keys = list(self.monitor.keys)
         if not self.arrivals.exists(batch):
             first = aggregate(observations, keys, "max(request_no) AS highest_request_no", "0L AS n_out_of_order")

@@ -49,11 +49,14 @@ class VerdictMatches:
 
     Time is cut into periods as long as the greatest delay, so a verdict's decision lies in its own period or in the one
     before. For each request and recent period, Spark's keyed state keeps a summary of fixed size: the decision, and the
-    number of verdicts with the first and last of them. It is a partial aggregation, so a request with very many verdicts
-    burdens no task. Both sides are also kept in ledgers under ``path``, which are read only where no summary answers.
+    number of verdicts with the first and last of them. It is a partial aggregation, so a request with very many
+    verdicts burdens no task. Both sides are also kept in ledgers under ``path``, which are read only where no summary
+    answers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_delay: int = MAX_DELAY_SECONDS, memory: int = MEMORY_SECONDS):
+    def __init__(
+        self, spark: SparkSession, path: str, max_delay: int = MAX_DELAY_SECONDS, memory: int = MEMORY_SECONDS
+    ):
         self.matches = StoredTable(spark, f"{path}/matches")
         self.decisions = Ledger(spark, f"{path}/decisions", "request_id", "logged_at", memory)
         self.verdicts = Ledger(spark, f"{path}/verdicts", "label_id", "labelled_at", memory)
@@ -102,11 +105,12 @@ class VerdictMatches:
         all_decisions, earlier_verdicts = concurrently(
             rows.sparkSession,
             partial(self._decisions_for, verdicts, summaries, decisions, batch),
-            partial(self._earlier_verdicts_for, decisions, summaries, verdicts, batch),
+            partial(self._verdicts_for, decisions, summaries, verdicts, batch),
         )
         self.matches.append(match(all_decisions, verdicts).unionByName(match(decisions, earlier_verdicts)), batch)
 
     def _decisions_for(self, verdicts: DataFrame, summaries: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        """The ``new`` decisions and earlier ones, among which are all that match the ``verdicts``."""
         found = summaries.filter("logged_at IS NOT NULL").select(*_DECISION).unionByName(new)
         unanswered = self._without(verdicts, plus_seconds("labelled_at", -self._period), summaries)
         stored = self.decisions.near(unanswered, "labelled_at", batch, hours_before=math.ceil(self._period / HOUR))
@@ -114,7 +118,8 @@ class VerdictMatches:
             found = found.unionByName(stored.join(unanswered, "request_id", "left_semi"))
         return found.dropDuplicates(["request_id"])
 
-    def _earlier_verdicts_for(self, decisions: DataFrame, summaries: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+    def _verdicts_for(self, decisions: DataFrame, summaries: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+        """Verdicts from earlier batches than the ``new`` ones, among which are all that match the ``decisions``."""
         complete = summaries.filter("n_verdicts <= 2 OR outer_verdicts[0] = outer_verdicts[1]")
         found = complete.filter("n_verdicts > 0 AND logged_at IS NOT NULL").selectExpr("inline(outer_verdicts)")
         unanswered = self._without(decisions, "logged_at", complete)

@@ -32,7 +32,8 @@ class OnlineLearner:
     A batch is first scored with the model as it was, so ``read`` tells how well the model does on rows that it has not
     learned from. After each update, ``model_path`` holds a bundle that the scoring jobs can load.
 
-    A batch that cannot be fitted leaves the model as it was. Its ``fault`` is reported and its rows go to ``unlearned``.
+    A batch that cannot be fitted leaves the model as it was. Its ``fault`` is reported and its rows go to
+    ``unlearned``.
     """
 
     def __init__(self, spark: SparkSession, path: str, retention: float = 1.0, threshold: float = DEFAULT_THRESHOLD):

@@ -1,9 +1,9 @@
 """Dropping repeats from a stream however late they come, at a cost per batch that does not grow with its history.
 
 ``dropDuplicates`` must either keep every id for ever or discard rows behind a watermark, and it sends all copies of a
-row to one task. Here Spark's keyed state counts how often each recent row has been sighted, which answers for nearly all
-rows by a lookup. Every distinct row is also appended to a ledger on storage, by event time. It is read only for rows so
-late that the state has forgotten their time, and then only around that time.
+row to one task. Here Spark's keyed state counts how often each recent row has been sighted, which answers for nearly
+all rows by a lookup. Every distinct row is also appended to a ledger on storage, by event time. It is read only for
+rows so late that the state has forgotten their time, and then only around that time.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class Ledger:
         self.key, self.moment, self.memory = key, moment, memory
 
     def with_sightings(self, stream: DataFrame) -> DataFrame:
-        """The stream's rows, and once more each one that is not too late, with the number of its ``SIGHTINGS`` so far."""
+        """The stream's rows, and once more each one that is not too late, with its number of ``SIGHTINGS`` so far."""
         recent = stream.withWatermark(self.moment, f"{self.memory} seconds")
         return stream.unionByName(aggregate(recent, stream.columns, f"count(*) AS {SIGHTINGS}"), True)
 

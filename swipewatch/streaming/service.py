@@ -80,7 +80,7 @@ class MonitoredService:
     def from_storage(
         cls, spark: SparkSession, path: str, model_path: str, baseline_path: str, model_version: str | None = None
     ) -> MonitoredService:
-        """The service with the bundle that is saved now and the baseline that is saved at each batch, if there are any."""
+        """The service with the bundle that is saved now and the baseline that is saved at each batch, if any."""
         monitor = RollingMonitor(Baseline({}))
         try:
             return cls(spark, path, load_bundle(spark, model_path, model_version), monitor, baseline_path)

@@ -62,11 +62,14 @@ def test_refreshing_the_dashboard_replaces_intervals(spark, tmp_path):
 
 def test_a_refresh_measures_only_the_intervals_of_new_files(spark, tmp_path):
     log, path = f"{tmp_path}/the log", tmp_path / "dashboard"
-    for rows in ([log_row(hour, at(hours=hour)) for hour in range(4)], [log_row(2, at(hours=2)), log_row(9, at(hours=2))]):
+    late = [log_row(2, at(hours=2)), log_row(9, at(hours=2))]
+    for rows in ([log_row(hour, at(hours=hour)) for hour in range(4)], late):
         log_of(spark, *rows).write.parquet(log, mode="append")
         result = refresh_dashboard_from_files(spark, log, path)
-    assert_same_rows(result.select("interval_start", "legit_total"), [(at(hours=h), n) for h, n in enumerate([1, 2, 4, 5])])
-    measured, written = (spark.read.parquet(StoredTable(spark, each).folders()[-1]) for each in (path / "measures", path))
+    totals = [(at(hours=hour), total) for hour, total in enumerate([1, 2, 4, 5])]
+    assert_same_rows(result.select("interval_start", "legit_total"), totals)
+    latest = (StoredTable(spark, each).folders()[-1] for each in (path / "measures", path))
+    measured, written = map(spark.read.parquet, latest)
     assert (measured.count(), written.count()) == (1, 2)
     assert_same_rows(refresh_dashboard_from_files(spark, log, path), result)
 

@@ -234,7 +234,8 @@ def test_a_batch_with_extreme_rows_is_learned_or_reported(spark, tmp_path):
     for number, extreme in enumerate((1e6, -1e200)):
         learner.add(batch(extreme).coalesce(1), number)
     # Rows that are far on the right side add no loss, so the optimum is the same however far they are.
-    assert learner.state().coefficients == pytest.approx(online.learn(None, batch(50.0).coalesce(1)).coefficients, abs=1e-3)
+    moderate = online.learn(None, batch(50.0).coalesce(1))
+    assert learner.state().coefficients == pytest.approx(moderate.coefficients, abs=1e-3)
     assert learner.state().seen.rows == learner.unlearned.read().count() == 202
     assert_same_rows(learner.read().selectExpr("batch_no", "fault IS NULL"), [(0, True), (1, False)])
     with pytest.raises(online.NotConverged):
@@ -246,7 +247,11 @@ def test_a_batch_with_extreme_rows_is_learned_or_reported(spark, tmp_path):
     [
         (CurrentLabels, "fraud_labels", lambda n: (n, str(n), START, 1)),
         (HourlyRollups, "api_log", lambda n: log_row(n, START)),
-        (partial(RollingDrift, monitor=RollingMonitor(Baseline({}))), "api_requests", lambda n: (n, START, "a", payload())),
+        (
+            partial(RollingDrift, monitor=RollingMonitor(Baseline({}))),
+            "api_requests",
+            lambda n: (n, START, "a", payload()),
+        ),
     ],
     ids=["labels", "rollups", "drift"],
 )
@@ -260,12 +265,14 @@ def test_a_checkpoint_that_is_lost_after_one_batch_is_noticed(spark, tmp_path, m
 
 def test_rows_that_are_hours_late_are_handled_without_reading_the_history(spark, tmp_path, monkeypatch):
     log, verdicts = Inbox(spark, tmp_path, "api_log"), Inbox(spark, tmp_path, "fraud_labels")
-    labels, matches, rates = (kind(spark, tmp_path / kind.__name__) for kind in (CurrentLabels, VerdictMatches, RequestRates))
+    kinds = (CurrentLabels, VerdictMatches, RequestRates)
+    labels, matches, rates = (kind(spark, tmp_path / kind.__name__) for kind in kinds)
     with monkeypatch.context() as patch:
         for method in ("read", "read_partitions"):
             patch.delattr(StoredTable, method)
         for hour in range(3):
-            requests = log.deliver([log_row(hour, at(hours=hour)), log_row(0, START), log_row(f"late {hour}", at(hours=-6))])
+            late = log_row(f"late {hour}", at(hours=-6))
+            requests = log.deliver([log_row(hour, at(hours=hour)), log_row(0, START), late])
             answers = [(hour, "0", at(hours=hour), 1), (0, "0", START, 1), (10 + hour, f"late {hour + 1}", START, 0)]
             answered = verdicts.deliver(answers)
             concurrently(
@@ -284,7 +291,8 @@ def test_a_late_decision_finds_any_number_of_waiting_verdicts(spark, tmp_path):
     waiting = [(10 * count + n, str(count), at(minutes=n), 1) for count in range(1, 5) for n in range(count)]
     job = VerdictMatches(spark, tmp_path)
     job.follow(log.deliver([]), verdicts.deliver(waiting), until_idle=True)
-    job.follow(log.deliver([log_row(count, START) for count in range(5)]), verdicts.deliver(waiting[:1]), until_idle=True)
+    decisions = [log_row(count, START) for count in range(5)]
+    job.follow(log.deliver(decisions), verdicts.deliver(waiting[:1]), until_idle=True)
     assert_same_rows(job.read().select("label_id", "request_id"), [verdict[:2] for verdict in waiting])
 
 
@@ -302,7 +310,8 @@ def test_the_service_runs_before_there_is_a_model_or_a_baseline(spark, tmp_path)
     assert run(99) == [0, 100, 0, None]
     save_bundle(spark, linear_bundle("first"), tmp_path / "model")
     assert run(20) == [1, 100, 100, None]
-    save_baseline(frame(spark, "transactions", [transaction(n, amount=9.0 + n) for n in range(3)]), tmp_path / "baseline")
+    training = frame(spark, "transactions", [transaction(n, amount=9.0 + n) for n in range(3)])
+    save_baseline(training, tmp_path / "baseline")
     assert run(10) == [1, 100, 200, 5]
     starts = [json.loads(line) for (line,) in rows_of(StoredTable(spark, tmp_path / "starts", "text").read())]
     assert_same_rows(
@@ -314,7 +323,7 @@ def test_the_service_runs_before_there_is_a_model_or_a_baseline(spark, tmp_path)
 def test_the_streams_own_dead_letters_are_redriven(spark, tmp_path, data_dir):
     bundle = Catalog.read(spark, data_dir).newest_linear()
     save_bundle(spark, bundle, tmp_path / "model")
-    channels = [MessageFolder(path) for path in (table_path(data_dir, "txn_messages"), f"{tmp_path}/a", f"{tmp_path}/b")]
+    channels = list(map(MessageFolder, (table_path(data_dir, "txn_messages"), f"{tmp_path}/a", f"{tmp_path}/b")))
     scoring.score_stream(spark, *channels, tmp_path / "model", tmp_path / "checkpoint", until_idle=True)
     table, letters = PredictionTable(spark, tmp_path / "predictions"), channels[-1].read(spark)
     table.redrive(letters.union(letters), bundle, tmp_path / "lost")

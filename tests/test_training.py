@@ -242,7 +242,8 @@ def test_the_shared_deliveries_train_only_without_the_invalid_ones(spark, data_d
     texts = dict(rows_of(read_table(spark, data_dir, "dataset_files").select("file_id", "csv_text")))
     rows = training.retrain_from_deliveries(spark, data_dir).collect()
     refused, trained = ([row for row in rows if row.attempt_no == number] for number in (1, 2))
-    assert len(refused) == len(texts) and {(row.outcome, *row[4:]) for row in refused} == {("invalid_data", *[None] * 4)}
+    assert len(refused) == len(texts)
+    assert {(row.outcome, *row[4:]) for row in refused} == {("invalid_data", *[None] * 4)}
     assert {row.file_id for row in trained} == {row.file_id for row in refused if row.n_rows is not None}
     for row in trained:
         assert (row.outcome, row.model_version) == ("trained", 1) and row.validation_pr_auc > 0.2

@@ -32,7 +32,8 @@ def run(spark, tmp_path):
 
     def on_tables(query, **tables):
         for name, rows in tables.items():
-            frame(spark, name, rows * 2 if name == "api_log" else rows).coalesce(1).write.parquet(table_path(tmp_path, name))
+            table = frame(spark, name, rows * 2 if name == "api_log" else rows)
+            table.coalesce(1).write.parquet(table_path(tmp_path, name))
         return query(spark, tmp_path)
 
     return on_tables
@@ -49,7 +50,12 @@ def test_class_counts(run):
     log = [log_row(n, at(seconds=second), predicted_class=label) for n, (second, label) in enumerate(predictions)]
     assert_same_rows(
         run(monitoring.class_counts, api_log=[*log, log_row("failed", START, "error")]),
-        [(0, at(seconds=15), 2, 2), (0, at(seconds=30), 1, 3), (1, at(seconds=30), 1, 1), (0, at(seconds=86_415), 1, 4)],
+        [
+            (0, at(seconds=15), 2, 2),
+            (0, at(seconds=30), 1, 3),
+            (1, at(seconds=30), 1, 1),
+            (0, at(seconds=86_415), 1, 4),
+        ],
     )
 
 
@@ -79,7 +85,10 @@ def test_model_lineage(run):
     log = [log_row("known", START), log_row("unknown", START, model_version="9"), log_row("failed", START, "error")]
     assert_same_rows(
         run(monitoring.model_lineage, api_log=log, model_bundles=[BUNDLE]),
-        [("known", "1", True, "cards", "logistic_regression", 0.5, 30, "run", None, START), ("unknown", "9", False, *[None] * 7)],
+        [
+            ("known", "1", True, "cards", "logistic_regression", 0.5, 30, "run", None, START),
+            ("unknown", "9", False, *[None] * 7),
+        ],
     )
 
 
@@ -96,7 +105,8 @@ def test_live_performance(run):
     log = [log_row(n, START, predicted_class=label) for n, label in enumerate([1, 1, 1, 0, 0, 0])]
     verdicts = [(n, str(n), START, label) for n, label in enumerate([1, 1, 0, 1, 0, None])]
     result = run(monitoring.live_performance, api_log=log, fraud_labels=[*verdicts, (9, "1", at(days=3), 0)])
-    columns = ("model_version", "log_date", "n_predictions", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "eligible")
+    results = ("tp", "fp", "fn", "tn", "precision", "recall", "f1", "eligible")
+    columns = ("model_version", "log_date", "n_predictions", *results)
     assert_same_rows(result.select(*columns), [("1", TODAY, 6, 1, 2, 1, 1, 1 / 3, 0.5, 0.4, False)])
 
 
@@ -124,7 +134,14 @@ def test_replay_and_score(run):
     rows = [*(transaction(n, label, v1=math.log(x)) for n, (label, x) in enumerate(odds)), transaction(9, v2=None)]
     assert_same_rows(
         run(streams.replay_and_score, transactions=rows, model_bundles=[BUNDLE], forest_nodes=[]),
-        [("tp", 2, 0.625), ("fp", 1, 0.8), ("fn", 1, 0.2), ("tn", 1, 0.1), ("unlabelled", 1, 0.5), ("dead_letter", 1, None)],
+        [
+            ("tp", 2, 0.625),
+            ("fp", 1, 0.8),
+            ("fn", 1, 0.2),
+            ("tn", 1, 0.1),
+            ("unlabelled", 1, 0.5),
+            ("dead_letter", 1, None),
+        ],
     )
 
 
