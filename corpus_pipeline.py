@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number, ``n_tokens``."""
-    encoded = tokenizing.encode(docs, tokenizing.default_tokenizer_path())
+    """Replace each text by its ``token_ids``, their number ``n_tokens``, and the text that they are ``decoded`` to."""
+    encoded = tokenizing.encode(docs, tokenizing.default_tokenizer_path(), with_decoded=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
