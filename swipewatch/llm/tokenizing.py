@@ -46,6 +46,8 @@ _STEPS = {
     "decoder": None,
 }
 
+# Everything from the combining marks on, and the dotted capital I, whose lower case has such a mark.
+_BEYOND_LATIN = r"[\x{130}\x{300}-\x{10FFFF}]"
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 
 
@@ -132,11 +134,9 @@ class Tokenizer:
         return pc.binary_join(as_lists(self._names.take(ids.flatten()), offsets_of(ids.value_lengths())), " ")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        data, offsets = utf8(words)
-        lines = np.insert(data, offsets[1:], ord("\n")).tobytes().decode()
-        lines = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(lines)
-        data = np.frombuffer(lines.encode(), np.uint8)
-        opens, blank = _pieces(np.frombuffer(lines.encode("utf-32-le"), "<u4"))
+        data, offsets = utf8(_normalized(words.cast(pa.string())))
+        data = np.insert(data, offsets[1:], ord("\n"))
+        opens, blank = _pieces(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4"))
         leading = data & 0xC0 != 0x80
         character = np.cumsum(leading) - 1
         places = np.flatnonzero(~blank[character])
@@ -154,6 +154,14 @@ def _byte_letters() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != ord(" ") else next(spare) for byte in range(256)]
 
 
+def _normalized(words: pa.Array) -> pa.Array:
+    """Compose and lower-case the words. Arrow is far faster, but agrees with the library only on Latin letters."""
+    beyond_latin = pc.match_substring_regex(words, _BEYOND_LATIN)
+    normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
+    others = pa.array([normalize(word) for word in words.filter(beyond_latin).to_pylist()], pa.string())
+    return pc.replace_with_mask(pc.utf8_lower(words), beyond_latin, others)
+
+
 def _pieces(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each code point, whether a match of the split pattern starts there, and whether it is white space."""
     present = np.flatnonzero(np.bincount(codes, minlength=1))
