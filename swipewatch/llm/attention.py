@@ -7,20 +7,22 @@ times that within the class, so a prediction costs about the square root of the
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
 from swipewatch.llm.arrays import changes, offsets_of, owners
 
-# Attention logits are clipped to this, so that their exponentials stay within single precision.
+# Logits are kept within a few times this, so that their exponentials stay within single precision.
 _MAX_LOGIT = 30
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The ``width`` of the embeddings, the tokens in a ``context`` window, and how many of them ``overlap`` the last."""
+    """The ``width`` of the embeddings, the tokens in a ``context`` window, and how many ``overlap`` the one before."""
 
     width: int = 16
     context: int = 32
@@ -34,32 +36,35 @@ class Shape:
 class Windows:
     """Overlapping context windows over texts laid end to end, each of which closes with the end token.
 
-    A text's first window predicts all its tokens. Every later one reads the overlap only as context, so each token is
-    predicted exactly once.
+    A window reads its overlap only as context and predicts the tokens after it, so each token is predicted exactly
+    once. Before the start of a text, the context is end tokens.
     """
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray, shape: Shape):
-        stride = shape.context - shape.overlap
-        per_text = offsets_of(np.maximum(-((shape.overlap - np.diff(offsets)) // stride), 1))
+        self._tokens, self._offsets = tokens, offsets
+        self._stride, self._steps = shape.context - shape.overlap, np.arange(shape.context) - shape.overlap - 1
+        per_text = offsets_of(-(-np.diff(offsets) // self._stride))
         self.text = owners(per_text)
-        number = np.arange(len(self.text)) - per_text[self.text]
-        self._starts, self._ends = offsets[self.text] + number * stride, offsets[self.text + 1]
-        self._tokens, self._columns, self._skipped = tokens, np.arange(shape.context), (number > 0) * shape.overlap
+        self._starts = offsets[self.text] + (np.arange(len(self.text)) - per_text[self.text]) * self._stride
 
     def __len__(self) -> int:
         return len(self.text)
 
     def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The windows' inputs as a matrix, the flat positions in it that are predicted, and the tokens to predict."""
-        places = self._starts[chosen, None] + self._columns
-        predicted = np.flatnonzero((places < self._ends[chosen, None]) & (self._columns >= self._skipped[chosen, None]))
+        """The inputs, a row for each window; the places after the overlaps that are in the text; and their tokens."""
+        starts, text = self._starts[chosen, None], self.text[chosen, None]
         # What precedes a text is always an end token, also for the first text, by wrapping around.
-        return self._tokens.take(places - 1, mode="wrap"), predicted, self._tokens[places.ravel()[predicted]]
+        inputs = self._tokens.take(np.maximum(starts + self._steps, self._offsets[text] - 1), mode="wrap")
+        places = starts + np.arange(self._stride)
+        predicted = np.flatnonzero(places < self._offsets[text + 1])
+        return inputs, predicted, self._tokens.take(places.take(predicted))
 
 
 class _Parts(NamedTuple):
+    """``distances`` is a learned bias on the attention to a token that many places back."""
+
     tokens: np.ndarray
-    positions: np.ndarray
+    distances: np.ndarray
     projections: np.ndarray
     classes: np.ndarray
     members: np.ndarray
@@ -72,24 +77,34 @@ class Network:
         self.shape, self._counts = shape, counts
         # Classes with equal sums of root frequencies make the expected cost of the two softmaxes least.
         roots = np.sqrt(counts / counts.sum())
-        self._class_starts = np.append(np.flatnonzero(changes(np.floor(np.cumsum(roots) - roots))), len(counts))
+        self._class_starts = [*np.flatnonzero(changes(np.floor(np.cumsum(roots) - roots))).tolist(), len(counts)]
         self._class_of = owners(self._class_starts).astype(np.uint16)
-        self._rows = offsets_of([len(counts), shape.context, 3 * shape.width, len(self._class_starts) - 1, len(counts)])
-        self._causal = np.tri(shape.context, dtype=np.float32)
+        width, classes, steps = shape.width, len(self._class_starts) - 1, np.arange(shape.context)
+        self._shapes = [(len(counts), width), steps.shape, (3, width, width), (classes, width), (len(counts), width)]
+        self._bounds = offsets_of(list(map(math.prod, self._shapes))).tolist()
+        back = steps[shape.overlap :, None] - steps
+        self._distances, self._causal = np.abs(back), back >= 0
 
     def _parts(self, weights: np.ndarray) -> _Parts:
-        parts = _Parts(*np.split(weights.reshape(-1, self.shape.width), self._rows[1:-1]))
-        return parts._replace(projections=parts.projections.reshape(3, self.shape.width, self.shape.width))
+        return _Parts(*map(np.reshape, np.split(weights, self._bounds[1:-1]), self._shapes))
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Random inner weights, and outputs that predict each token's frequency."""
-        weights = np.random.default_rng(seed).normal(0, 0.2, self._rows[-1] * self.shape.width).astype(np.float32)
+        """Random inner weights, attention that fades with distance, and outputs that predict each token's frequency."""
+        weights = np.random.default_rng(seed).normal(0, 0.05, self._bounds[-1]).astype(np.float32)
         parts = self._parts(weights)
-        parts.classes[:], parts.members[:] = 0, 0
-        parts.classes[:, 0] = np.log(np.add.reduceat(self._counts, self._class_starts[:-1]))
-        parts.members[:, 0] = np.log(self._counts)
+        parts.distances[:], parts.classes[:], parts.members[:] = -np.log1p(np.arange(self.shape.context)), 0, 0
+        class_counts = np.add.reduceat(self._counts, self._class_starts[:-1])
+        parts.classes[:, 0] = np.log(class_counts / class_counts.sum())
+        parts.members[:, 0] = np.log(self._counts / class_counts[self._class_of])
         return weights
 
+    def confine(self, weights: np.ndarray) -> None:
+        """Clip the output weights so that no logit can overflow, which spares the softmax two of its passes."""
+        parts, limit = self._parts(weights), 2 * _MAX_LOGIT / self.shape.width
+        for outputs in (parts.classes, parts.members):
+            biases = outputs[:, 0].clip(-_MAX_LOGIT, limit)
+            outputs.clip(-limit, limit, out=outputs)[:, 0] = biases
+
     def log_probabilities(
         self, weights: np.ndarray, windows: Windows, chosen: np.ndarray | slice, gradient: np.ndarray | None = None
     ) -> np.ndarray:
@@ -98,72 +113,90 @@ class Network:
         ``gradient``, if given as zeros like ``weights``, is filled with the gradient of the negative of their sum.
         """
         inputs, predicted, targets = windows.batch(chosen)
-        by_class = np.argsort(self._class_of[targets], kind="stable")
-        predicted, targets, parts, width = predicted[by_class], targets[by_class], self._parts(weights), self.shape.width
-
-        embedded = parts.tokens.take(inputs, axis=0) + parts.positions
-        queries, keys, values = (embedded.reshape(-1, width) @ parts.projections).reshape(3, *embedded.shape)
+        by_class = np.argsort(self._class_of.take(targets), kind="stable")
+        predicted, targets = predicted.take(by_class), targets.take(by_class)
+        parts, width = self._parts(weights), self.shape.width
+
+        # A token's query, key and value do not depend on its place, so they are computed once for each distinct token.
+        present = np.bincount(inputs.ravel()) > 0
+        distinct, entry = np.flatnonzero(present), (np.cumsum(present) - 1).take(inputs)
+        embedded, asking = parts.tokens[distinct], entry[:, self.shape.overlap :].copy()
+        users = (asking, entry, entry)
+        queries, keys, values = (table.take(own, axis=0) for table, own in zip(embedded @ parts.projections, users))
         attention = queries @ keys.mT
         np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
-        attention *= self._causal
+        attention *= np.exp(parts.distances)[self._distances] * self._causal
         totals = _row_sums(attention)
         attended = attention @ values / totals
-        hidden = np.tanh((embedded + attended).reshape(-1, width).take(predicted, axis=0))
-        # The first unit is constant, which makes the outputs' first weights their biases.
+        hidden = attended.reshape(-1, width).take(predicted, axis=0)
+        hidden += embedded.take(asking.take(predicted), axis=0)
+        hidden.clip(-1, 1, out=hidden)
+        # The first unit is constant, which makes the first weight of each class and member its bias.
         hidden[:, 0] = 1
 
         slopes = None if gradient is None else self._parts(gradient)
         logs, by_hidden = self._predict(parts, hidden, targets, slopes)
         if slopes:
-            by_sum = np.zeros_like(embedded)
-            by_sum.reshape(-1, width)[predicted] = by_hidden * (1 - hidden * hidden)
+            by_sum = np.zeros_like(attended)
+            by_sum.reshape(-1, width)[predicted] = by_hidden * (np.abs(hidden) < 1)
             by_weighted = by_sum / totals
             by_logits = by_weighted @ values.mT
             by_logits -= _row_sums(by_weighted * attended)
             by_logits *= attention
-            by_projected = (by_logits @ keys, by_logits.mT @ queries, attention.mT @ by_weighted)
-            by_embedded = by_sum.reshape(-1, width)
-            for number, slope in enumerate(by_projected):
-                slopes.projections[number] = embedded.reshape(-1, width).T @ slope.reshape(-1, width)
-                by_embedded += slope.reshape(-1, width) @ parts.projections[number].T
-            slopes.positions[:] = by_embedded.reshape(embedded.shape).sum(axis=0)
-            for unit in range(width):
-                slopes.tokens[:, unit] = np.bincount(inputs.ravel(), by_embedded[:, unit], len(slopes.tokens))
-        return np.bincount(predicted // self.shape.context, logs, len(inputs))
+            slopes.distances[:] = np.bincount(self._distances.ravel(), by_logits.sum(axis=0).ravel())
+            by_place = (by_logits @ keys, by_logits.mT @ queries, attention.mT @ by_weighted)
+            as_asking, as_context = (_totals_by(own, embedded.shape) for own in (asking, entry))
+            by_table = np.stack([summed(slope) for summed, slope in zip((as_asking, as_context, as_context), by_place)])
+            slopes.projections[:] = embedded.T @ by_table
+            slopes.tokens[distinct] = as_asking(by_sum) + (by_table @ parts.projections.mT).sum(axis=0)
+        return np.bincount(predicted // asking.shape[1], logs, len(inputs))
 
     def _predict(
         self, parts: _Parts, hidden: np.ndarray, targets: np.ndarray, slopes: _Parts | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probabilities of targets that are sorted by class, and with ``slopes`` the gradient by ``hidden``."""
-        classes, by_hidden = self._class_of[targets], None
+        classes, by_hidden = self._class_of.take(targets).astype(np.intp), None
         logs, errors = _softmax(parts.classes, hidden, classes, bool(slopes))
         if slopes:
             slopes.classes[:], by_hidden = errors @ hidden, errors.T @ parts.classes
-        bounds = [*np.flatnonzero(changes(classes)).tolist(), len(classes)]
-        for rows in map(slice, bounds, bounds[1:]):
-            members = slice(*self._class_starts[classes[rows.start] :][:2].tolist())
-            within, errors = _softmax(parts.members[members], hidden[rows], targets[rows] - members.start, bool(slopes))
-            logs[rows] += within
-            if slopes:
-                slopes.members[members] = errors @ hidden[rows]
-                by_hidden[rows] += errors.T @ parts.members[members]
+        bounds = np.searchsorted(classes, range(len(self._class_starts))).tolist()
+        for rows, members in zip(starmap(slice, pairwise(bounds)), starmap(slice, pairwise(self._class_starts))):
+            if rows.start < rows.stop:
+                outputs, inputs = parts.members[members], hidden[rows]
+                within, errors = _softmax(outputs, inputs, targets[rows] - members.start, bool(slopes))
+                logs[rows] += within
+                if slopes:
+                    slopes.members[members] = errors @ inputs
+                    by_hidden[rows] += errors.T @ outputs
         return logs, by_hidden
 
 
+def _totals_by(rows: np.ndarray, shape: tuple[int, int]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that adds up vectors into those ``rows`` of a table of that ``shape``."""
+    cells = np.arange(math.prod(shape)).reshape(shape).take(rows, axis=0).ravel()
+
+    def totals(vectors: np.ndarray) -> np.ndarray:
+        table = np.zeros(shape, vectors.dtype)
+        np.add.at(table.ravel(), cells, vectors.ravel())
+        return table
+
+    return totals
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """The sums along a short last axis, for which a product with ones is many times faster than ``sum``."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+    *outer, length = values.shape
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*outer, 1)
 
 
 def _softmax(
     outputs: np.ndarray, hidden: np.ndarray, labels: np.ndarray, with_errors: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The labels' log probabilities, and if asked the probabilities less the labels, a column for each example."""
-    logits, wanted = outputs @ hidden.T, (labels, np.arange(len(labels)))
-    logits -= logits.max(axis=0)
-    chosen = logits[wanted]
+    logits, wanted = outputs @ hidden.T, labels * len(labels) + np.arange(len(labels))
+    chosen = logits.take(wanted)
     totals = np.exp(logits, out=logits).sum(axis=0)
     if with_errors:
         logits /= totals
-        logits[wanted] -= 1
+        logits.ravel()[wanted] -= 1
     return chosen - np.log(totals), logits if with_errors else None

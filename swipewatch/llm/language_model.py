@@ -160,6 +160,7 @@ def _train_lane(shared: Broadcast, steps: int, rate: float, batches: Iterator[pa
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SMOOTHING) * (gradient * gradient - square)
         weights -= rate * math.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step) * mean / (np.sqrt(square) + _EPSILON)
+        model.network.confine(weights)
     yield {"lane": lane["lane"][:1], "windows": [len(windows)], "weights": [weights.tobytes()]}
 
 

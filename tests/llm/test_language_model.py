@@ -53,9 +53,11 @@ def test_overlapping_windows_predict_each_token_once_from_the_tokens_before_it()
     offsets = offsets_of(np.arange(1, 25))
     inputs, predicted, targets = Windows(np.arange(offsets[-1]), offsets, SHAPE).batch(slice(None))
     assert targets.tolist() == list(range(offsets[-1]))
-    assert (inputs.ravel()[predicted] == (targets - 1) % offsets[-1]).all()
-    place_in_text = targets - offsets[np.searchsorted(offsets, targets, "right") - 1]
-    assert (predicted % SHAPE.context >= np.minimum(place_in_text, SHAPE.overlap)).all()
+    text_starts = offsets[np.searchsorted(offsets, targets, "right") - 1]
+    for place, target, start in zip(predicted, targets, text_starts):
+        window, step = divmod(place, SHAPE.context - SHAPE.overlap)
+        before = np.arange(target - SHAPE.overlap - step - 1, target).clip(start - 1) % offsets[-1]
+        assert inputs[window, : len(before)].tolist() == before.tolist()
 
 
 @pytest.mark.parametrize("length", [1, 4, 5, 6, 11])
@@ -69,7 +71,8 @@ def test_the_gradient_matches_finite_differences():
     tokens, gradient = random.Random(0).choices(range(9), k=40), np.zeros_like(WEIGHTS)
     log_probability(tokens, gradient=gradient)
     steps = 1e-6 * np.eye(len(WEIGHTS))
-    slopes = [(log_probability(tokens, WEIGHTS - step) - log_probability(tokens, WEIGHTS + step)) / 2e-6 for step in steps]
+    lower, upper = (np.array([log_probability(tokens, WEIGHTS + sign * step) for step in steps]) for sign in (-1, 1))
+    slopes = (lower - upper) / 2e-6
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
@@ -124,6 +127,7 @@ def test_the_query_has_the_exact_baseline_and_generalizes(spark, data_dir):
     frequencies = fitted(encoded(spark, training), waves=1, lane_steps=1, learning_rate=0)
     held_out = encoded(spark, sorted(set(rows) - set(training)))
     learned, counted = (
-        scored.selectExpr("sum(score)").first()[0] for scored in (result.filter("held_out"), score_texts(held_out, frequencies))
+        scored.selectExpr("sum(score)").first()[0]
+        for scored in (result.filter("held_out"), score_texts(held_out, frequencies))
     )
     assert learned > 0.9 * counted
