@@ -56,7 +56,7 @@ class Bundle:
         )
 
     def release(self) -> None:
-        """Free what the model holds on the cluster, once everything that it scored has been computed."""
+        """Free what the model holds on the executors. It can still be used."""
         if isinstance(self.model, Forest):
             self.model.release()
 

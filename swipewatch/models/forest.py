@@ -53,9 +53,9 @@ class Forest:
         return sum(count for _, count in self._groves)
 
     def release(self) -> None:
-        """Free the broadcast trees. Frames scored so far must have been computed; later ones broadcast anew."""
+        """Free the executors' copies of the trees. The broadcasts themselves go with the last frame that uses them."""
         for grove, _ in vars(self).pop("_groves", ()):
-            grove.destroy()
+            grove.unpersist()
 
     def with_total(
         self,

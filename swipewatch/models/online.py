@@ -60,6 +60,7 @@ class OnlineModel:
         return cls(TrainingSummary(Scaler(**seen.pop("scaler")), **seen), **state)
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def learn(
     earlier: OnlineModel | None, clean: DataFrame, retention: float = 1.0, max_steps: int = 100
 ) -> OnlineModel | None:

@@ -83,13 +83,15 @@ class Commits:
         Only a stream's own last batch is ever replayed. Taking any other for a replay would silently lose its rows, so
         an earlier number, and any number from another stream, is an error.
         """
-        last, stream = self.last(), ""
+        last = self.last()
+        latest, owner = (last.number, last.stream) if last else (-1, "")
         if number is None:
-            number = last.number + 1 if last else 0
+            number, stream = latest + 1, ""
         else:
-            stream = (self._context.getLocalProperty(_STREAM_ID_PROPERTY) or "").replace("-", "")
-            if last and (number < last.number or last.stream not in ("", stream)):
-                raise ValueError(f"Batch {number} does not continue what {self.path} holds. Was the checkpoint lost?")
+            stream = (self._context.getLocalProperty(_STREAM_ID_PROPERTY) or owner).replace("-", "")
+        if number < latest or (stream not in ("", owner) and (owner or number == latest)):
+            raise ValueError(f"Batch {number} does not continue what {self.path} holds. Was the checkpoint lost?")
+        if number == latest:
             for commit in takewhile(lambda commit: commit.number == number, self.newest_first()):
                 if commit.kind == kind:
                     return commit

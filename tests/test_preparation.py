@@ -14,7 +14,6 @@ from swipewatch.operators.grouping import derive
 from swipewatch.operators.synthetic import synthetic_transactions
 from swipewatch.plans import datasets, datasets_sql
 from swipewatch.schema import FEATURE_NAMES
-from swipewatch.sources.stored import StoredTable
 from swipewatch.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, transaction
 
@@ -94,8 +93,7 @@ def test_a_new_export_replaces_the_old_and_changes_are_noticed(spark, tmp_path):
         reconcile_splits(exported, altered),
         [("train", 0, 2, 2, 1), ("train", 1, 2, 2, 0), ("test", 0, 1, 1, 0), ("test", 1, 1, 1, 1)],
     )
-    (folder,) = StoredTable(spark, tmp_path).folders()
-    assert spark.read.csv(f"{folder}/split_name=test", header=True).columns == ["txn_id", *FEATURE_NAMES, "Class"]
+    assert spark.read.csv(f"{tmp_path}/split_name=test", header=True).columns == ["txn_id", *FEATURE_NAMES, "Class"]
 
 
 def test_synthetic_data_has_the_stated_distributions(spark, data_dir):

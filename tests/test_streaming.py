@@ -175,6 +175,7 @@ def test_the_shared_tables_match_up_when_they_arrive_in_no_order(spark, tmp_path
     log, verdicts = (stream_table(spark, tmp_path, name, files_per_batch=1) for name in ("api_log", "fraud_labels"))
     job.follow(log, verdicts, until_idle=True)
     assert len(job.matches.folders()) == 3
+    job.matches.compact()
     assert_matches_sql(job.read(), VERDICT_MATCHES, data_dir)
 
 
