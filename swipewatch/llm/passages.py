@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.sql import let
 from swipewatch.llm.arrays import changes, latest, lots, range_hashes
 from swipewatch.llm.batches import map_batches, unused_name
 from swipewatch.llm.text import Words, document_key, text_lots, utf8
@@ -80,16 +81,39 @@ class Routes(NamedTuple):
     origins: list[DataFrame]
 
     def with_marks(self, documents: DataFrame, marks: DataFrame, name: str) -> DataFrame:
-        """Carry ``marks`` (a passage's ``key``, a ``start`` and any more) back to the documents, as a list or null."""
-        marks = stash(marks, "marks")
-        more = [column for column in marks.columns if column not in ("key", "start")]
-        lifted = marks.limit(0)
+        """Carry ``marks`` back to the documents, as a list or null.
+
+        A mark is a passage's ``key``, the ``start`` of a run of ``windows`` in it, and any labels. Runs that touch and
+        have the same labels are fused at each level, so each place that a passage was cut from gets one short list.
+        """
+        labels = marks.drop("key", "start", "windows").columns
+        mark = f"struct({', '.join(['start', 'windows', *labels])})"
+        found = stash(aggregate(marks, ["key"], f"collect_list({mark}) AS marks"), "marks")
+        shifted = F.transform("marks", lambda each: each.withField("start", each.start + F.col("place")))
+        lifted = found.limit(0)
         for origins in reversed(self.origins):
-            placed = origins.join(marks.unionByName(lifted), "key")
-            lifted = placed.selectExpr("parent AS key", "place + start AS start", *more)
+            placed = origins.join(found.unionByName(lifted), "key").withColumn("marks", shifted)
+            gathered = aggregate(placed, ["parent"], "flatten(collect_set(marks)) AS marks")
+            lifted = gathered.selectExpr("parent AS key", f"{_fused('marks', labels)} AS marks")
         key = unused_name(documents, "document_key")
-        lists = lifted.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("start", *more)).alias(name))
-        return documents.withColumn(key, document_key()).join(lists, key, "left").drop(key)
+        return documents.withColumn(key, document_key()).join(lifted.toDF(key, name), key, "left").drop(key)
+
+
+def _fused(marks: str, labels: Sequence[str]) -> str:
+    """SQL for a list of disjoint marks with the runs that continue each other made one."""
+
+    def continued(place: str) -> str:
+        one, other = f"get(sorted, {place})", f"get(sorted, {place} + 1)"
+        same_labels = "".join(f" AND {one}.{label} = {other}.{label}" for label in labels)
+        return f"({one}.start + {one}.windows = {other}.start{same_labels}) IS TRUE"
+
+    fields = ["head.start", "tail.start + tail.windows - head.start AS windows", *(f"head.{each}" for each in labels)]
+    return let(
+        sorted=f"sort_array({marks})",
+        heads=f"filter(sorted, (mark, number) -> NOT {continued('number - 1')})",
+        tails=f"filter(sorted, (mark, number) -> NOT {continued('number')})",
+        result=f"zip_with(heads, tails, (head, tail) -> struct({', '.join(fields)}))",
+    )
 
 
 def gram_lengths(window: int) -> list[int]:

@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -90,6 +91,9 @@ def test_a_passage_that_all_documents_share_makes_no_large_shard(spark):
     rows = [(n, f"{corpora.prose(n, 40)} {shared} {corpora.prose(f'after {n}', 40)}") for n in range(500)]
     routes = route(corpora.documents(spark, rows), BYTES, 200, F.col("copies") > 1, max_occurrences=16)
     assert routes.passages.groupBy("shard").count().agg(F.max("count")).first()[0] < 150
+    everything = routes.passages.selectExpr("key", "0 AS start", "windows")
+    marked = routes.with_marks(corpora.documents(spark, rows), everything, "marks")
+    assert all(one.start + one.windows < other.start for row in marked.collect() for one, other in pairwise(row.marks))
 
 
 def test_an_empty_table(spark):
