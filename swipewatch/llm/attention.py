@@ -84,6 +84,8 @@ class Network:
         self._bounds = offsets_of(list(map(math.prod, self._shapes))).tolist()
         back = steps[shape.overlap :, None] - steps
         self._distances, self._causal = np.abs(back), back >= 0
+        # Small queries keep the attention from locking onto one token before the values have learned anything.
+        self._scales = np.array([1 / width, 1, 1], np.float32).reshape(3, 1, 1)
 
     def _parts(self, weights: np.ndarray) -> _Parts:
         return _Parts(*map(np.reshape, np.split(weights, self._bounds[1:-1]), self._shapes))
@@ -121,8 +123,8 @@ class Network:
         present = np.bincount(inputs.ravel()) > 0
         distinct, entry = np.flatnonzero(present), (np.cumsum(present) - 1).take(inputs)
         embedded, asking = parts.tokens[distinct], entry[:, self.shape.overlap :].copy()
-        users = (asking, entry, entry)
-        queries, keys, values = (table.take(own, axis=0) for table, own in zip(embedded @ parts.projections, users))
+        projections, users = parts.projections * self._scales, (asking, entry, entry)
+        queries, keys, values = (table.take(own, axis=0) for table, own in zip(embedded @ projections, users))
         attention = queries @ keys.mT
         np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
         attention *= np.exp(parts.distances)[self._distances] * self._causal
@@ -147,8 +149,8 @@ class Network:
             by_place = (by_logits @ keys, by_logits.mT @ queries, attention.mT @ by_weighted)
             as_asking, as_context = (_totals_by(own, embedded.shape) for own in (asking, entry))
             by_table = np.stack([summed(slope) for summed, slope in zip((as_asking, as_context, as_context), by_place)])
-            slopes.projections[:] = embedded.T @ by_table
-            slopes.tokens[distinct] = as_asking(by_sum) + (by_table @ parts.projections.mT).sum(axis=0)
+            slopes.projections[:] = embedded.T @ by_table * self._scales
+            slopes.tokens[distinct] = as_asking(by_sum) + (by_table @ projections.mT).sum(axis=0)
         return np.bincount(predicted // asking.shape[1], logs, len(inputs))
 
     def _predict(

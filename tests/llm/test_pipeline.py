@@ -48,4 +48,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_odd_and_empty_tables_run_through(spark, tmp_path, rows):
     stored(spark, tmp_path, rows, [(None, 1), (1, None)])
     kept = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert kept == {doc_id for doc_id, _ in rows} - {2, 3, 7, 8}
+    # The copy and the later blank texts go. The edited copy stays, as its fingerprint differs in five bits.
+    assert kept == {doc_id for doc_id, _ in rows} - {2, 7, 8}
