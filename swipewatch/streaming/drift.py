@@ -69,9 +69,11 @@ class RollingDrift:
             self.arrivals.replace(first, batch)
             return
         before = self.arrivals.read(batch)
-        highest = before.drop("n_out_of_order")
-        placed = observations.join(highest, keys, "left") if keys else observations.select("*", highest.scalar())
-        placed = placed.toDF(*placed.columns[:-1], "highest")
+        highest = before.selectExpr(*keys, "highest_request_no AS highest")
+        if keys:
+            placed = observations.join(highest, keys, "left")
+        else:
+            placed = observations.withColumn("highest", highest.scalar())
         parts = before.union(placed.selectExpr(*keys, "request_no", "bigint((request_no < highest) IS TRUE)"))
         totals = ("max(highest_request_no) AS highest_request_no", "sum(n_out_of_order) AS n_out_of_order")
         self.arrivals.replace(aggregate(parts, keys, *totals), batch)
