@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.sql import let
-from swipewatch.llm.arrays import changes, latest, lots, range_hashes
+from swipewatch.llm.arrays import as_lists, changes, latest, lots, offsets_of, range_hashes
 from swipewatch.llm.batches import map_batches, unused_name
 from swipewatch.llm.text import Words, document_key, text_lots, utf8
 from swipewatch.operators.grouping import aggregate
@@ -84,12 +85,13 @@ class Routes(NamedTuple):
         """Carry ``marks`` back to the documents, as a list or null.
 
         A mark is a passage's ``key``, the ``start`` of a run of ``windows`` in it, and any labels. Runs that touch and
-        have the same labels are fused at each level, so each place that a passage was cut from gets one short list.
+        have the same labels are fused at each level, so each text that a passage was cut from gets one short list.
         """
         labels = marks.drop("key", "start", "windows").columns
         mark = f"struct({', '.join(['start', 'windows', *labels])})"
         found = stash(aggregate(marks, ["key"], f"collect_list({mark}) AS marks"), "marks")
-        shifted = F.transform("marks", lambda each: each.withField("start", each.start + F.col("place")))
+        moved = ", ".join(["each.start + place AS start", *(f"each.{field}" for field in ("windows", *labels))])
+        shifted = F.expr(f"flatten(transform(places, place -> transform(marks, each -> struct({moved}))))")
         lifted = found.limit(0)
         for origins in reversed(self.origins):
             placed = origins.join(found.unionByName(lifted), "key").withColumn("marks", shifted)
@@ -145,11 +147,11 @@ def route(documents: DataFrame, unit: Unit, window: int, may_repeat: Column, max
         anchors = stash(anchors.selectExpr("anchor", "crowded", "if(crowded, anchor, home) AS shard"), "anchors")
         listed = "sort_array(collect_set(struct(start, windows, shard, crowded))) AS runs"
         wanted = texts.join(aggregate(runs.join(anchors, "anchor"), ["key"], listed), "key")
-        cut_fields = "parent binary, place int, key binary, text binary, windows int, shard long, crowded boolean"
-        cuts = map_batches(wanted, partial(_cut, unit, window, gram), f"{cut_fields}, {_HOLDER_FIELDS}")
-        cuts = stash(cuts, "cuts")
+        cut_fields = f"""parent binary, places array<int>, key binary, text binary, windows int, shard long,
+            crowded boolean, {_HOLDER_FIELDS}"""
+        cuts = stash(map_batches(wanted, partial(_cut, unit, window, gram), cut_fields), "cuts")
         passages = stash(aggregate(cuts, ["key", "text", "windows", "shard", "crowded"], *_HOLDER_TOTALS), "passages")
-        origins.append(cuts.select("parent", "place", "key"))
+        origins.append(cuts.select("parent", "places", "key"))
         again = F.col("crowded") & F.lit(gram < window)
         settled.append(passages.filter(~again).drop("crowded"))
         texts = passages.filter(again).select(*texts.columns)
@@ -221,7 +223,10 @@ def _run_rows(unit: Unit, window: int, gram: int, batch: pa.RecordBatch) -> Iter
 
 
 def _cut(unit: Unit, window: int, gram: int, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Cut out the wanted runs of each text. Neighbours that go to the same shard stay in one piece."""
+    """Cut out the wanted runs of each text. Neighbours that go to the same shard stay in one piece.
+
+    Equal passages of one text, of which periodic text has very many, become one row with all their places.
+    """
     for lot in text_lots(batch["text"], _LOT_BYTES):
         texts = batch[lot]
         row = np.repeat(np.arange(len(texts)), texts["runs"].value_lengths())
@@ -232,15 +237,21 @@ def _cut(unit: Unit, window: int, gram: int, batch: pa.RecordBatch) -> Iterator[
         row, start, windows = row[firsts], start[firsts], np.add.reduceat(windows, firsts)
         units = [unit.split(text) for text in texts["text"].to_pylist()]
         bounds = zip(row.tolist(), start.tolist(), (start + windows + window - 1).tolist())
-        passages = [unit.join(units[number][begin:end]) for number, begin, end in bounds]
+        equal: dict[tuple[int, bytes], list[int]] = {}
+        for cut, (number, begin, end) in enumerate(bounds):
+            equal.setdefault((number, unit.join(units[number][begin:end])), []).append(cut)
+        passages, kept = [passage for _, passage in equal], [cuts[0] for cuts in equal.values()]
+        repeats = np.fromiter(map(len, equal.values()), np.int64)
+        row, windows, firsts = row[kept], windows[kept], firsts[kept]
         yield {
             "parent": texts["key"].take(row),
-            "place": start,
+            "places": as_lists(start[list(chain(*equal.values()))], offsets_of(repeats)),
             # The same text may be a passage at several levels, and must then have a key for each.
             "key": [hashlib.sha256(b"%d:%b" % (gram, passage)).digest()[:16] for passage in passages],
             "text": passages,
             "windows": windows,
             "shard": shard[firsts],
             "crowded": crowded[firsts],
-            **{name: texts[name].take(row) for name in _HOLDERS},
+            **{name: texts[name].take(row) for name in ("first_id", "last_id")},
+            "copies": texts["copies"].to_numpy()[row] * repeats,
         }
