@@ -15,8 +15,9 @@ from swipewatch.llm.word_bpe import Merges
 from tests.llm import corpora
 from tests.support import assert_same_rows, frame
 
-FRAGMENTS = ["'", "'s", "'LL", "re", "e", "\u0301", "ΑΣ", "İ", "ß", "<|endoftext|>", "<|", "</w>", "12", "½", "!", "aaa"]
-FRAGMENTS += [" ", "\n", "\u00a0", "\x85", "\x1c", "\u200b", "\u1100", "\u1161", "<|STARTOFTEXT|>", "\u0338"]
+FRAGMENTS = ["'", "'s", "'LL", "re", "e", "\u0301", "ΑΣ", "İ", "ß", "<|endoftext|>", "<|", "</w>", "12", "½"]
+FRAGMENTS += ["!", "aaa", "<|STARTOFTEXT|>"]
+FRAGMENTS += [" ", "\n", "\u00a0", "\x85", "\x1c", "\u200b", "\u1100", "\u1161", "\u0338"]
 
 
 @pytest.fixture(scope="module")
