@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from swipewatch.llm.arrays import changes, offsets_of, owners
+from swipewatch.llm.softmax import SLOPE_SCALE, GroupedSoftmax, differentiate, exponentiate, logarithm, logit_unit
 
 # Logits are kept within a few times this, so that their exponentials stay within single precision.
 _MAX_LOGIT = 30
@@ -41,23 +42,23 @@ class Windows:
     """
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray, shape: Shape):
-        self._tokens, self._offsets = tokens, offsets
-        self._stride, self._steps = shape.context - shape.overlap, np.arange(shape.context) - shape.overlap - 1
+        self._lead, self._stride = shape.overlap + 1, shape.context - shape.overlap
         per_text = offsets_of(-(-np.diff(offsets) // self._stride))
         self.text = owners(per_text)
-        self._starts = offsets[self.text] + (np.arange(len(self.text)) - per_text[self.text]) * self._stride
+        starts = offsets[self.text] + (np.arange(len(self.text)) - per_text[self.text]) * self._stride
+        self._firsts, self._remaining = starts + self.text * self._lead, offsets[self.text + 1] - starts
+        # What precedes a text is always an end token, also for the first text, by wrapping around.
+        padding = np.append(offsets[:-1].repeat(self._lead), np.full(self._stride, len(tokens)))
+        self._spans = sliding_window_view(np.insert(tokens, padding, tokens[padding - 1]), shape.context + 1)
 
     def __len__(self) -> int:
         return len(self.text)
 
     def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs, a row for each window; the places after the overlaps that are in the text; and their tokens."""
-        starts, text = self._starts[chosen, None], self.text[chosen, None]
-        # What precedes a text is always an end token, also for the first text, by wrapping around.
-        inputs = self._tokens.take(np.maximum(starts + self._steps, self._offsets[text] - 1), mode="wrap")
-        places = starts + np.arange(self._stride)
-        predicted = np.flatnonzero(places < self._offsets[text + 1])
-        return inputs, predicted, self._tokens.take(places.take(predicted))
+        spans = self._spans[self._firsts[chosen]]
+        predicted = np.flatnonzero(np.arange(self._stride) < self._remaining[chosen, None])
+        return spans[:, :-1].astype(np.intp), predicted, spans[:, self._lead :].astype(np.intp).take(predicted)
 
 
 class _Parts(NamedTuple):
@@ -77,18 +78,17 @@ class Network:
         self.shape, self._counts = shape, counts
         # Classes with equal sums of root frequencies make the expected cost of the two softmaxes least.
         roots = np.sqrt(counts / counts.sum())
-        self._class_starts = [*np.flatnonzero(changes(np.floor(np.cumsum(roots) - roots))).tolist(), len(counts)]
+        self._class_starts = np.append(np.flatnonzero(changes(np.floor(np.cumsum(roots) - roots))), len(counts))
         self._class_of = owners(self._class_starts).astype(np.uint16)
         width, classes, steps = shape.width, len(self._class_starts) - 1, np.arange(shape.context)
         self._shapes = [(len(counts), width), steps.shape, (3, width, width), (classes, width), (len(counts), width)]
         self._bounds = offsets_of(list(map(math.prod, self._shapes))).tolist()
         back = steps[shape.overlap :, None] - steps
-        self._distances, self._causal = np.abs(back), back >= 0
-        # Small queries keep the attention from locking onto one token before the values have learned anything.
-        self._scales = np.array([1 / width, 1, 1], np.float32).reshape(3, 1, 1)
+        self._distances, self._causal = np.abs(back), (back >= 0).astype(np.float32)
 
     def _parts(self, weights: np.ndarray) -> _Parts:
-        return _Parts(*map(np.reshape, np.split(weights, self._bounds[1:-1]), self._shapes))
+        pieces = map(slice, self._bounds, self._bounds[1:])
+        return _Parts(*(weights[piece].reshape(shape) for piece, shape in zip(pieces, self._shapes)))
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Random inner weights, attention that fades with distance, and outputs that predict each token's frequency."""
@@ -96,8 +96,8 @@ class Network:
         parts = self._parts(weights)
         parts.distances[:], parts.classes[:], parts.members[:] = -np.log1p(np.arange(self.shape.context)), 0, 0
         class_counts = np.add.reduceat(self._counts, self._class_starts[:-1])
-        parts.classes[:, 0] = np.log(class_counts / class_counts.sum())
-        parts.members[:, 0] = np.log(self._counts / class_counts[self._class_of])
+        parts.classes[:, 0] = logarithm(class_counts / class_counts.sum())
+        parts.members[:, 0] = logarithm(self._counts / class_counts[self._class_of])
         return weights
 
     def confine(self, weights: np.ndarray) -> None:
@@ -115,90 +115,109 @@ class Network:
         ``gradient``, if given as zeros like ``weights``, is filled with the gradient of the negative of their sum.
         """
         inputs, predicted, targets = windows.batch(chosen)
-        by_class = np.argsort(self._class_of.take(targets), kind="stable")
-        predicted, targets = predicted.take(by_class), targets.take(by_class)
-        parts, width = self._parts(weights), self.shape.width
-
-        # A token's query, key and value do not depend on its place, so they are computed once for each distinct token.
-        present = np.bincount(inputs.ravel()) > 0
-        distinct, entry = np.flatnonzero(present), (np.cumsum(present) - 1).take(inputs)
-        embedded, asking = parts.tokens[distinct], entry[:, self.shape.overlap :].copy()
-        projections, users = parts.projections * self._scales, (asking, entry, entry)
-        queries, keys, values = (table.take(own, axis=0) for table, own in zip(embedded @ projections, users))
-        attention = queries @ keys.mT
-        np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
-        attention *= np.exp(parts.distances)[self._distances] * self._causal
-        totals = _row_sums(attention)
-        attended = attention @ values / totals
-        hidden = attended.reshape(-1, width).take(predicted, axis=0)
-        hidden += embedded.take(asking.take(predicted), axis=0)
+        classes = self._class_of.take(targets)
+        by_class = np.argsort(classes, kind="stable")
+        predicted, targets, classes = predicted.take(by_class), targets.take(by_class), classes.take(by_class)
+        parts = self._parts(weights)
+
+        layer = _Attention(parts, inputs, self._distances, self._causal)
+        hidden = layer.outputs.take(predicted, axis=0)
         hidden.clip(-1, 1, out=hidden)
         # The first unit is constant, which makes the first weight of each class and member its bias.
         hidden[:, 0] = 1
+        bounds = np.searchsorted(classes, np.arange(len(self._class_starts), dtype=classes.dtype))
+        of_class = GroupedSoftmax(parts.classes, np.array([0, len(parts.classes)]), hidden, bounds[[0, -1]], classes)
+        in_class = GroupedSoftmax(parts.members, self._class_starts, hidden, bounds, targets)
+
+        if gradient is not None:
+            slopes = self._parts(gradient)
+            by_hidden = of_class.backpropagate(slopes.classes)
+            by_hidden += in_class.backpropagate(slopes.members)
+            by_hidden *= np.abs(hidden) < 1
+            by_outputs = np.zeros_like(layer.outputs)
+            _whole_rows(by_outputs).put(predicted, _whole_rows(by_hidden))
+            layer.backpropagate(by_outputs, slopes)
+        logs = np.zeros(len(layer.outputs))
+        logs[predicted] = np.log(of_class.probabilities * in_class.probabilities)
+        return _row_sums(logs.reshape(len(inputs), -1))
+
+
+class _Attention:
+    """Masked attention over a batch of windows. ``outputs`` has a row for each place after an overlap: what it
+    attended to, plus its own embedding.
+
+    Queries and values do not depend on a token's place, so they are computed once for each distinct token. The keys'
+    projection is multiplied into that of the queries, which lets the embeddings themselves serve as keys.
+    """
 
-        slopes = None if gradient is None else self._parts(gradient)
-        logs, by_hidden = self._predict(parts, hidden, targets, slopes)
-        if slopes:
-            by_sum = np.zeros_like(attended)
-            by_sum.reshape(-1, width)[predicted] = by_hidden * (np.abs(hidden) < 1)
-            by_weighted = by_sum / totals
-            by_logits = by_weighted @ values.mT
-            by_logits -= _row_sums(by_weighted * attended)
-            by_logits *= attention
-            slopes.distances[:] = np.bincount(self._distances.ravel(), by_logits.sum(axis=0).ravel())
-            by_place = (by_logits @ keys, by_logits.mT @ queries, attention.mT @ by_weighted)
-            as_asking, as_context = (_totals_by(own, embedded.shape) for own in (asking, entry))
-            by_table = np.stack([summed(slope) for summed, slope in zip((as_asking, as_context, as_context), by_place)])
-            slopes.projections[:] = embedded.T @ by_table * self._scales
-            slopes.tokens[distinct] = as_asking(by_sum) + (by_table @ projections.mT).sum(axis=0)
-        return np.bincount(predicted // asking.shape[1], logs, len(inputs))
-
-    def _predict(
-        self, parts: _Parts, hidden: np.ndarray, targets: np.ndarray, slopes: _Parts | None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probabilities of targets that are sorted by class, and with ``slopes`` the gradient by ``hidden``."""
-        classes, by_hidden = self._class_of.take(targets).astype(np.intp), None
-        logs, errors = _softmax(parts.classes, hidden, classes, bool(slopes))
-        if slopes:
-            slopes.classes[:], by_hidden = errors @ hidden, errors.T @ parts.classes
-        bounds = np.searchsorted(classes, range(len(self._class_starts))).tolist()
-        for rows, members in zip(starmap(slice, pairwise(bounds)), starmap(slice, pairwise(self._class_starts))):
-            if rows.start < rows.stop:
-                outputs, inputs = parts.members[members], hidden[rows]
-                within, errors = _softmax(outputs, inputs, targets[rows] - members.start, bool(slopes))
-                logs[rows] += within
-                if slopes:
-                    slopes.members[members] = errors @ inputs
-                    by_hidden[rows] += errors.T @ outputs
-        return logs, by_hidden
+    def __init__(self, parts: _Parts, inputs: np.ndarray, distances: np.ndarray, causal: np.ndarray):
+        self._parts, self._distances = parts, distances
+        self._asking, width = np.s_[:, -len(causal) :], parts.tokens.shape[1]
+        present = np.zeros(len(parts.tokens), bool)
+        present[inputs] = True
+        self._distinct, self._entries = np.flatnonzero(present), (np.cumsum(present) - 1).take(inputs)
+        self._embedded = parts.tokens.take(self._distinct, axis=0)
+        to_query, to_key, to_value = parts.projections
+        # Small queries keep the attention from locking onto one token before the values have learned anything.
+        self._matching, self._unit = to_query @ to_key.T / width, logit_unit(parts.tokens)
+        queries, values = self._embedded @ (self._matching * self._unit), self._embedded @ to_value
+        # The first unit of the outputs is not used. With ones there, the product with the values sums the weights too.
+        values[:, 0] = 1
+        self._queries = queries.take(self._entries[self._asking], axis=0)
+        self._keys, self._values = self._embedded.take(self._entries, axis=0), values.take(self._entries, axis=0)
+
+        weights = self._queries @ self._keys.mT
+        weights += (parts.distances * self._unit)[distances]
+        exponentiate(weights.clip(-_MAX_LOGIT * self._unit, _MAX_LOGIT * self._unit, out=weights))
+        weights *= causal
+        self._weights, self._attended = weights, weights @ self._values
+        self._shares = (1 / self._attended[..., :1]).repeat(width, axis=-1)
+        self._attended *= self._shares
+        self.outputs = (self._attended + self._keys[self._asking]).reshape(-1, width)
+
+    def backpropagate(self, by_outputs: np.ndarray, slopes: _Parts) -> None:
+        """Fill in the layer's ``slopes`` from the gradient by its outputs, whose first unit is 0. Works only once."""
+        by_outputs = by_outputs.reshape(self._attended.shape)
+        by_sums = by_outputs * self._shares
+        by_values = self._weights.mT @ by_sums
+        by_sums[..., 0] = -_row_sums(by_sums * self._attended)
+        by_sums *= SLOPE_SCALE
+        by_logits = by_sums @ self._values.mT
+        differentiate(self._weights)
+        by_logits *= self._weights
+        slopes.distances[:] = np.bincount(self._distances.ravel(), by_logits.sum(axis=0).ravel())
+        by_keys = by_logits.mT @ self._queries
+        by_keys *= 1 / self._unit
+        by_keys[self._asking] += by_outputs
+
+        shape, (to_query, to_key, to_value) = self._embedded.shape, self._parts.projections
+        as_asking, as_context = _totals_by(self._entries[self._asking], shape), _totals_by(self._entries, shape)
+        by_queries, by_keys, by_values = as_asking(by_logits @ self._keys), as_context(by_keys), as_context(by_values)
+        by_matching = self._embedded.T @ by_queries / shape[1]
+        slopes.projections[:] = by_matching @ to_key, by_matching.T @ to_query, self._embedded.T @ by_values
+        slopes.tokens[self._distinct] = by_keys + by_queries @ self._matching.T + by_values @ to_value.T
 
 
 def _totals_by(rows: np.ndarray, shape: tuple[int, int]) -> Callable[[np.ndarray], np.ndarray]:
     """A function that adds up vectors into those ``rows`` of a table of that ``shape``."""
-    cells = np.arange(math.prod(shape)).reshape(shape).take(rows, axis=0).ravel()
+    # Scattering costs the same for any element, so two floats go as one complex number where the width allows.
+    paired = shape[1] % 2 == 0
+    cells = np.arange(math.prod(shape) // (1 + paired)).reshape(shape[0], -1).take(rows, axis=0).ravel()
 
     def totals(vectors: np.ndarray) -> np.ndarray:
-        table = np.zeros(shape, vectors.dtype)
-        np.add.at(table.ravel(), cells, vectors.ravel())
+        table, element = np.zeros(shape, vectors.dtype), f"c{2 * vectors.itemsize}" if paired else vectors.dtype
+        np.add.at(table.ravel().view(element), cells, vectors.ravel().view(element))
         return table
 
     return totals
 
 
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with one element for each row, which NumPy moves faster than a row of numbers."""
+    return table.view(f"V{table.strides[0]}").ravel()
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """The sums along a short last axis, for which a product with ones is many times faster than ``sum``."""
     *outer, length = values.shape
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*outer, 1)
-
-
-def _softmax(
-    outputs: np.ndarray, hidden: np.ndarray, labels: np.ndarray, with_errors: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The labels' log probabilities, and if asked the probabilities less the labels, a column for each example."""
-    logits, wanted = outputs @ hidden.T, labels * len(labels) + np.arange(len(labels))
-    chosen = logits.take(wanted)
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    if with_errors:
-        logits /= totals
-        logits.ravel()[wanted] -= 1
-    return chosen - np.log(totals), logits if with_errors else None
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(outer)

@@ -28,7 +28,7 @@ _ID = np.dtype("<u2")
 _MAX_IDS = 1 << 16
 _WEIGHT_FIELDS = "lane int, windows long, weights binary"
 _FAN_IN = 16
-_SCORED_WINDOWS = 384
+_SCORED_WINDOWS = 768
 _MOMENTUM, _SMOOTHING, _EPSILON = 0.9, 0.99, 1e-6
 
 
@@ -48,18 +48,18 @@ class Training:
 class LanguageModel(NamedTuple):
     """``token_of`` maps each subword id, and last the end of a text, to the network's token.
 
-    The ids that training never saw share one token, and ``log_shares`` divides its probability evenly among them.
+    The ids that are ``unseen`` in training share one token, whose probability is divided evenly among them.
     """
 
     network: Network
     weights: np.ndarray
     token_of: np.ndarray
-    log_shares: np.ndarray
+    unseen: np.ndarray
 
     def windows(self, subwords: pa.Array) -> Windows:
         """The context windows of packed subword ids."""
         ids, offsets = _unpack(subwords)
-        tokens = np.insert(self.token_of[ids], offsets[1:], self.token_of[-1])
+        tokens = np.insert(self.token_of.take(ids), offsets[1:], self.token_of[-1])
         return Windows(tokens, offsets + np.arange(len(offsets)), self.network.shape)
 
     def log10_probabilities(self, subwords: pa.Array) -> pa.Array:
@@ -67,7 +67,8 @@ class LanguageModel(NamedTuple):
         (ids, offsets), windows = _unpack(subwords), self.windows(subwords)
         batches = (slice(start, start + _SCORED_WINDOWS) for start in range(0, len(windows), _SCORED_WINDOWS))
         logs = np.concatenate([self.network.log_probabilities(self.weights, windows, batch) for batch in batches])
-        shares = np.diff(np.append(0, np.cumsum(self.log_shares[ids]))[offsets])
+        unseen = np.diff(np.searchsorted(np.flatnonzero(self.unseen.take(ids)), offsets))
+        shares = -unseen * math.log(np.count_nonzero(self.unseen) or 1)
         return pa.array((np.bincount(windows.text, logs) + shares) / math.log(10))
 
 
@@ -137,13 +138,12 @@ def _count_ids(batch: pa.RecordBatch) -> Iterator[dict]:
 
 def _untrained(counts: np.ndarray, training: Training) -> LanguageModel:
     seen = np.append(counts[:-1] > 0, True)
-    unseen = np.count_nonzero(~seen)
     # The shared token, and the end of a text if there was none, count as seen once.
-    token_counts = np.maximum(np.append(counts[seen], [1] if unseen else []), 1)
+    token_counts = np.maximum(np.append(counts[seen], [] if seen.all() else [1]), 1)
     by_count = np.argsort(-token_counts, kind="stable")
     token_of = np.argsort(by_count)[np.where(seen, np.cumsum(seen) - 1, -1)]
-    network, log_shares = Network(token_counts[by_count], training.shape), np.where(seen, 0, -math.log(unseen or 1))
-    return LanguageModel(network, network.initial_weights(training.seed), token_of, log_shares)
+    network = Network(token_counts[by_count], training.shape)
+    return LanguageModel(network, network.initial_weights(training.seed), token_of.astype(np.int32), ~seen)
 
 
 def _train_lane(shared: Broadcast, steps: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
