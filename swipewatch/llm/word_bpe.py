@@ -40,8 +40,7 @@ class Merges:
             spellings[merged] = spellings[left] + spellings[right]
         self._lengths = np.fromiter(map(len, spellings), np.int64)
         # A token that merging its own bytes does not lead to can be in no encoding.
-        offsets = offsets_of(self._lengths)
-        outcome = self._merge(np.concatenate(spellings), owners(offsets))[offsets[:-1]]
+        outcome = self._merge(np.concatenate(spellings), self._lengths)[offsets_of(self._lengths)[:-1]]
         edges, tokens = {}, {}
         for token in np.flatnonzero(outcome == np.arange(size)).tolist():
             node = 0
@@ -61,7 +60,7 @@ class Merges:
         clashes = inner[~self.compatible(tokens[places[inner - 1]], tokens[places[inner]])]
         failed = np.flatnonzero(np.bincount(word[places[clashes]]))
         again = ranges(starts[failed], lengths[failed])
-        tokens[again] = self._merge(symbols[again], word[again])
+        tokens[again] = self._merge(symbols[again], lengths[failed])
         if not short.all():
             ranks = dict(zip(self._pairs.tolist(), range(self._never)))
             for start, end in zip(starts[~short], offsets[1:][~short]):
@@ -108,18 +107,25 @@ class Merges:
         ranks = self._pairs.get_indexer(left * self._size + right)
         return np.where(ranks < 0, self._never, ranks)
 
-    def _merge(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Exact merging: at each step every word merges its leftmost pair of least rank."""
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Exact merging of words of these ``lengths``: at each step each one merges its leftmost pair of least rank."""
         tokens, places = symbols.copy(), np.arange(len(symbols))
+        before, closes = places - 1, np.zeros(len(symbols), bool)
+        closes[np.cumsum(lengths) - 1] = True
+        # A pair is its rank and its place in one number, so that the least one is the next to merge.
+        pairs = np.where(closes, self._never, self._rank(symbols, np.roll(symbols, -1))) << 32 | places
         while len(places):
-            current = tokens[places]
-            ranks = np.append(self._rank(current[:-1], current[1:]), self._never)
-            firsts = np.flatnonzero(changes(word[places]))
-            rank, at = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), firsts), 1 << 32)
-            merging = rank < self._never
-            going, at = np.repeat(merging, np.diff(firsts, append=len(places))), at[merging]
-            tokens[places[at]], tokens[places[at + 1]], going[at + 1] = self._merged[rank[merging]], -1, False
-            places = places[going]
+            least = np.minimum.reduceat(pairs.take(places), offsets_of(lengths)[:-1])
+            merging = least >> 32 < self._never
+            merged, at = self._merged[least[merging] >> 32], least[merging] & 0xFFFFFFFF
+            tokens[at + self._lengths[tokens[at]]] = -1
+            tokens[at], pairs[at], after = merged, self._never << 32 | at, at + self._lengths[merged]
+            followed, preceded = ~closes[after - 1], at[~closes[at - 1]]
+            before[after[followed]] = at[followed]
+            left, right = np.append(at[followed], before[preceded]), np.append(after[followed], preceded)
+            pairs[left] = self._rank(tokens[left], tokens[right]) << 32 | left
+            places = places.compress(merging.repeat(lengths) & (tokens.take(places) >= 0))
+            lengths = lengths[merging] - 1
         return tokens
 
     def _merge_long(self, tokens: list[int], ranks: dict[int, int]) -> list[int]:

@@ -64,6 +64,12 @@ def test_a_wrong_guess_is_noticed_and_mended():
     assert merges.encode(symbols, np.array([0, 3])).tolist() == [a, bc, -1]
 
 
+def test_a_token_is_proposed_whatever_its_neighbours_in_the_vocabulary():
+    a, b, c, ab, cc, bc = range(6)
+    merges = Merges([(b, c, bc), (a, b, ab), (c, c, cc)], 6)
+    assert merges.propose(np.array([a, b]), np.array([0]), np.array([2])).tolist() == [ab, -1]
+
+
 def test_odd_rows_and_clashing_columns(spark, library):
     ids, texts = zip(*corpora.odd_rows())
     table = corpora.with_clashing_columns(corpora.documents(spark, corpora.odd_rows()))
