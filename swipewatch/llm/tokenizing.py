@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from swipewatch.llm.arrays import as_lists, changes, offsets_of
+from swipewatch.llm.arrays import as_lists, changes, offsets_of, ranges
 from swipewatch.llm.batches import per_text, with_fields
 from swipewatch.llm.text import Words, utf8, valid_text
 from swipewatch.llm.word_bpe import Merges
@@ -124,10 +124,13 @@ class Tokenizer:
         words = Words(texts)
         coded = words.strings().dictionary_encode()
         special = pc.index_in(coded.dictionary, pa.array(self._special, pa.large_binary())).fill_null(-1).to_numpy()
-        entry = np.where(special < 0, np.arange(len(special)), len(special) + special).astype(np.int32)
+        entry = np.where(special < 0, np.arange(len(special)), len(special) + special)
         special_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
-        ids = pa.concat_arrays([self._encode_words(coded.dictionary), special_ids]).take(entry.take(coded.indices))
-        return as_lists(ids.values, ids.offsets.to_numpy()[words.offsets])
+        table = pa.concat_arrays([self._encode_words(coded.dictionary), special_ids])
+        bounds, entry = table.offsets.to_numpy(), entry.take(coded.indices)
+        counts = np.diff(bounds).take(entry)
+        ids = table.values.to_numpy().take(ranges(bounds.take(entry), counts))
+        return as_lists(ids, offsets_of(counts)[words.offsets])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list, joined by spaces."""
@@ -144,8 +147,9 @@ class Tokenizer:
         symbols = data[places].astype(np.int16)
         symbols[bounds[1:] - 1] += 256
         tokens = self.merges.encode(self._byte_ids[symbols], bounds)
-        word_ends = np.searchsorted(places[tokens >= 0], np.flatnonzero(data == ord("\n")))
-        return as_lists(tokens[tokens >= 0].astype(np.int32), np.append(0, word_ends))
+        firsts = np.flatnonzero(tokens >= 0)
+        word_ends = np.searchsorted(places.take(firsts), np.flatnonzero(data == ord("\n")))
+        return as_lists(tokens.take(firsts).astype(np.int32), np.append(0, word_ends))
 
 
 def _byte_letters() -> list[str]:
