@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from swipewatch.functions.clock import HOUR, plus_seconds, seconds_between
 from swipewatch.functions.metrics import outcome, outcome_counts
 from swipewatch.operators.grouping import aggregate
+from swipewatch.operators.joins import salted_join
 from swipewatch.operators.monitoring import IS_DECISION, LOG_DATE, LOG_HOUR
 from swipewatch.operators.thresholds import with_rates
 from swipewatch.schema import LABEL
@@ -35,11 +36,11 @@ def current_labels(verdicts: DataFrame) -> DataFrame:
 def match_verdicts(decisions: DataFrame, verdicts: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> DataFrame:
     """Pair each verdict with the prediction for its request, if at most ``max_delay`` seconds lie between them.
 
-    Neither input may have repeats.
+    Neither input may have repeats. The verdicts on a request that has very many are divided among tasks.
     """
     in_time = f"labelled_at BETWEEN logged_at AND {plus_seconds('logged_at', max_delay)}"
     return (
-        verdicts.join(decisions, "request_id")
+        salted_join(verdicts, decisions, "request_id", "label_id", "inner")
         .filter(in_time)
         .selectExpr(
             "label_id",

@@ -1,7 +1,7 @@
 """Which model answered which request.
 
-The table of bundles has one row per saved model. Joins with it carry no hint: Spark broadcasts it when its size allows,
-and otherwise shuffles and splits the partitions of much-used versions.
+The table of bundles has one row per saved model. It is broadcast if it measures small enough; otherwise the requests of
+much-used versions are salted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import seconds_between
 from swipewatch.models.catalog import DEFAULT_MODEL_TYPE
 from swipewatch.operators.grouping import aggregate
+from swipewatch.operators.joins import lookup_join
 from swipewatch.operators.monitoring import IS_SUCCESS, each_request_once
 from swipewatch.operators.ordered import runs
 
@@ -33,9 +34,8 @@ def model_info(bundles: DataFrame) -> DataFrame:
 def prediction_lineage(log: DataFrame, bundles: DataFrame) -> DataFrame:
     """Every successful request with the ``model_info`` of its version. Requests of unknown versions stay."""
     info = model_info(bundles)
-    joined = each_request_once(log.filter(IS_SUCCESS), "model_version").join(
-        info.withColumn("is_known", F.lit(True)), "model_version", "left"
-    )
+    answered = each_request_once(log.filter(IS_SUCCESS), "model_version")
+    joined = lookup_join(answered, info.withColumn("is_known", F.lit(True)), "model_version", "request_id", "left")
     return joined.selectExpr("request_id", "model_version", "is_known IS TRUE AS is_known", *info.columns[1:])
 
 
@@ -79,7 +79,7 @@ def stale_traffic(log: DataFrame, bundles: DataFrame) -> DataFrame:
     answered = each_request_once(log.filter(IS_SUCCESS), "replica_name", "logged_at", "model_version")
     is_stale = "superseded_at <= logged_at"
     return aggregate(
-        answered.join(versions, "model_version", "left"),
+        lookup_join(answered, versions, "model_version", "request_id", "left"),
         ["replica_name"],
         f"count(trained_at) - count_if({is_stale}) AS n_current",
         f"count_if({is_stale}) AS n_stale",
