@@ -17,6 +17,8 @@ from swipewatch.session import cached
 from swipewatch.sources.stored import StoredTable
 
 SIGHTINGS = "sightings"
+# A batch with this column is known to hold only new rows, each of them once.
+ALL_NEW = "all_new"
 # How far behind the latest event time the state remembers rows. It affects cost only, never results.
 MEMORY_SECONDS = DAY
 
@@ -28,6 +30,11 @@ def _hour_no(moment: str) -> str:
     return f"unix_seconds({floor_time(moment, HOUR)}) div {HOUR}"
 
 
+def distinct_rows(first_batch: DataFrame) -> DataFrame:
+    """The first batch of ``Ledger.with_sightings`` as ``ALL_NEW``. Nothing precedes it, so it needs no sightings."""
+    return first_batch.filter(f"{SIGHTINGS} IS NULL").drop(SIGHTINGS).distinct().withColumn(ALL_NEW, F.lit(True))
+
+
 class Ledger:
     """The distinct rows that a stream has delivered. Rows with the same ``key`` are copies of each other."""
 
@@ -43,8 +50,12 @@ class Ledger:
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record and return, once each, those of a micro-batch's ``rows`` that no earlier batch had.
 
-        Rows that do not come with their sightings are looked up in the ledger.
+        Rows that do not come with their sightings are looked up in the ledger. A batch that is marked ``ALL_NEW`` is
+        recorded as it is and not read back.
         """
+        if ALL_NEW in rows.columns:
+            self._record(new := rows.drop(ALL_NEW), batch)
+            return new
         columns = rows.drop(SIGHTINGS).columns
         if not self.table.exists(batch):
             return self._record(rows.select(*columns).distinct(), batch)

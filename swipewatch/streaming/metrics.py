@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.operators import monitoring
 from swipewatch.operators.grouping import aggregate
 from swipewatch.sources.stored import MergedTable
-from swipewatch.streaming.ledger import MEMORY_SECONDS, Ledger
+from swipewatch.streaming.ledger import MEMORY_SECONDS, Ledger, distinct_rows
 from swipewatch.streaming.running import BATCH_INTERVAL, for_each_update
 
 
@@ -35,7 +35,7 @@ class _LogTotals(ABC):
     def follow(self, log: DataFrame, *, until_idle: bool = False, interval: str = BATCH_INTERVAL) -> None:
         """Keep the totals up to date with a stream of log rows."""
         sighted = self.requests.with_sightings(log.select("request_id", "logged_at", *self.needs))
-        for_each_update(sighted, self.add, self._checkpoint, until_idle, interval)
+        for_each_update(sighted, self.add, self._checkpoint, until_idle, interval, reduce_first=distinct_rows)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add one micro-batch. Only the keys that it touches are written, and adding it again changes nothing."""
