@@ -8,6 +8,9 @@ rows so late that the state has forgotten their time, and then only around that
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ MEMORY_SECONDS = DAY
 
 # A batch that touches more hours than this is compared with the whole ledger.
 _MAX_LISTED_HOURS = 1000
+# Partitions of the state are merged up to about a megabyte, as those of a shuffle are, so that few rows make few files.
+_MIN_ROWS_PER_TASK = 10_000
 
 
 def _hour_no(moment: str) -> str:
@@ -35,6 +40,21 @@ def distinct_rows(first_batch: DataFrame) -> DataFrame:
     return first_batch.filter(f"{SIGHTINGS} IS NULL").drop(SIGHTINGS).distinct().withColumn(ALL_NEW, F.lit(True))
 
 
+def sighted_rows(first_batch: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+    """The rows of a first batch that have ``SIGHTINGS``, as ``ALL_NEW``; None unless they are just its distinct rows.
+
+    They are if their sightings add up to the other rows, for then none was too late. The hashes of the ``columns`` must
+    add up too, which tells when rows that differ were counted as copies. Finding that out shuffles only the sums.
+    """
+    weight = F.coalesce(SIGHTINGS, F.lit(-1))
+    checksum = F.try_sum(F.try_multiply(weight, F.hash(*columns)))
+    count, *balances = first_batch.agg(F.count(SIGHTINGS), F.sum(weight), checksum).first()
+    if balances != [0, 0]:
+        return None
+    sighted = first_batch.filter(f"{SIGHTINGS} IS NOT NULL").drop(SIGHTINGS)
+    return sighted.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)).withColumn(ALL_NEW, F.lit(True))
+
+
 class Ledger:
     """The distinct rows that a stream has delivered. Rows with the same ``key`` are copies of each other."""
 
