Stop the service from repeating work on a batch

Symptom: In serve_cold_start the service's outputs raced to fill one cache and parsed some payloads twice; it also parsed every payload when there was no model, and scanned each batch again to word a warning.
Evidence: On 240,000 requests it ran 124 stages with 34 scans of the cache and read about 30,000 requests a second time; parsing the 60,000 that had no model was among its four costliest stages.
Fix: The log is written first and fills the cache for the other outputs. Without a model no payload is read, the features are zeros as for any refused request, and the drift monitor gets no rows. The warning takes its count from the stored totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 542 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 5.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1695 -> 1254 s, shuffle 5.47 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 62.67 -> 33.91 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 616 -> 529 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 5.69 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -73,16 +73,17 @@ def _request_id(namespace: str) -> str:
 def answer(requests: DataFrame, bundle: Bundle | None, id_namespace: str) -> DataFrame:
     """Answer every request: its id, status, and the prediction or the reason why there is none.
 
-    Without a bundle all requests get ``model_missing``. Ids differ between values of ``id_namespace``. The features
-    stay on the rows until ``log_entries`` drops them. Those of a refused request are zeros, which lets it pass through
-    the model with the others, so that each payload is parsed once.
+    Without a bundle all requests are refused as ``model_missing``, and no payload is read. Ids differ between values of
+    ``id_namespace``. The features stay on the rows until ``log_entries`` drops them. Those of a refused request are
+    zeros, which lets it pass through the model with the others, so that each payload is parsed once.
     """
-    assessed = derive(assess_payloads(requests), numbers=f"coalesce(numbers, array_repeat(0D, {len(FEATURES)}))")
-    checked = assessed.selectExpr(*requests.columns, "reason", *NUMBERS_AS_FEATURES).drop("payload")
     if bundle is None:
+        zeros = dict.fromkeys(FEATURES, "0D")
         nothing = {name: f"CAST(NULL AS {kind})" for name, kind in _ANSWER_TYPES.items()}
-        answers = derive(checked, status="'model_missing'", reason="string(NULL)", **nothing)
+        answers = derive(requests.drop("payload"), reason="string(NULL)", **zeros, status="'model_missing'", **nothing)
     else:
+        assessed = derive(assess_payloads(requests), numbers=f"coalesce(numbers, array_repeat(0D, {len(FEATURES)}))")
+        checked = assessed.selectExpr(*requests.columns, "reason", *NUMBERS_AS_FEATURES).drop("payload")
         identity = {name: F.lit(getattr(bundle, name)) for name in ("threshold", "model_name", "model_type")}
         answers = derive(
             bundle.score(checked).withColumns(identity),

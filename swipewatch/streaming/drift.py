@@ -76,8 +76,9 @@ class RollingDrift:
             placed = observations.withColumn("highest", highest.scalar())
         parts = before.union(placed.selectExpr(*keys, "request_no", "bigint((request_no < highest) IS TRUE)"))
         totals = ("max(highest_request_no) AS highest_request_no", "sum(n_out_of_order) AS n_out_of_order")
-        self.arrivals.replace(aggregate(parts, keys, *totals), batch)
-        if overtaken := placed.filter("request_no < highest").count():
+        after = self.arrivals.replace(aggregate(parts, keys, *totals), batch)
+        change = after.select("n_out_of_order").union(before.selectExpr("-n_out_of_order"))
+        if overtaken := change.selectExpr("sum(n_out_of_order)").first()[0]:
             _log.warning("Batch %d has %d requests that are out of order; they count as they came.", batch, overtaken)
 
     def read(self) -> DataFrame:

@@ -101,18 +101,21 @@ class MonitoredService:
         for_each_batch(requests, self.add, self._checkpoint, until_idle, interval)
 
     def add(self, requests: DataFrame, batch: int) -> None:
-        """Serve one micro-batch, parsing each payload once. Adding it again changes nothing."""
+        """Serve one micro-batch, parsing each payload once at most. Adding it again changes nothing."""
         unmonitored = set(FEATURES).difference(self.drift.monitor.columns)
         with cached(answer(spread(requests), self.bundle, self._checkpoint).drop(*unmonitored)) as answers:
+            # The log goes first and fills the cache. Executors do not wait for a partition that another is computing.
+            self.log.append(log_entries(answers), batch)
             concurrently(
                 requests.sparkSession,
                 partial(self.events.append, audit_events(log_entries(answers)), batch),
-                partial(self.log.append, log_entries(answers), batch),
                 partial(self._update_metrics, answers, batch),
             )
 
     def _update_metrics(self, answers: DataFrame, batch: int) -> None:
-        calculations = self.drift.observe(answers.filter("status = 'success'"), batch)
+        # Nothing succeeds without a model, which Spark cannot tell from the cache without scanning it.
+        successes = answers.limit(0) if self.bundle is None else answers.filter("status = 'success'")
+        calculations = self.drift.observe(successes, batch)
         gauges = array(_sample(metric, "feature", value) for metric, value in _DRIFT_GAUGES.items())
         drifts = self.drift.monitor.latest(calculations).selectExpr(f"inline({gauges})")
         news = _counts(answers, self.bundle is not None).unionByName(drifts)
